@@ -22,4 +22,5 @@ def holdout_side(identifier: Column, seed: int = SEED) -> Column:
 
 def row_hash(columns: Sequence[str], seed: int = SEED) -> Column:
     """A seeded 64-bit hash of the columns' values."""
-    return F.xxhash64(F.lit(seed), *columns)
+    # Spark's hash skips nulls, so without these flags (a, null) and (null, a) would collide.
+    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))

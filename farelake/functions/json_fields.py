@@ -9,6 +9,8 @@ On its own ``from_json`` ignores text after the first value and returns the same
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,15 +49,16 @@ def with_json_fields(rows: DataFrame, column: str, keys: Sequence[str]) -> DataF
     sound = F.col("_json.corrupt").isNull()
     is_object = sound & (F.size(objects) == 2) & F.get(objects, 1)["closing"]
     is_other = sound & (F.size(others) == 2) & (F.get(others, 1) == _CLOSING)
-    values = F.array(*(F.get(objects, 0)[_MARK + key] for key in keys))
+    values = [F.get(objects, 0)[_MARK + key] for key in keys]
     wanted = F.lit(list(keys))
-    absent_keys = F.when(is_object, F.array_except(wanted, F.json_object_keys(body))).when(
-        is_other, wanted
-    )
+    # A null value is either absent or JSON null. Only then are the keys listed to tell which.
+    all_valued = reduce(and_, (value.isNotNull() for value in values))
+    present = F.when(all_valued, wanted).otherwise(F.json_object_keys(body))
+    absent_keys = F.when(is_object, F.array_except(wanted, present)).when(is_other, wanted)
     return (
         rows.withColumn("_json", computed_once(F.from_json(wrapped, schema, _STRICT)))
         .withColumn("absent_keys", computed_once(absent_keys))
-        .withColumn("json_values", computed_once(values))
+        .withColumn("json_values", computed_once(F.array(*values)))
         .drop("_json")
     )
 

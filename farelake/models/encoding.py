@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,8 @@ from farelake.operators.profiling import label_counts, number_labels
 from farelake.sources.storage import checkpointed
 from farelake.sources.tables import replace_table, small_table
 
-# Vocabularies with up to this many labels in all become part of the query plan. Larger ones stay a
-# table and are joined.
-INLINE_LABELS = 1_000
+# Up to this many labels in all are collected and broadcast. More stay a distributed table.
+SMALL_VOCABULARY = 5_000
 UNSEEN_CODE = 0
 
 _SCHEMA = "field string, label string, code int, n bigint"
@@ -24,32 +24,36 @@ class CategoryCodes:
     """The fitted encoders: a table of ``field``, ``label``, ``code`` and training rows ``n``."""
 
     table: DataFrame
-    inlined: dict[str, list[str]] | None
+    is_small: bool
 
     @classmethod
     def fit(cls, rows: DataFrame, fields: Sequence[str]) -> "CategoryCodes":
         """Code each field's distinct labels from 0 in code-point order."""
         counts = label_counts(rows, fields)
-        head = counts.take(INLINE_LABELS + 1)
-        if len(head) > INLINE_LABELS:
+        head = counts.take(SMALL_VOCABULARY + 1)
+        if len(head) > SMALL_VOCABULARY:
             code = (F.col("position") - 1).alias("code")
-            return cls(checkpointed(number_labels(counts).select("field", "label", code, "n")), None)
-        inlined = _vocabularies(head)
-        coded = ((field, label, inlined[field].index(label), n) for field, label, n in head)
-        return cls(small_table(rows.sparkSession, coded, _SCHEMA).coalesce(1), inlined)
+            table = checkpointed(number_labels(counts).select("field", "label", code, "n"))
+            return cls(table, is_small=False)
+        coded = (
+            (field, entry.label, code, entry.n)
+            for field, entries in groupby(sorted(head), key=lambda entry: entry.field)
+            for code, entry in enumerate(entries)
+        )
+        return cls(small_table(rows.sparkSession, coded, _SCHEMA), is_small=True)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CategoryCodes":
         """Read what ``save`` wrote."""
         table = spark.read.schema(_SCHEMA).parquet(path)
-        head = table.take(INLINE_LABELS + 1)
-        if len(head) > INLINE_LABELS:
-            return cls(checkpointed(table), None)
-        return cls(small_table(spark, head, _SCHEMA).coalesce(1), _vocabularies(head))
+        head = table.take(SMALL_VOCABULARY + 1)
+        if len(head) > SMALL_VOCABULARY:
+            return cls(checkpointed(table), is_small=False)
+        return cls(small_table(spark, head, _SCHEMA), is_small=True)
 
-    def save(self, path: str) -> DataFrame:
-        """Replace the table of codes at ``path`` and return it."""
-        return replace_table(self.table, path)
+    def save(self, path: str) -> None:
+        """Replace the table of codes at ``path``."""
+        replace_table(self.table.coalesce(1) if self.is_small else self.table, path)
 
     def encode(self, rows: DataFrame, code_columns: Mapping[str, str]) -> DataFrame:
         """Add each field's code column, and ``unseen``: how many fell back to ``UNSEEN_CODE``.
@@ -57,23 +61,13 @@ class CategoryCodes:
         A label falls back if it is null or wasn't there when the codes were fitted.
         """
         for field, column in code_columns.items():
-            rows = self._look_up(rows, field, column)
-        columns = code_columns.values()
+            codes = self.table.where(F.col("field") == field).select(
+                F.col("label").alias(field), F.col("code").alias(column)
+            )
+            if self.is_small:
+                rows = rows.join(F.broadcast(codes), field, "left")
+            else:
+                rows = join_lookup(rows, codes, [field], "left")
+        columns = list(code_columns.values())
         unseen = sum(F.col(column).isNull().cast("int") for column in columns)
-        return rows.withColumn("unseen", unseen).fillna(UNSEEN_CODE, list(columns))
-
-    def _look_up(self, rows: DataFrame, field: str, column: str) -> DataFrame:
-        if self.inlined is None:
-            codes = self.table.where(F.col("field") == field)
-            lookup = codes.select(F.col("label").alias(field), F.col("code").alias(column))
-            return join_lookup(rows, lookup, [field], "left")
-        vocabulary = F.lit(self.inlined.get(field, [])).cast("array<string>")
-        position = F.nullifzero(F.array_position(vocabulary, F.col(field)))
-        return rows.withColumn(column, position.cast("int") - 1)
-
-
-def _vocabularies(labels: Sequence[Sequence]) -> dict[str, list[str]]:
-    vocabularies: dict[str, list[str]] = {}
-    for field, label, *_ in sorted(labels):
-        vocabularies.setdefault(field, []).append(label)
-    return vocabularies
+        return rows.withColumn("unseen", unseen).fillna(UNSEEN_CODE, columns)

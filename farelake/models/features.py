@@ -46,14 +46,24 @@ class TrainingSet:
     rows: DataFrame
 
     @classmethod
-    def build(cls, task: Task, examples: DataFrame) -> "TrainingSet":
-        """Fit the codes on all examples, and any scales on the train side alone."""
-        sided = examples.withColumn("side", holdout_side(F.col("flight_id")))
-        featurizer = Featurizer(task, CategoryCodes.fit(examples, list(CODE_COLUMNS)), scales={})
+    def build(cls, task: Task, examples: DataFrame, stored: bool = True) -> "TrainingSet":
+        """Fit the codes on all examples, and any scales on the train side alone.
+
+        Learners pass over the examples many times, so the columns they need are first ``stored`` in
+        the shared folder. A job that reads the result once is better off without that.
+        """
+        kept = {"flight_id", *CODE_COLUMNS, *task.features, task.target}
+        rows = examples.select(
+            *(name for name in examples.columns if name in kept),
+            holdout_side(F.col("flight_id")).alias("side"),
+        )
+        if stored:
+            rows = staged(rows)
+        featurizer = Featurizer(task, CategoryCodes.fit(rows, list(CODE_COLUMNS)), scales={})
         if task.standardized:
-            train = featurizer.apply(sided.where(F.col("side") == TRAIN))
+            train = featurizer.apply(rows.where(F.col("side") == TRAIN))
             featurizer = replace(featurizer, scales=fit_scales(train, task.features))
-        return cls(featurizer, featurizer.apply(sided))
+        return cls(featurizer, featurizer.apply(rows))
 
     @property
     def task(self) -> Task:
@@ -80,11 +90,6 @@ class TrainingSet:
         """Other rows or sides under the same codes and scales."""
         return TrainingSet(self.featurizer, rows)
 
-    def stored(self) -> "TrainingSet":
-        """Only the columns that learners need, computed once for the many passes of a fit."""
-        needed = self.rows.select("flight_id", "side", *self.task.inputs, self.task.target)
-        return self.with_rows(staged(needed))
-
     def require(self, *sides: str) -> None:
         """Fail unless each of the sides has rows."""
         for side in sides:

@@ -26,16 +26,17 @@ SPLIT_BINS = 64
 # updates its trees on a single thread; with several groups the executors always have work.
 FOREST_GROUPS = 4
 
+_MIN_TASKS = 2
 _MIN_CELLS_PER_TASK = 100_000
 _MAX_CELLS_PER_TASK = 2_000_000
 
 
 def fit_least_squares(data: TrainingSet) -> Model:
-    """Ordinary least squares with an intercept, from the normal equations in one pass."""
-    data.require(TRAIN)
+    """Ordinary least squares with an intercept, from the normal equations."""
     # The iteration limits only matter when collinear features make MLlib fall back to L-BFGS.
-    learner = LinearRegression(labelCol=data.task.target, solver="normal", maxIter=1000, tol=1e-14)
-    member = learner.fit(with_feature_vector(data.train, data.task))
+    learner = LinearRegression(weightCol="weight", solver="normal", maxIter=1000, tol=1e-14)
+    with weighted_cells(data) as cells:
+        member = learner.fit(cells)
     return Model(data.featurizer, [member], [1.0], {"model_type": "LinearRegression"})
 
 
@@ -47,13 +48,14 @@ def fit_logistic(data: TrainingSet, max_iterations: int = 500) -> Model:
         raise ValueError(f"The train side needs examples of both {' and '.join(data.task.classes)}")
     # MLlib averages the loss over the rows, so the penalty is divided by their number too.
     learner = LogisticRegression(
-        labelCol=data.task.target,
+        weightCol="weight",
         regParam=1 / rows,
         standardization=False,
         maxIter=max_iterations,
         tol=1e-9,
     )
-    member = learner.fit(with_feature_vector(data.train, data.task))
+    with weighted_cells(data) as cells:
+        member = learner.fit(cells)
     settings = {"model_type": "LogisticRegression", "max_iter": max_iterations}
     return Model(data.featurizer, [member], [1.0], settings)
 
@@ -72,12 +74,13 @@ def fit_forest(
             maxBins=SPLIT_BINS,
             featureSubsetStrategy="sqrt" if data.task.classes else "all",
             weightCol="weight",
+            cacheNodeIds=True,
             # MLlib adds the partition number to the seed, so the groups' seeds lie far apart.
             seed=seed + (group << 20),
         )
         for group, size in enumerate(sizes)
     ]
-    with weighted_cells(data, tasks=2) as cells:
+    with weighted_cells(data) as cells:
         fits = [partial(learner.fit, cells) for learner in learners]
         members = concurrently(cells.sparkSession, fits)
     settings = {
@@ -110,7 +113,7 @@ def fit_boosting(
         weightCol="weight",
         seed=seed,
     )
-    with weighted_cells(data, tasks=4) as cells:
+    with weighted_cells(data) as cells:
         member = learner.fit(cells)
     settings = {
         "model_type": "GradientBoostingRegressor",
@@ -123,12 +126,12 @@ def fit_boosting(
 
 
 @contextmanager
-def weighted_cells(data: TrainingSet, tasks: int) -> Iterator[DataFrame]:
+def weighted_cells(data: TrainingSet) -> Iterator[DataFrame]:
     """The train side with rows of equal features merged into one weighted row.
 
-    A tree can't separate such rows, and a split's gain depends only on their number and their mean
-    target or class. So trees make their many passes over the distinct cells, whose number levels
-    off as flights grow. A forest's bootstrap then draws cells rather than rows.
+    No model can separate such rows, and its best fit depends only on their number and their mean
+    target or class. So learners make their many passes over the distinct cells, whose number
+    levels off as flights grow. A forest's bootstrap then draws cells rather than rows.
 
     The cells are partitioned and sorted by value, so the same rows give the same model whatever
     files they came in, and a recomputed partition gets the same bootstrap.
@@ -143,7 +146,7 @@ def weighted_cells(data: TrainingSet, tasks: int) -> Iterator[DataFrame]:
         merged = data.train.groupBy(*task.inputs).agg(_stable_mean(task.target).alias("label"), weight)
         label_metadata = {}
     merged = checkpointed(merged)
-    laid_out = merged.repartition(_partitions(merged, tasks), F.xxhash64(*task.inputs))
+    laid_out = merged.repartition(_partitions(merged), F.xxhash64(*task.inputs))
     cells = with_feature_vector(laid_out.sortWithinPartitions(*task.inputs, "label"), task).select(
         "features", F.col("label").cast("double").alias("label", metadata=label_metadata), "weight"
     )
@@ -160,9 +163,9 @@ def _stable_mean(column: str) -> Column:
     return F.when(fits, F.sum(exact).cast("double") / F.count("*")).otherwise(F.avg(column))
 
 
-def _partitions(cells: DataFrame, least: int) -> int:
+def _partitions(cells: DataFrame) -> int:
     """Few, large partitions: each one ships a histogram for every open node, whatever its size."""
     count = cells.count()
     cores = cells.sparkSession.sparkContext.defaultParallelism
     worthwhile = min(math.ceil(count / _MIN_CELLS_PER_TASK), cores)
-    return max(least, worthwhile, math.ceil(count / _MAX_CELLS_PER_TASK))
+    return max(_MIN_TASKS, worthwhile, math.ceil(count / _MAX_CELLS_PER_TASK))

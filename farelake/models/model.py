@@ -23,7 +23,7 @@ from farelake.models.features import Featurizer, Scale
 from farelake.models.metadata import write_metadata
 from farelake.models.tasks import TASKS, Task
 from farelake.operators.joins import join_lookup
-from farelake.session import concurrently, shuffle_partitions
+from farelake.session import concurrently, task_slots
 from farelake.sources.storage import checkpointed, join_path, read_text, write_text
 
 _MANIFEST = "manifest.json"
@@ -86,7 +86,7 @@ class Model:
             rows.select(*inputs)
             .dropna()
             .distinct()
-            .repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*inputs))
+            .repartition(task_slots(rows.sparkSession), F.xxhash64(*inputs))
             .sortWithinPartitions(*inputs)
         )
         return join_lookup(rows, checkpointed(self.predict(distinct)), inputs, "left")

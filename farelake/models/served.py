@@ -27,9 +27,11 @@ def read_examples(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:
     return usable_flights(flights)
 
 
-def read_training_set(spark: SparkSession, data_dir: str, task: Task) -> TrainingSet:
+def read_training_set(
+    spark: SparkSession, data_dir: str, task: Task, stored: bool = True
+) -> TrainingSet:
     """The task's featurized examples from an input folder."""
-    return TrainingSet.build(task, read_examples(spark, data_dir, task))
+    return TrainingSet.build(task, read_examples(spark, data_dir, task), stored)
 
 
 def fit_served_forest(data: TrainingSet) -> Model:
@@ -54,7 +56,7 @@ def ensure_trained(workspace: Workspace, task: Task) -> str:
     """The path of the served model, which is trained first if there is none."""
     path = model_path(workspace, task)
     if not Model.is_saved(workspace.spark, path):
-        retrain(workspace, read_training_set(workspace.spark, workspace.data_dir, task).stored())
+        retrain(workspace, read_training_set(workspace.spark, workspace.data_dir, task))
     return path
 
 

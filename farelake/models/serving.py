@@ -10,7 +10,7 @@ from farelake.models.metrics import class_label, predicted_code
 from farelake.models.model import Model
 from farelake.models.tasks import CODE_COLUMNS, GENDERS, usable_flights, with_calendar
 from farelake.operators.requests import if_ok, valid_requests, validate_requests
-from farelake.session import shuffle_partitions
+from farelake.session import task_slots
 from farelake.sources.storage import checkpointed
 
 CURRENCY = "USD"
@@ -75,7 +75,7 @@ def quote_offers(model: Model, flights: DataFrame) -> DataFrame:
         .groupBy(*OFFER)
         .agg(F.avg("duration").alias("duration"), F.avg("distance").alias("distance"))
         # Offers are few bytes but much work, so Spark must not merge them into one partition.
-        .repartition(shuffle_partitions(flights.sparkSession), F.xxhash64(*OFFER))
+        .repartition(task_slots(flights.sparkSession), F.xxhash64(*OFFER))
         .transform(model.featurizer.apply)
         .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(len(display.MONTHS)))))
         .withColumn("dayofweek", F.explode(F.sequence(F.lit(0), F.lit(len(display.WEEKDAYS) - 1))))

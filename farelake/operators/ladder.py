@@ -120,6 +120,14 @@ def enclosing_blocks(rows: DataFrame) -> DataFrame:
     return sized.withColumn("block_start", level - level % F.col("block_size"))
 
 
+def split_blocks(rows: DataFrame, size: int) -> DataFrame:
+    """Repeat each row of a block larger than ``size``, a power of two, for its parts of that size."""
+    start = F.col("block_start")
+    starts = F.sequence(start, start + F.col("block_size") - 1, F.lit(size))
+    parts = rows.withColumn("block_start", F.explode(starts))
+    return parts.withColumn("block_size", F.least("block_size", F.lit(size)))
+
+
 def _with_block_sizes(rows: DataFrame, top_exponent: Column) -> DataFrame:
     exponents = rows.withColumn("block_size", F.explode(F.sequence(F.lit(0), top_exponent)))
     return exponents.withColumn("block_size", F.expr("shiftleft(1L, int(block_size))"))

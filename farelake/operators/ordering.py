@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.session import shuffle_partitions
+from farelake.session import task_slots
 from farelake.sources.storage import checkpointed
 
 COPIES_PER_TASK = 1_000_000
@@ -96,7 +96,7 @@ def number_copies(rows: DataFrame, name: str) -> DataFrame:
         "_first", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_TASK)))
     )
     hot_runs = runs.where(copies > COPIES_PER_TASK).repartition(
-        shuffle_partitions(rows.sparkSession), *rows.columns, first
+        task_slots(rows.sparkSession), *rows.columns, first
     )
     numbers = F.sequence(first, F.least(copies, first + (COPIES_PER_TASK - 1)))
     return (

@@ -14,23 +14,21 @@ work is shared between searches like this, and stays exact:
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.hashing import TEST, TRAIN, holdout_side
-from farelake.functions.numbers import round_half_even
 from farelake.operators import hotels
 from farelake.operators.hotels import HOTEL, PART_SCORES, SCORED_STATISTICS, STATISTICS, TOTALS
 from farelake.operators.joins import join_lookup
-from farelake.operators.ladder import BLOCK, Ladder, enclosing_blocks, tile_with_blocks
-from farelake.operators.ordering import running_totals, top_per_group
+from farelake.operators.ladder import Ladder, enclosing_blocks, tile_with_blocks
+from farelake.operators.ordering import running_totals, top_per_group, top_rows
+from farelake.operators.shortlist import PLACE_BLOCK, shortlist
 from farelake.sources.storage import checkpointed
 
 LIST_SIZE = 5
 
 _QUESTION = ["place", "level"]
-_PLACE_BLOCK = ["place", *BLOCK]
-_ROUNDING_SLACK = 1e-12
 
 
 @dataclass(frozen=True)
@@ -97,41 +95,33 @@ class Recommender:
 
     def _raw_lists(self) -> DataFrame:
         scored = self.standings.withColumn("score", hotels.raw_score())
-        leaders = self._best(scored, _PLACE_BLOCK)
-        lists = self._best(self._questions().join(leaders, _PLACE_BLOCK), _QUESTION)
+        leaders = self._best(scored, PLACE_BLOCK)
+        lists = self._best(self._questions().join(leaders, PLACE_BLOCK), _QUESTION)
         return lists.select(*_QUESTION, "rank", "hotel_name", *SCORED_STATISTICS, "score")
 
     def _normalized_lists(self) -> DataFrame:
-        block_maxima = self.standings.groupBy(*_PLACE_BLOCK).agg(*hotels.maxima())
+        block_maxima = self.standings.groupBy(*PLACE_BLOCK).agg(*hotels.maxima())
         level_maxima = (
             self._questions()
-            .join(block_maxima, _PLACE_BLOCK)
+            .join(block_maxima, PLACE_BLOCK)
             .groupBy(*_QUESTION)
             .agg(*hotels.maxima(prefix="max_"))
         )
         questions = enclosing_blocks(checkpointed(level_maxima))
-        candidates = questions.join(self._contenders(questions), _PLACE_BLOCK)
+        contenders = shortlist(self.standings, questions, self.list_size)
+        candidates = join_lookup(contenders, questions, PLACE_BLOCK)
         lists = self._best(hotels.with_normalized_score(candidates), _QUESTION)
         return lists.select(*_QUESTION, "rank", "hotel_name", *STATISTICS, *PART_SCORES, "score")
 
-    def _contenders(self, questions: DataFrame) -> DataFrame:
-        """The standings that can make a normalized list at some searched level of their block.
 
-        The maxima change from level to level, so within a block a hotel has a range of scores. It
-        is out if a full list of others beats its highest score even with their lowest.
-        """
-        scales = checkpointed(questions.groupBy(*_PLACE_BLOCK).agg(*_scale_ranges()))
-        bounded = join_lookup(self.standings, scales, _PLACE_BLOCK).select(
-            *self.standings.columns, *_score_bounds()
-        )
-        bars = (
-            self._best(bounded, _PLACE_BLOCK, "lowest")
-            .where(F.col("rank") == self.list_size)
-            .select(*_PLACE_BLOCK, _sort_key("lowest").alias("bar"))
-        )
-        return join_lookup(bounded, checkpointed(bars), _PLACE_BLOCK, "left").where(
-            F.col("bar").isNull() | (_sort_key("highest") <= F.col("bar"))
-        )
+def recommend(
+    bookings: DataFrame, place: str, budget: float, list_size: int = LIST_SIZE
+) -> DataFrame:
+    """A single search's best hotels by normalized score. Its filters reach the table scan."""
+    affordable = bookings.where((F.col("place") == place) & (F.col("price") <= budget))
+    best = top_rows(hotels.score_within_places(affordable), list_size, hotels.best_first())
+    rank = F.col("position").alias("rank")
+    return best.select(rank, "hotel_name", *STATISTICS, *PART_SCORES, "score")
 
 
 def with_trip_cost(recommendations: DataFrame) -> DataFrame:
@@ -216,37 +206,6 @@ def _standings(totals: DataFrame, ladder: Ladder) -> DataFrame:
     return tile_with_blocks(checkpointed(hotels.hotel_statistics(closed)), "level", "stop")
 
 
-def _scale_ranges() -> list[Column]:
-    """Aggregates: the range of ``1 / maximum`` per statistic, and whether it always exists."""
-    scales = {name: F.try_divide(F.lit(1.0), f"max_{name}") for name in SCORED_STATISTICS}
-    return [
-        *(F.min(scale).alias(f"low_{name}") for name, scale in scales.items()),
-        *(F.max(scale).alias(f"high_{name}") for name, scale in scales.items()),
-        F.bool_and(sum(scales.values()).isNotNull()).alias("always_scored"),
-    ]
-
-
-def _score_bounds() -> list[Column]:
-    """A hotel's ``lowest`` and ``highest`` score under ``_scale_ranges``; -inf stands for null."""
-    least, most = {}, {}
-    for name in SCORED_STATISTICS:
-        ends = [F.col(name) * F.col(f"{end}_{name}") for end in ("low", "high")]
-        slack = (1 + F.abs(ends[0]) + F.abs(ends[1])) * _ROUNDING_SLACK
-        least[name], most[name] = F.least(*ends) - slack, F.greatest(*ends) + slack
-    lowest = hotels.blend(most["avg_price"], least["bookings"], least["avg_stay"])
-    highest = hotels.blend(least["avg_price"], most["bookings"], most["avg_stay"])
-    bounds = {"lowest": F.when(F.col("always_scored"), lowest), "highest": highest}
-    return [
-        F.coalesce(round_half_even(bound, hotels.SCORE_DECIMALS), F.lit(float("-inf"))).alias(name)
-        for name, bound in bounds.items()
-    ]
-
-
-def _sort_key(score: str) -> Column:
-    """A value that ascends in the order of ``hotels.best_first``."""
-    return F.struct((0.0 - F.col(score)).alias("deficit"), "hotel_name")
-
-
 def _names_in_order(lists: DataFrame, name: str) -> DataFrame:
     entries = F.sort_array(F.collect_list(F.struct("rank", "hotel_name")))
     return lists.groupBy(*_QUESTION).agg(entries["hotel_name"].alias(name))

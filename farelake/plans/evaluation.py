@@ -45,7 +45,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     segments = {"all": "all", "flight_type": F.col("flight_type"), "agency": F.col("agency")}
     labels = as_rows({"segment": name, "label": label} for name, label in segments.items())
     return (
-        fit_least_squares(data.stored())
+        fit_least_squares(data)
         .predict(data.test)
         .select("price", "prediction", labels)
         .groupBy("segment", "label")
@@ -61,7 +61,7 @@ def price_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_effect_on_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether dropping price outliers from the train side helps, judged on all test flights."""
-    raw = read_training_set(spark, data_dir, PRICE).stored()
+    raw = read_training_set(spark, data_dir, PRICE)
     fences = Fences.exact(read_table(spark, data_dir, "flights"), "price")
     cleaned = raw.with_rows(raw.rows.where((F.col("side") == TEST) | fences.admit("price")))
     rows = []

@@ -48,7 +48,7 @@ def price_experiments(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Compare four price models, log every run and register the 100-tree forest."""
     results = run_experiment(
         Workspace.open(spark, data_dir, out_dir),
-        read_training_set(spark, data_dir, PRICE).stored(),
+        read_training_set(spark, data_dir, PRICE),
         PRICE_CANDIDATES,
     )
     measures = "depth_cap int, rmse double, mae double, r2 double"
@@ -59,7 +59,7 @@ def gender_experiments(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Compare the logistic and the forest gender model, log both runs and register the forest."""
     results = run_experiment(
         Workspace.open(spark, data_dir, out_dir),
-        read_training_set(spark, data_dir, GENDER).stored(),
+        read_training_set(spark, data_dir, GENDER),
         GENDER_CANDIDATES,
     )
     measures = "accuracy double, macro_precision double, macro_recall double, macro_f1 double"

@@ -28,13 +28,13 @@ def label_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def price_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price models' encoded features and target, with each flight's side of the holdout."""
-    rows = read_training_set(spark, data_dir, PRICE).rows
+    rows = read_training_set(spark, data_dir, PRICE, stored=False).rows
     return rows.select("flight_id", "side", *PRICE.features, PRICE.target)
 
 
 def gender_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gender models' encoded, unscaled features and label, with each example's side."""
-    rows = read_training_set(spark, data_dir, GENDER.unscaled()).rows
+    rows = read_training_set(spark, data_dir, GENDER.unscaled(), stored=False).rows
     return rows.select("flight_id", "side", *GENDER.features, GENDER.target)
 
 

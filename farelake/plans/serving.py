@@ -105,7 +105,7 @@ def _validated(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:
 
 
 def _encoded(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:
-    featurizer = read_training_set(spark, data_dir, task).featurizer
+    featurizer = read_training_set(spark, data_dir, task, stored=False).featurizer
     return featurizer.apply(valid_requests(read_requests(spark, data_dir, task), task.name))
 
 

@@ -87,7 +87,7 @@ def release_build(spark: SparkSession, data_dir: str, out_dir: str | None = None
     workspace = Workspace.open(spark, data_dir, out_dir)
     replays = {model.task.name: _replay(workspace, model) for model in served_models(workspace)}
     checks = workspace.publish("release_checks", stack(replays, "endpoint"))
-    model = retrain(workspace, read_training_set(spark, data_dir, PRICE).stored())
+    model = retrain(workspace, read_training_set(spark, data_dir, PRICE))
     scores = small_table(spark, [rounded(model.metrics)], "rmse double, r2 double")
     workspace.publish("release_metrics", scores)
     return checks
@@ -152,7 +152,7 @@ def _clean(workspace: Workspace, flights: DataFrame) -> int:
 
 
 def _train(workspace: Workspace, task: Task, examples: Callable[[], DataFrame]) -> dict[str, Any]:
-    data = TrainingSet.build(task, examples()).stored()
+    data = TrainingSet.build(task, examples())
     scores = rounded(retrain(workspace, data).metrics)
     return {f"{task.name}_test_rows": data.sizes["test_rows"], **scores}
 
@@ -199,7 +199,7 @@ def _check(name: str, applies: Column, passes: Column) -> dict[str, Any]:
 
 
 def _study_prices(workspace: Workspace) -> tuple[Model, dict[str, Any]]:
-    data = read_training_set(workspace.spark, workspace.data_dir, PRICE).stored()
+    data = read_training_set(workspace.spark, workspace.data_dir, PRICE)
     model = retrain(workspace, data)
     workspace.publish("actual_vs_predicted", evaluation.fit_plot(model, data.test))
     workspace.publish("price_cross_validation", evaluation.cross_validate(fit_served_forest, data))
@@ -207,7 +207,7 @@ def _study_prices(workspace: Workspace) -> tuple[Model, dict[str, Any]]:
 
 
 def _study_genders(workspace: Workspace) -> tuple[Model, dict[str, Any]]:
-    data = read_training_set(workspace.spark, workspace.data_dir, GENDER).stored()
+    data = read_training_set(workspace.spark, workspace.data_dir, GENDER)
     model = retrain(workspace, data)
     matrix = workspace.publish(
         "gender_confusion_matrix", evaluation.confusion(GENDER, model.predict_distinct(data.test))

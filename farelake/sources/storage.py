@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -16,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="farelake-")
     if context.getCheckpointDir() is None:
@@ -53,14 +55,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder; none if it is absent."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
-
-
 def modified_at(spark: SparkSession, path: str) -> int | None:
     """When a file or folder last changed, in epoch milliseconds; None if it is absent."""
     file_system, location = _locate(spark, path)

@@ -1,6 +1,5 @@
 """The input tables as batches or streams, and result tables as Parquet."""
 
-import re
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -13,23 +12,29 @@ from farelake.sources.csv_files import read_csv
 from farelake.sources.schemas import INPUTS, table_schema
 from farelake.sources.storage import exists, join_path
 
+# Spark's file source would skip a file that is over a week older than the newest one it has seen.
+_NEVER_TOO_OLD = "36500d"
 
-def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
-    """``TABLE.parquet`` in the folder, or ``TABLE.csv`` for an input that only exists as CSV."""
-    parquet, csv = (join_path(data_dir, f"{table}.{suffix}") for suffix in ("parquet", "csv"))
-    if exists(spark, parquet):
-        return parquet
-    if table in INPUTS and exists(spark, csv):
-        return csv
+
+def table_format(spark: SparkSession, data_dir: str, table: str) -> str:
+    """The first that exists of ``TABLE.parquet``, ``TABLE.json`` and, for an input, ``TABLE.csv``."""
+    formats = ("parquet", "json", "csv") if table in INPUTS else ("parquet", "json")
+    for candidate in formats:
+        if exists(spark, join_path(data_dir, f"{table}.{candidate}")):
+            return candidate
     raise FileNotFoundError(f"Input '{table}' is absent from {data_dir}")
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One input table, stored as a file or a folder of files, with its declared schema."""
-    path = table_path(spark, data_dir, table)
-    if path.endswith(".csv"):
+    """One table with its declared schema, from a file or a folder of files.
+
+    JSON files hold one row per line. A line that doesn't fit the schema fails the job.
+    """
+    file_format = table_format(spark, data_dir, table)
+    path = join_path(data_dir, f"{table}.{file_format}")
+    if file_format == "csv":
         return read_csv(spark, path, table)
-    return spark.read.schema(table_schema(table)).parquet(path)
+    return spark.read.load(path, file_format, table_schema(table), mode="FAILFAST")
 
 
 def read_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -37,14 +42,15 @@ def read_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {table: read_table(spark, data_dir, table) for table in INPUTS}
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int
-) -> DataFrame:
-    """A Parquet input table as a stream of the files that it has and will get."""
+def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
+    """A Parquet or JSON table as a stream of the files that it has and will get."""
+    file_format = table_format(spark, data_dir, table)
+    if file_format == "csv":
+        raise ValueError(f"Input '{table}' must be Parquet or JSON to be read as a stream")
     # A stream source refuses the path of a single file, but accepts a pattern that matches it.
-    pattern = join_path(re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir)), f"{{{table}.parquet}}")
-    reader = spark.readStream.schema(table_schema(table))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    pattern = join_path(data_dir, f"{{{table}.{file_format}}}")
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, mode="FAILFAST")
+    return reader.load(pattern, file_format, table_schema(table), maxFileAge=_NEVER_TOO_OLD)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -70,4 +76,4 @@ def small_table(
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a table of few files ahead of costly per-row work. A large table is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan

@@ -43,7 +43,7 @@ def stream_gender_scoring(
 def register_price_version(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Retrain the price forest and register it as the next version. Returns the registry."""
     started_at = datetime.now(UTC)
-    model = fit_and_measure(fit_served_forest, read_training_set(spark, data_dir, PRICE).stored())
+    model = fit_and_measure(fit_served_forest, read_training_set(spark, data_dir, PRICE))
     log = RunLog(spark, out_dir)
     log.record("Retraining", model, started_at, register=True)
     return log.versions()

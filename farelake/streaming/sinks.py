@@ -1,9 +1,10 @@
 """Parquet sinks for ``foreachBatch``.
 
 After a stop, Spark replays the last batch under the same number. Both sinks make that replay
-harmless, so no row is lost or repeated, and both leave a plain Parquet table that any tool can read.
+harmless, so no row is lost or repeated, and both leave a Parquet table that any tool can read.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -11,22 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from farelake.session import task_slots
 from farelake.sources.storage import exists, join_path, read_text, write_text
 
-DEFAULT_BUCKETS = 8
-
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A growing table with one partition per batch. A replayed batch overwrites its own."""
+    """A growing table with one partition per batch."""
 
     spark: SparkSession
     path: str
     schema: StructType
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add one batch's rows."""
-        rows.write.mode("overwrite").parquet(join_path(self.path, f"batch={batch_id}"))
+        """Add one batch's rows. A replay keeps a complete batch and rewrites a partial one."""
+        partition = join_path(self.path, f"batch={batch_id}")
+        if not exists(self.spark, join_path(partition, "_SUCCESS")):
+            rows.write.mode("overwrite").parquet(partition)
 
     def read(self) -> DataFrame:
         """All rows so far."""
@@ -38,25 +40,28 @@ class KeyedTable:
     """A table with one row per key, hashed into buckets. A batch rewrites only those it touches.
 
     ``combine`` reduces stored and incoming rows to one per key. Without it, incoming rows replace
-    stored ones. The number of buckets must stay the same for the table's life.
+    stored ones. The first batch fixes the number of ``buckets``, by default to one per task slot.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
-    buckets: int = DEFAULT_BUCKETS
     combine: Callable[[DataFrame], DataFrame] | None = None
+    buckets: int | None = None
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Merge one batch's rows.
 
-        The merged buckets are first written beside the table and marked with the batch's number.
-        A replay that finds its mark only copies them again, so a change is never merged twice and
-        a half-copied table is repaired.
+        The merged buckets are first written aside and marked with the batch's number. A replay
+        that finds its mark only copies them again, so a change is never merged twice and a
+        half-copied table is repaired.
         """
-        pending_path, mark_path = f"{self.path}_pending", f"{self.path}_pending.batch"
-        if read_text(self.spark, mark_path) != str(batch_id):
+        pending_path, mark_path = self._work_path("pending"), self._work_path("pending_batch")
+        if read_text(self.spark, mark_path) == str(batch_id):
+            # A streaming aggregation only advances its state when its batch is computed.
+            changes.write.format("noop").mode("overwrite").save()
+        else:
             self._write_merged(changes, pending_path)
             write_text(self.spark, mark_path, str(batch_id))
         pending = self.spark.read.schema(self._stored_schema).parquet(pending_path)
@@ -72,8 +77,18 @@ class KeyedTable:
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, StructField("bucket", IntegerType())])
 
+    def _work_path(self, name: str) -> str:
+        return join_path(f"{self.path}_upserts", name)
+
+    def _bucket_count(self) -> int:
+        path = self._work_path("layout.json")
+        if not read_text(self.spark, path):
+            layout = {"buckets": self.buckets or task_slots(self.spark)}
+            write_text(self.spark, path, json.dumps(layout))
+        return json.loads(read_text(self.spark, path))["buckets"]
+
     def _write_merged(self, changes: DataFrame, path: str) -> None:
-        bucket = F.pmod(F.xxhash64(*self.key), self.buckets).cast("int")
+        bucket = F.pmod(F.xxhash64(*self.key), self._bucket_count()).cast("int")
         changes.persist()
         try:
             touched = changes.agg(F.collect_set(bucket)).first()[0]
