@@ -1,10 +1,12 @@
 import os
+from contextlib import ExitStack, nullcontext
 from pathlib import Path
 
 import pytest
 
 from farelake.session import build_session
 from tests.awkward_data import write_awkward_tables, write_empty_tables
+from tests.support import as_if_large, configured
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +14,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -46,28 +49,12 @@ def empty_data(tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    originals = {}
-
-    def change(key: str, value: str) -> None:
-        originals.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in originals.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(configured(spark, key, value))
 
 
 @pytest.fixture(params=["as_small", "as_large"])
-def any_scale(request, configure, monkeypatch):
+def any_scale(request, spark):
     """Run a test twice, the second time on the code paths that only very large inputs take."""
-    if request.param == "as_large":
-        configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-        configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-        monkeypatch.setattr("farelake.operators.joins.BROADCAST_BYTES", -1)
-        monkeypatch.setattr("farelake.operators.ladder.SHORT_LADDER", 2)
-        monkeypatch.setattr("farelake.operators.ordering.COPIES_PER_TASK", 3)
-        monkeypatch.setattr("farelake.models.encoding.INLINE_LABELS", 2)
-    return request.param
+    with as_if_large(spark) if request.param == "as_large" else nullcontext():
+        yield

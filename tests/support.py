@@ -1,12 +1,16 @@
 """Building input folders, and comparing results."""
 
 import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from farelake.sources.schemas import TABLES
@@ -23,6 +27,41 @@ _ARROW_TYPES = {
 }
 
 
+@contextmanager
+def configured(spark, key: str, value: str):
+    original = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if original is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, original)
+
+
+@contextmanager
+def as_if_large(spark):
+    """Lower every size limit, so that small tables are salted, sliced and shortlisted."""
+    with (
+        configured(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        pytest.MonkeyPatch.context() as patch,
+    ):
+        patch.setattr("farelake.operators.joins.BROADCAST_BYTES", -1)
+        patch.setattr("farelake.operators.ladder.SHORT_LADDER", 2)
+        patch.setattr("farelake.operators.ordering.COPIES_PER_TASK", 3)
+        patch.setattr("farelake.operators.shortlist.MAX_FAN_OUT", 0)
+        patch.setattr("farelake.models.encoding.SMALL_VOCABULARY", 2)
+        yield
+
+
+def run_side_by_side(jobs: Iterable, run: Callable[..., DataFrame]) -> dict[Callable, Future]:
+    """Each job's finished result as an Arrow table. On small tables one job leaves most cores idle."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {job: pool.submit(lambda job: run(job).toArrow(), job) for job in jobs}
+
+
 def instant(hour: int, minute: int = 0) -> datetime:
     return datetime(2025, 1, 1, hour, minute, tzinfo=UTC)
 
@@ -79,8 +118,9 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual_rows) == len(expected_rows)
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder) -> None:
-    actual, expected = result.toArrow(), run_sql(statement, folder)
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, folder) -> None:
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(statement, folder)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(actual, expected)
 

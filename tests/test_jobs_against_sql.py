@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, against that SQL: on usual, awkward and empty tables."""
 
+from contextlib import nullcontext
+
 import pytest
 
 from farelake.plans import (
@@ -19,7 +21,7 @@ from farelake.plans import (
     serving_sql,
 )
 from farelake.streaming import cleaning, results_sql, scoring, totals
-from tests.support import assert_matches_sql
+from tests.support import as_if_large, assert_matches_sql, run_side_by_side
 
 STATEMENTS = {
     ingestion.preprocess_flights: ingestion_sql.CLEANED_FLIGHTS,
@@ -79,19 +81,16 @@ STATEMENTS = {
     totals.stream_latest_run_metrics: experiments_sql.LATEST_READINGS,
 }
 
-each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-
-
-@each_job
-def test_usual_tables(spark, medium_data, job):
-    assert_matches_sql(job(spark, medium_data), STATEMENTS[job], medium_data)
-
 
-@each_job
-def test_awkward_tables(spark, awkward_data, any_scale, job):
-    assert_matches_sql(job(spark, awkward_data), STATEMENTS[job], awkward_data)
+@pytest.fixture(scope="module", params=["medium", "awkward", "awkward as_large", "empty"])
+def finished(request, spark):
+    tables, _, as_large = request.param.partition(" ")
+    folder = request.getfixturevalue(f"{tables}_data")
+    with as_if_large(spark) if as_large else nullcontext():
+        return folder, run_side_by_side(STATEMENTS, lambda job: job(spark, folder))
 
 
-@each_job
-def test_empty_tables(spark, empty_data, job):
-    assert_matches_sql(job(spark, empty_data), STATEMENTS[job], empty_data)
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_agrees_with_its_statement(finished, job):
+    folder, results = finished
+    assert_matches_sql(results[job].result(), STATEMENTS[job], folder)
