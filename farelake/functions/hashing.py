@@ -1,4 +1,4 @@
-"""Repeatable pseudo-randomness. It depends on values only, so retries and file layout can't move it."""
+"""Pseudo-randomness that depends on values only, so that retries and file layout can't move it."""
 
 from collections.abc import Sequence
 

@@ -43,7 +43,9 @@ def with_json_fields(rows: DataFrame, column: str, keys: Sequence[str]) -> DataF
         F.lit(f",{_CLOSING}]}}"),
     )
     fields = ", ".join(f"`{_MARK}{key}` string" for key in keys)
-    schema = f"objects array<struct<{fields}, closing boolean>>, others array<string>, corrupt string"
+    schema = (
+        f"objects array<struct<{fields}, closing boolean>>, others array<string>, corrupt string"
+    )
 
     objects, others = F.col("_json.objects"), F.col("_json.others")
     sound = F.col("_json.corrupt").isNull()

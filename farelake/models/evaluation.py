@@ -2,8 +2,10 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import replace
+from functools import partial
+from statistics import fmean, pstdev
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.hashing import TEST, TRAIN
@@ -12,25 +14,29 @@ from farelake.models.features import TrainingSet
 from farelake.models.model import Model
 from farelake.models.tasks import Task
 from farelake.operators.sampling import consecutive_folds, draw_rows
+from farelake.session import concurrently
 from farelake.sources.storage import staged
 from farelake.sources.tables import small_table
 
 FOLDS = 5
 FIT_PLOT_POINTS = 500
+FIT_PLOT_SCHEMA = (
+    "draw int, flight_id bigint, price double, predicted_price double, "
+    "min_price double, max_price double"
+)
 
 Learner = Callable[[TrainingSet], Model]
 
 
 def fit_and_measure(learner: Learner, data: TrainingSet) -> Model:
     """Fit on the train side, and return the model with its ``metrics`` on the test side."""
-    data.require(TRAIN, TEST)
     model = learner(data)
-    return replace(model, metrics=measure(model, data.test).first().asDict())
+    measured = measure(data.task, model.predict_distinct(data.test)).first()
+    return replace(model, metrics=measured.asDict())
 
 
-def measure(model: Model, rows: DataFrame) -> DataFrame:
-    """One row of unrounded metrics of the model on featurized rows."""
-    task, predictions = model.task, model.predict_distinct(rows)
+def measure(task: Task, predictions: DataFrame) -> DataFrame:
+    """One row of unrounded metrics of a model's predictions."""
     if task.classes:
         return metrics.classification_summary(confusion(task, predictions), task.classes)
     return predictions.agg(*metrics.regression_errors(task.target))
@@ -49,30 +55,25 @@ def cross_validate(learner: Learner, data: TrainingSet, folds: int = FOLDS) -> D
     """
     examples = data.rows.select("flight_id", *data.task.inputs, data.task.target)
     folded = staged(consecutive_folds(examples, "flight_id", folds))
-    scores = []
-    for fold in range(1, folds + 1):
+
+    def score(fold: int) -> dict:
         side = F.when(F.col("fold") == fold, TEST).otherwise(TRAIN)
         split = data.with_rows(folded.withColumn("side", side))
-        model = fit_and_measure(learner, split)
-        scores.append((fold, *split.sizes.values(), model.metrics["r2"]))
-    tickets = folded.groupBy("fold").agg(
-        F.min("flight_id").alias("first_flight_id"), F.max("flight_id").alias("last_flight_id")
-    )
-    schema = "fold int, train_rows bigint, test_rows bigint, r2 double"
-    all_folds = Window.partitionBy()
-    return (
-        small_table(folded.sparkSession, scores, schema)
-        .join(tickets, "fold")
-        .select(
-            "fold",
-            "train_rows",
-            "test_rows",
-            "first_flight_id",
-            "last_flight_id",
-            "r2",
-            F.avg("r2").over(all_folds).alias("mean_r2"),
-            F.stddev_pop("r2").over(all_folds).alias("std_r2"),
+        tickets = split.test.agg(
+            F.min("flight_id").alias("first_flight_id"), F.max("flight_id").alias("last_flight_id")
         )
+        r2 = fit_and_measure(learner, split).metrics["r2"]
+        return {"fold": fold, **split.sizes, **tickets.first().asDict(), "r2": r2}
+
+    spark = folded.sparkSession
+    scores = concurrently(spark, [partial(score, fold + 1) for fold in range(folds)], at_once=2)
+    defined = [row["r2"] for row in scores if row["r2"] is not None]
+    overall = {"mean_r2": fmean(defined), "std_r2": pstdev(defined)} if defined else {}
+    return small_table(
+        spark,
+        [row | overall for row in scores],
+        "fold int, train_rows bigint, test_rows bigint, first_flight_id bigint, "
+        "last_flight_id bigint, r2 double, mean_r2 double, std_r2 double",
     )
 
 
@@ -98,4 +99,5 @@ def rank_features(spark: SparkSession, models: Iterable[Model]) -> DataFrame:
             sorted((value, name) for name, value in model.importances().items()), start=1
         )
     )
-    return small_table(spark, ranked, "task string, feature string, importance double, position int")
+    schema = "task string, feature string, importance double, position int"
+    return small_table(spark, ranked, schema)

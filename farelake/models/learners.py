@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from farelake.functions.hashing import SEED, TRAIN
 from farelake.models.features import TrainingSet
 from farelake.models.model import Model, with_feature_vector
-from farelake.session import concurrently
+from farelake.models.tasks import Task
+from farelake.session import concurrently, task_slots
 from farelake.sources.storage import checkpointed
 
 FOREST_TREES = 100
@@ -27,7 +28,7 @@ SPLIT_BINS = 64
 FOREST_GROUPS = 4
 
 _MIN_TASKS = 2
-_MIN_CELLS_PER_TASK = 100_000
+_MIN_CELLS_PER_TASK = 40_000
 _MAX_CELLS_PER_TASK = 2_000_000
 
 
@@ -80,7 +81,7 @@ def fit_forest(
         )
         for group, size in enumerate(sizes)
     ]
-    with weighted_cells(data) as cells:
+    with weighted_cells(data, concurrent_fits=groups) as cells:
         fits = [partial(learner.fit, cells) for learner in learners]
         members = concurrently(cells.sparkSession, fits)
     settings = {
@@ -126,7 +127,7 @@ def fit_boosting(
 
 
 @contextmanager
-def weighted_cells(data: TrainingSet) -> Iterator[DataFrame]:
+def weighted_cells(data: TrainingSet, concurrent_fits: int = 1) -> Iterator[DataFrame]:
     """The train side with rows of equal features merged into one weighted row.
 
     No model can separate such rows, and its best fit depends only on their number and their mean
@@ -138,24 +139,27 @@ def weighted_cells(data: TrainingSet) -> Iterator[DataFrame]:
     """
     data.require(TRAIN)
     task = data.task
-    weight = F.count("*").alias("weight")
-    if task.classes:
-        merged = data.train.groupBy(*task.inputs, F.col(task.target).alias("label")).agg(weight)
-        label_metadata = {"ml_attr": {"type": "nominal", "vals": list(task.classes)}}
-    else:
-        merged = data.train.groupBy(*task.inputs).agg(_stable_mean(task.target).alias("label"), weight)
-        label_metadata = {}
-    merged = checkpointed(merged)
-    laid_out = merged.repartition(_partitions(merged), F.xxhash64(*task.inputs))
-    cells = with_feature_vector(laid_out.sortWithinPartitions(*task.inputs, "label"), task).select(
-        "features", F.col("label").cast("double").alias("label", metadata=label_metadata), "weight"
-    )
+    merged = checkpointed(_merge_equal_rows(data.train, task))
+    laid_out = merged.repartition(
+        _partitions(merged, concurrent_fits), F.xxhash64(*task.inputs)
+    ).sortWithinPartitions(*task.inputs, "label")
+    # Declaring the classes keeps both of them in the model even if the rows show only one.
+    classes = {"ml_attr": {"type": "nominal", "vals": task.classes}} if task.classes else {}
+    label = F.col("label").cast("double").alias("label", metadata=classes)
+    cells = with_feature_vector(laid_out, task).select("features", label, "weight")
     try:
         yield cells.persist()
     finally:
         cells.unpersist()
 
 
+def _merge_equal_rows(rows: DataFrame, task: Task) -> DataFrame:
+    weight = F.count("*").alias("weight")
+    if task.classes:
+        return rows.groupBy(*task.inputs, F.col(task.target).alias("label")).agg(weight)
+    return rows.groupBy(*task.inputs).agg(_stable_mean(task.target).alias("label"), weight)
+
+
 def _stable_mean(column: str) -> Column:
     """A mean that doesn't depend on the order of addition; its last bit can decide a tied split."""
     exact = F.col(column).try_cast("decimal(24, 9)")
@@ -163,9 +167,9 @@ def _stable_mean(column: str) -> Column:
     return F.when(fits, F.sum(exact).cast("double") / F.count("*")).otherwise(F.avg(column))
 
 
-def _partitions(cells: DataFrame) -> int:
+def _partitions(cells: DataFrame, concurrent_fits: int) -> int:
     """Few, large partitions: each one ships a histogram for every open node, whatever its size."""
     count = cells.count()
-    cores = cells.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(math.ceil(count / _MIN_CELLS_PER_TASK), cores)
+    slots = task_slots(cells.sparkSession) // concurrent_fits
+    worthwhile = min(math.ceil(count / _MIN_CELLS_PER_TASK), slots)
     return max(_MIN_TASKS, worthwhile, math.ceil(count / _MAX_CELLS_PER_TASK))

@@ -89,10 +89,11 @@ def classification_summary(matrix: DataFrame, classes: Sequence[str]) -> DataFra
     """One row: accuracy, the macro means, and the accuracy of always naming the commonest class."""
     report = classification_report(matrix, classes)
     label = F.col("label")
+    is_macro = label == "macro avg"
     class_support = F.when(label.isin(*classes), F.col("support"))
     return report.agg(
         F.max(F.when(label == "accuracy", F.col("f1"))).alias("accuracy"),
-        *(F.max(F.when(label == "macro avg", F.col(name))).alias(f"macro_{name}") for name in _RATES),
+        *(F.max(F.when(is_macro, F.col(name))).alias(f"macro_{name}") for name in _RATES),
         F.try_divide(F.max(class_support), F.sum(class_support)).alias("majority_share"),
     )
 

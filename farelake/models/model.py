@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from farelake.models.encoding import CategoryCodes
 from farelake.models.features import Featurizer, Scale
-from farelake.models.metadata import write_metadata
+from farelake.models.metadata import read_metadata, write_metadata
 from farelake.models.tasks import TASKS, Task
 from farelake.operators.joins import join_lookup
 from farelake.session import concurrently, task_slots
 from farelake.sources.storage import checkpointed, join_path, read_text, write_text
 
 _MANIFEST = "manifest.json"
+_SLOTS = ("a", "b")
 _MEMBER_TYPES = {
     member_type.__name__: member_type
     for member_type in (
@@ -67,9 +68,10 @@ class Model:
         It is null where an input is. Nothing is shuffled, so this also works on a stream.
         """
         outputs = [f"_member_{index}" for index in range(len(self.members))]
+        probability = vector_to_array(F.col("probability"))[1]
+        value = probability if self.task.classes else F.col("prediction")
         scored = with_feature_vector(rows, self.task)
         for member, output in zip(self.members, outputs):
-            value = vector_to_array(F.col("probability"))[1] if self.task.classes else F.col("prediction")
             scored = member.transform(scored).select(*scored.columns, value.alias(output))
         mean = sum(F.col(output) * share for output, share in zip(outputs, self.shares))
         complete = ~F.array_contains(F.array(*map(F.isnull, self.task.inputs)), True)
@@ -100,23 +102,26 @@ class Model:
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the model at ``path``, with its encoders, scales, metrics and metadata.
 
-        The manifest is blanked first and written last. An interrupted save therefore leaves no
-        model, rather than new trees behind old encoders.
+        The files go into whichever of two slots is not in use, and the manifest is then pointed at
+        it. Until that last step, readers get the previous model whole, also if the save fails.
         """
-        write_text(spark, join_path(path, _MANIFEST), "")
+        current = _read_manifest(spark, path).get("slot")
+        slot = next(name for name in _SLOTS if name != current)
+        folder = join_path(path, slot)
         concurrently(
             spark,
             [
-                partial(self.featurizer.codes.save, join_path(path, "codes")),
-                partial(write_metadata, self.featurizer, self.metrics, path),
+                partial(self.featurizer.codes.save, join_path(folder, "codes")),
+                partial(write_metadata, self.featurizer, self.metrics, folder),
                 *(
-                    partial(member.write().overwrite().save, _member_path(path, index))
+                    partial(member.write().overwrite().save, _member_path(folder, index))
                     for index, member in enumerate(self.members)
                 ),
             ],
         )
         manifest = {
             "task": self.task.name,
+            "slot": slot,
             "member_type": type(self.members[0]).__name__,
             "shares": self.shares,
             "classes": self.task.classes,
@@ -129,26 +134,29 @@ class Model:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Model":
         """Read what ``save`` wrote. The result doesn't change if the files are replaced later."""
-        if not cls.is_saved(spark, path):
-            raise FileNotFoundError(f"There is no complete model at {path}")
-        manifest = json.loads(read_text(spark, join_path(path, _MANIFEST)))
-        load_member = _MEMBER_TYPES[manifest["member_type"]].load
-        member_paths = (_member_path(path, index) for index in range(len(manifest["shares"])))
+        manifest = _require_manifest(spark, path)
+        folder, shares = join_path(path, manifest["slot"]), manifest["shares"]
+        read = _MEMBER_TYPES[manifest["member_type"]].load
         codes, *members = concurrently(
             spark,
             [
-                partial(CategoryCodes.load, spark, join_path(path, "codes")),
-                *(partial(load_member, member_path) for member_path in member_paths),
+                partial(CategoryCodes.load, spark, join_path(folder, "codes")),
+                *(partial(read, _member_path(folder, index)) for index in range(len(shares))),
             ],
         )
         scales = {name: Scale(**scale) for name, scale in manifest["scales"].items()}
         featurizer = Featurizer(TASKS[manifest["task"]], codes, scales)
-        return cls(featurizer, members, manifest["shares"], manifest["settings"], manifest["metrics"])
+        return cls(featurizer, members, shares, manifest["settings"], manifest["metrics"])
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
         """Whether a save to ``path`` has completed."""
-        return bool(read_text(spark, join_path(path, _MANIFEST)))
+        return bool(_read_manifest(spark, path))
+
+    @staticmethod
+    def saved_metadata(spark: SparkSession, path: str) -> DataFrame:
+        """The JSON document that was written beside the model at ``path``, as one row."""
+        return read_metadata(spark, join_path(path, _require_manifest(spark, path)["slot"]))
 
 
 def with_feature_vector(rows: DataFrame, task: Task) -> DataFrame:
@@ -159,5 +167,16 @@ def with_feature_vector(rows: DataFrame, task: Task) -> DataFrame:
     return assembler.transform(rows)
 
 
+def _read_manifest(spark: SparkSession, path: str) -> dict[str, Any]:
+    return json.loads(read_text(spark, join_path(path, _MANIFEST)) or "{}")
+
+
+def _require_manifest(spark: SparkSession, path: str) -> dict[str, Any]:
+    manifest = _read_manifest(spark, path)
+    if not manifest:
+        raise FileNotFoundError(f"There is no complete model at {path}")
+    return manifest
+
+
 def _member_path(path: str, index: int) -> str:
     return join_path(path, f"member-{index}")

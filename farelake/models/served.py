@@ -10,7 +10,7 @@ from farelake.models.evaluation import fit_and_measure
 from farelake.models.features import TrainingSet
 from farelake.models.learners import DEPTH_CAP, fit_forest
 from farelake.models.model import Model
-from farelake.models.tasks import GENDER, PRICE, Task, gender_examples, usable_flights
+from farelake.models.tasks import GENDER, PRICE, Task, task_examples
 from farelake.session import concurrently
 from farelake.sources.storage import join_path
 from farelake.sources.tables import read_table
@@ -21,10 +21,7 @@ DEPTH_SETTING = "spark.farelake.forest.maxDepth"
 
 def read_examples(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:
     """The task's examples from an input folder."""
-    flights = read_table(spark, data_dir, "flights")
-    if task.classes:
-        return gender_examples(flights, read_table(spark, data_dir, "users"))
-    return usable_flights(flights)
+    return task_examples(task, partial(read_table, spark, data_dir))
 
 
 def read_training_set(
@@ -71,7 +68,12 @@ def served_models(workspace: Workspace) -> list[Model]:
     return concurrently(workspace.spark, loads)
 
 
-def held_out(workspace: Workspace, model: Model) -> DataFrame:
-    """The test side of the model's task, featurized with the model's own codes and scales."""
-    examples = read_examples(workspace.spark, workspace.data_dir, model.task)
-    return model.featurizer.apply(examples.where(holdout_side(F.col("flight_id")) == TEST))
+def held_out_examples(workspace: Workspace, task: Task) -> DataFrame:
+    """The test side of the task's examples."""
+    examples = read_examples(workspace.spark, workspace.data_dir, task)
+    return examples.where(holdout_side(F.col("flight_id")) == TEST)
+
+
+def held_out_predictions(workspace: Workspace, model: Model) -> DataFrame:
+    """The test side, featurized with the model's own codes and scales, with its ``prediction``."""
+    return model.predict_distinct(model.featurizer.apply(held_out_examples(workspace, model.task)))

@@ -1,5 +1,6 @@
 """The two learning tasks: which rows they learn from, and through which features."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -95,3 +96,10 @@ def gender_examples(flights: DataFrame, users: DataFrame) -> DataFrame:
     labelled = users.where(F.col("gender").isin(*GENDERS) & F.col("age").isNotNull())
     code = F.array_position(F.lit(list(GENDERS)), F.col("gender")).cast("int") - 1
     return with_profiles(usable_flights(flights), labelled.withColumn(GENDER.target, code))
+
+
+def task_examples(task: Task, table: Callable[[str], DataFrame]) -> DataFrame:
+    """The task's examples. ``table`` gives an input by name, and is asked only for those needed."""
+    if task.name == GENDER.name:
+        return gender_examples(table("flights"), table("users"))
+    return usable_flights(table("flights"))

@@ -65,10 +65,8 @@ class RunLog:
             for name, logged in LOGGED_METRICS.items()
             if name in model.metrics
         }
-        self._append(
-            "tracked_metrics",
-            [(run_id, name, value, ended_at) for name, value in {**scores, **(readings or {})}.items()],
-        )
+        scores.update(readings or {})
+        self._append("tracked_metrics", [(run_id, *score, ended_at) for score in scores.items()])
         settings = {**model.settings, **(params or {})}
         run = (
             run_id,

@@ -36,7 +36,8 @@ def with_percent(counts: DataFrame) -> DataFrame:
 
 def mean_price_by(rows: DataFrame, *columns: str) -> DataFrame:
     """The ``avg_price`` per non-null combination of the columns; null where it has no price."""
-    return rows.dropna(subset=list(columns)).groupBy(*columns).agg(F.avg("price").alias("avg_price"))
+    labelled = rows.dropna(subset=list(columns))
+    return labelled.groupBy(*columns).agg(F.avg("price").alias("avg_price"))
 
 
 def pool_months(counts: DataFrame, date_text: Column) -> DataFrame:
@@ -91,7 +92,8 @@ def price_heatmap(flights: DataFrame, down: str, across: str) -> DataFrame:
     """
     means = checkpointed(mean_price_by(flights, down, across))
     labels = checkpointed(number_labels(label_counts(means, [down, across])))
-    height, width = labels.agg(*(F.count_if(F.col("field") == name) for name in (down, across))).first()
+    axis_lengths = (F.count_if(F.col("field") == name) for name in (down, across))
+    height, width = labels.agg(*axis_lengths).first()
     cells = flights.sparkSession.range(height * width).select(
         (F.col("id") + 1).cast("int").alias("position"),
         F.expr(f"int(id div {max(width, 1)} + 1)").alias(f"_{down}"),

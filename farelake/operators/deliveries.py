@@ -94,29 +94,33 @@ def _is_data_line() -> Column:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
+    """The fields of each file's first line, where that is there and soundly quoted."""
     return (
         lines.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
-        .select("file_id", "dataset", computed_once(split_fields(F.col("line_text"))).alias("header"))
+        .withColumn("header", computed_once(split_fields(F.col("line_text"))))
         .dropna(subset="header")
     )
 
 
+def _layouts(lines: DataFrame, datasets: Sequence[str]) -> DataFrame:
+    """The ``width`` and column ``positions`` of each header that names every column once."""
+    header = F.col("header")
+    names = _per_dataset(datasets, lambda dataset: F.lit(list(DELIVERED_HEADERS[dataset])))
+
+    def named_once(name: Column) -> Column:
+        return F.size(header) - F.size(F.array_remove(header, name)) == 1
+
+    positions = F.transform(names, lambda name: F.array_position(header, name).cast("int") - 1)
+    return (
+        _headers(lines)
+        .where(F.forall(names, named_once))
+        .select("file_id", F.size(header).alias("width"), positions.alias("positions"))
+    )
+
+
 def _judge(lines: DataFrame, datasets: Sequence[str]) -> DataFrame:
     """The datasets' lines with a ``verdict`` and the ``texts`` of their columns, in table order."""
     chosen = lines.where(F.col("dataset").isin(*datasets))
-    names = _per_dataset(datasets, lambda dataset: F.lit(list(DELIVERED_HEADERS[dataset])))
-    header = F.col("header")
-    layouts = (
-        _headers(chosen)
-        .where(F.forall(names, lambda name: F.size(F.filter(header, lambda field: field == name)) == 1))
-        .select(
-            "file_id",
-            F.size(header).alias("width"),
-            F.transform(names, lambda name: F.array_position(header, name).cast("int") - 1).alias(
-                "positions"
-            ),
-        )
-    )
     most_columns = max(len(DELIVERED_HEADERS[dataset]) for dataset in datasets)
     texts = F.array(
         *(
@@ -132,7 +136,7 @@ def _judge(lines: DataFrame, datasets: Sequence[str]) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     return (
-        join_lookup(chosen, checkpointed(layouts), ["file_id"], "left")
+        join_lookup(chosen, checkpointed(_layouts(chosen, datasets)), ["file_id"], "left")
         .withColumn("fields", computed_once(split_fields(F.col("line_text"))))
         .withColumn("texts", computed_once(texts))
         .withColumn("verdict", computed_once(verdict))

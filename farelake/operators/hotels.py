@@ -40,14 +40,13 @@ def add_up_totals(totals: DataFrame, *extra_keys: str) -> DataFrame:
     return totals.groupBy(*HOTEL, *extra_keys).agg(*(F.sum(name).alias(name) for name in TOTALS))
 
 
-def hotel_statistics(totals: DataFrame) -> DataFrame:
-    """Replace the totals by mean price, bookings, mean stay and revenue."""
-    return totals.select(
-        *(name for name in totals.columns if name not in TOTALS),
-        F.try_divide("price_sum", "price_rows").alias("avg_price"),
-        "bookings",
-        F.try_divide("stay_sum", "stay_rows").alias("avg_stay"),
-        "total_revenue",
+def with_means(totals: DataFrame) -> DataFrame:
+    """Add the mean price and the mean stay to a hotel's totals, completing its ``STATISTICS``."""
+    return totals.withColumns(
+        {
+            "avg_price": F.try_divide("price_sum", "price_rows"),
+            "avg_stay": F.try_divide("stay_sum", "stay_rows"),
+        }
     )
 
 
@@ -92,6 +91,6 @@ def score_within_places(bookings: DataFrame) -> DataFrame:
     A place may hold a large share of all hotels, so its maxima are aggregated and joined back
     rather than taken over a window.
     """
-    hotels = checkpointed(hotel_statistics(hotel_totals(bookings)))
+    hotels = checkpointed(with_means(hotel_totals(bookings)).select(*HOTEL, *STATISTICS))
     place_maxima = hotels.groupBy("place").agg(*maxima())
     return with_normalized_score(join_lookup(hotels, place_maxima, ["place"]))

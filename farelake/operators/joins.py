@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from farelake.functions.hashing import SEED
 from farelake.functions.rows import sum_or_zero
 from farelake.session import shuffle_partitions
 
 BROADCAST_BYTES = 64 * 2**20
 MAX_SALTS = 4096
+
 _FIELD_BYTES = 8
+_PROBE_SHARE = 0.01
 
 
 def join_lookup(
@@ -38,21 +41,29 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads every key holding more than a task's share of ``rows``.
 
-    One sketching pass finds those keys, at most ``MAX_SALTS`` of them. Only their lookup rows are
-    replicated. The salt is the input partition, which a retried task reproduces and which also
-    separates identical rows.
+    Only those keys' lookup rows are replicated. The salt is the input partition, which a retried
+    task reproduces and which also separates identical rows.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}")
     salts = min(shuffle_partitions(rows.sparkSession), MAX_SALTS)
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    hot_keys = rows.select(key.alias("key")).freqItems(["key"], 1 / salts).first()[0]
-    fan_out = F.when(key.isin(hot_keys), salts).otherwise(1)
+    fan_out = F.when(key.isin(_hot_keys(rows, key, salts)), salts).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % fan_out)
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
     return salted.join(replicated, [*on, "_salt"], how).drop("_salt")
 
 
+def _hot_keys(rows: DataFrame, key: Column, tasks: int) -> list[int]:
+    """The keys that seem to hold over one in ``tasks`` rows; there are fewer than ``tasks``.
+
+    An estimate is enough: it decides where rows are joined, never which rows come out.
+    """
+    counts = rows.sample(_PROBE_SHARE, seed=SEED).groupBy(key.alias("key")).count()
+    hot = counts.where(F.col("count") * tasks > counts.select(F.sum("count")).scalar())
+    return [row.key for row in hot.take(tasks)]
+
+
 def _field_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)):
         text_bytes = F.octet_length(F.col(field.name).cast("string")).cast("bigint")

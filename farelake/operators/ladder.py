@@ -121,7 +121,7 @@ def enclosing_blocks(rows: DataFrame) -> DataFrame:
 
 
 def split_blocks(rows: DataFrame, size: int) -> DataFrame:
-    """Repeat each row of a block larger than ``size``, a power of two, for its parts of that size."""
+    """Cut blocks larger than ``size``, a power of two, into that size, repeating their rows."""
     start = F.col("block_start")
     starts = F.sequence(start, start + F.col("block_size") - 1, F.lit(size))
     parts = rows.withColumn("block_start", F.explode(starts))

@@ -57,7 +57,11 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     return rows.select(
         as_rows(
-            {"column_name": name, "non_null_rows": F.count(name), "distinct_estimate": estimate(name)}
+            {
+                "column_name": name,
+                "non_null_rows": F.count(name),
+                "distinct_estimate": estimate(name),
+            }
             for name in columns
         )
     )

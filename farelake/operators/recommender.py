@@ -138,7 +138,8 @@ def count_matches(searches: DataFrame, bookings: DataFrame) -> DataFrame:
     counts = ("matching_rows", "matching_hotels")
     ladder = Ladder.of(searches, "budget")
     priced = ladder.place(bookings.dropna(subset="place"), "price")
-    entry_levels = priced.dropna(subset="hotel_name").groupBy(*HOTEL).agg(F.min("level").alias("level"))
+    named = priced.dropna(subset="hotel_name")
+    entry_levels = named.groupBy(*HOTEL).agg(F.min("level").alias("level"))
     budgets = ladder.place(searches.select("place", "budget").dropna().distinct(), "budget")
     steps = (
         priced.groupBy(*_QUESTION)
@@ -202,8 +203,9 @@ def _standings(totals: DataFrame, ladder: Ladder) -> DataFrame:
             *HOTEL, (F.col("step") - 1).alias("step"), F.col("level").alias("stop")
         )
         ranges = steps.join(following, [*HOTEL, "step"], "left")
-    closed = ranges.select(*HOTEL, "level", "stop", *TOTALS).fillna({"stop": ladder.height + 1})
-    return tile_with_blocks(checkpointed(hotels.hotel_statistics(closed)), "level", "stop")
+    stop = F.coalesce("stop", F.lit(ladder.height + 1)).alias("stop")
+    standings = hotels.with_means(ranges).select(*HOTEL, "level", stop, *STATISTICS)
+    return tile_with_blocks(checkpointed(standings), "level", "stop")
 
 
 def _names_in_order(lists: DataFrame, name: str) -> DataFrame:

@@ -39,7 +39,8 @@ def compare_runs(runs: DataFrame, readings: DataFrame) -> DataFrame:
         .join(_metric_columns(readings, COMPARED_METRICS), "run_id", "left")
         .withColumn("score", score)
     )
-    ranked = number_rows(side_by_side, "rank", [F.desc_nulls_last("score"), "run_id"], ["experiment"])
+    best_first = [F.desc_nulls_last("score"), "run_id"]
+    ranked = number_rows(side_by_side, "rank", best_first, ["experiment"])
     rank = F.when(F.col("score").isNotNull(), F.col("rank").cast("int"))
     return ranked.select(*described, *COMPARED_PARAMS, *COMPARED_METRICS, rank.alias("rank"))
 

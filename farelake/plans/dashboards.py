@@ -29,9 +29,10 @@ def overview_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None =
     def flights_per(field: str) -> DataFrame:
         return counts.where(F.col("field") == field).drop("field")
 
-    totals = {**inputs, "destinations": flights_per("destination")}
+    counted = {**inputs, "destinations": flights_per("destination")}
+    totals = {name: rows.agg(F.count("*").alias("n")) for name, rows in counted.items()}
     panels = {
-        "kpi": stack({name: rows.agg(F.count("*").alias("n")) for name, rows in totals.items()}, "label"),
+        "kpi": stack(totals, "label"),
         "flight_type": charts.with_percent(flights_per("flight_type")),
         "agency": flights_per("agency"),
         "gender": charts.count_by(inputs["users"], "gender").toDF("label", "n"),
@@ -95,7 +96,8 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights per type, with each type's share in percent."""
-    return charts.with_percent(charts.count_by(read_table(spark, data_dir, "flights"), "flight_type"))
+    flights = read_table(spark, data_dir, "flights")
+    return charts.with_percent(charts.count_by(flights, "flight_type"))
 
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +121,7 @@ def avg_price_by(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean price of every flight type at every agency; null where the agency doesn't sell it."""
+    """The mean price of every flight type at every agency; null where it isn't sold."""
     return charts.price_heatmap(read_table(spark, data_dir, "flights"), "flight_type", "agency")
 
 

@@ -1,6 +1,7 @@
 """How good the models are. Jobs about a served forest load it, and train it first if absent."""
 
 from functools import partial
+from itertools import repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +10,13 @@ from farelake.functions.hashing import TEST
 from farelake.functions.rows import as_rows
 from farelake.models import evaluation, metrics
 from farelake.models.evaluation import fit_and_measure
+from farelake.models.features import TrainingSet
 from farelake.models.learners import fit_least_squares
 from farelake.models.model import Model
 from farelake.models.served import (
     fit_served_forest,
-    held_out,
+    held_out_examples,
+    held_out_predictions,
     read_training_set,
     served_model,
     served_models,
@@ -64,14 +67,15 @@ def outlier_effect_on_price_model(spark: SparkSession, data_dir: str) -> DataFra
     raw = read_training_set(spark, data_dir, PRICE)
     fences = Fences.exact(read_table(spark, data_dir, "flights"), "price")
     cleaned = raw.with_rows(raw.rows.where((F.col("side") == TEST) | fences.admit("price")))
-    rows = []
-    for variant, data in (("raw", raw), ("cleaned", cleaned)):
-        fits = [partial(fit_and_measure, fit, data) for fit in (fit_least_squares, fit_served_forest)]
-        errors = [model.metrics[name] for model in concurrently(spark, fits) for name in ("rmse", "mae")]
-        rows.append((variant, *data.sizes.values(), *errors))
+
+    def compare(variant: str, data: TrainingSet) -> tuple:
+        models = (fit_and_measure(fit, data) for fit in (fit_least_squares, fit_served_forest))
+        errors = [model.metrics[name] for model in models for name in ("rmse", "mae")]
+        return (variant, *data.sizes.values(), *errors)
+
     return small_table(
         spark,
-        rows,
+        concurrently(spark, [partial(compare, "raw", raw), partial(compare, "cleaned", cleaned)]),
         "variant string, train_rows bigint, test_rows bigint, "
         "linear_rmse double, linear_mae double, forest_rmse double, forest_mae double",
     )
@@ -80,10 +84,13 @@ def outlier_effect_on_price_model(spark: SparkSession, data_dir: str) -> DataFra
 def actual_vs_predicted(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """500 held-out flights with actual and predicted prices, and the ends of the plot's diagonal."""
+    """500 held-out flights with actual and predicted prices, and the range of the plot's axes."""
     workspace = Workspace.open(spark, data_dir, out_dir)
+    test = held_out_examples(workspace, PRICE)
+    if test.isEmpty():
+        return small_table(spark, [], evaluation.FIT_PLOT_SCHEMA)
     model = served_model(workspace, PRICE)
-    return evaluation.fit_plot(model, held_out(workspace, model))
+    return evaluation.fit_plot(model, model.featurizer.apply(test))
 
 
 def feature_importances(
@@ -111,7 +118,8 @@ def gender_confusion_matrix(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The gender forest's held-out examples by actual and predicted class."""
-    return evaluation.confusion(GENDER, _gender_predictions(Workspace.open(spark, data_dir, out_dir)))
+    predictions = _gender_predictions(Workspace.open(spark, data_dir, out_dir))
+    return evaluation.confusion(GENDER, predictions)
 
 
 def gender_classification_report(
@@ -129,7 +137,7 @@ def model_performance_dashboard(
     price_model, gender_model = served_models(workspace)
     importances = small_table(
         spark,
-        (("importance", *entry) for entry in zip(IMPORTANCE_ITEMS, price_model.importances().values())),
+        zip(repeat("importance"), IMPORTANCE_ITEMS, price_model.importances().values()),
         "section string, item string, value double",
     )
     sections = concurrently(
@@ -143,22 +151,22 @@ def model_performance_dashboard(
 
 
 def _gender_predictions(workspace: Workspace) -> DataFrame:
-    model = served_model(workspace, GENDER)
-    return model.predict_distinct(held_out(workspace, model))
+    return held_out_predictions(workspace, served_model(workspace, GENDER))
 
 
 def _price_section(workspace: Workspace, model: Model) -> DataFrame:
-    errors = evaluation.measure(model, held_out(workspace, model)).withColumns(
+    errors = evaluation.measure(PRICE, held_out_predictions(workspace, model)).withColumns(
         {"normalized_rmse": metrics.normalized_rmse(F.col("rmse")), "section": F.lit("price")}
     )
     return errors.unpivot("section", None, "item", "value")
 
 
 def _gender_sections(workspace: Workspace, model: Model) -> DataFrame:
-    matrix = evaluation.confusion(GENDER, model.predict_distinct(held_out(workspace, model)))
+    matrix = evaluation.confusion(GENDER, held_out_predictions(workspace, model))
     report = checkpointed(metrics.classification_report(matrix, GENDERS))
     label = F.col("label")
-    sectioned = report.withColumn("section", F.when(label.isin(*GENDERS), label).otherwise("gender"))
+    section = F.when(label.isin(*GENDERS), label).otherwise("gender")
+    sectioned = report.withColumn("section", section)
     rates = sectioned.where(label.isin(*GENDERS, "macro avg"))
     accuracy = sectioned.where(label == "accuracy")
     return rates.unpivot("section", ["precision", "recall"], "item", "value").unionByName(

@@ -87,7 +87,7 @@ def registered_model_versions(
 def run_experiment(
     workspace: Workspace, data: TrainingSet, candidates: Sequence[Candidate]
 ) -> list[dict]:
-    """Fit the candidates side by side, append them to the output folder's log, and describe them."""
+    """Fit the candidates side by side, log them in the output folder, and describe them."""
     started_at = datetime.now(UTC)
     fits = [partial(fit_and_measure, candidate.learner, data) for candidate in candidates]
     log = RunLog(workspace.spark, workspace.out_dir)

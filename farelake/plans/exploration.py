@@ -31,7 +31,7 @@ SUMMARY_ITEMS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
 
 
 def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish sizes, gaps, price and age statistics, genders, agency prices and top hotel places."""
+    """Publish sizes, gaps, price and age statistics, genders, agency prices and top places."""
     inputs = read_inputs(spark, data_dir)
     flights, hotels, users = inputs.values()
     sizes = (

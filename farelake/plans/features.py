@@ -1,5 +1,7 @@
 """The models' training data: category codes, feature tables, the holdout and its class balance."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,23 +9,26 @@ from farelake.functions.hashing import TEST, TRAIN, holdout_side
 from farelake.functions.rows import as_rows, sum_or_zero
 from farelake.models.encoding import CategoryCodes
 from farelake.models.served import read_examples, read_training_set
-from farelake.models.tasks import CODE_COLUMNS, GENDER, GENDERS, PRICE, TASKS
+from farelake.models.tasks import CODE_COLUMNS, GENDER, GENDERS, PRICE, TASKS, Task
 from farelake.operators.frames import stack
 from farelake.operators.sampling import exact_split
+from farelake.session import concurrently
 from farelake.sources.tables import read_table, small_table
 from farelake.workspace import Workspace
 
 
 def label_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save each task's encoders: the table that maps labels to codes and back."""
-    tables = {
-        name: CategoryCodes.fit(
-            read_examples(spark, data_dir, task),
-            [*CODE_COLUMNS, "gender"] if task.classes else list(CODE_COLUMNS),
-        ).table
-        for name, task in TASKS.items()
-    }
-    return Workspace.open(spark, data_dir, out_dir).publish("label_codes", stack(tables, "task"))
+    workspace = Workspace.open(spark, data_dir, out_dir)
+
+    def fit_and_save(task: Task) -> DataFrame:
+        fields = [*CODE_COLUMNS, "gender"] if task.classes else list(CODE_COLUMNS)
+        codes = CategoryCodes.fit(read_examples(spark, data_dir, task), fields)
+        codes.save(workspace.path("label_codes", f"task={task.name}"))
+        return codes.table
+
+    tables = concurrently(spark, [partial(fit_and_save, task) for task in TASKS.values()])
+    return stack(dict(zip(TASKS, tables)), "task")
 
 
 def price_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

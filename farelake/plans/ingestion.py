@@ -18,11 +18,12 @@ from farelake.workspace import Workspace
 
 def ingest_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load flights, hotels and users, refuse an absent or empty one, and record their sizes."""
-    return record_input_counts(Workspace.open(spark, data_dir, out_dir), read_inputs(spark, data_dir))
+    workspace = Workspace.open(spark, data_dir, out_dir)
+    return record_input_counts(workspace, read_inputs(spark, data_dir))
 
 
 def preprocess_flights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse flight dates, drop price outliers and replace the cleaned CSV. Returns the kept rows."""
+    """Parse flight dates, drop price outliers, and write the kept rows over the cleaned CSV."""
     workspace = Workspace.open(spark, data_dir, out_dir)
     kept, _ = write_cleaned_flights(workspace, workspace.table("flights"))
     return kept
@@ -78,7 +79,8 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_input_counts(workspace: Workspace, inputs: Mapping[str, DataFrame]) -> DataFrame:
     """Publish ``input_counts``. An empty input raises an error before anything is written."""
-    counts = dict(zip(inputs, concurrently(workspace.spark, [rows.count for rows in inputs.values()])))
+    counted = concurrently(workspace.spark, [rows.count for rows in inputs.values()])
+    counts = dict(zip(inputs, counted))
     empty = [name for name, count in counts.items() if count == 0]
     if empty:
         raise ValueError(f"These inputs have no rows: {', '.join(empty)}")

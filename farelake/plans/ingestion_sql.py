@@ -37,7 +37,7 @@ split_lines AS (
     FROM csv_lines),
 lines AS (
     SELECT line.*, head.fields AS header, [
-               CASE WHEN field NOT IN ('', 'NA', 'N/A', 'NaN', 'NULL', 'null', 'None') THEN field END
+               if(field IN ('', 'NA', 'N/A', 'NaN', 'NULL', 'null', 'None'), NULL, field)
                FOR field IN line.fields] AS texts
     FROM split_lines AS line
     LEFT JOIN split_lines AS head

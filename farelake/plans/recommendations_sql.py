@@ -22,8 +22,9 @@ def _per_place(condition: str) -> str:
 
 def _normalized(statistics: str, key: str) -> str:
     return f"""
-    SELECT *, round_even((booking_score * 0.5 + price_score * 0.3 + stay_score * 0.2) * 1e4, 0) / 1e4
-              AS score
+    SELECT *,
+           round_even((booking_score * 0.5 + price_score * 0.3 + stay_score * 0.2) * 1e4, 0) / 1e4
+           AS score
     FROM (SELECT *, 1 - avg_price / nullif(max(avg_price) OVER peers, 0) AS price_score,
                  bookings / nullif(max(bookings) OVER peers, 0) AS booking_score,
                  avg_stay / nullif(max(avg_stay) OVER peers, 0) AS stay_score
@@ -54,7 +55,8 @@ NORMALIZED_RECOMMENDATIONS = _best_five(_normalized(_SEARCHED, "request_id"), "r
 
 RAW_RECOMMENDATIONS = f"""
 SELECT listed.*, avg_price * stay_days AS trip_cost
-FROM ({_best_five(_raw(_SEARCHED), "request_id")}) AS listed JOIN hotel_requests USING (request_id)"""
+FROM ({_best_five(_raw(_SEARCHED), "request_id")}) AS listed
+JOIN hotel_requests USING (request_id)"""
 
 RECOMMENDATION_GRID = _best_five(_raw(_within_budget(_SLIDER, "place, budget")), "place, budget")
 

@@ -1,5 +1,7 @@
 """Logged prediction requests from validation to answer, and other uses of the served models."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from farelake.models.serving import OFFER
 from farelake.models.tasks import GENDER, PRICE, TASKS, Task
 from farelake.operators.frames import stack
 from farelake.operators.requests import valid_requests, validate_requests
+from farelake.session import concurrently
 from farelake.sources.tables import on_all_cores, read_table
 from farelake.workspace import Workspace
 
@@ -36,21 +39,19 @@ def encode_gender_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request categories that the models never saw and silently treat as code 0."""
-    reports = {
-        name: serving.unseen_labels(
-            CategoryCodes.fit(read_examples(spark, data_dir, task), OFFER),
-            read_requests(spark, data_dir, task),
-            name,
-        )
-        for name, task in TASKS.items()
-    }
-    return stack(reports, "endpoint")
+
+    def report(task: Task) -> DataFrame:
+        codes = CategoryCodes.fit(read_examples(spark, data_dir, task), OFFER)
+        return serving.unseen_labels(codes, read_requests(spark, data_dir, task), task.name)
+
+    reports = concurrently(spark, [partial(report, task) for task in TASKS.values()])
+    return stack(dict(zip(TASKS, reports)), "endpoint")
 
 
 def score_price_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Answer every price request with the served model or with an error, and write the responses."""
+    """Answer every price request with the served model or an error, and write the responses."""
     return _publish_responses(Workspace.open(spark, data_dir, out_dir), PRICE)
 
 

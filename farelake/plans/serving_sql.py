@@ -23,8 +23,9 @@ def _validated(endpoint: str) -> str:
     for key in _KEYS[endpoint]:
         kind = "text" if key in _TEXT_KEYS else "whole" if key in _INTEGER_KEYS else "number"
         values[_COLUMNS.get(key, key)] = (kind, f"max({kind}) FILTER (key = '{key}')")
-    unreadable = " OR ".join(f"{value} IS NULL" for kind, value in values.values() if kind != "text")
-    columns = (f"CASE WHEN status = 200 THEN {value} END AS {name}" for name, (_, value) in values.items())
+    numbers = [value for kind, value in values.values() if kind != "text"]
+    unreadable = " OR ".join(f"{value} IS NULL" for value in numbers)
+    columns = (f"if(status = 200, {value}, NULL) AS {name}" for name, (_, value) in values.items())
     return f"""
     WITH bodies AS (SELECT request_id, body, {_JSON_KIND} AS kind FROM {endpoint}_requests),
     entries AS (
@@ -37,8 +38,8 @@ def _validated(endpoint: str) -> str:
         FROM bodies, json_each(CASE WHEN kind = 'OBJECT' THEN body END)
         QUALIFY id = max(id) OVER (PARTITION BY request_id, key)),
     gaps AS (
-        SELECT request_id, kind, [name FOR name IN {_KEYS[endpoint]} IF NOT list_contains(keys, name)]
-               AS absent
+        SELECT request_id, kind,
+               [name FOR name IN {_KEYS[endpoint]} IF NOT list_contains(keys, name)] AS absent
         FROM (SELECT request_id, kind, list(key) AS keys
               FROM bodies LEFT JOIN entries USING (request_id) GROUP BY ALL))
     SELECT request_id,
@@ -63,7 +64,7 @@ def _coded(endpoint: str) -> str:
     return f"""
     WITH codes AS (SELECT * FROM ({LABEL_CODES}) WHERE task = '{endpoint}')
     SELECT *,
-           {", ".join(f"coalesce({field}_code, 0) AS {name}" for field, name in code_columns.items())},
+           {", ".join(f"ifnull({field}_code, 0) {name}" for field, name in code_columns.items())},
            {" + ".join(f"({field}_code IS NULL)::INT" for field in code_columns)} AS unseen
     FROM (SELECT *, {", ".join(lookups)} FROM ({_validated(endpoint)}) WHERE status = 200)"""
 

@@ -5,9 +5,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.hashing import TEST, TRAIN
 from farelake.models import learners
 from farelake.models.features import TrainingSet
-from farelake.models.metadata import read_metadata
 from farelake.models.metrics import rounded
 from farelake.models.model import Model
 from farelake.models.served import ensure_trained, read_training_set, retrain
@@ -23,6 +23,7 @@ _FOREST_COLUMNS = "train_rows bigint, test_rows bigint, trees int, depth_cap int
 def train_price_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the served price forest, measure it on held-out flights and replace the saved one."""
     data = read_training_set(spark, data_dir, PRICE)
+    data.require(TRAIN, TEST)
     model = retrain(Workspace.open(spark, data_dir, out_dir), data)
     scores = rounded(model.metrics)
     return small_table(
@@ -45,15 +46,18 @@ def train_gender_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def model_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The JSON documents beside the served models: feature order, vocabularies and metrics."""
+    """The served models' feature order, vocabularies and metrics, from their JSON documents.
+
+    Saving a model writes its document, so the two can't drift apart. An absent model is trained.
+    """
     workspace = Workspace.open(spark, data_dir, out_dir)
     price_path, gender_path = concurrently(
         spark, [lambda: ensure_trained(workspace, PRICE), lambda: ensure_trained(workspace, GENDER)]
     )
     documents = stack(
         {
-            "regression": read_metadata(spark, price_path),
-            "classification": read_metadata(spark, gender_path),
+            "regression": Model.saved_metadata(spark, price_path),
+            "classification": Model.saved_metadata(spark, gender_path),
         },
         "task",
     )
@@ -100,7 +104,8 @@ def _forest_facts(model: Model, data: TrainingSet) -> tuple[int, ...]:
 
 def _coefficients(model: Model) -> dict[str, float]:
     (linear,) = model.members
-    return {"intercept": linear.intercept, **dict(zip(model.task.inputs, linear.coefficients.toArray()))}
+    slopes = dict(zip(model.task.inputs, linear.coefficients.toArray()))
+    return {"intercept": linear.intercept, **slopes}
 
 
 def _held_out_prices(model: Model, data: TrainingSet) -> DataFrame:

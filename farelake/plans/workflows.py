@@ -10,11 +10,11 @@ from typing import Any, TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.hashing import TEST, TRAIN
 from farelake.functions.rows import as_rows
 from farelake.models import evaluation, learners, metrics
 from farelake.models.evaluation import Learner, fit_and_measure
 from farelake.models.features import TrainingSet
-from farelake.models.metadata import read_metadata
 from farelake.models.metrics import rounded
 from farelake.models.model import Model
 from farelake.models.served import (
@@ -25,7 +25,7 @@ from farelake.models.served import (
     served_models,
 )
 from farelake.models.serving import answer_requests
-from farelake.models.tasks import GENDER, GENDERS, PRICE, Task, gender_examples, usable_flights
+from farelake.models.tasks import GENDER, GENDERS, PRICE, Task, task_examples
 from farelake.operators.frames import stack
 from farelake.operators.requests import INCOMPLETE, OK
 from farelake.plans.exploration import exploration_report
@@ -52,14 +52,9 @@ def daily_retraining(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     workspace = Workspace.open(spark, data_dir, out_dir)
     inputs, counts = with_retries(_ingest, workspace)
-    flights, users = inputs["flights"], inputs["users"]
-    processed_rows = with_retries(_clean, workspace, flights)
+    processed_rows = with_retries(_clean, workspace, inputs["flights"])
     price, gender = concurrently(
-        spark,
-        [
-            partial(with_retries, _train, workspace, PRICE, partial(usable_flights, flights)),
-            partial(with_retries, _train, workspace, GENDER, partial(gender_examples, flights, users)),
-        ],
+        spark, [partial(with_retries, _train, workspace, task, inputs) for task in (PRICE, GENDER)]
     )
     summary = {
         "flight_rows": counts["flights"],
@@ -151,8 +146,9 @@ def _clean(workspace: Workspace, flights: DataFrame) -> int:
     return counts.first().kept_rows
 
 
-def _train(workspace: Workspace, task: Task, examples: Callable[[], DataFrame]) -> dict[str, Any]:
-    data = TrainingSet.build(task, examples())
+def _train(workspace: Workspace, task: Task, inputs: Mapping[str, DataFrame]) -> dict[str, Any]:
+    data = TrainingSet.build(task, task_examples(task, inputs.get))
+    data.require(TRAIN, TEST)
     scores = rounded(retrain(workspace, data).metrics)
     return {f"{task.name}_test_rows": data.sizes["test_rows"], **scores}
 
@@ -180,7 +176,7 @@ def _replay(workspace: Workspace, model: Model) -> DataFrame:
     else:
         sound = F.col("predicted_price") > 0
         documented &= F.col("metrics.rmse").isNotNull()
-    metadata_check = read_metadata(workspace.spark, model_path(workspace, task)).agg(
+    metadata_check = Model.saved_metadata(workspace.spark, model_path(workspace, task)).agg(
         F.lit("metadata").alias("check_name"),
         F.lit(1).cast("bigint").alias("cases"),
         (F.count_if(documented) == 0).cast("bigint").alias("failures"),
@@ -212,7 +208,8 @@ def _study_genders(workspace: Workspace) -> tuple[Model, dict[str, Any]]:
     matrix = workspace.publish(
         "gender_confusion_matrix", evaluation.confusion(GENDER, model.predict_distinct(data.test))
     )
-    workspace.publish("gender_classification_report", metrics.classification_report(matrix, GENDERS))
+    report = metrics.classification_report(matrix, GENDERS)
+    workspace.publish("gender_classification_report", report)
     return model, _against_baseline(model, learners.fit_logistic, data, "accuracy")
 
 

@@ -1,7 +1,8 @@
 """Session settings, and running independent Spark work side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,6 +30,20 @@ def build_session(
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change one session setting for the duration of a block."""
+    original = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if original is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, original)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session uses after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -45,13 +60,15 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent steps at once, so that one's small stages don't idle the cluster.
+def concurrently(
+    spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int | None = None
+) -> list[T]:
+    """Run independent steps side by side, so that one's small stages don't idle the cluster.
 
     Results come back in the order of the steps. If one fails, the others still finish before the
     error is raised.
     """
     inheriting = [inheritable_thread_target(spark)(step) for step in steps]
-    with ThreadPoolExecutor(max_workers=len(inheriting)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or len(inheriting)) as pool:
         futures = [pool.submit(step) for step in inheriting]
     return [future.result() for future in futures]

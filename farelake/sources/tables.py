@@ -17,7 +17,7 @@ _NEVER_TOO_OLD = "36500d"
 
 
 def table_format(spark: SparkSession, data_dir: str, table: str) -> str:
-    """The first that exists of ``TABLE.parquet``, ``TABLE.json`` and, for an input, ``TABLE.csv``."""
+    """Whether the table is ``TABLE.parquet``, ``TABLE.json`` or, for an input, ``TABLE.csv``."""
     formats = ("parquet", "json", "csv") if table in INPUTS else ("parquet", "json")
     for candidate in formats:
         if exists(spark, join_path(data_dir, f"{table}.{candidate}")):

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from farelake.session import configured
 from farelake.sources.tables import stream_table
 from farelake.workspace import Workspace
 
@@ -11,6 +12,8 @@ from farelake.workspace import Workspace
 INTERVAL_SETTING = "spark.farelake.stream.interval"
 BATCH_FILES_SETTING = "spark.farelake.stream.filesPerBatch"
 DEFAULT_BATCH_FILES = 10_000
+# Rows are pre-aggregated where they are read, and only aggregations with few keys keep state.
+STATE_PARTITIONS = 8
 
 
 def read_stream(workspace: Workspace, table: str) -> DataFrame:
@@ -24,18 +27,26 @@ def run_stream(
     name: str,
     stream: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
+    aggregated: bool = False,
 ) -> None:
-    """Feed the stream's batches to ``write_batch``, going on where the last run of ``name`` stopped."""
-    interval = workspace.spark.conf.get(INTERVAL_SETTING, None)
+    """Feed the stream's batches to ``write_batch``, from where the last run of ``name`` stopped.
+
+    The batches of an ``aggregated`` stream hold the totals that changed.
+    """
+    spark = workspace.spark
+    interval = spark.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", workspace.path("stream_progress", name))
+    writer = (
+        stream.writeStream.option("checkpointLocation", workspace.path("stream_progress", name))
         .foreachBatch(write_batch)
         .trigger(**trigger)
-        .start()
     )
+    if aggregated:
+        # A stream keeps the settings that it starts with, and one state store per partition.
+        with configured(spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+            query = writer.start(outputMode="update")
+    else:
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

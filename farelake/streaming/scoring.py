@@ -90,7 +90,8 @@ def stream_hotel_recommendations(
 
 
 def _serve(workspace: Workspace, task: Task) -> DataFrame:
-    return _answer_stream(workspace, f"streamed_{task.name}_responses", served_model(workspace, task))
+    model = served_model(workspace, task)
+    return _answer_stream(workspace, f"streamed_{task.name}_responses", model)
 
 
 def _answer_stream(workspace: Workspace, name: str, model: Model, **tags: int) -> DataFrame:

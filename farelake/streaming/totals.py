@@ -42,12 +42,10 @@ def stream_request_health(
 ) -> DataFrame:
     """Keep hourly counts of answered, incomplete and failed requests for both services."""
     workspace = Workspace.open(spark, data_dir, out_dir)
-    statuses = {
-        endpoint: validate_requests(read_stream(workspace, f"{endpoint}_requests"), endpoint).select(
-            "received_at", "status"
-        )
-        for endpoint in REQUIRED_FIELDS
-    }
+    statuses = {}
+    for endpoint in REQUIRED_FIELDS:
+        requests = read_stream(workspace, f"{endpoint}_requests")
+        statuses[endpoint] = validate_requests(requests, endpoint).select("received_at", "status")
     health = hourly_health(stack(statuses, "endpoint"))
     return _mirror(workspace, "request_health", health, key=["endpoint", "hour_start"])
 
@@ -55,10 +53,15 @@ def stream_request_health(
 def stream_hotel_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each hotel's mean price, bookings, mean stay and revenue current."""
     workspace = Workspace.open(spark, data_dir, out_dir)
-    totals = _accumulate(
-        workspace, "hotel_totals", "hotels", hotels.HOTEL, hotels.hotel_totals, hotels.add_up_totals
+    table = _accumulate(
+        workspace,
+        "current_hotel_stats",
+        read_stream(workspace, "hotels"),
+        key=hotels.HOTEL,
+        reduce=lambda bookings: hotels.with_means(hotels.hotel_totals(bookings)),
+        combine=lambda totals: hotels.with_means(hotels.add_up_totals(totals)),
     )
-    return hotels.hotel_statistics(totals)
+    return table.select(*hotels.HOTEL, *hotels.STATISTICS)
 
 
 def stream_latest_run_metrics(
@@ -66,29 +69,32 @@ def stream_latest_run_metrics(
 ) -> DataFrame:
     """Keep each training run's latest reading of each metric current."""
     workspace = Workspace.open(spark, data_dir, out_dir)
-    key = ("run_id", "metric")
     return _accumulate(
-        workspace, "latest_run_metrics", "tracked_metrics", key, latest_readings, latest_readings
+        workspace,
+        "latest_run_metrics",
+        read_stream(workspace, "tracked_metrics"),
+        key=["run_id", "metric"],
+        reduce=latest_readings,
+        combine=latest_readings,
     )
 
 
 def _mirror(workspace: Workspace, name: str, totals: DataFrame, key: Sequence[str]) -> DataFrame:
     """Upsert the changed rows of a streaming aggregation with few keys into the table ``name``."""
     table = KeyedTable(workspace.spark, workspace.path(name), totals.schema, key, buckets=1)
-    run_stream(workspace, name, totals, table.upsert, output_mode="update")
+    run_stream(workspace, name, totals, table.upsert, aggregated=True)
     return table.read()
 
 
 def _accumulate(
     workspace: Workspace,
     name: str,
-    source: str,
+    rows: DataFrame,
     key: Sequence[str],
     reduce: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """``reduce`` each batch of the source to a row per key, and ``combine`` it into the table."""
-    rows = read_stream(workspace, source)
+    """``reduce`` each batch of a stream to a row per key, and ``combine`` it into the table."""
     table = KeyedTable(
         workspace.spark, workspace.path(name), reduce(rows).schema, key, combine=combine
     )

@@ -8,7 +8,7 @@ from farelake.sources.schemas import TABLES
 from tests.support import deliver, instant
 
 # Variants in case, spacing and Unicode form; the last two sort differently as UTF-16.
-CITIES = ["Aru", "aru", "Aru ", "Bél", "Bél", "", 'Co,"ma"', "～", "\U0001f3d6"]
+CITIES = ["Aru", "aru", "Aru ", "Bél", "Be\u0301l", "", 'Co,"ma"', "\uff5e", "\U0001f3d6"]
 DATES = [
     *("1/2/2021", "01/02/2021", "2/29/2024", "12/31/2023", "7/4/2022", "10/9/1582", "1/1/0001"),
     *("2/29/2023", "13/1/2021", "1/1/0000", "1/1/21", " 1/2/2021", "1/2/2021\n", "", "٣/٣/2021"),
@@ -30,12 +30,12 @@ JSON_VALUES = [
     *("3", "-3.7", "1e2", "1E400", "2147483647.9", "2147483648", "-2147483648.5", "-0.0", "null"),
     *("true", "false", "[3]", '{"a":1,"a":2}', '"3"', '" +3 "', '"3.7"', '"3."', '".5"', '"1e3"'),
     *('"true"', '"NaN"', '"inf"', '"1_0"', '"0x10"', '"3d"', '"\\t3"', '"3\\n"', '"٣"', '""'),
-    *('"~"', '"Aru"', '"A\\u0072u"', '"\\"\\\\"', '"\\ud83c\\udfd6"', '"99999999999"', "1" + "0" * 30),
+    *('"~"', '"Aru"', '"A\\u0072u"', '"\\"\\\\"', '"\\ud83c\\udfd6"', '"99999999999"', str(10**30)),
     *("NaN", "Infinity", "03", "+3", ".5", "3.", "'x'", '"\\x"', '"a\tb"', "tru", "[1,]"),
 ]
 WHOLE_BODIES = [
     *(None, "", " ", "null", "3", "true", '"text"', "[]", '["from"]', "{}", " \n{}\t", "{,}"),
-    *("{} {}", "{},{}", "[1],[2]", '"a" "b"', "[1]]", '"a", "b": 1', "﻿{}", "{} // note"),
+    *("{} {}", "{},{}", "[1],[2]", '"a" "b"', "[1]]", '"a", "b": 1', "\ufeff{}", "{} // note"),
     *('{},{"closing":true}]}', '[],{"closing":true}]}', '{}],"objects":[{}', '{"corrupt":"x"}'),
 ]
 CSV_FIELDS = [
@@ -150,10 +150,12 @@ def _hotels(rng) -> list[tuple]:
     for _ in range(900):
         values = (
             rng.choice([1, rng.randrange(25)]),
-            rng.choice(["Chain", f"Inn {rng.randrange(30)}", f"Inn {rng.randrange(30)}", *CITIES[-2:]]),
+            rng.choice(["Chain", *(f"Inn {rng.randrange(30)}" for _ in range(2)), *CITIES[-2:]]),
             rng.choice(CITIES[:1] * 4 + CITIES[:5]),
             rng.choice([0, 1, 2, 3, 4, 30]),
-            rng.choice([rng.randrange(40, 1100, 5), rng.randrange(4000, 60000) / 100, 300, 0, -1, -40]),
+            rng.choice(
+                [rng.randrange(40, 1100, 5), rng.randrange(4000, 60000) / 100, 300, 0, -1, -40]
+            ),
             rng.randrange(100, 3000) / 4,
             rng.choice(DATES),
         )
@@ -162,14 +164,17 @@ def _hotels(rng) -> list[tuple]:
         name = f"Twin {number}"
         rows.append((1000 + number, 3, name, "Tied", 2, 100.0, 200.0, None))
         rows.append((1100 + number, None, name, "No guests", 2, 50.0 + number, None, None))
-        rows.append((1200 + number, 3, name, "Late stays", number // 10, 50.0 + 40 * number, 1.0, None))
+        rows.append((1200 + number, 3, name, "Late stays", number // 10, 50.0 + 40 * number, 1.0))
     return [*rows, *rows[:30]]
 
 
 def _users(rng) -> list[tuple]:
     genders = ["female", "male"] * 4 + ["none", "NONE", "Female", "male "]
     rows = [
-        tuple(_sometimes(rng, value, 0.08) for value in (code, rng.choice(genders), rng.randrange(-1, 90)))
+        tuple(
+            _sometimes(rng, value, 0.08)
+            for value in (code, rng.choice(genders), rng.randrange(-1, 90))
+        )
         for code in [*range(2, 22), 4, 4, 9]
     ]
     return [*rows, *rows[:3], (1, "female", 40), (None, None, None)]
@@ -221,7 +226,8 @@ def _csv_lines(rng) -> list[tuple]:
 
 
 def _file(file_id: int, dataset: str, records: list[list[str]]) -> list[tuple]:
-    return [(file_id, dataset, number, ",".join(fields)) for number, fields in enumerate(records, 1)]
+    lines = enumerate(map(",".join, records), start=1)
+    return [(file_id, dataset, number, line) for number, line in lines]
 
 
 def _runs(rng) -> list[tuple]:

@@ -4,9 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from farelake.session import build_session
+from farelake.session import build_session, configured
 from tests.awkward_data import write_awkward_tables, write_empty_tables
-from tests.support import as_if_large, configured
+from tests.support import as_if_large
 
 
 @pytest.fixture(scope="session")

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from farelake.session import configured
 from farelake.sources.schemas import TABLES
 
 _ARROW_TYPES = {
@@ -27,19 +28,6 @@ _ARROW_TYPES = {
 }
 
 
-@contextmanager
-def configured(spark, key: str, value: str):
-    original = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if original is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, original)
-
-
 @contextmanager
 def as_if_large(spark):
     """Lower every size limit, so that small tables are salted, sliced and shortlisted."""
@@ -57,7 +45,7 @@ def as_if_large(spark):
 
 
 def run_side_by_side(jobs: Iterable, run: Callable[..., DataFrame]) -> dict[Callable, Future]:
-    """Each job's finished result as an Arrow table. On small tables one job leaves most cores idle."""
+    """Each job's finished result as an Arrow table. On small tables one job leaves cores idle."""
     with ThreadPoolExecutor(max_workers=6) as pool:
         return {job: pool.submit(lambda job: run(job).toArrow(), job) for job in jobs}
 
@@ -102,7 +90,7 @@ def run_sql(statement: str, folder) -> pa.Table:
 
 
 def tuples(result) -> list[tuple]:
-    """The rows of a DataFrame, an Arrow table or a list, in an order that ignores rounding noise."""
+    """The rows of a DataFrame, an Arrow table or a list, sorted regardless of rounding noise."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):

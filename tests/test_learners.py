@@ -11,7 +11,7 @@ from farelake.models import learners
 from farelake.models.evaluation import cross_validate, fit_and_measure
 from farelake.models.features import TrainingSet, fit_scales
 from farelake.models.model import Model
-from farelake.models.served import read_training_set
+from farelake.models.served import read_examples, read_training_set
 from farelake.models.tasks import GENDER, PRICE, gender_examples, usable_flights
 from farelake.plans import evaluation, training
 from farelake.sources.tables import read_table, small_table
@@ -75,11 +75,13 @@ def test_baseline_errors_per_segment(spark, small_data):
 
 def test_a_forest_depends_on_neither_file_layout_nor_test_prices(flights):
     is_test = holdout_side(F.col("flight_id")) == "test"
-    altered = flights.repartition(7).withColumn("price", F.col("price") * F.when(is_test, 9).otherwise(1))
+    altered_price = F.col("price") * F.when(is_test, 9).otherwise(1)
+    altered = flights.repartition(7).withColumn("price", altered_price)
     predictions = []
     for rows in (flights, altered):
         data = TrainingSet.build(PRICE, usable_flights(rows))
-        predictions.append(tuples(fit_few_trees(data).predict(data.test).select("flight_id", "prediction")))
+        priced = fit_few_trees(data).predict(data.test)
+        predictions.append(tuples(priced.select("flight_id", "prediction")))
     assert predictions[0] == predictions[1]
 
 
@@ -125,20 +127,28 @@ def test_a_reloaded_model_predicts_the_same(spark, awkward_data, tmp_path, any_s
     model.save(spark, str(tmp_path))
     reloaded = Model.load(spark, str(tmp_path))
     assert (reloaded.metrics, reloaded.settings) == (model.metrics, model.settings)
-    examples = gender_examples(*(read_table(spark, awkward_data, name) for name in ("flights", "users")))
+    examples = read_examples(spark, awkward_data, GENDER)
     assert tuples(reloaded.score(examples).select("flight_id", "prediction")) == tuples(
         model.predict_distinct(data.rows).select("flight_id", "prediction")
     )
 
 
-def test_an_interrupted_save_leaves_no_model(spark, flights, tmp_path, monkeypatch):
-    model = learners.fit_least_squares(TrainingSet.build(PRICE, usable_flights(flights)))
-    model.save(spark, str(tmp_path))
-    monkeypatch.setattr("farelake.models.model.write_metadata", lambda *_: 1 / 0)
-    with pytest.raises(ZeroDivisionError):
-        model.save(spark, str(tmp_path))
+def test_an_interrupted_save_leaves_the_previous_model(spark, flights, tmp_path):
+    data, path = TrainingSet.build(PRICE, usable_flights(flights)), str(tmp_path)
+    linear, forest = learners.fit_least_squares(data), fit_few_trees(data)
     with pytest.raises(FileNotFoundError, match="no complete model"):
-        Model.load(spark, str(tmp_path))
+        Model.load(spark, path)
+    linear.save(spark, path)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("farelake.models.model.write_metadata", lambda *_: 1 / 0)
+        forest.save(spark, path)
+    assert Model.load(spark, path).settings == linear.settings
+    forest.save(spark, path)
+    assert Model.load(spark, path).settings == forest.settings
+
+
+def test_no_held_out_flights_give_an_empty_fit_plot(spark, empty_data):
+    assert evaluation.actual_vs_predicted(spark, empty_data).count() == 0
 
 
 def test_cross_validation_scores_each_fold_with_a_fit_on_the_others(spark, small_data):
@@ -149,7 +159,7 @@ def test_cross_validation_scores_each_fold_with_a_fit_on_the_others(spark, small
     for fold, positions in enumerate(np.array_split(np.arange(len(rows)), 3), start=1):
         train, test = rows.drop(positions), rows.loc[positions]
         r2 = exact_fits.least_squares_errors(train, test)["r2"]
-        expected.append((fold, len(train), len(test), test.flight_id.min(), test.flight_id.max(), r2))
+        expected.append((fold, len(train), len(test), *test.flight_id.agg(["min", "max"]), r2))
     scores = [row[-1] for row in expected]
     assert_same_rows(
         cross_validate(learners.fit_least_squares, data, folds=3),

@@ -16,7 +16,8 @@ def matrix_of(spark, pairs):
 
 def test_regression_errors(spark):
     varied = [("varied", 1, 1), ("varied", 2, 2), ("varied", 3, 3), ("varied", 4, 6)]
-    rows = small_table(spark, [*varied, ("flat", 5, 2005)], "name string, y double, prediction double")
+    schema = "name string, y double, prediction double"
+    rows = small_table(spark, [*varied, ("flat", 5, 2005)], schema)
     errors = rows.groupBy("name").agg(*metrics.regression_errors("y"))
     assert_same_rows(
         errors.withColumn("bar", metrics.normalized_rmse(F.col("rmse"))),
@@ -28,7 +29,12 @@ def test_matrix_report_and_summary(spark):
     matrix = matrix_of(spark, [(0, 0.1), (0, 0.5), (0, 0.6), (1, 0.9)])
     assert_same_rows(
         matrix,
-        [("female", "female", 2, 3), ("female", "male", 1, 3), ("male", "female", 0, 1), ("male", "male", 1, 1)],
+        [
+            ("female", "female", 2, 3),
+            ("female", "male", 1, 3),
+            ("male", "female", 0, 1),
+            ("male", "male", 1, 1),
+        ],
     )
     assert_same_rows(
         metrics.classification_report(matrix, GENDERS),

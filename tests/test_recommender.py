@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.operators import recommender, shortlist
-from farelake.operators.ladder import BLOCK, Ladder, enclosing_blocks, split_blocks, tile_with_blocks
+from farelake.operators.ladder import (
+    BLOCK,
+    Ladder,
+    enclosing_blocks,
+    split_blocks,
+    tile_with_blocks,
+)
 from farelake.operators.recommender import Recommender, recommend
 from farelake.plans.recommendations import recommend_hotels
 from farelake.plans.recommendations_sql import NORMALIZED_RECOMMENDATIONS
@@ -68,7 +74,7 @@ def test_levels_agree_with_bisection(spark, any_scale):
 @pytest.mark.parametrize("largest_block", [1, 4, 64])
 def test_a_level_meets_exactly_the_ranges_that_hold_it(spark, largest_block):
     ranges = [(first, stop) for stop in range(2, 36) for first in range(1, stop)]
-    rows = small_table(spark, [pair * 2 for pair in ranges], "a long, b long, first long, stop long")
+    rows = small_table(spark, ranges, "a long, b long").selectExpr("*", "a AS first", "b AS stop")
     tiles = split_blocks(tile_with_blocks(rows, "first", "stop"), largest_block)
     levels = enclosing_blocks(spark.range(1, 40).toDF("level"))
     assert_same_rows(

@@ -49,7 +49,8 @@ def damaged_bodies(sound, count):
         text = json.dumps(sound, ensure_ascii=False)
         for _ in range(rng.randrange(1, 4)):
             at = rng.randrange(len(text) + 1)
-            text = text[:at] + rng.choice(['', *'"\\,:{}[] \n0.e-~']) + text[at + rng.randrange(3) :]
+            inserted, removed = rng.choice(["", *'"\\,:{}[] \n0.e-~']), rng.randrange(3)
+            text = text[:at] + inserted + text[at + removed :]
         yield text
 
 
@@ -61,7 +62,8 @@ def requests_of(spark, bodies):
 def test_statuses_and_values_agree_with_python(spark, endpoint):
     sound = SOUND_BODIES[endpoint]
     bodies = [*request_bodies(sound), *damaged_bodies(sound, 3000)]
-    expected = [(n, *expected_row(body, REQUIRED_FIELDS[endpoint])) for n, body in enumerate(bodies)]
+    fields = REQUIRED_FIELDS[endpoint]
+    expected = [(n, *expected_row(body, fields)) for n, body in enumerate(bodies)]
     assert {row[1] for row in expected} == {200, 400, 500}
     validated = validate_requests(requests_of(spark, bodies), endpoint)
     assert_same_rows(validated.drop("received_at", "body", "error"), expected)

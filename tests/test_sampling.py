@@ -27,7 +27,8 @@ def shares(values):
 
 
 def test_the_flight_sample_mirrors_the_table(spark, medium_data):
-    table, sample = tuples(stored(medium_data, "flights")), tuples(sample_flights(spark, medium_data))
+    table = tuples(stored(medium_data, "flights"))
+    sample = tuples(sample_flights(spark, medium_data))
     assert len(sample) == 3000
     assert Counter(sample) <= Counter(table)
     median_id = table[len(table) // 2][0]

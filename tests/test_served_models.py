@@ -57,7 +57,8 @@ def test_the_gender_forest_beats_the_commoner_gender(served, small_data):
 def test_metadata_describes_the_saved_models(served, small_data):
     documents = {row.task: row for row in served.run(training.model_metadata).collect()}
     codes = run_sql(features_sql.LABEL_CODES, small_data).to_pandas().sort_values("code")
-    for task, document in (("price", documents["regression"]), ("gender", documents["classification"])):
+    for task, kind in (("price", "regression"), ("gender", "classification")):
+        document = documents[kind]
         labels = codes[codes.task == task].groupby("field").label.agg(list)
         assert list(document[2:7]) == [labels.get(field) for field in (*OFFER, "gender")]
     assert documents["regression"].features[2:4] == ["flightType_enc", "time"]
@@ -72,7 +73,8 @@ def test_rescoring_reproduces_the_test_error(served, small_data):
     assert (scored.scored == scored.predicted_price.notna()).all()
     assert scored[scored.price.isna()].scored.any()
     assert scored.predicted_price.dropna().between(train.price.min(), train.price.max()).all()
-    residuals = scored[scored.flight_id.isin(test.flight_id) & (scored.unseen == 0)].residual.dropna()
+    held_out = scored[scored.flight_id.isin(test.flight_id) & (scored.unseen == 0)]
+    residuals = held_out.residual.dropna()
     assert np.sqrt(np.mean(residuals**2)) == pytest.approx(served.price.rmse, abs=1e-4)
 
 
@@ -88,7 +90,8 @@ def test_price_answers_follow_validation(price_answers, small_data):
     bodies = dict(tuples(stored(small_data, "price_requests").select(["request_id", "body"])))
     for request_id, status, error, price, currency, body in tuples(price_answers):
         if status == 200:
-            assert (error, price, currency, body) == (None, round(price, 2), "USD", bodies[request_id])
+            assert (error, currency, body) == (None, "USD", bodies[request_id])
+            assert price == round(price, 2)
         else:
             assert error and (price, currency, body) == (None, None, None)
 
@@ -107,7 +110,8 @@ def test_a_request_with_a_flights_features_gets_its_price(spark, served, small_d
         "to": flight.destination,
     }
     origins = [flight.origin, "Atlantis", None, 7]
-    requests = [(n, instant(0), json.dumps({**body, "from": city})) for n, city in enumerate(origins)]
+    bodies = (json.dumps({**body, "from": city}) for city in origins)
+    requests = [(number, instant(0), text) for number, text in enumerate(bodies)]
     answers = answer_requests(model, frame(spark, "price_requests", requests)).collect()
     assert [row.predicted_price for row in answers] == [round(flight.prediction, 2)] * len(origins)
 
@@ -195,7 +199,8 @@ def test_matrix_and_report_count_those_predictions(served, gender_predictions):
         served.run(evaluation.gender_confusion_matrix),
         [(actual, predicted, n, support[actual]) for (actual, predicted), n in cells.items()],
     )
-    report = {row.label: row for row in served.run(evaluation.gender_classification_report).collect()}
+    rows = served.run(evaluation.gender_classification_report).collect()
+    report = {row.label: row for row in rows}
     assert report["male"].recall == cells["male", "male"] / support["male"]
     assert round(report["accuracy"].f1, 4) == served.gender.accuracy
 
@@ -204,7 +209,8 @@ def test_the_performance_page_agrees_with_training(served):
     rows = tuples(served.run(evaluation.model_performance_dashboard))
     page = {(section, item): value for section, item, value in rows}
     assert len(rows) == len(page) == 19
-    assert tuple(round(page["price", name], 4) for name in ("rmse", "mae", "r2")) == served.price[4:]
+    for name in ("rmse", "mae", "r2"):
+        assert round(page["price", name], 4) == served.price[name]
     assert page["price", "normalized_rmse"] == 1 - page["price", "rmse"] / 1000
     assert round(page["gender", "accuracy"], 4) == served.gender.accuracy
     assert page["gender", "recall"] == (page["female", "recall"] + page["male", "recall"]) / 2

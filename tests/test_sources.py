@@ -39,7 +39,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, any_scale):
     folder = write_files(
         tmp_path,
         "users",
-        "﻿code,gender,age\r\n1,female,30\r\n\r\n2,none,x\r\n",
+        "\ufeffcode,gender,age\r\n1,female,30\r\n\r\n2,none,x\r\n",
         'remark,"age",code,more,gender\n"a,b",41.0,3,,None\n,52\n',
         "gender,age,code\n",
         "",
@@ -104,7 +104,7 @@ def test_absent_and_empty_inputs_are_refused_by_name(spark, small_data, tmp_path
     assert not (tmp_path / "out").exists()
 
 
-def test_preprocessing_writes_what_it_returns_and_accounts_for_the_rest(spark, awkward_data, tmp_path):
+def test_preprocessing_writes_its_result_and_accounts_for_the_rest(spark, awkward_data, tmp_path):
     for _ in range(2):
         kept = ingestion.preprocess_flights(spark, awkward_data, tmp_path)
     written = spark.read.csv(
@@ -125,9 +125,8 @@ def test_rejected_lines_are_quarantined_with_their_reason(spark, awkward_data, t
     rejected = spark.read.parquet(str(tmp_path / "rejected_hotels_lines"))
     audit = ingestion.delivery_audit(spark, awkward_data).where(F.col("dataset") == "hotels")
     verdicts = ["bad_header", "bad_shape", "bad_value", "accepted"]
-    assert {**dict(rejected.groupBy("reason").count().collect()), "accepted": loaded.count()} == dict(
-        zip(verdicts, audit.groupBy().sum(*verdicts).first())
-    )
+    counts = dict(rejected.groupBy("reason").count().collect(), accepted=loaded.count())
+    assert counts == dict(zip(verdicts, audit.groupBy().sum(*verdicts).first()))
     lines = read_table(spark, awkward_data, "csv_lines")
     assert rejected.join(lines, ["file_id", "line_no", "line_text"], "left_anti").count() == 0
 
@@ -138,7 +137,8 @@ def test_outlier_fences_reach_the_scan(spark, small_data, configure):
 
 
 def test_scratch_data_goes_to_the_configured_folder(spark, small_data, tmp_path):
-    configured = SimpleNamespace(conf={"spark.checkpoint.dir": str(tmp_path)}, sparkContext=spark.sparkContext)
+    settings = {"spark.checkpoint.dir": str(tmp_path)}
+    configured = SimpleNamespace(conf=settings, sparkContext=spark.sparkContext)
     assert Path(storage.scratch_folder(configured)).is_relative_to(tmp_path)
     first, second = (Workspace.open(spark, small_data) for _ in range(2))
     assert first.out_dir != second.out_dir and first.model_dir == second.model_dir

@@ -1,7 +1,6 @@
 """Streams give the batch answer, whatever the batch boundaries, restarts and crashes."""
 
 import os
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -67,11 +66,13 @@ def test_batches_restarts_and_a_crash_change_nothing(spark, awkward_data, tmp_pa
 
 
 def test_cleaning_survives_a_crash_and_keeps_its_first_fences(spark, awkward_data, tmp_path):
-    inbox, out = deliver(tmp_path / "in", "flights", stored(awkward_data, "flights")), tmp_path / "out"
+    inbox, out = tmp_path / "in", tmp_path / "out"
+    deliver(inbox, "flights", stored(awkward_data, "flights"))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
         crash_after_writing(patch)
         cleaning.stream_flight_cleaning(spark, inbox, out)
-    assert_matches_sql(cleaning.stream_flight_cleaning(spark, inbox, out), results_sql.FLIGHT_VERDICTS, inbox)
+    verdicts = cleaning.stream_flight_cleaning(spark, inbox, out)
+    assert_matches_sql(verdicts, results_sql.FLIGHT_VERDICTS, inbox)
 
     deliver(inbox, "flights", [{"flight_id": 5000, "price": 9000.0}] * 5000)
     late = cleaning.stream_flight_cleaning(spark, inbox, out).where("flight_id = 5000")
@@ -79,16 +80,18 @@ def test_cleaning_survives_a_crash_and_keeps_its_first_fences(spark, awkward_dat
 
 
 def test_a_file_with_an_old_timestamp_is_not_skipped(spark, tmp_path):
-    inbox, out = deliver(tmp_path / "in", "tracked_metrics", [(1, "rmse", 2.0, instant(1))]), tmp_path / "out"
+    inbox, out = tmp_path / "in", tmp_path / "out"
+    deliver(inbox, "tracked_metrics", [(1, "rmse", 2.0, instant(1))])
     totals.stream_latest_run_metrics(spark, inbox, out)
     deliver(inbox, "tracked_metrics", [(2, "rmse", 3.0, instant(0))])
-    os.utime(Path(inbox) / "tracked_metrics.parquet" / "part-1.parquet", (1e9, 1e9))
+    os.utime(inbox / "tracked_metrics.parquet" / "part-1.parquet", (1e9, 1e9))
     assert totals.stream_latest_run_metrics(spark, inbox, out).count() == 2
 
 
 def test_a_rollover_leaves_earlier_answers_alone(spark, small_data, tmp_path, configure):
     requests = stored(small_data, "price_requests")
-    inbox, out = deliver(tmp_path / "in", "flights", stored(small_data, "flights")), tmp_path / "out"
+    inbox, out = tmp_path / "in", tmp_path / "out"
+    deliver(inbox, "flights", stored(small_data, "flights"))
     configure(DEPTH_SETTING, "1")
     deliver(inbox, "price_requests", requests[::2])
     before = tuples(scoring.stream_versioned_scoring(spark, inbox, out))
@@ -99,7 +102,8 @@ def test_a_rollover_leaves_earlier_answers_alone(spark, small_data, tmp_path, co
     after = scoring.stream_versioned_scoring(spark, inbox, out)
 
     assert tuples(after.where("model_version = 1")) == before
-    assert tuples(after.where("model_version = 2").select("request_id")) == tuples(requests[1::2].select([0]))
+    later = after.where("model_version = 2").select("request_id")
+    assert tuples(later) == tuples(requests[1::2].select(["request_id"]))
     fares = dict(after.groupBy("model_version").agg(F.count_distinct("predicted_price")).collect())
     assert fares[2] > fares[1]
 

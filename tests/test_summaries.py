@@ -58,7 +58,8 @@ def test_sketched_fences_are_applied_exactly(spark, folder, tmp_path):
 
 
 def test_summaries_of_nothing(spark, empty_data):
-    assert {row[2:] for row in tuples(approx_describe_numeric(spark, empty_data))} == {(0, *[None] * 7)}
+    described = tuples(approx_describe_numeric(spark, empty_data))
+    assert {row[2:] for row in described} == {(0, *[None] * 7)}
     assert {row[2:] for row in tuples(approx_distinct_counts(spark, empty_data))} == {(0, 0)}
     assert tuples(approx_outlier_filter(spark, empty_data)) == [(*[None] * 4, *[0] * 5)]
 

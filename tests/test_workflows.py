@@ -41,7 +41,8 @@ def test_the_daily_job_retries_only_a_failed_stage(
     summary = workflows.daily_retraining(spark, tmp_path / "in", out).first()
 
     assert attempts == {"price": 1, "gender": 3}
-    (train, test), (_, examples) = exact_fits.price_sides(small_data), exact_fits.gender_sides(small_data)
+    train, test = exact_fits.price_sides(small_data)
+    _, examples = exact_fits.gender_sides(small_data)
     cleaned = run_sql(ingestion_sql.CLEANED_FLIGHTS, small_data).num_rows
     assert summary[:6] == (3000, 600, 150, cleaned, len(test), len(examples))
     assert summary.r2 > exact_fits.least_squares_errors(train, test)["r2"]
@@ -78,16 +79,18 @@ def test_a_repeated_experiment_appends_runs_and_versions(spark, awkward_data, tm
     versions = written(spark, tmp_path, "model_registry").join(
         experiments.run_comparison(spark, tmp_path), "run_id"
     )
-    assert tuples(versions.select("version", "is_latest", "n_estimators")) == [(1, False, "2"), (2, True, "3")]
+    history = versions.select("version", "is_latest", "n_estimators")
+    assert tuples(history) == [(1, False, "2"), (2, True, "3")]
 
 
 def test_the_command_line_saves_a_reading_jobs_result(spark, small_data, tmp_path, capsys):
     cli.main(["top_hotel_places", "--input", small_data, "--output", str(tmp_path)])
     assert "bookings" in capsys.readouterr().out
-    assert_matches_sql(written(spark, tmp_path, "top_hotel_places"), dashboards_sql.TOP_HOTEL_PLACES, small_data)
+    saved = written(spark, tmp_path, "top_hotel_places")
+    assert_matches_sql(saved, dashboards_sql.TOP_HOTEL_PLACES, small_data)
 
 
-def test_the_command_line_trains_an_absent_model_with_its_settings(spark, awkward_data, tmp_path, configure):
+def test_the_command_line_applies_its_settings(spark, awkward_data, tmp_path, configure):
     configure(DEPTH_SETTING, "9")
     folders = ["--input", awkward_data, "--output", str(tmp_path)]
     cli.main(["score_price_requests", *folders, "--conf", f"{DEPTH_SETTING}=2"])
