@@ -8,7 +8,7 @@ On its own ``from_json`` ignores text after the first value and returns the same
   array has those two elements only if the body is exactly one JSON value.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
@@ -28,12 +28,12 @@ _STRICT = {
 }
 
 
-def with_json_fields(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
-    """Add what the JSON text in ``column`` holds under ``keys``.
+def with_json_fields(rows: DataFrame, column: str, keys: Mapping[str, str]) -> DataFrame:
+    """Add what the JSON text in ``column`` holds. ``keys`` maps each wanted key to a new column.
 
-    ``absent_keys`` lists the keys that it lacks, in the given order: all of them for an array or a
-    string, and null for malformed text or any other bare value. ``json_values`` has one entry per
-    key, for ``json_text``, ``json_double`` and ``json_int``. A repeated key's last value wins.
+    Those columns are for ``json_text``, ``json_double`` and ``json_int``; a repeated key's last
+    value wins. ``absent_keys`` lists the keys that the text lacks, in the given order: all of them
+    for an array or a string, and null for malformed text or any other bare value.
     """
     body = F.col(column)
     opening = F.regexp_extract(body, r"^[ \t\r\n]*+(.)", 1)
@@ -51,17 +51,18 @@ def with_json_fields(rows: DataFrame, column: str, keys: Sequence[str]) -> DataF
     sound = F.col("_json.corrupt").isNull()
     is_object = sound & (F.size(objects) == 2) & F.get(objects, 1)["closing"]
     is_other = sound & (F.size(others) == 2) & (F.get(others, 1) == _CLOSING)
-    values = [F.get(objects, 0)[_MARK + key] for key in keys]
+    values = {name: F.get(objects, 0)[_MARK + key] for key, name in keys.items()}
     wanted = F.lit(list(keys))
     # A null value is either absent or JSON null. Only then are the keys listed to tell which.
-    all_valued = reduce(and_, (value.isNotNull() for value in values))
+    all_valued = reduce(and_, map(F.isnotnull, values))
     present = F.when(all_valued, wanted).otherwise(F.json_object_keys(body))
-    absent_keys = F.when(is_object, F.array_except(wanted, present)).when(is_other, wanted)
+    absent_keys = F.when(F.col("_is_object"), F.array_except(wanted, present)).when(
+        F.col("_is_other"), wanted
+    )
     return (
-        rows.withColumn("_json", computed_once(F.from_json(wrapped, schema, _STRICT)))
-        .withColumn("absent_keys", computed_once(absent_keys))
-        .withColumn("json_values", computed_once(F.array(*values)))
-        .drop("_json")
+        rows.select("*", computed_once(_json=F.from_json(wrapped, schema, _STRICT)))
+        .select(*rows.columns, computed_once(_is_object=is_object, _is_other=is_other, **values))
+        .select(*rows.columns, *values, computed_once(absent_keys=absent_keys))
     )
 
 
@@ -73,7 +74,7 @@ def json_text(value: Column) -> Column:
 def json_double(value: Column) -> Column:
     """A finite double from a JSON number, boolean or numeric text; otherwise null."""
     from_text = parse_double(_unmarked(value))
-    return F.when(value.startswith(_MARK), from_text).otherwise(_number_or_boolean(value))
+    return F.when(value.startswith(_MARK), from_text).otherwise(finite(_number_or_boolean(value)))
 
 
 def json_int(value: Column) -> Column:
@@ -88,5 +89,5 @@ def _unmarked(value: Column) -> Column:
 
 
 def _number_or_boolean(value: Column) -> Column:
-    number = finite(value.try_cast("double"))
-    return F.when(value == "true", 1.0).when(value == "false", 0.0).otherwise(number)
+    boolean = F.when(value == "true", 1.0).when(value == "false", 0.0)
+    return boolean.otherwise(value.try_cast("double"))

@@ -7,15 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def computed_once(expression: Column) -> Column:
-    """The same value, evaluated once per row however often later steps use it.
-
-    Spark copies a plain column's expression into every filter that mentions it, which would repeat
-    a costly parse many times. It does not look through a generator.
-    """
-    return F.explode(F.array(expression))
-
-
 def as_rows(records: Iterable[Mapping[str, Any]]) -> Column:
     """Turn each input row into one row per record. Values are columns or literals."""
     structs = [
@@ -25,6 +16,15 @@ def as_rows(records: Iterable[Mapping[str, Any]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def computed_once(**columns: Column) -> Column:
+    """The named columns, for ``select``, each evaluated once per row however often it is used.
+
+    Spark copies a plain column's expression into every filter that mentions it, which would repeat
+    a costly parse many times and bloat the generated code. It does not look through a generator.
+    """
+    return as_rows([columns])
+
+
 def null(data_type: str) -> Column:
     """A typed null."""
     return F.lit(None).cast(data_type)

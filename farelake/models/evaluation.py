@@ -53,12 +53,11 @@ def cross_validate(learner: Learner, data: TrainingSet, folds: int = FOLDS) -> D
 
     Ticket numbers rise with time, so this also shows how well a model carries across periods.
     """
-    examples = data.rows.select("flight_id", *data.task.inputs, data.task.target)
-    folded = staged(consecutive_folds(examples, "flight_id", folds))
+    folded = staged(consecutive_folds(data.examples.drop("side"), "flight_id", folds))
 
     def score(fold: int) -> dict:
         side = F.when(F.col("fold") == fold, TEST).otherwise(TRAIN)
-        split = data.with_rows(folded.withColumn("side", side))
+        split = data.with_examples(folded.withColumn("side", side))
         tickets = split.test.agg(
             F.min("flight_id").alias("first_flight_id"), F.max("flight_id").alias("last_flight_id")
         )

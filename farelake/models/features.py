@@ -40,10 +40,10 @@ class Featurizer:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Featurized examples, each with its ``side`` of the holdout."""
+    """Examples, each with its ``side`` of the holdout, and the featurizer fitted on them."""
 
     featurizer: Featurizer
-    rows: DataFrame
+    examples: DataFrame
 
     @classmethod
     def build(cls, task: Task, examples: DataFrame, stored: bool = True) -> "TrainingSet":
@@ -63,13 +63,18 @@ class TrainingSet:
         if task.standardized:
             train = featurizer.apply(rows.where(F.col("side") == TRAIN))
             featurizer = replace(featurizer, scales=fit_scales(train, task.features))
-        return cls(featurizer, featurizer.apply(rows))
+        return cls(featurizer, rows)
 
     @property
     def task(self) -> Task:
         """The task that the examples are for."""
         return self.featurizer.task
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The featurized examples of both sides."""
+        return self.featurizer.apply(self.examples)
+
     @property
     def train(self) -> DataFrame:
         """The rows to fit on."""
@@ -84,11 +89,11 @@ class TrainingSet:
     def sizes(self) -> dict[str, int]:
         """``train_rows`` and ``test_rows``."""
         counts = (F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in (TRAIN, TEST))
-        return self.rows.agg(*counts).first().asDict()
+        return self.examples.agg(*counts).first().asDict()
 
-    def with_rows(self, rows: DataFrame) -> "TrainingSet":
-        """Other rows or sides under the same codes and scales."""
-        return TrainingSet(self.featurizer, rows)
+    def with_examples(self, examples: DataFrame) -> "TrainingSet":
+        """Other examples or sides under the same codes and scales."""
+        return TrainingSet(self.featurizer, examples)
 
     def require(self, *sides: str) -> None:
         """Fail unless each of the sides has rows."""

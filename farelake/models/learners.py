@@ -29,7 +29,7 @@ FOREST_GROUPS = 4
 
 _MIN_TASKS = 2
 _MIN_CELLS_PER_TASK = 40_000
-_MAX_CELLS_PER_TASK = 2_000_000
+_MAX_CELLS_PER_TASK = 250_000
 
 
 def fit_least_squares(data: TrainingSet) -> Model:
@@ -75,7 +75,6 @@ def fit_forest(
             maxBins=SPLIT_BINS,
             featureSubsetStrategy="sqrt" if data.task.classes else "all",
             weightCol="weight",
-            cacheNodeIds=True,
             # MLlib adds the partition number to the seed, so the groups' seeds lie far apart.
             seed=seed + (group << 20),
         )

@@ -33,7 +33,7 @@ def read_training_set(
 
 def fit_served_forest(data: TrainingSet) -> Model:
     """A forest with the served settings. ``DEPTH_SETTING`` overrides the depth cap."""
-    max_depth = int(data.rows.sparkSession.conf.get(DEPTH_SETTING, str(DEPTH_CAP)))
+    max_depth = int(data.examples.sparkSession.conf.get(DEPTH_SETTING, str(DEPTH_CAP)))
     return fit_forest(data, max_depth=max_depth)
 
 

@@ -79,16 +79,15 @@ TASKS = {task.name: task for task in (PRICE, GENDER)}
 
 
 def with_calendar(flights: DataFrame) -> DataFrame:
-    """Parse ``trip_date`` and add ``month`` and ``dayofweek``; all null for an invalid date."""
-    day = F.col("trip_date")
-    parsed = flights.withColumn("trip_date", computed_once(parse_trip_date(day)))
-    return parsed.withColumns(calendar_parts(day))
+    """Add the trip's ``day``, ``month`` and ``dayofweek``; all null for an invalid date."""
+    parsed = flights.select("*", computed_once(day=parse_trip_date(F.col("trip_date"))))
+    return parsed.withColumns(calendar_parts(F.col("day")))
 
 
 def usable_flights(flights: DataFrame) -> DataFrame:
     """The price task's examples: flights with a valid date and no gap but the traveller."""
     required = [name for name in flights.columns if name != "user_code"]
-    return with_calendar(flights.dropna(subset=required)).dropna(subset="trip_date")
+    return with_calendar(flights.dropna(subset=required)).dropna(subset="day")
 
 
 def gender_examples(flights: DataFrame, users: DataFrame) -> DataFrame:

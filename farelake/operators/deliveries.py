@@ -4,7 +4,8 @@ Each file's header is reduced to one small row and joined to the file's lines, s
 file is parsed by as many tasks as it has partitions.
 """
 
-from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from farelake.functions.csv_fields import parse_field, split_fields, unless_missing
 from farelake.functions.numbers import parse_double, parse_integer
 from farelake.functions.rows import computed_once
+from farelake.operators.frames import union_all
 from farelake.operators.joins import join_lookup
 from farelake.sources.schemas import DELIVERED_HEADERS, INPUTS, TABLES
 from farelake.sources.storage import checkpointed
@@ -31,27 +33,24 @@ def load_lines(lines: DataFrame, dataset: str) -> DataFrame:
 
     ``line_text`` is kept for rejected lines only.
     """
-    judged = _judge(lines, [dataset]).where(_is_data_line())
-    typed = (
-        parse_field(F.col("texts")[index], data_type).alias(column)
-        for index, (column, data_type) in enumerate(loaded_columns(dataset).items())
+    rejected_text = F.when(F.col("verdict") != ACCEPTED, F.col("line_text")).alias("line_text")
+    return (
+        _judge(lines, dataset)
+        .where(_is_data_line())
+        .select("file_id", "line_no", *loaded_columns(dataset), "verdict", rejected_text)
     )
-    rejected_text = F.when(F.col("verdict") != ACCEPTED, F.col("line_text"))
-    return judged.select("file_id", "line_no", *typed, "verdict", rejected_text.alias("line_text"))
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """One row per file: whether its header is usable, and its data lines by verdict."""
+    verdict = F.when(_is_data_line(), F.col("verdict"))
     return (
-        _judge(lines, INPUTS)
+        union_all(_judge(lines, dataset) for dataset in INPUTS)
         .groupBy("file_id", "dataset")
         .agg(
-            F.bool_or(F.col("positions").isNotNull()).alias("header_ok"),
-            F.count_if(_is_data_line()).alias("data_lines"),
-            *(
-                F.count_if(_is_data_line() & (F.col("verdict") == verdict)).alias(verdict)
-                for verdict in (*REJECTIONS, ACCEPTED)
-            ),
+            F.bool_or(F.col("width").isNotNull()).alias("header_ok"),
+            F.count(verdict).alias("data_lines"),
+            *(F.count_if(verdict == name).alias(name) for name in (*REJECTIONS, ACCEPTED)),
         )
     )
 
@@ -65,7 +64,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     # The header line stays in, as no record, so that a file without records lists its columns.
     fields = (
         join_lookup(lines.where((F.col("line_no") == 1) | _is_data_line()), headers, ["file_id"])
-        .withColumn("fields", computed_once(split_fields(F.col("line_text"))))
+        .select("*", computed_once(fields=split_fields(F.col("line_text"))))
         .where(F.array_size("fields") <= F.array_size("header"))
         .select(
             "file_id",
@@ -97,59 +96,43 @@ def _headers(lines: DataFrame) -> DataFrame:
     """The fields of each file's first line, where that is there and soundly quoted."""
     return (
         lines.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
-        .withColumn("header", computed_once(split_fields(F.col("line_text"))))
+        .select("*", computed_once(header=split_fields(F.col("line_text"))))
         .dropna(subset="header")
     )
 
 
-def _layouts(lines: DataFrame, datasets: Sequence[str]) -> DataFrame:
-    """The ``width`` and column ``positions`` of each header that names every column once."""
-    header = F.col("header")
-    names = _per_dataset(datasets, lambda dataset: F.lit(list(DELIVERED_HEADERS[dataset])))
-
-    def named_once(name: Column) -> Column:
-        return F.size(header) - F.size(F.array_remove(header, name)) == 1
-
-    positions = F.transform(names, lambda name: F.array_position(header, name).cast("int") - 1)
+def _layouts(lines: DataFrame, dataset: str) -> DataFrame:
+    """For each header that names every column once, its ``width`` and each ``COLUMN_index``."""
+    header, columns = F.col("header"), DELIVERED_HEADERS[dataset]
+    known_names = F.filter(header, lambda name: name.isin(*columns))
+    indexes = (
+        (F.array_position(header, name).cast("int") - 1).alias(f"{column}_index")
+        for name, column in columns.items()
+    )
     return (
         _headers(lines)
-        .where(F.forall(names, named_once))
-        .select("file_id", F.size(header).alias("width"), positions.alias("positions"))
+        .where(F.sort_array(known_names) == F.lit(sorted(columns)))
+        .select("file_id", F.size(header).alias("width"), *indexes)
     )
 
 
-def _judge(lines: DataFrame, datasets: Sequence[str]) -> DataFrame:
-    """The datasets' lines with a ``verdict`` and the ``texts`` of their columns, in table order."""
-    chosen = lines.where(F.col("dataset").isin(*datasets))
-    most_columns = max(len(DELIVERED_HEADERS[dataset]) for dataset in datasets)
-    texts = F.array(
-        *(
-            unless_missing(F.get("fields", F.get("positions", index)))
-            for index in range(most_columns)
-        )
-    )
+def _judge(lines: DataFrame, dataset: str) -> DataFrame:
+    """All lines of the dataset's files, with their typed values and a ``verdict``."""
+    own_lines, types = lines.where(F.col("dataset") == dataset), loaded_columns(dataset)
+    texts = {f"{name}_text": unless_missing(F.get("fields", f"{name}_index")) for name in types}
+    values = {name: parse_field(F.col(f"{name}_text"), kind) for name, kind in types.items()}
+    unreadable = reduce(or_, (F.isnotnull(f"{name}_text") & F.isnull(name) for name in types))
     bad_header, bad_shape, bad_value = REJECTIONS
     verdict = (
-        F.when(F.col("positions").isNull(), bad_header)
+        F.when(F.col("width").isNull(), bad_header)
         .when(F.col("fields").isNull() | (F.array_size("fields") > F.col("width")), bad_shape)
-        .when(_per_dataset(datasets, _has_unreadable_value), bad_value)
+        .when(unreadable, bad_value)
         .otherwise(ACCEPTED)
     )
     return (
-        join_lookup(chosen, checkpointed(_layouts(chosen, datasets)), ["file_id"], "left")
-        .withColumn("fields", computed_once(split_fields(F.col("line_text"))))
-        .withColumn("texts", computed_once(texts))
-        .withColumn("verdict", computed_once(verdict))
+        join_lookup(own_lines, checkpointed(_layouts(own_lines, dataset)), ["file_id"], "left")
+        .select("*", computed_once(fields=split_fields(F.col("line_text"))))
+        .select("*", computed_once(**texts))
+        .select("*", computed_once(**values))
+        .withColumn("verdict", verdict)
     )
-
-
-def _has_unreadable_value(dataset: str) -> Column:
-    unreadable = F.lit(False)
-    for index, data_type in enumerate(loaded_columns(dataset).values()):
-        text = F.col("texts")[index]
-        unreadable |= text.isNotNull() & parse_field(text, data_type).isNull()
-    return unreadable
-
-
-def _per_dataset(datasets: Sequence[str], expression: Callable[[str], Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("dataset") == name, expression(name)) for name in datasets))

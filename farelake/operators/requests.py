@@ -58,20 +58,10 @@ def validate_requests(requests: DataFrame, endpoint: str) -> DataFrame:
     no error. The typed fields are null unless the status is ``OK``. Works on streams too.
     """
     fields = REQUIRED_FIELDS[endpoint]
-    converted = F.struct(
-        *(
-            _CONVERTERS[field.data_type](F.col("json_values")[index]).alias(field.column)
-            for index, field in enumerate(fields)
-        )
-    )
-    absent, values, status = F.col("absent_keys"), F.col("_converted"), F.col("status")
-    unreadable_key = F.coalesce(
-        *(
-            F.when(values[field.column].isNull(), field.key)
-            for field in fields
-            if field.data_type != "string"
-        )
-    )
+    converted = {name: _CONVERTERS[data_type](F.col(name)) for _, name, data_type in fields}
+    numbers = [field for field in fields if field.data_type != "string"]
+    absent, status = F.col("absent_keys"), F.col("status")
+    unreadable_key = F.coalesce(*(F.when(F.isnull(field.column), field.key) for field in numbers))
     missing = F.format_string("Missing fields: ['%s']", F.array_join(absent, "', '"))
     unreadable = F.format_string("Field '%s' is not a usable number", unreadable_key)
     outcome = (
@@ -81,15 +71,15 @@ def validate_requests(requests: DataFrame, endpoint: str) -> DataFrame:
         .otherwise(_outcome(OK, None))
     )
     return (
-        with_json_fields(requests, "body", [field.key for field in fields])
-        .withColumn("_converted", computed_once(converted))
-        .withColumns({"status": outcome["status"], "error": outcome["error"]})
+        with_json_fields(requests, "body", {field.key: field.column for field in fields})
+        .select(*requests.columns, absent, computed_once(**converted))
+        .select("*", F.inline(F.array(outcome)))
         .select(
             *requests.columns,
             status,
             F.when(status == INCOMPLETE, F.array_join(absent, ",")).alias("missing_fields"),
             "error",
-            *(if_ok(values[field.column]).alias(field.column) for field in fields),
+            *(if_ok(F.col(name)).alias(name) for name in converted),
         )
     )
 

@@ -66,7 +66,7 @@ def outlier_effect_on_price_model(spark: SparkSession, data_dir: str) -> DataFra
     """Whether dropping price outliers from the train side helps, judged on all test flights."""
     raw = read_training_set(spark, data_dir, PRICE)
     fences = Fences.exact(read_table(spark, data_dir, "flights"), "price")
-    cleaned = raw.with_rows(raw.rows.where((F.col("side") == TEST) | fences.admit("price")))
+    cleaned = raw.with_examples(raw.examples.where((F.col("side") == TEST) | fences.admit("price")))
 
     def compare(variant: str, data: TrainingSet) -> tuple:
         models = (fit_and_measure(fit, data) for fit in (fit_least_squares, fit_served_forest))

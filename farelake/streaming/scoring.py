@@ -14,8 +14,8 @@ from farelake.models.tasks import GENDER, PRICE, Task
 from farelake.models.tracking import REGISTERED_NAMES, RunLog
 from farelake.operators.hotels import hotel_totals
 from farelake.operators.recommender import Recommender, with_trip_cost
+from farelake.session import task_slots
 from farelake.sources.storage import staged
-from farelake.sources.tables import on_all_cores
 from farelake.streaming.runner import read_stream, run_stream
 from farelake.streaming.sinks import AppendTable
 from farelake.workspace import Workspace
@@ -96,17 +96,11 @@ def _serve(workspace: Workspace, task: Task) -> DataFrame:
 
 def _answer_stream(workspace: Workspace, name: str, model: Model, **tags: int) -> DataFrame:
     """Append the model's responses, each with the ``tags`` as columns, to the table ``name``."""
-
-    def answer(requests: DataFrame) -> DataFrame:
-        responses = answer_requests(model, requests)
-        return responses.select("*", *(F.lit(value).alias(tag) for tag, value in tags.items()))
-
+    spark = workspace.spark
+    # A batch may be a single file, and walking the trees costs far more than moving the requests.
     requests = read_stream(workspace, f"{model.task.name}_requests")
-    table = AppendTable(workspace.spark, workspace.path(name), answer(requests).schema)
-    run_stream(
-        workspace,
-        name,
-        requests,
-        lambda batch, batch_id: table.append(answer(on_all_cores(batch)), batch_id),
-    )
+    responses = answer_requests(model, requests.repartition(task_slots(spark), "request_id"))
+    tagged = responses.select("*", *(F.lit(value).alias(tag) for tag, value in tags.items()))
+    table = AppendTable(spark, workspace.path(name), tagged.schema)
+    run_stream(workspace, name, tagged, table.append)
     return table.read()

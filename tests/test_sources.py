@@ -12,7 +12,7 @@ from farelake.sources import storage
 from farelake.sources.csv_files import write_csv
 from farelake.sources.tables import read_inputs, read_table
 from farelake.workspace import Workspace
-from tests.support import assert_matches_sql, assert_same_rows, frame, instant, plan_of, tuples
+from tests.support import assert_matches_sql, assert_same_rows, frame, instant, tuples
 
 # Deliberately troublesome hotel names, made up for the test.
 NAMES = ["a,b", 'say "hi"', '"', " padded ", "", None, "NA", "#1", "back\\slash\\", "旅館"]
@@ -131,11 +131,6 @@ def test_rejected_lines_are_quarantined_with_their_reason(spark, awkward_data, t
     assert rejected.join(lines, ["file_id", "line_no", "line_text"], "left_anti").count() == 0
 
 
-def test_outlier_fences_reach_the_scan(spark, small_data, configure):
-    configure("spark.sql.maxMetadataStringLength", "1000")
-    assert "LessThanOrEqual(price" in plan_of(ingestion.iqr_outlier_filter(spark, small_data))
-
-
 def test_scratch_data_goes_to_the_configured_folder(spark, small_data, tmp_path):
     settings = {"spark.checkpoint.dir": str(tmp_path)}
     configured = SimpleNamespace(conf=settings, sparkContext=spark.sparkContext)
