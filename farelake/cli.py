@@ -19,9 +19,8 @@ from farelake.plans import (
     workflows,
 )
 from farelake.session import build_session
-from farelake.sources.storage import join_path
-from farelake.sources.tables import replace_table
 from farelake.streaming import cleaning, scoring, totals
+from farelake.workspace import Workspace
 
 _JOB_MODULES = (
     ingestion,
@@ -44,7 +43,7 @@ Job = Callable[..., DataFrame]
 
 def available_jobs() -> dict[str, Job]:
     """Every public function of the job modules that takes a session and folders only."""
-    signatures = (["spark", "data_dir"], ["spark", "data_dir", "out_dir"])
+    signatures = [["spark", "data_dir", *more] for more in ([], ["out_dir"], ["model_dir"])]
     return {
         name: function
         for module in _JOB_MODULES
@@ -56,10 +55,13 @@ def available_jobs() -> dict[str, Job]:
 
 
 def run_job(spark: SparkSession, job: Job, data_dir: str, out_dir: str) -> DataFrame:
-    """Run a job. One that writes nothing itself has its result saved under its name."""
-    if "out_dir" in inspect.signature(job).parameters:
+    """Run a job. One that takes no output folder itself has its result saved under its name."""
+    parameters = inspect.signature(job).parameters
+    if "out_dir" in parameters:
         return job(spark, data_dir, out_dir)
-    return replace_table(job(spark, data_dir), join_path(out_dir, job.__name__))
+    workspace = Workspace.open(spark, data_dir, out_dir)
+    models = {"model_dir": workspace.model_dir} if "model_dir" in parameters else {}
+    return workspace.publish(job.__name__, job(spark, data_dir, **models))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

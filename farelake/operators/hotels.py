@@ -35,9 +35,9 @@ def hotel_totals(bookings: DataFrame, *extra_keys: str) -> DataFrame:
     )
 
 
-def add_up_totals(totals: DataFrame, *extra_keys: str) -> DataFrame:
+def add_up_totals(totals: DataFrame) -> DataFrame:
     """Merge several rows of ``hotel_totals`` into one per hotel."""
-    return totals.groupBy(*HOTEL, *extra_keys).agg(*(F.sum(name).alias(name) for name in TOTALS))
+    return totals.groupBy(*HOTEL).agg(*(F.sum(name).alias(name) for name in TOTALS))
 
 
 def with_means(totals: DataFrame) -> DataFrame:

@@ -43,34 +43,41 @@ class Ladder:
         """Whether one row per level is certain to fit in a task."""
         return self.collected is not None
 
-    def place(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add the ``level`` of the lowest threshold at or above the value.
+    def round_up(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add the ``level`` of the lowest threshold at or above the value; drop rows without."""
+        return self._place(rows, column, upwards=True)
 
-        Rows without a value, or above every threshold, are left out.
-        """
+    def round_down(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add the ``level`` of the highest threshold at or below the value; drop rows without."""
+        return self._place(rows, column, upwards=False)
+
+    def _place(self, rows: DataFrame, column: str, upwards: bool) -> DataFrame:
         valued = rows.dropna(subset=column).withColumn("_value", F.col(column).cast("double"))
-        placed = self._search(valued) if self.is_short else self._merge(valued)
-        return placed.drop("_value")
+        placed = self._search(valued, upwards) if self.is_short else self._merge(valued, upwards)
+        level = F.col("level").cast("bigint")
+        return placed.where(level.between(1, self.height)).select(*rows.columns, level)
 
-    def _search(self, rows: DataFrame) -> DataFrame:
+    def _search(self, rows: DataFrame, upwards: bool) -> DataFrame:
+        if not upwards:
+            return count_edges(rows, "_value", self.collected, "level")
         # Negated, "thresholds at or above the value" becomes "edges at or below it".
-        reachable = rows.where(F.col("_value") <= max(self.collected, default=-_INFINITY))
-        negated = reachable.withColumn("_value", -F.col("_value"))
-        counted = count_edges(negated, "_value", (-value for value in self.collected), "level")
-        return counted.withColumn("level", (self.height + 1 - F.col("level")).cast("bigint"))
+        negated = rows.withColumn("_value", -F.col("_value"))
+        counted = count_edges(negated, "_value", (-value for value in self.collected), "_above")
+        return counted.withColumn("level", self.height + 1 - F.col("_above"))
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
+    def _merge(self, rows: DataFrame, upwards: bool) -> DataFrame:
+        """Sort the distinct values in among the thresholds, and count the thresholds passed."""
+        is_threshold, passed = F.col("is_threshold"), F.col("passed")
         points = (
-            rows.select("_value", F.lit(0).alias("step"))
-            .unionByName(self.thresholds.withColumn("step", F.lit(1)))
+            rows.select("_value", F.lit(0).alias("is_threshold"))
+            .unionByName(self.thresholds.withColumn("is_threshold", F.lit(1)))
             .groupBy("_value")
-            .agg(F.max("step").alias("step"))
-        )
-        levels = running_totals(points, {"reached": F.col("step")}, ["_value"]).select(
-            "_value", (F.col("reached") - F.col("step") + 1).alias("level")
+            .agg(F.max(is_threshold).alias("is_threshold"))
         )
-        reachable = checkpointed(levels.where(F.col("level") <= self.height))
-        return join_lookup(rows, reachable, ["_value"])
+        level = passed + 1 - is_threshold if upwards else passed
+        levels = running_totals(points, {"passed": is_threshold}, ["_value"])
+        lookup = checkpointed(levels.select("_value", level.alias("level")))
+        return join_lookup(rows, lookup, ["_value"])
 
 
 def count_edges(rows: DataFrame, column: str, edges: Iterable[float], name: str) -> DataFrame:

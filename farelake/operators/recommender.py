@@ -17,14 +17,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.hashing import TEST, TRAIN, holdout_side
 from farelake.operators import hotels
 from farelake.operators.hotels import HOTEL, PART_SCORES, SCORED_STATISTICS, STATISTICS, TOTALS
 from farelake.operators.joins import join_lookup
 from farelake.operators.ladder import Ladder, enclosing_blocks, tile_with_blocks
 from farelake.operators.ordering import running_totals, top_per_group, top_rows
 from farelake.operators.shortlist import PLACE_BLOCK, shortlist
-from farelake.sources.storage import checkpointed
+from farelake.sources.storage import checkpointed, staged
 
 LIST_SIZE = 5
 
@@ -45,25 +44,15 @@ class Recommender:
     ) -> "Recommender":
         """Prepare the searches with one pass over the bookings."""
         ladder = Ladder.of(searches, "budget")
-        totals = hotels.hotel_totals(ladder.place(bookings, "price"), "level")
-        return cls(ladder.place(searches, "budget"), _standings(totals, ladder), list_size)
-
-    @classmethod
-    def from_price_totals(
-        cls, searches: DataFrame, price_totals: DataFrame, list_size: int = LIST_SIZE
-    ) -> "Recommender":
-        """Prepare the searches against stored ``hotel_totals(bookings, "price")``."""
-        ladder = Ladder.of(searches, "budget")
-        totals = hotels.add_up_totals(ladder.place(price_totals, "price"), "level")
-        return cls(ladder.place(searches, "budget"), _standings(totals, ladder), list_size)
+        return cls(ladder.round_up(searches, "budget"), _standings(bookings, ladder), list_size)
 
     def by_normalized_score(self) -> DataFrame:
         """Each search's ranked hotels, scored relative to the best values within its budget."""
-        return self._answer(self._normalized_lists())
+        return _hand_out(self.searches, self._normalized_lists())
 
     def by_raw_score(self) -> DataFrame:
         """Each search's ranked hotels under the dashboard's unnormalized score."""
-        return self._answer(self._raw_lists())
+        return _hand_out(self.searches, self._raw_lists())
 
     def agreement(self) -> DataFrame:
         """For each search that finds a hotel, how far the two formulas' lists agree."""
@@ -72,7 +61,8 @@ class Recommender:
             _names_in_order(self._raw_lists(), "raw"), _QUESTION
         )
         same_rank = F.filter(normalized, lambda name, index: name == F.get(raw, index))
-        return self._answer(
+        return _hand_out(
+            self.searches,
             lists.select(
                 *_QUESTION,
                 normalized[0].alias("normalized_winner"),
@@ -81,39 +71,53 @@ class Recommender:
                 F.size(raw).alias("list_size"),
                 F.size(F.array_intersect(normalized, raw)).alias("shared_hotels"),
                 F.size(same_rank).alias("same_rank"),
-            )
+            ),
         )
 
-    def _answer(self, answers: DataFrame) -> DataFrame:
-        return join_lookup(self.searches, checkpointed(answers), _QUESTION).drop("level")
-
-    def _questions(self) -> DataFrame:
-        return enclosing_blocks(self.searches.select(*_QUESTION).distinct())
-
-    def _best(self, scored: DataFrame, group: list[str], score: str = "score") -> DataFrame:
-        return top_per_group(scored, self.list_size, hotels.best_first(score), group)
-
     def _raw_lists(self) -> DataFrame:
-        scored = self.standings.withColumn("score", hotels.raw_score())
-        leaders = self._best(scored, PLACE_BLOCK)
-        lists = self._best(self._questions().join(leaders, PLACE_BLOCK), _QUESTION)
-        return lists.select(*_QUESTION, "rank", "hotel_name", *SCORED_STATISTICS, "score")
+        leaders = _block_leaders(self.standings, self.list_size)
+        return _merge_leaders(self.searches, leaders, self.list_size)
 
     def _normalized_lists(self) -> DataFrame:
         block_maxima = self.standings.groupBy(*PLACE_BLOCK).agg(*hotels.maxima())
         level_maxima = (
-            self._questions()
+            _questions(self.searches)
             .join(block_maxima, PLACE_BLOCK)
             .groupBy(*_QUESTION)
             .agg(*hotels.maxima(prefix="max_"))
         )
         questions = enclosing_blocks(checkpointed(level_maxima))
         contenders = shortlist(self.standings, questions, self.list_size)
-        candidates = join_lookup(contenders, questions, PLACE_BLOCK)
-        lists = self._best(hotels.with_normalized_score(candidates), _QUESTION)
+        scored = hotels.with_normalized_score(join_lookup(contenders, questions, PLACE_BLOCK))
+        lists = top_per_group(scored, self.list_size, hotels.best_first(), _QUESTION)
         return lists.select(*_QUESTION, "rank", "hotel_name", *STATISTICS, *PART_SCORES, "score")
 
 
+@dataclass(frozen=True)
+class RawScoreIndex:
+    """Stored block leaders for every possible budget, for searches that aren't known in advance.
+
+    A list only changes at a price that somebody paid, so those prices make the ladder. The index
+    grows with places and distinct prices, not with bookings or hotels.
+    """
+
+    ladder: Ladder
+    leaders: DataFrame
+    list_size: int
+
+    @classmethod
+    def build(cls, bookings: DataFrame, list_size: int = LIST_SIZE) -> "RawScoreIndex":
+        """Index the bookings. This costs more than answering one table of searches directly."""
+        ladder = Ladder.of(bookings, "price")
+        leaders = _block_leaders(_standings(bookings, ladder), list_size)
+        return cls(ladder, staged(leaders), list_size)
+
+    def answer(self, searches: DataFrame) -> DataFrame:
+        """The same as ``Recommender.by_raw_score``, without reading the bookings."""
+        placed = self.ladder.round_down(searches, "budget")
+        return _hand_out(placed, _merge_leaders(placed, self.leaders, self.list_size))
+
+
 def recommend(
     bookings: DataFrame, place: str, budget: float, list_size: int = LIST_SIZE
 ) -> DataFrame:
@@ -129,68 +133,9 @@ def with_trip_cost(recommendations: DataFrame) -> DataFrame:
     return recommendations.withColumn("trip_cost", F.col("avg_price") * F.col("stay_days"))
 
 
-def count_matches(searches: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Add ``matching_rows`` and ``matching_hotels``: what lies in each search's place and budget.
-
-    Both are running totals along a place's price axis. A booking counts from its price on, a hotel
-    from its lowest price on, and a budget reads the totals where it stands.
-    """
-    counts = ("matching_rows", "matching_hotels")
-    ladder = Ladder.of(searches, "budget")
-    priced = ladder.place(bookings.dropna(subset="place"), "price")
-    named = priced.dropna(subset="hotel_name")
-    entry_levels = named.groupBy(*HOTEL).agg(F.min("level").alias("level"))
-    budgets = ladder.place(searches.select("place", "budget").dropna().distinct(), "budget")
-    steps = (
-        priced.groupBy(*_QUESTION)
-        .agg(F.count("*").alias("matching_rows"))
-        .unionByName(
-            entry_levels.groupBy(*_QUESTION).agg(F.count("*").alias("matching_hotels")),
-            allowMissingColumns=True,
-        )
-        .unionByName(budgets, allowMissingColumns=True)
-    )
-    totals = running_totals(
-        steps,
-        {name: F.col(name) for name in counts},
-        order_by=["level", F.asc_nulls_first("budget")],
-        partition_by=["place"],
-    )
-    answers = checkpointed(totals.dropna(subset="budget").select("place", "budget", *counts))
-    return join_lookup(searches, answers, ["place", "budget"], "left").fillna(0, list(counts))
-
-
-def held_out_precision(bookings: DataFrame, list_size: int = LIST_SIZE) -> DataFrame:
-    """Per place, the share of listed hotels that a guest went on to book in held-out bookings."""
-    known = bookings.dropna(subset=[*HOTEL, "price"])
-    side = holdout_side(F.col("booking_id"))
-    scored = hotels.score_within_places(known.where(side == TRAIN))
-    lists = checkpointed(
-        top_per_group(scored, list_size, hotels.best_first(), ["place"])
-        .groupBy("place")
-        .agg(F.collect_list("hotel_name").alias("names"))
-    )
-    stays = known.where((side == TEST) & F.col("user_code").isNotNull())
-    listed_hotel = F.when(F.array_contains("names", F.col("hotel_name")), F.col("hotel_name"))
-    guests = (
-        join_lookup(stays, lists, ["place"], "left")
-        .select(
-            "place",
-            F.zeroifnull(F.array_size("names")).alias("listed"),
-            "user_code",
-            listed_hotel.alias("hit"),
-        )
-        .distinct()
-    )
-    return (
-        guests.groupBy("place", "listed")
-        .agg(F.count_distinct("user_code").alias("cases"), F.count("hit").alias("hits"))
-        .withColumn(f"precision_at_{list_size}", F.col("hits") / (F.col("cases") * list_size))
-    )
-
-
-def _standings(totals: DataFrame, ladder: Ladder) -> DataFrame:
+def _standings(bookings: DataFrame, ladder: Ladder) -> DataFrame:
     """Each hotel's statistics up to each level at which they change, one row per block."""
+    totals = hotels.hotel_totals(ladder.round_up(bookings, "price"), "level")
     if ladder.is_short:
         by_level = Window.partitionBy(*HOTEL).orderBy("level")
         so_far = by_level.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -208,6 +153,28 @@ def _standings(totals: DataFrame, ladder: Ladder) -> DataFrame:
     return tile_with_blocks(checkpointed(standings), "level", "stop")
 
 
+def _questions(searches: DataFrame) -> DataFrame:
+    """The distinct searched places and levels, once per enclosing block."""
+    return enclosing_blocks(searches.select(*_QUESTION).distinct())
+
+
+def _block_leaders(standings: DataFrame, list_size: int) -> DataFrame:
+    """Each block's best hotels by raw score, which is the same at all of the block's levels."""
+    scored = standings.withColumn("score", hotels.raw_score())
+    return top_per_group(scored, list_size, hotels.best_first(), PLACE_BLOCK)
+
+
+def _merge_leaders(searches: DataFrame, leaders: DataFrame, list_size: int) -> DataFrame:
+    candidates = _questions(searches).join(leaders, PLACE_BLOCK)
+    lists = top_per_group(candidates, list_size, hotels.best_first(), _QUESTION)
+    return lists.select(*_QUESTION, "rank", "hotel_name", *SCORED_STATISTICS, "score")
+
+
+def _hand_out(searches: DataFrame, answers: DataFrame) -> DataFrame:
+    """Give each search the answer for its place and level; a popular one is a hot key."""
+    return join_lookup(searches, checkpointed(answers), _QUESTION).drop("level")
+
+
 def _names_in_order(lists: DataFrame, name: str) -> DataFrame:
     entries = F.sort_array(F.collect_list(F.struct("rank", "hotel_name")))
     return lists.groupBy(*_QUESTION).agg(entries["hotel_name"].alias(name))

@@ -82,10 +82,10 @@ def outlier_effect_on_price_model(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def actual_vs_predicted(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """500 held-out flights with actual and predicted prices, and the range of the plot's axes."""
-    workspace = Workspace.open(spark, data_dir, out_dir)
+    workspace = Workspace.for_models(spark, data_dir, model_dir)
     test = held_out_examples(workspace, PRICE)
     if test.isEmpty():
         return small_table(spark, [], evaluation.FIT_PLOT_SCHEMA)
@@ -94,18 +94,19 @@ def actual_vs_predicted(
 
 
 def feature_importances(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """The features of both served forests, ranked by impurity importance."""
-    return evaluation.rank_features(spark, served_models(Workspace.open(spark, data_dir, out_dir)))
+    models = served_models(Workspace.for_models(spark, data_dir, model_dir))
+    return evaluation.rank_features(spark, models)
 
 
 def gender_forest_predictions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Each held-out example with the gender forest's probability of male and its label."""
     probability = F.col("prediction")
-    return _gender_predictions(Workspace.open(spark, data_dir, out_dir)).select(
+    return _gender_predictions(Workspace.for_models(spark, data_dir, model_dir)).select(
         "flight_id",
         "age",
         "gender",
@@ -115,18 +116,19 @@ def gender_forest_predictions(
 
 
 def gender_confusion_matrix(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """The gender forest's held-out examples by actual and predicted class."""
-    predictions = _gender_predictions(Workspace.open(spark, data_dir, out_dir))
+    predictions = _gender_predictions(Workspace.for_models(spark, data_dir, model_dir))
     return evaluation.confusion(GENDER, predictions)
 
 
 def gender_classification_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """The gender forest's precision, recall, F1 and support per class and overall."""
-    return metrics.classification_report(gender_confusion_matrix(spark, data_dir, out_dir), GENDERS)
+    matrix = gender_confusion_matrix(spark, data_dir, model_dir)
+    return metrics.classification_report(matrix, GENDERS)
 
 
 def model_performance_dashboard(

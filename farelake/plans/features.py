@@ -13,7 +13,8 @@ from farelake.models.tasks import CODE_COLUMNS, GENDER, GENDERS, PRICE, TASKS, T
 from farelake.operators.frames import stack
 from farelake.operators.sampling import exact_split
 from farelake.session import concurrently
-from farelake.sources.tables import read_table, small_table
+from farelake.sources.storage import join_path
+from farelake.sources.tables import read_table, replace_table, small_table
 from farelake.workspace import Workspace
 
 
@@ -44,7 +45,7 @@ def gender_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaled_gender_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """The gender features standardized by the train side's statistics, which are saved."""
     data = read_training_set(spark, data_dir, GENDER)
@@ -53,7 +54,8 @@ def scaled_gender_features(
         ((name, *scale) for name, scale in data.featurizer.scales.items()),
         "feature string, mean double, deviation double",
     )
-    Workspace.open(spark, data_dir, out_dir).publish("gender_scales", scales.coalesce(1))
+    workspace = Workspace.for_models(spark, data_dir, model_dir)
+    replace_table(scales.coalesce(1), join_path(workspace.model_dir, "gender_scales"))
     return data.rows.select("flight_id", "side", *GENDER.inputs, GENDER.target)
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.operators import recommender
 from farelake.operators.hotels import (
     HOTEL,
     PART_SCORES,
@@ -12,6 +11,7 @@ from farelake.operators.hotels import (
     score_within_places,
 )
 from farelake.operators.recommender import Recommender, with_trip_cost
+from farelake.operators.search_quality import count_matches, held_out_precision
 from farelake.sources.storage import checkpointed
 from farelake.sources.tables import read_table
 from farelake.workspace import Workspace
@@ -58,13 +58,13 @@ def recommender_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommender_precision_at_5(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per place, how often the five recommended hotels appear in guests' held-out bookings."""
-    return recommender.held_out_precision(read_table(spark, data_dir, "hotels"))
+    return held_out_precision(read_table(spark, data_dir, "hotels"))
 
 
 def budget_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookings and hotels within each search's place and budget; zeros if it finds nothing."""
     searches = read_table(spark, data_dir, "hotel_requests")
-    matched = recommender.count_matches(searches, read_table(spark, data_dir, "hotels"))
+    matched = count_matches(searches, read_table(spark, data_dir, "hotels"))
     return matched.select("request_id", "matching_rows", "matching_hotels")
 
 

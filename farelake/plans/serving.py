@@ -63,9 +63,11 @@ def score_gender_requests(
     return serving.with_percent_columns(responses)
 
 
-def price_quote_cards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def price_quote_cards(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The predictor page's route, calendar, distance and price labels for each valid request."""
-    model = served_model(Workspace.open(spark, data_dir, out_dir), PRICE)
+    model = served_model(Workspace.for_models(spark, data_dir, model_dir), PRICE)
     return serving.quote_cards(model, read_requests(spark, data_dir, PRICE))
 
 

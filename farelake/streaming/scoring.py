@@ -1,6 +1,8 @@
 """Answering prediction requests and hotel searches as they arrive."""
 
+import itertools
 from datetime import UTC, datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +14,8 @@ from farelake.models.served import fit_served_forest, read_training_set, served_
 from farelake.models.serving import answer_requests, with_percent_columns
 from farelake.models.tasks import GENDER, PRICE, Task
 from farelake.models.tracking import REGISTERED_NAMES, RunLog
-from farelake.operators.hotels import hotel_totals
-from farelake.operators.recommender import Recommender, with_trip_cost
+from farelake.operators.recommender import RawScoreIndex, Recommender, with_trip_cost
 from farelake.session import task_slots
-from farelake.sources.storage import staged
 from farelake.streaming.runner import read_stream, run_stream
 from farelake.streaming.sinks import AppendTable
 from farelake.workspace import Workspace
@@ -74,15 +74,19 @@ def stream_hotel_recommendations(
 ) -> DataFrame:
     """Recommend hotels, with the cost of the stay, for searches as they arrive.
 
-    The bookings are read once, into totals per hotel and price. Every batch is answered from those.
+    The first batch, which holds the backlog, is answered straight from the bookings. If more
+    follow, the bookings are indexed once and never read again.
     """
     workspace = Workspace.open(spark, data_dir, out_dir)
-    price_totals = staged(hotel_totals(workspace.table("hotels").dropna(subset="price"), "price"))
-    name = "streamed_recommendations"
+    bookings, name = workspace.table("hotels"), "streamed_recommendations"
     table = AppendTable(spark, workspace.path(name), StructType.fromDDL(_RECOMMENDATIONS))
+    earlier_batches, index = itertools.count(), cache(lambda: RawScoreIndex.build(bookings))
 
     def recommend(searches: DataFrame, batch_id: int) -> None:
-        lists = Recommender.from_price_totals(searches, price_totals).by_raw_score()
+        if next(earlier_batches) == 0:
+            lists = Recommender.from_bookings(searches, bookings).by_raw_score()
+        else:
+            lists = index().answer(searches)
         table.append(with_trip_cost(lists).select(*table.schema.names), batch_id)
 
     run_stream(workspace, name, read_stream(workspace, "hotel_requests"), recommend)

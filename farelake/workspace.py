@@ -34,6 +34,15 @@ class Workspace:
         model_dir = join_path(shared_folder(spark), f"models-{digest}")
         return cls(spark, str(data_dir), scratch_folder(spark), model_dir)
 
+    @classmethod
+    def for_models(
+        cls, spark: SparkSession, data_dir: str, model_dir: str | None = None
+    ) -> "Workspace":
+        """For a job that uses the models in ``model_dir`` but only returns its result."""
+        if model_dir is None:
+            return cls.open(spark, data_dir)
+        return cls(spark, str(data_dir), scratch_folder(spark), str(model_dir))
+
     def table(self, name: str) -> DataFrame:
         """An input table."""
         return read_table(self.spark, self.data_dir, name)

@@ -14,11 +14,19 @@ from farelake.operators.ladder import (
     split_blocks,
     tile_with_blocks,
 )
-from farelake.operators.recommender import Recommender, recommend
+from farelake.operators.recommender import RawScoreIndex, Recommender, recommend, with_trip_cost
 from farelake.plans.recommendations import recommend_hotels
-from farelake.plans.recommendations_sql import NORMALIZED_RECOMMENDATIONS
+from farelake.plans.recommendations_sql import NORMALIZED_RECOMMENDATIONS, RAW_RECOMMENDATIONS
 from farelake.sources.tables import read_table, small_table
-from tests.support import assert_matches_sql, assert_same_rows, deliver, frame, instant, plan_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    deliver,
+    frame,
+    instant,
+    plan_of,
+    run_sql,
+)
 
 BOOKINGS = [
     (1, 0, "A", "Port", 2, 100.0, 200.0),
@@ -67,8 +75,18 @@ def test_levels_agree_with_bisection(spark, any_scale):
     )
     ladder = Ladder.of(steps, "x")
     assert ladder.height == len(thresholds)
-    expected = [(value, bisect.bisect_left(thresholds, value) + 1) for value in values[:-2]]
-    assert_same_rows(ladder.place(rows, "x"), expected)
+    above = [(value, bisect.bisect_left(thresholds, value) + 1) for value in values[:-2]]
+    below = [(value, bisect.bisect_right(thresholds, value)) for value in values[1:-1]]
+    assert_same_rows(ladder.round_up(rows, "x"), above)
+    assert_same_rows(ladder.round_down(rows, "x"), below)
+
+
+def test_the_index_answers_any_budget_without_the_bookings(spark, awkward_data, any_scale):
+    index = RawScoreIndex.build(read_table(spark, awkward_data, "hotels"))
+    assert not any("hotels.parquet" in path for path in index.leaders.inputFiles())
+    lists = with_trip_cost(index.answer(read_table(spark, awkward_data, "hotel_requests")))
+    expected = run_sql(RAW_RECOMMENDATIONS, awkward_data)
+    assert_same_rows(lists.select(expected.column_names), expected)
 
 
 @pytest.mark.parametrize("largest_block", [1, 4, 64])

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from farelake.cli import run_job
 from farelake.models.served import served_model
 from farelake.models.serving import OFFER, answer_requests
 from farelake.models.tasks import GENDER, PRICE, usable_flights
@@ -24,7 +25,7 @@ def served(spark, small_data, tmp_path_factory):
     out = tmp_path_factory.mktemp("served")
     return SimpleNamespace(
         out=out,
-        run=lambda job, folder=small_data: job(spark, folder, out),
+        run=lambda job, folder=small_data: run_job(spark, job, folder, out),
         price=training.train_price_model(spark, small_data, out).first(),
         gender=training.train_gender_model(spark, small_data, out).first(),
     )
