@@ -78,7 +78,7 @@ def cross_validate(learner: Learner, data: TrainingSet, folds: int = FOLDS) -> D
 
 def fit_plot(model: Model, test: DataFrame, points: int = FIT_PLOT_POINTS) -> DataFrame:
     """Held-out flights drawn with replacement and priced, with the range of all actual prices."""
-    rows = test.select("flight_id", "price", *model.task.inputs)
+    rows = staged(test.select("flight_id", "price", *model.task.inputs))
     return model.predict(draw_rows(rows, points, replace=True)).select(
         "draw",
         "flight_id",

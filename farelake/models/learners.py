@@ -43,20 +43,19 @@ def fit_least_squares(data: TrainingSet) -> Model:
 
 def fit_logistic(data: TrainingSet, max_iterations: int = 500) -> Model:
     """Minimize the summed log loss plus half the squared coefficients, with a free intercept."""
-    target = F.col(data.task.target)
-    rows, positives = data.train.agg(F.count("*"), F.count_if(target == 1)).first()
-    if not 0 < positives < rows:
-        raise ValueError(f"The train side needs examples of both {' and '.join(data.task.classes)}")
-    # MLlib averages the loss over the rows, so the penalty is divided by their number too.
-    learner = LogisticRegression(
-        weightCol="weight",
-        regParam=1 / rows,
-        standardization=False,
-        maxIter=max_iterations,
-        tol=1e-9,
-    )
     with weighted_cells(data) as cells:
-        member = learner.fit(cells)
+        totals = cells.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label")))
+        rows, positives = totals.first()
+        if not 0 < positives < rows:
+            raise ValueError(f"The train side needs both {' and '.join(data.task.classes)} rows")
+        # MLlib averages the loss over the rows, so the penalty is divided by their number too.
+        member = LogisticRegression(
+            weightCol="weight",
+            regParam=1 / rows,
+            standardization=False,
+            maxIter=max_iterations,
+            tol=1e-9,
+        ).fit(cells)
     settings = {"model_type": "LogisticRegression", "max_iter": max_iterations}
     return Model(data.featurizer, [member], [1.0], settings)
 
@@ -160,10 +159,11 @@ def _merge_equal_rows(rows: DataFrame, task: Task) -> DataFrame:
 
 
 def _stable_mean(column: str) -> Column:
-    """A mean that doesn't depend on the order of addition; its last bit can decide a tied split."""
-    exact = F.col(column).try_cast("decimal(24, 9)")
-    fits = F.count(exact) == F.count("*")
-    return F.when(fits, F.sum(exact).cast("double") / F.count("*")).otherwise(F.avg(column))
+    """A mean that doesn't depend on the order of addition; its last bit can decide a tied split.
+
+    Whole millionths add up exactly.
+    """
+    return F.avg(F.rint(F.col(column) * 1e6)) / 1e6
 
 
 def _partitions(cells: DataFrame, concurrent_fits: int) -> int:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.dates import calendar_parts, parse_trip_date
+from farelake.functions.rows import computed_once
 from farelake.operators.quantiles import approximate_quantiles, exact_quantiles
 
 # Tukey's rule: fences stand this many interquartile ranges beyond the quartiles.
@@ -69,7 +70,7 @@ def judge_flights(flights: DataFrame, fences: Fences) -> DataFrame:
     The verdict is the first of ``REJECTIONS`` that applies, or ``KEPT``. A flight without a date is
     kept. The original text stays in ``date_text``, so that a rejected date can be looked into.
     """
-    text, day = F.col("date_text"), F.col("trip_date")
+    text, day = F.col("trip_date"), F.col("day")
     bad_date, no_price, outlier = REJECTIONS
     verdict = (
         F.when(text.isNotNull() & day.isNull(), bad_date)
@@ -77,9 +78,9 @@ def judge_flights(flights: DataFrame, fences: Fences) -> DataFrame:
         .when(~fences.admit("price"), outlier)
         .otherwise(KEPT)
     )
-    return flights.withColumns({"date_text": day, "trip_date": parse_trip_date(day)}).withColumns(
-        {**calendar_parts(day), "verdict": verdict}
-    )
+    added = {"trip_date": day, "date_text": text, **calendar_parts(day), "verdict": verdict}
+    parsed = flights.select("*", computed_once(day=parse_trip_date(text)))
+    return parsed.withColumns(added).drop("day")
 
 
 def kept_flights(judged: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """Headed CSV files, read by column name and written so that every value survives the trip."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,32 +75,44 @@ def _field_text(index: int) -> Column:
     return F.when(F.col("delivered"), unless_missing(field)).otherwise(field)
 
 
-def _inspect_files(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """One row per non-empty file: where its columns are, and whether a value spans lines."""
+def _first_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """One row per non-empty file: its ``header`` fields, and whether a value spans lines.
+
+    Only lines that mention a column keep their text, so nearly all of a file's lines fall into one
+    group before the shuffle. A value that spans lines leaves an odd number of quotes on its first.
+    """
     line = F.col("value")
+    names = [name for name, column in DELIVERED_HEADERS[table].items() if name == column]
     in_first_split = F.col("_metadata.file_block_start") == 0
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    files = (
+    return (
         spark.read.text(path)
         .where(F.trim(line) != "")
         .select(
-            line,
             F.col("_metadata.file_path").alias("_file"),
+            F.when(reduce(or_, map(line.contains, names)), line).alias("text"),
             F.when(in_first_split, F.monotonically_increasing_id()).alias("read_order"),
+            (quotes % 2 == 1).alias("multiline"),
         )
+        .groupBy("_file", "text", "multiline")
+        .agg(F.min("read_order").alias("read_order"))
         .groupBy("_file")
         .agg(
-            F.coalesce(split_fields(F.min_by(line, "read_order")), F.array()).alias("header"),
-            F.array_contains(F.collect_set(quotes % 2), 1).alias("multiline"),
+            F.coalesce(split_fields(F.min_by("text", "read_order")), F.array()).alias("header"),
+            F.bool_or("multiline").alias("multiline"),
         )
     )
+
+
+def _inspect_files(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Where each file has the table's columns, which it lacks, and whose names it uses."""
     sent_as = {column: name for name, column in DELIVERED_HEADERS[table].items()}
     positions = {
         column: F.coalesce(_position(column), _position(sent_as.get(column, column)))
         for column in TABLES[table]
     }
     lacking = F.array(*(F.when(positions[column].isNull(), column) for column in sent_as))
-    return files.select(
+    return _first_lines(spark, path, table).select(
         "_file",
         "multiline",
         F.size("header").alias("width"),

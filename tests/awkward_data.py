@@ -90,6 +90,51 @@ def write_awkward_tables(folder, seed: int = 0) -> str:
     return str(folder)
 
 
+def write_extreme_tables(folder) -> str:
+    """A few rows per table at the limits of their types and sizes, or null wherever allowed."""
+    long_max, int_max, now = 2**63 - 1, 2**31 - 1, instant(1)
+    opened = json.dumps(GENDER_BODY)[:-1]
+    bodies = [
+        None,
+        "[" * 100_000,
+        '"' + '\\"' * 300_000,
+        opened + ', "deep": ' + "[" * 500 + "]" * 500 + "}",
+        opened + ', "long": "' + '\\"a' * 700_000 + '"}',
+        opened + ', "distance": 1e308, "age": -1e308, "month": -2147483648}',
+    ]
+    requests = [(number, now, body) for number, body in enumerate(bodies)]
+    tables = {
+        "flights": [
+            (long_max, long_max, "a", "b", "c", 1e150, 1e100, 1e-300, "d", "12/31/9999"),
+            (-long_max - 1, long_max, "a", "b", "c", -1e150, 0.0, -0.0, "d", "1/1/0001"),
+            (5, long_max, "a\0", "b\n", 'c"', 5e-324, 1.0, 1.0, "d", "1/1/2000"),
+            (6,),
+        ],
+        "hotels": [
+            (long_max, long_max, "h", "p", int_max, 1e150, 1e300),
+            (long_max, long_max, "h", "p", int_max, -1e-300, -1e300),
+            (1, long_max, "g", "p", -5, -3.0, 1.0),
+            (2,),
+        ],
+        "users": [(long_max, "male", int_max), (long_max, "female", -int_max - 1), ()],
+        "csv_lines": [
+            (1, "users", 1, ""),
+            (long_max, "users", 0, "1,a,2"),
+            (long_max, "users", 1, "code,gender,age"),
+            (long_max, "users", 5, "," * 50_000),
+            (long_max, "users", long_max, '1,"' + 'x""' * 200_000 + '",' + "0" * 500 + "7"),
+        ],
+        "price_requests": requests,
+        "gender_requests": requests,
+        "hotel_requests": [(1, now, "p", 1e308, int_max), (2, now, "p", -1.0, -1), (3, now)],
+        "tracked_runs": [(long_max, "e", None, "FINISHED", now, now, [], None, "")],
+        "tracked_metrics": [(long_max, "r2_score", reading, now) for reading in (-0.0, 0.0, None)],
+    }
+    for table, rows in tables.items():
+        deliver(folder, table, rows)
+    return str(folder)
+
+
 def write_empty_tables(folder) -> str:
     for table in TABLES:
         deliver(folder, table, [])

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from farelake.session import build_session, configured
-from tests.awkward_data import write_awkward_tables, write_empty_tables
+from tests.awkward_data import write_awkward_tables, write_empty_tables, write_extreme_tables
 from tests.support import as_if_large
 
 
@@ -41,6 +41,11 @@ def awkward_data(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def extreme_data(tmp_path_factory) -> str:
+    return write_extreme_tables(tmp_path_factory.mktemp("extreme"))
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"))

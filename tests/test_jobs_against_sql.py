@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state, against that SQL: on usual, awkward and empty tables."""
+"""Every job whose result SQL can state, against that SQL, on usual and unusual tables."""
 
 from contextlib import nullcontext
 
@@ -82,7 +82,9 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module", params=["medium", "awkward", "awkward as_large", "empty"])
+@pytest.fixture(
+    scope="module", params=["medium", "awkward", "awkward as_large", "extreme", "empty"]
+)
 def finished(request, spark):
     tables, _, as_large = request.param.partition(" ")
     folder = request.getfixturevalue(f"{tables}_data")
