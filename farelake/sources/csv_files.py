@@ -36,18 +36,18 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 
     A file may use the table's column names, and then its text is kept as it is, or the names of
     delivered files, and then their missing markers are null. Delivered files have no ticket or
-    booking number; it is derived from the row's values. An unreadable number is null.
+    booking number; it is derived from the row's values. An unreadable number is null, but a file
+    that lacks a column or never closes a quote is refused.
     """
     columns = TABLES[table]
     files = checkpointed(_inspect_files(spark, path, table))
     overview = files.agg(
         F.max("width").alias("width"),
         F.bool_or("multiline").alias("multiline"),
-        F.min(F.when(F.size("lacking") > 0, F.struct("_file", "lacking"))).alias("faulty"),
+        F.min(F.concat("_file", F.lit(" "), "fault")).alias("fault"),
     ).first()
-    if overview.faulty:
-        file, lacking = overview.faulty
-        raise ValueError(f"The header of {file} lacks these {table} columns: {', '.join(lacking)}")
+    if overview.fault:
+        raise ValueError(overview.fault)
 
     extras = range(len(columns), overview.width or 0)
     slots = [*columns, *(f"extra_{index}" for index in extras)]
@@ -76,10 +76,10 @@ def _field_text(index: int) -> Column:
 
 
 def _first_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """One row per non-empty file: its ``header`` fields, and whether a value spans lines.
+    """One row per non-empty file: its ``header`` fields, and its lines with an unpaired quote.
 
     Only lines that mention a column keep their text, so nearly all of a file's lines fall into one
-    group before the shuffle. A value that spans lines leaves an odd number of quotes on its first.
+    group before the shuffle. A value that spans lines makes two ``unpaired_lines``.
     """
     line = F.col("value")
     names = [name for name, column in DELIVERED_HEADERS[table].items() if name == column]
@@ -92,14 +92,14 @@ def _first_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
             F.col("_metadata.file_path").alias("_file"),
             F.when(reduce(or_, map(line.contains, names)), line).alias("text"),
             F.when(in_first_split, F.monotonically_increasing_id()).alias("read_order"),
-            (quotes % 2 == 1).alias("multiline"),
+            (quotes % 2).alias("unpaired"),
         )
-        .groupBy("_file", "text", "multiline")
-        .agg(F.min("read_order").alias("read_order"))
+        .groupBy("_file", "text")
+        .agg(F.min("read_order").alias("read_order"), F.sum("unpaired").alias("unpaired"))
         .groupBy("_file")
         .agg(
             F.coalesce(split_fields(F.min_by("text", "read_order")), F.array()).alias("header"),
-            F.bool_or("multiline").alias("multiline"),
+            F.sum("unpaired").alias("unpaired_lines"),
         )
     )
 
@@ -111,13 +111,17 @@ def _inspect_files(spark: SparkSession, path: str, table: str) -> DataFrame:
         column: F.coalesce(_position(column), _position(sent_as.get(column, column)))
         for column in TABLES[table]
     }
-    lacking = F.array(*(F.when(positions[column].isNull(), column) for column in sent_as))
+    lacking = F.concat_ws(", ", *(F.when(positions[name].isNull(), name) for name in sent_as))
+    unpaired_lines = F.col("unpaired_lines")
+    fault = F.when(lacking != "", F.concat(F.lit(f"lacks these {table} columns: "), lacking)).when(
+        unpaired_lines % 2 == 1, "has an unclosed quote"
+    )
     return _first_lines(spark, path, table).select(
         "_file",
-        "multiline",
+        (unpaired_lines > 0).alias("multiline"),
         F.size("header").alias("width"),
         F.array(*positions.values()).alias("positions"),
-        F.array_compact(lacking).alias("lacking"),
+        fault.alias("fault"),
         (F.size(F.array_except(F.lit(list(sent_as.values())), "header")) == 0).alias("delivered"),
     )
 

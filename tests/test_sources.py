@@ -27,8 +27,9 @@ def write_files(folder: Path, table: str, *contents: str) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("names", [NAMES, NAMES + BROKEN_NAMES], ids=["one line", "line breaks"])
-def test_a_table_survives_the_trip_through_csv(spark, tmp_path, names):
+@pytest.mark.parametrize("broken", [[], BROKEN_NAMES, *([name] for name in BROKEN_NAMES[:3])])
+def test_a_table_survives_the_trip_through_csv(spark, tmp_path, broken):
+    names = NAMES + broken
     rows = [(n, None, name, name, n, 0.1 * n, 1e300, "1/2/2021") for n, name in enumerate(names)]
     hotels = frame(spark, "hotels", [*rows, (99,)])
     write_csv(hotels.repartition(3), str(tmp_path / "hotels.csv"))
@@ -78,6 +79,12 @@ def test_a_file_that_lacks_a_column_is_named(spark, tmp_path):
         read_table(spark, folder, "users")
 
 
+def test_an_unclosed_quote_is_refused_instead_of_swallowing_rows(spark, tmp_path):
+    folder = write_files(tmp_path, "users", 'code,gender,age\n1,"male,3\n2,male,4\n')
+    with pytest.raises(ValueError, match="0.csv has an unclosed quote"):
+        read_table(spark, folder, "users")
+
+
 def test_requests_can_be_json_lines(spark, tmp_path):
     body = '{"from": "Aru",\n "to"'
     line = {"body": body, "request_id": 7, "received_at": "2025-01-01T03:30:00Z"}
