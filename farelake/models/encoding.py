@@ -7,10 +7,11 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.operators.frames import small_table
 from farelake.operators.joins import join_lookup
 from farelake.operators.profiling import label_counts, number_labels
 from farelake.sources.storage import checkpointed
-from farelake.sources.tables import replace_table, small_table
+from farelake.sources.tables import replace_table
 
 # Up to this many labels in all are collected and broadcast. More stay a distributed table.
 SMALL_VOCABULARY = 5_000

@@ -13,10 +13,10 @@ from farelake.models import metrics
 from farelake.models.features import TrainingSet
 from farelake.models.model import Model
 from farelake.models.tasks import Task
+from farelake.operators.frames import small_table
 from farelake.operators.sampling import consecutive_folds, draw_rows
 from farelake.session import concurrently
 from farelake.sources.storage import staged
-from farelake.sources.tables import small_table
 
 FOLDS = 5
 FIT_PLOT_POINTS = 500

@@ -29,10 +29,8 @@ _SCHEMA = ", ".join(
 )
 
 
-def write_metadata(
-    featurizer: Featurizer, metrics: Mapping[str, float | None], model_path: str
-) -> None:
-    """Write the feature order, the vocabularies in the order of their codes, and the metrics."""
+def describe_model(featurizer: Featurizer, metrics: Mapping[str, float | None]) -> DataFrame:
+    """One row: the feature order, the vocabularies in the order of their codes, and the metrics."""
     task = featurizer.task
     features = [PUBLISHED_FEATURE_NAMES.get(name, name) for name in task.features]
     vocabularies = (
@@ -41,12 +39,16 @@ def write_metadata(
     )
     published = rounded(metrics)
     scores = (F.lit(published.get(name)).cast("double").alias(name) for name in PUBLISHED_METRICS)
-    document = featurizer.codes.table.agg(
+    return featurizer.codes.table.agg(
         F.lit(features).alias("features"),
         *vocabularies,
         F.lit(task.classes and list(task.classes)).cast("array<string>").alias("genders"),
         F.struct(*scores).alias("metrics"),
     )
+
+
+def write_metadata(document: DataFrame, model_path: str) -> None:
+    """Replace the document in a model's folder."""
     document.write.mode("overwrite").json(join_path(model_path, _FOLDER))
 
 

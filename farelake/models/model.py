@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from farelake.models.encoding import CategoryCodes
 from farelake.models.features import Featurizer, Scale
-from farelake.models.metadata import read_metadata, write_metadata
+from farelake.models.metadata import describe_model, read_metadata, write_metadata
 from farelake.models.tasks import TASKS, Task
 from farelake.operators.joins import join_lookup
 from farelake.session import concurrently, task_slots
@@ -112,7 +112,7 @@ class Model:
             spark,
             [
                 partial(self.featurizer.codes.save, join_path(folder, "codes")),
-                partial(write_metadata, self.featurizer, self.metrics, folder),
+                partial(write_metadata, describe_model(self.featurizer, self.metrics), folder),
                 *(
                     partial(member.write().overwrite().save, _member_path(folder, index))
                     for index, member in enumerate(self.members)

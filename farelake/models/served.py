@@ -1,5 +1,7 @@
 """The two forests that answer requests: where they are kept, and how they are renewed."""
 
+import threading
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,8 @@ from farelake.workspace import Workspace
 
 DEPTH_SETTING = "spark.farelake.forest.maxDepth"
 
+_writer_locks = {}
+
 
 def read_examples(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:
     """The task's examples from an input folder."""
@@ -45,15 +49,18 @@ def model_path(workspace: Workspace, task: Task) -> str:
 def retrain(workspace: Workspace, data: TrainingSet) -> Model:
     """Fit and measure the task's forest, and replace the served one with it."""
     model = fit_and_measure(fit_served_forest, data)
-    model.save(workspace.spark, model_path(workspace, data.task))
+    path = model_path(workspace, data.task)
+    with _writer_lock(path):
+        model.save(workspace.spark, path)
     return model
 
 
 def ensure_trained(workspace: Workspace, task: Task) -> str:
     """The path of the served model, which is trained first if there is none."""
     path = model_path(workspace, task)
-    if not Model.is_saved(workspace.spark, path):
-        retrain(workspace, read_training_set(workspace.spark, workspace.data_dir, task))
+    with _writer_lock(path):
+        if not Model.is_saved(workspace.spark, path):
+            retrain(workspace, read_training_set(workspace.spark, workspace.data_dir, task))
     return path
 
 
@@ -77,3 +84,8 @@ def held_out_examples(workspace: Workspace, task: Task) -> DataFrame:
 def held_out_predictions(workspace: Workspace, model: Model) -> DataFrame:
     """The test side, featurized with the model's own codes and scales, with its ``prediction``."""
     return model.predict_distinct(model.featurizer.apply(held_out_examples(workspace, model.task)))
+
+
+def _writer_lock(path: str) -> AbstractContextManager:
+    """Keeps jobs that run side by side in one application from writing a model at the same time."""
+    return _writer_locks.setdefault(path, threading.RLock())

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.models.model import Model
+from farelake.operators.frames import small_table
 from farelake.operators.runs import FINISHED, model_versions
 from farelake.sources.schemas import table_schema
 from farelake.sources.storage import exists, join_path
-from farelake.sources.tables import read_table, replace_table, small_table
+from farelake.sources.tables import read_table, replace_table
 
 # Each task's experiment, and the name under which its served forest is registered.
 EXPERIMENTS = {"price": "Flight_Price_Prediction", "gender": "Gender_Classification"}

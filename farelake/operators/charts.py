@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from farelake.functions.dates import parse_trip_date
 from farelake.functions.rows import as_rows
+from farelake.operators.frames import small_table
 from farelake.operators.ladder import count_edges
 from farelake.operators.ordering import top_rows
 from farelake.operators.profiling import label_counts, number_labels
 from farelake.operators.sampling import sample_rows
 from farelake.sources.storage import checkpointed
-from farelake.sources.tables import small_table
 
 HISTOGRAM_BINS = 50
 TOP_LIST_SIZE = 10

@@ -1,10 +1,14 @@
-"""Putting several tables into one."""
+"""Making, combining and spreading DataFrames."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -15,3 +19,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def stack(frames: Mapping[str, DataFrame], name: str) -> DataFrame:
     """``union_all`` with a leading column ``name`` that holds each frame's key."""
     return union_all(frame.select(F.lit(key).alias(name), "*") for key, frame in frames.items())
+
+
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence[Any] | dict[str, Any]], schema: str
+) -> DataFrame:
+    """A few rows, such as a model's coefficients, as a table that needs no Python worker.
+
+    A row is a sequence in column order, or a dictionary in which absent columns are null.
+    """
+    struct = StructType.fromDDL(schema)
+    records = [
+        row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a table of few files ahead of costly per-row work. A large table is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan

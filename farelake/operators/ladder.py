@@ -100,15 +100,13 @@ def tile_with_blocks(rows: DataFrame, first: str, stop: str) -> DataFrame:
     blocks of each size: one at either end of the part that larger blocks cover.
     """
     size, low, high = F.col("block_size"), F.col("_low"), F.col("_high")
-    sized = _with_block_sizes(rows, F.floor(F.log2(F.col(stop) - F.col(first) + 0.5))).withColumns(
+    sized = _with_block_sizes(rows, F.col(stop) - F.col(first)).withColumns(
         {
             "_low": F.col(first) + F.pmod(-F.col(first), size),
             "_high": F.col(stop) - F.col(stop) % size,
         }
     )
-    ends = F.array(
-        F.when(low % (size * 2) != 0, low), F.when(high % (size * 2) != 0, high - size)
-    )
+    ends = F.array(F.when(low % (size * 2) != 0, low), F.when(high % (size * 2) != 0, high - size))
     return (
         sized.where(low < high)
         .withColumn("block_start", F.explode(ends))
@@ -123,7 +121,7 @@ def enclosing_blocks(rows: DataFrame) -> DataFrame:
     Exactly one of them belongs to the tiling of any range that holds the level.
     """
     level = F.col("level")
-    sized = _with_block_sizes(rows, F.floor(F.log2(level + 0.5)))
+    sized = _with_block_sizes(rows, level)
     return sized.withColumn("block_start", level - level % F.col("block_size"))
 
 
@@ -135,6 +133,9 @@ def split_blocks(rows: DataFrame, size: int) -> DataFrame:
     return parts.withColumn("block_size", F.least("block_size", F.lit(size)))
 
 
-def _with_block_sizes(rows: DataFrame, top_exponent: Column) -> DataFrame:
+def _with_block_sizes(rows: DataFrame, limit: Column) -> DataFrame:
+    """Repeat each row for every power of two up to ``limit``."""
+    # The half keeps the logarithm of an exact power of two from being rounded down past it.
+    top_exponent = F.floor(F.log2(limit + 0.5))
     exponents = rows.withColumn("block_size", F.explode(F.sequence(F.lit(0), top_exponent)))
     return exponents.withColumn("block_size", F.expr("shiftleft(1L, int(block_size))"))

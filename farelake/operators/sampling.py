@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.hashing import SEED, TEST, TRAIN, row_hash
+from farelake.operators.frames import small_table
 from farelake.operators.ordering import number_copies, number_rows
 from farelake.sources.storage import staged
-from farelake.sources.tables import small_table
 
 # Rows are hashed into this many buckets. Only the buckets' sizes are ever collected.
 BUCKETS = 2**16

@@ -23,10 +23,10 @@ from farelake.models.served import (
 )
 from farelake.models.tasks import GENDER, GENDERS, PRICE
 from farelake.operators.cleaning import Fences
-from farelake.operators.frames import union_all
+from farelake.operators.frames import small_table, union_all
 from farelake.session import concurrently
 from farelake.sources.storage import checkpointed
-from farelake.sources.tables import read_table, small_table
+from farelake.sources.tables import read_table
 from farelake.workspace import Workspace
 
 # The performance page's names for the price features, in feature order.

@@ -17,8 +17,9 @@ from farelake.models.served import fit_served_forest, read_training_set
 from farelake.models.tasks import GENDER, PRICE
 from farelake.models.tracking import EXPERIMENTS, REGISTERED_NAMES, RunLog
 from farelake.operators import runs
+from farelake.operators.frames import small_table
 from farelake.session import concurrently
-from farelake.sources.tables import read_table, small_table
+from farelake.sources.tables import read_table
 from farelake.workspace import Workspace
 
 

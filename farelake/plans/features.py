@@ -10,11 +10,11 @@ from farelake.functions.rows import as_rows, sum_or_zero
 from farelake.models.encoding import CategoryCodes
 from farelake.models.served import read_examples, read_training_set
 from farelake.models.tasks import CODE_COLUMNS, GENDER, GENDERS, PRICE, TASKS, Task
-from farelake.operators.frames import stack
+from farelake.operators.frames import small_table, stack
 from farelake.operators.sampling import exact_split
 from farelake.session import concurrently
 from farelake.sources.storage import join_path
-from farelake.sources.tables import read_table, replace_table, small_table
+from farelake.sources.tables import read_table, replace_table
 from farelake.workspace import Workspace
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from farelake.operators import cleaning, deliveries
 from farelake.operators.cleaning import KEPT, Fences, judge_flights, kept_flights
 from farelake.operators.deliveries import ACCEPTED
+from farelake.operators.frames import on_all_cores, small_table
 from farelake.session import concurrently
 from farelake.sources.csv_files import write_csv
 from farelake.sources.storage import staged
-from farelake.sources.tables import on_all_cores, read_inputs, read_table, small_table
+from farelake.sources.tables import read_inputs, read_table
 from farelake.workspace import Workspace
 
 

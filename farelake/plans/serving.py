@@ -10,10 +10,10 @@ from farelake.models.encoding import CategoryCodes
 from farelake.models.served import read_examples, read_training_set, served_model
 from farelake.models.serving import OFFER
 from farelake.models.tasks import GENDER, PRICE, TASKS, Task
-from farelake.operators.frames import stack
+from farelake.operators.frames import on_all_cores, stack
 from farelake.operators.requests import valid_requests, validate_requests
 from farelake.session import concurrently
-from farelake.sources.tables import on_all_cores, read_table
+from farelake.sources.tables import read_table
 from farelake.workspace import Workspace
 
 

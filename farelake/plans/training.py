@@ -1,6 +1,7 @@
 """Fitting single models: the two served forests, their baselines and their rivals."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +9,13 @@ from pyspark.sql import functions as F
 from farelake.functions.hashing import TEST, TRAIN
 from farelake.models import learners
 from farelake.models.features import TrainingSet
+from farelake.models.metadata import read_metadata, write_metadata
 from farelake.models.metrics import rounded
 from farelake.models.model import Model
 from farelake.models.served import ensure_trained, read_training_set, retrain
-from farelake.models.tasks import GENDER, PRICE
-from farelake.operators.frames import stack
+from farelake.models.tasks import GENDER, PRICE, Task
+from farelake.operators.frames import small_table, stack
 from farelake.session import concurrently
-from farelake.sources.tables import small_table
 from farelake.workspace import Workspace
 
 _FOREST_COLUMNS = "train_rows bigint, test_rows bigint, trees int, depth_cap int"
@@ -46,21 +47,19 @@ def train_gender_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def model_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The served models' feature order, vocabularies and metrics, from their JSON documents.
+    """Publish each served model's feature order, vocabularies and metrics as a JSON document.
 
-    Saving a model writes its document, so the two can't drift apart. An absent model is trained.
+    A model's own files move with every retraining. Services read ``models/TASK/metadata``.
     """
     workspace = Workspace.open(spark, data_dir, out_dir)
-    price_path, gender_path = concurrently(
-        spark, [lambda: ensure_trained(workspace, PRICE), lambda: ensure_trained(workspace, GENDER)]
-    )
-    documents = stack(
-        {
-            "regression": Model.saved_metadata(spark, price_path),
-            "classification": Model.saved_metadata(spark, gender_path),
-        },
-        "task",
-    )
+
+    def publish(task: Task) -> DataFrame:
+        folder = workspace.path("models", task.name)
+        write_metadata(Model.saved_metadata(spark, ensure_trained(workspace, task)), folder)
+        return read_metadata(spark, folder)
+
+    price, gender = concurrently(spark, [partial(publish, task) for task in (PRICE, GENDER)])
+    documents = stack({"regression": price, "classification": gender}, "task")
     return documents.select("*", "metrics.*").drop("metrics")
 
 

@@ -26,7 +26,7 @@ from farelake.models.served import (
 )
 from farelake.models.serving import answer_requests
 from farelake.models.tasks import GENDER, GENDERS, PRICE, Task, task_examples
-from farelake.operators.frames import stack
+from farelake.operators.frames import small_table, stack
 from farelake.operators.requests import INCOMPLETE, OK
 from farelake.plans.exploration import exploration_report
 from farelake.plans.ingestion import record_input_counts, write_cleaned_flights
@@ -34,7 +34,7 @@ from farelake.plans.recommendations import recommend_hotels
 from farelake.plans.serving import read_requests
 from farelake.session import concurrently
 from farelake.sources.storage import staged, write_text
-from farelake.sources.tables import read_inputs, small_table
+from farelake.sources.tables import read_inputs
 from farelake.workspace import Workspace
 
 RETRIES = 2

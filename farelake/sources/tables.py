@@ -1,12 +1,6 @@
 """The input tables as batches or streams, and result tables as Parquet."""
 
-from collections.abc import Iterable, Sequence
-from typing import Any
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from farelake.sources.csv_files import read_csv
 from farelake.sources.schemas import INPUTS, table_schema
@@ -57,23 +51,3 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows over a Parquet table and return the written table."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def small_table(
-    spark: SparkSession, rows: Iterable[Sequence[Any] | dict[str, Any]], schema: str
-) -> DataFrame:
-    """A few rows, such as a model's coefficients, as a table that needs no Python worker.
-
-    A row is a sequence in column order, or a dictionary in which absent columns are null.
-    """
-    struct = StructType.fromDDL(schema)
-    records = [
-        row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a table of few files ahead of costly per-row work. A large table is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan

@@ -66,7 +66,10 @@ def deliver(folder, table: str, rows) -> str:
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(table, rows)
-    pq.write_table(content, target / f"part-{len(list(target.iterdir()))}.parquet")
+    name = f"part-{len(list(target.iterdir()))}.parquet"
+    # A running stream must not see the file before it is complete.
+    pq.write_table(content, target / f"_{name}")
+    (target / f"_{name}").rename(target / name)
     return str(folder)
 
 

@@ -19,7 +19,7 @@ from farelake.functions.numbers import (
     parse_whole_number,
     round_half_even,
 )
-from farelake.sources.tables import small_table
+from farelake.operators.frames import small_table
 
 
 def assert_maps(spark, data_type, expression, expected: dict):

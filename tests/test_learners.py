@@ -13,8 +13,9 @@ from farelake.models.features import TrainingSet, fit_scales
 from farelake.models.model import Model
 from farelake.models.served import read_examples, read_training_set
 from farelake.models.tasks import GENDER, PRICE, gender_examples, usable_flights
+from farelake.operators.frames import small_table
 from farelake.plans import evaluation, training
-from farelake.sources.tables import read_table, small_table
+from farelake.sources.tables import read_table
 from tests import exact_fits
 from tests.support import assert_same_rows, tuples
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from farelake.models import metrics
 from farelake.models.tasks import GENDERS
-from farelake.sources.tables import small_table
+from farelake.operators.frames import small_table
 from tests.support import assert_same_rows
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from farelake.operators import joins
+from farelake.operators.frames import small_table
 from farelake.operators.ordering import number_copies, running_totals, top_per_group
 from farelake.operators.quantiles import exact_quantiles
-from farelake.sources.tables import small_table
 from tests.support import assert_same_rows, plan_of, tuples
 
 

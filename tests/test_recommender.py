@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.operators import recommender, shortlist
+from farelake.operators.frames import small_table
 from farelake.operators.ladder import (
     BLOCK,
     Ladder,
@@ -17,7 +18,7 @@ from farelake.operators.ladder import (
 from farelake.operators.recommender import RawScoreIndex, Recommender, recommend, with_trip_cost
 from farelake.plans.recommendations import recommend_hotels
 from farelake.plans.recommendations_sql import NORMALIZED_RECOMMENDATIONS, RAW_RECOMMENDATIONS
-from farelake.sources.tables import read_table, small_table
+from farelake.sources.tables import read_table
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,

@@ -65,6 +65,8 @@ def test_metadata_describes_the_saved_models(served, small_data):
     assert documents["regression"].features[2:4] == ["flightType_enc", "time"]
     assert documents["regression"][7:] == (*served.price[4:], None)
     assert documents["classification"][7:] == (None, None, None, served.gender.accuracy)
+    (published,) = served.out.glob("models/gender/metadata/*.json")
+    assert json.loads(published.read_bytes())["metrics"] == {"accuracy": served.gender.accuracy}
 
 
 def test_rescoring_reproduces_the_test_error(served, small_data):

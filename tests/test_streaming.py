@@ -1,16 +1,18 @@
 """Streams give the batch answer, whatever the batch boundaries, restarts and crashes."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from farelake.models.served import DEPTH_SETTING
+from farelake.operators.frames import small_table
 from farelake.plans import experiments_sql
-from farelake.sources.tables import small_table
 from farelake.streaming import cleaning, results_sql, scoring, totals
-from farelake.streaming.runner import BATCH_FILES_SETTING
+from farelake.streaming.runner import BATCH_FILES_SETTING, INTERVAL_SETTING
 from farelake.streaming.sinks import AppendTable, KeyedTable
 from tests.support import assert_matches_sql, deliver, instant, stored, tuples
 
@@ -88,6 +90,24 @@ def test_a_file_with_an_old_timestamp_is_not_skipped(spark, tmp_path):
     assert totals.stream_latest_run_metrics(spark, inbox, out).count() == 2
 
 
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path, configure):
+    configure(INTERVAL_SETTING, "200 milliseconds")
+    inbox = deliver(tmp_path / "in", "tracked_metrics", [(1, "rmse", 2.0, instant(1))])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(totals.stream_latest_run_metrics, spark, inbox, tmp_path / "out")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(inbox, "tracked_metrics", [(1, "rmse", 1.0, instant(2))])
+            while sum(progress.numInputRows for progress in query.recentProgress) < 2:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(running.result()) == [(1, "rmse", 1.0, instant(2))]
+
+
 def test_a_rollover_leaves_earlier_answers_alone(spark, small_data, tmp_path, configure):
     requests = stored(small_data, "price_requests")
     inbox, out = tmp_path / "in", tmp_path / "out"

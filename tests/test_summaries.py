@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 
 from farelake.operators.charts import histogram
+from farelake.operators.frames import small_table
 from farelake.plans.exploration import approx_describe_numeric, approx_distinct_counts
 from farelake.plans.ingestion import approx_outlier_filter
-from farelake.sources.tables import small_table
 from tests.support import assert_same_rows, stored, tuples
 
 

@@ -8,9 +8,10 @@ import pytest
 from farelake import cli
 from farelake.models import learners
 from farelake.models.model import Model
-from farelake.models.served import DEPTH_SETTING, read_training_set
+from farelake.models.served import DEPTH_SETTING, ensure_trained, read_training_set
 from farelake.models.tasks import PRICE
 from farelake.plans import dashboards_sql, experiments, ingestion_sql, workflows
+from farelake.session import concurrently
 from farelake.sources.csv_files import write_csv
 from farelake.sources.tables import read_inputs
 from farelake.workspace import Workspace
@@ -83,6 +84,13 @@ def test_a_repeated_experiment_appends_runs_and_versions(spark, awkward_data, tm
     assert tuples(history) == [(1, False, "2"), (2, True, "3")]
 
 
+def test_jobs_side_by_side_train_an_absent_model_once(spark, awkward_data, tmp_path, configure):
+    configure(DEPTH_SETTING, "1")
+    workspace = Workspace.open(spark, awkward_data, tmp_path)
+    concurrently(spark, [partial(ensure_trained, workspace, PRICE)] * 3)
+    assert [slot.name for slot in tmp_path.glob("models/price/*/")] == ["a"]
+
+
 def test_the_command_line_saves_a_reading_jobs_result(spark, small_data, tmp_path, capsys):
     cli.main(["top_hotel_places", "--input", small_data, "--output", str(tmp_path)])
     assert "bookings" in capsys.readouterr().out
