@@ -1,13 +1,26 @@
 """Reports that apply each operator, with production settings, to a folder of corpus tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.corpus import read_corpus_table, text_or_empty
+from farelake.llm.corpus import read_corpus_table, store, text_or_empty
+from farelake.llm.embedding_dedup import embedding_groups
 from farelake.llm.expressions import BLANK, total
 from farelake.llm.jaccard_join import near_duplicate_groups
+from farelake.llm.markov import RandomnessModel, labelled_samples
+from farelake.llm.mixing import plan_mix
+from farelake.llm.packing import pack_documents
+from farelake.llm.quality_classifier import classify, train_classifier
+from farelake.llm.quality_rules import BASE_RULES, apply_rules
+from farelake.llm.secret_scan import find_secrets
+from farelake.llm.sharding import SlotMap, record_bytes
 from farelake.llm.substring_dedup import remove_repeated_words
 from farelake.llm.suffix_dedup import remove_repeated_bytes
+from farelake.operators.ordering import number_rows
+from farelake.sources.storage import scratch_folder
+
+SHARDS = 40
+WEIGHT_CYCLE = 3
 
 
 def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,5 +52,95 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
+def embedding_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group under a cosine of 0.98 within its label."""
+    groups = embedding_groups(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.98)
+    return groups.select("vec_id", "n_links", "component_id", "kept", "audited_recall")
+
+
+def quality_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, from a network that never saw a held-out label."""
+    docs = _documents(spark, data_dir)
+    scored = classify(docs, train_classifier(docs, training_labels(spark, data_dir)))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic measures, whether it fails a base rule, and whether it passes all."""
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = apply_rules(_documents(spark, data_dir), report=measures)
+    base_failed = F.greatest(*(rule(judged) for rule in BASE_RULES.values()))
+    return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of the pattern matches, then all spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    docs, by_pattern = _documents(spark, data_dir), ("assign", "access", "hex")
+    return find_secrets(docs, RandomnessModel.fit(labelled_samples(docs))).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in by_pattern),
+        F.sha2(listed(of_kind(*by_pattern)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix as large as the corpus."""
+    docs = _documents(spark, data_dir, "source")
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return plan_mix(docs, cycling_weights(docs)).select("doc_id", "size", "source_size", "target", taken)
+
+
+def shard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place, ``slot``, in one of 40 shards of near equal bytes."""
+    docs, folder = _documents(spark, data_dir), scratch_folder(spark)
+    SlotMap.plan(docs, SHARDS).save(spark, folder)
+    records = SlotMap.load(spark, folder).assign(docs).select(
+        "doc_id",
+        record_bytes().alias("size"),
+        F.crc32(text_or_empty()).alias("text_crc32"),
+        "shard",
+        "virtual_slot",
+    )
+    order = ["virtual_slot", "doc_id", "text_crc32", "size"]
+    return number_rows(store(records), "position", order, ["shard"]).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        (F.col("position") - 1).alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+    )
+
+
+def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document, with its place in a sequence of at most 2,048 words."""
+    return pack_documents(_documents(spark, data_dir, "source"))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a model may learn from: all but the held-out fifth."""
+    return read_corpus_table(spark, data_dir, "labels").where(~_held_out())
+
+
+def cycling_weights(docs: DataFrame) -> DataFrame:
+    """The weights 1, 2, 3, 1, ... for the sources in code point order, null last."""
+    numbered = number_rows(docs.select("source").distinct(), "number", [F.asc_nulls_last("source")])
+    return numbered.select("source", ((F.col("number") - 1) % WEIGHT_CYCLE + 1).alias("weight"))
+
+
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", *more)

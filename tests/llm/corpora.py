@@ -85,3 +85,12 @@ def assert_carries_extra_columns(operator, rows):
 
 def as_bag(rows):
     return Counter(repr(tuple(row)) for row in rows.collect())
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_runs_in_place(rows):
+    """The plan has neither a shuffle nor Python."""
+    assert not re.search("Exchange|Python|Arrow|Pandas", plan_of(rows))

@@ -1,12 +1,13 @@
 import hashlib
 import random
 
+import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from farelake.llm import passages, queries, substring_dedup, suffix_dedup
+from farelake.llm import passages, queries, queries_sql, substring_dedup, suffix_dedup
 from farelake.llm.corpus import read_corpus_table
 from farelake.llm.fm_index import FMIndex, WaveletTree
 from farelake.llm.substring_dedup import remove_repeated_words
@@ -153,6 +154,8 @@ def test_reports_match_brute_force(spark, small_data):
     }
     assert set(map(tuple, queries.repeated_bytes_report(spark, small_data).collect())) == by_bytes
     assert set(map(tuple, queries.repeated_words_report(spark, small_data).collect())) == by_words
+    documents = duckdb.read_parquet(f"{small_data}/documents.parquet")
+    assert set(documents.query("documents", queries_sql.REPEATED_WORDS).fetchall()) == by_words
 
 
 def sha(data):
