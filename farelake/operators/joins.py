@@ -59,9 +59,10 @@ def _hot_keys(rows: DataFrame, key: Column, tasks: int) -> list[int]:
 
     An estimate is enough: it decides where rows are joined, never which rows come out.
     """
-    counts = rows.sample(_PROBE_SHARE, seed=SEED).groupBy(key.alias("key")).count()
-    hot = counts.where(F.col("count") * tasks > counts.select(F.sum("count")).scalar())
-    return [row.key for row in hot.take(tasks)]
+    probe = rows.sample(_PROBE_SHARE, seed=SEED).select(key.alias("key"))
+    counts = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(tasks + 1))
+    total = counts.pop(None, 0)
+    return [value for value, count in counts.items() if count > 1 and count * tasks > total]
 
 
 def _field_bytes(field: StructField) -> Column:
