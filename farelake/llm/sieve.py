@@ -18,6 +18,9 @@ TEXT_BYTES_PER_BATCH = 2 * 2**20
 RECORDS_PER_BUCKET = 500_000
 COPIES_PER_BATCH = 2
 
+# Records that pass unseen are dealt in turn to buckets with negative numbers.
+_UNSEEN_PER_PARCEL = 256
+
 
 def occurs_again(keys: np.ndarray) -> np.ndarray:
     """Which of the sorted keys equal a neighbour."""
@@ -49,8 +52,8 @@ def sift(
             surplus[COPIES_PER_BATCH:] = keys[COPIES_PER_BATCH:] == keys[:-COPIES_PER_BATCH]
             homes = ((keys[~surplus] >> 32) + 2**31) * buckets >> 32
             yield _parcels(records.compress(~surplus), homes)
-            bypass = -1 - int(keys.sum()) % 2**62
-            yield _parcels(records.compress(surplus), np.full(surplus.sum(), bypass))
+            turns = int(keys.sum()) % buckets + np.arange(surplus.sum()) // _UNSEEN_PER_PARCEL
+            yield _parcels(records.compress(surplus), -1 - turns % buckets)
 
     def screen(parcels: pa.Table) -> pa.Table:
         records = np.frombuffer(b"".join(parcels["parcel"].to_pylist()), layout)
