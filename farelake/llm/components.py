@@ -1,11 +1,19 @@
-"""Connected components by randomized contraction."""
+"""Connected components by repeated contraction of bounded pieces of the graph."""
 
-from itertools import count
+import math
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.llm.arrays import gram_hashes
 from farelake.llm.corpus import store
+from farelake.operators.joins import salted_join
+
+LINKS_PER_TASK = 250_000
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -17,38 +25,46 @@ def both_ways(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the stored ``links`` (``a``, ``b``) with its ``component``, itself a node.
 
-    In each pass every node moves to the neighbour with the lowest hash, or stays. Fresh hashes
-    shrink any graph, long chains too, by a constant factor. A hub's neighbours are reduced before
-    the shuffle, and the joins are between stored tables, so Spark can split a skewed partition.
+    In each pass a task contracts the pieces that its own share of the links forms, each to the node
+    with the lowest hash. A node that lies in several pieces links them, and only those links go on.
+    Fresh hashes shrink any graph, long chains too. No step joins or groups a hub's neighbours.
     """
-    moves = []
-    for seed in count():
-        lowest = F.least(
-            *(
-                F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
-                for end in ("node", "other")
-            )
-        )
-        move = store(both_ways(links).groupBy("node").agg(F.min(lowest)["id"].alias("component")))
-        moves.append(move)
-        links = store(
-            links.join(move.toDF("a", "x"), "a")
-            .join(move.toDF("b", "y"), "b")
-            .where(F.col("x") != F.col("y"))
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-            .distinct()
+    moves, remaining = [], links.count()
+    while remaining or not moves:
+        tasks = max(math.ceil(remaining / LINKS_PER_TASK), 1)
+        pieces = store(
+            links.select("a", "b")
+            .repartition(tasks)
+            .mapInArrow(partial(_contract, len(moves)), "node bigint, piece bigint")
+            .groupBy("node")
+            .agg(F.min("piece").alias("component"), F.collect_set("piece").alias("pieces"))
         )
-        if links.isEmpty():
-            break
+        moves.append(pieces.select("node", "component"))
+        ends = pieces.select(F.col("component").alias("a"), F.explode("pieces").alias("b"))
+        links = ends.where(F.col("a") != F.col("b"))
+        remaining = links.count()
     labels = moves.pop()
     for move in reversed(moves):
-        labels = move.join(labels.toDF("component", "later"), "component", "left").select(
-            "node", F.coalesce("later", "component").alias("component")
-        )
-    return store(labels) if moves else labels
+        followed = salted_join(move, labels.toDF("component", "later"), ["component"], "left")
+        labels = store(followed.select("node", F.coalesce("later", "component").alias("component")))
+    return labels
 
 
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's ``node``. A node without links is its own."""
     joined = rows.join(components, "node", "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
+
+
+def _contract(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook each root to its lowest neighbour and shorten the paths, until no link is left."""
+    ends = np.hstack([np.empty((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)])
+    hashes = gram_hashes(ends.ravel().view(np.uint64) ^ gram_hashes(np.array([seed + 1]), 1), 1)
+    _, firsts, links = np.unique(gram_hashes(hashes, 1), return_index=True, return_inverse=True)
+    nodes, links, roots = ends.ravel()[firsts], links.reshape(2, -1), np.arange(len(firsts))
+    while (links := links[:, links[0] != links[1]]).size:
+        np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
+        while not np.array_equal(roots, shortened := roots[roots]):
+            roots = shortened
+        links = roots[links]
+    yield pa.record_batch({"node": nodes, "piece": nodes[roots]})

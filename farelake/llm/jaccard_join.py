@@ -9,6 +9,7 @@ their ids. ``pigeonhole`` explains the signatures. Every link is verified on the
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +31,7 @@ from farelake.llm.corpus import (
 from farelake.llm.expressions import WORD
 from farelake.llm.pigeonhole import OTHER_BAND, POSTING, SEGMENT, Scheme, meets_whole_segment
 from farelake.llm.sieve import TEXT_BYTES_PER_BATCH, sift
+from farelake.operators.frames import union_all
 from farelake.operators.joins import salted_join
 
 
@@ -40,7 +42,8 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     number of links; ``near_duplicate_groups`` connects it without listing them.
     """
     index = _Index.build(docs, Scheme(shingle_words, percent))
-    links = index.verify(index.pairs(index.postings, index.probes, ["key"])).where("linked")
+    apart = index.circles.withColumn("component", F.col("node"))
+    links = index.verify(index.pairs(apart, apart))
     for end in "ab":
         names = index.texts.select(F.col("node").alias(end), F.col("place").alias(f"place_{end}"))
         links = links.join(names, end)
@@ -79,13 +82,16 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
 @dataclass(frozen=True)
 class _Index:
-    """All distinct ``texts``, the ``suspects`` that may have a partner, and their signatures."""
+    """All distinct ``texts``, the ``suspects`` that may have a partner, and where they meet.
+
+    The probed lists that have the same leader form a circle. So a set lies in a few ``circles``
+    however many signatures it has, and two sets that a probe brings together share one.
+    """
 
     scheme: Scheme
     texts: DataFrame
     suspects: DataFrame
-    postings: DataFrame
-    probes: DataFrame
+    circles: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame, scheme: Scheme) -> "_Index":
@@ -97,55 +103,49 @@ class _Index:
         postings = store(
             sift(suspects, scheme.posting_records, POSTING, expected, meets_whole_segment)
         )
-        return cls(scheme, texts, suspects, postings, store(_allocate(postings, scheme)))
+        members = _circle_members(postings, store(_allocate(postings, scheme)))
+        schema = f"{members.schema.toDDL()}, size int, linked boolean, sketch array<bigint>"
+        meetings = _with_texts(members, suspects, "leader", "node")
+        circles = store(meetings.mapInArrow(partial(_meet_leaders, scheme), schema))
+        return cls(scheme, texts, suspects, circles)
 
     def groups(self) -> DataFrame:
         """Each text's ``digest`` and ``size``, and the ``first`` (place, digest) of its component.
 
-        Probes first meet only the most typical set of each list. That connects a group of near
-        copies in linear time. After it, just the pairs across components remain to be verified.
+        The links to leaders connect a group of near copies in linear time. Only a set that they
+        leave outside its leader's component has to be held against the others of its circle.
         """
-        sizes = ("size", "leader.size")
-        to_leaders = self.probes.where(self.scheme.reaches(F.least(*sizes), F.greatest(*sizes)))
-        tried = self.verify(_unordered(to_leaders, "node", "leader.node"))
-        components = connected_components(tried.where("linked"))
-        rest = self._pairs_across(components).join(tried, ["a", "b"], "left_anti")
-        bridges = self.verify(rest).where("linked")
+        to_leaders = self.circles.where("linked").select("node", "leader").toDF("a", "b")
+        components = connected_components(to_leaders)
+        placed = store(with_component(self.circles, components))
+        homes = placed.where(F.col("node") == F.col("leader")).select("leader", "component")
+        outsiders = placed.join(homes, ["leader", "component"], "left_anti")
+        bridges = self.verify(self.pairs(placed, outsiders))
         if not bridges.isEmpty():
-            known = components.toDF("a", "b")
-            components = connected_components(bridges.select("a", "b").union(known))
+            components = connected_components(bridges.select("a", "b").union(components))
         members = store(with_component(self.texts.drop("text"), components))
         firsts = members.groupBy("component").agg(F.min(F.struct("place", "digest")).alias("first"))
         return salted_join(members, firsts, ["component"]).select("digest", "size", "first")
 
-    def pairs(self, postings: DataFrame, probes: DataFrame, on: list[str]) -> DataFrame:
-        """The distinct pairs of a probing set and an indexed one of a fitting, smaller size."""
-        indexed = postings.select(*on, F.struct("size", "node").alias("indexed"))
-        met = salted_join(indexed, probes.select(*on, F.struct("size", "node").alias("probing")), on)
-        fitting = self.scheme.reaches(F.col("indexed.size"), F.col("probing.size"))
-        met = met.where((F.col("indexed") < F.col("probing")) & fitting)
-        return _unordered(met, "indexed.node", "probing.node")
+    def pairs(self, members: DataFrame, visitors: DataFrame) -> DataFrame:
+        """The pairs across components of a circle whose larger set probes and that may link."""
+        traits = F.struct("size", "node", "component", "probing", "sketch")
+        sides = members.select("leader", traits.alias("x")), visitors.select("leader", traits.alias("y"))
+        x, y = F.col("x"), F.col("y")
+        ordered = (
+            large.probing & (small.size <= large.size) & self.scheme.may_link(small, large)
+            for small, large in ((x, y), (y, x))
+        )
+        met = salted_join(*sides, ["leader"]).where((x.component != y.component) & or_(*ordered))
+        ends = F.least(x.node, y.node).alias("a"), F.greatest(x.node, y.node).alias("b")
+        return met.select(*ends).distinct()
 
     def verify(self, pairs: DataFrame) -> DataFrame:
-        """The pairs with their exact ``common`` and ``union`` sizes, and whether ``linked``."""
-        for end in "ab":
-            text = F.col("text").cast("binary").alias(f"text_{end}")
-            pairs = pairs.join(self.suspects.select(F.col("node").alias(end), text), end)
-        schema = "a bigint, b bigint, common bigint, union bigint"
-        overlaps = pairs.mapInArrow(partial(_overlaps, self.scheme), schema)
-        linked = self.scheme.reaches(F.col("common"), F.col("union"))
-        return store(overlaps.withColumn("linked", linked))
-
-    def _pairs_across(self, components: DataFrame) -> DataFrame:
-        postings = store(with_component(self.postings.select("key", "node", "size"), components))
-        present = store(postings.select("key", "component").distinct())
-        visits = (
-            with_component(self.probes, components)
-            .withColumnRenamed("component", "own")
-            .join(present, "key")
-            .where(F.col("own") != F.col("component"))
+        """The pairs that link, with their exact ``common`` and ``union`` sizes."""
+        overlaps = _with_texts(pairs, self.suspects, "a", "b").mapInArrow(
+            partial(_overlaps, self.scheme), "a bigint, b bigint, common bigint, union bigint"
         )
-        return self.pairs(postings, visits, ["key", "component"])
+        return store(overlaps.where(self.scheme.reaches(F.col("common"), F.col("union"))))
 
 
 def _suspects(texts: DataFrame, scheme: Scheme) -> DataFrame:
@@ -157,8 +157,9 @@ def _suspects(texts: DataFrame, scheme: Scheme) -> DataFrame:
     expected = 3 * (100 - scheme.percent) * _total_size(texts) // scheme.percent
     shared = sift(texts.select("node", "text"), scheme.segment_records, SEGMENT, expected)
     lone = scheme.segment_count(F.col("band")) - F.col("count")
-    per_text = store(
-        shared.groupBy("node", "band")
+    per_text = (
+        shared.repartition("node")
+        .groupBy("node", "band")
         .count()
         .groupBy("node")
         .agg(F.collect_list(F.struct("band", lone.alias("lone"))).alias("bands"))
@@ -179,7 +180,7 @@ def _allocate(postings: DataFrame, scheme: Scheme) -> DataFrame:
     leaves out its costliest: boilerplate and empty segments are hardly ever probed.
     """
     lists = postings.groupBy("key").agg(
-        F.count("*").alias("length"), F.min(F.struct("lone", "node", "size")).alias("leader")
+        F.count("*").alias("length"), F.min(F.struct("lone", "node")).node.alias("leader")
     )
     key, demand = F.col("key"), F.col("demand")
     lookups = (
@@ -187,32 +188,37 @@ def _allocate(postings: DataFrame, scheme: Scheme) -> DataFrame:
         .withColumn("demand", F.explode(F.when(key % 2 == 0, F.lit([1, 2])).otherwise(F.lit([2]))))
         .withColumn("key", key.bitwiseXOR(demand - 1))
     )
-    others = F.col("length") - (demand == 1).cast("int")
-    demands = (
-        F.struct(
-            F.lit(level).alias("demand"),
-            F.sum(F.when(demand <= level, others).otherwise(0)).alias("cost"),
-            F.collect_list(F.when(demand == level, F.struct("key", "leader"))).alias("lists"),
-        )
-        for level in (1, 2)
-    )
+    others = F.zeroifnull("length") - (demand == 1).cast("int")
+    so_far = Window.partitionBy("node", "segment").orderBy("demand")
     costliest = Window.partitionBy("node").orderBy(F.desc("cost"), "segment", F.desc("demand"))
     return (
-        salted_join(lookups, lists, ["key"])
-        .where(others > 0)
+        salted_join(lookups, lists, ["key"], "left")
+        # A second demand keeps one row even if it reads nothing, since it falls with the first.
+        .where((others > 0) | (key % 2 != 0))
         .repartition("node")
-        .groupBy("node", "size", "segment")
-        .agg(F.array(*demands).alias("demands"))
-        .select("node", "size", "segment", F.inline("demands"))
-        .withColumn("position", F.row_number().over(costliest))
-        .where(F.col("position") > scheme.spare_demands(F.col("size")))
-        .select("node", "size", F.inline("lists"))
+        .withColumn("cost", F.sum(others).over(so_far))
+        .withColumn("position", F.dense_rank().over(costliest))
+        .where((F.col("position") > F.col("spare")) & (others > 0))
+        .select("node", "key", "leader")
+    )
+
+
+def _circle_members(postings: DataFrame, probes: DataFrame) -> DataFrame:
+    """Each ``node`` that is ``probing`` a list of a ``leader`` or is indexed in a probed one."""
+    indexed = salted_join(postings, probes.select("key", "leader").distinct(), ["key"])
+    roles = (
+        rows.select("leader", "node", F.lit(rows is probes).alias("probing"))
+        for rows in (probes, indexed)
     )
+    return union_all(roles).groupBy("leader", "node").agg(F.max("probing").alias("probing"))
 
 
-def _unordered(rows: DataFrame, one: str, other: str) -> DataFrame:
-    ends = rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-    return ends.where(F.col("a") != F.col("b")).distinct()
+def _with_texts(rows: DataFrame, suspects: DataFrame, *ends: str) -> DataFrame:
+    """Add the text of each named node. Spark splits the partition of a much-used one."""
+    for end in ends:
+        text = F.col("text").cast("binary").alias(f"{end}_text")
+        rows = rows.join(suspects.select(F.col("node").alias(end), text), end)
+    return rows
 
 
 def _as_id(first_place: Column) -> Column:
@@ -229,11 +235,27 @@ def _add_sizes(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield batch.append_column("size", pa.array(sizes, pa.int32()))
 
 
+def _meet_leaders(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Verify each set against its leader, and sketch it at the length that suits the leader."""
+    shingles = lru_cache(maxsize=4)(scheme.shingles)
+    for batch in batches:
+        sizes, links, sketches = [], [], []
+        for leader_text, own_text in zip(batch["leader_text"], batch["node_text"]):
+            leader, own = shingles(leader_text.as_py()), shingles(own_text.as_py())
+            common = len(leader & own)
+            sizes.append(len(own))
+            links.append(100 * common >= scheme.percent * (len(leader) + len(own) - common))
+            sketches.append(scheme.sketch(own, len(leader)))
+        known = {name: batch[name] for name in ("leader", "node", "probing")}
+        found = {"size": pa.array(sizes, pa.int32()), "linked": links, "sketch": sketches}
+        yield pa.record_batch(known | found)
+
+
 def _overlaps(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shingles = lru_cache(maxsize=4)(scheme.shingles)
     for batch in batches:
         common, union = [], []
-        for one, other in zip(batch["text_a"], batch["text_b"]):
+        for one, other in zip(batch["a_text"], batch["b_text"]):
             first, second = shingles(one.as_py()), shingles(other.as_py())
             common.append(len(first & second))
             union.append(len(first) + len(second) - common[-1])

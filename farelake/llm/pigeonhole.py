@@ -12,15 +12,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from farelake.llm.arrays import as_records, flat_bytes, gram_hashes, runs, word_bounds, word_hashes
+from farelake.llm.expressions import total
 
 BAND_TOPS = [int(4 * 1.5**band) for band in range(51)]
 
 SEGMENT = np.dtype([("key", "i8"), ("node", "i8"), ("band", "i1")])
-POSTING = np.dtype([("key", "i8"), ("node", "i8"), ("size", "i4"), ("lone", "i4"), ("segment", "i4")])
+POSTING = np.dtype(
+    [("key", "i8"), ("node", "i8"), ("spare", "i4"), ("lone", "i4"), ("segment", "i4")]
+)
 OTHER_BAND = -1
 
 
@@ -76,10 +80,14 @@ class Scheme:
         return as_records(SEGMENT, np.concatenate(keys), node=nodes, band=bands)
 
     def posting_records(self, batch: pa.RecordBatch) -> np.ndarray:
-        """The whole segments and their one-deletion neighbours, in each text's listed ``bands``."""
+        """The whole segments and their one-deletion neighbours, in each text's listed ``bands``.
+
+        ``spare`` is how many of its two demands per segment a probing set may leave out.
+        """
         parts = []
         rows = batch.select(["node", "bands"]).to_pylist()
         for row, tokens in zip(rows, self.token_sets(batch["text"])):
+            difference = 2 * len(tokens) * (100 - self.percent) // (100 + self.percent)
             for entry in row["bands"]:
                 homes, keys = self._split(tokens, entry["band"])
                 probing = entry["band"] == bisect_left(BAND_TOPS, len(tokens))
@@ -87,13 +95,28 @@ class Scheme:
                     POSTING,
                     np.concatenate([keys, keys[homes] - 2 * tokens + 1]),
                     node=row["node"],
-                    size=len(tokens),
+                    spare=2 * len(keys) - difference - 1,
                     lone=entry["lone"],
                     segment=np.append(np.arange(len(keys)), homes) if probing else OTHER_BAND,
                 )
                 parts.append(records)
         return np.concatenate(parts)
 
+    def sketch(self, shingles: set[tuple[bytes, ...]], size: int) -> np.ndarray:
+        """A bitmap in which each shingle flips one bit, long enough for sets of about ``size``.
+
+        Two sets differ in at least as many shingles as their bitmaps differ in bits.
+        """
+        bits = 64 * (size * (100 - self.percent) // (2 * (100 + self.percent)) + 1)
+        hashes = np.fromiter(map(xxhash.xxh32_intdigest, map(b" ".join, shingles)), np.int64)
+        return np.packbits(np.bincount(hashes % bits, minlength=bits) % 2).view(np.int64)
+
+    def may_link(self, one: Column, other: Column) -> Column:
+        """Whether two sets, the smaller first, can link for all their ``size`` and ``sketch`` say."""
+        flipped = F.zip_with(one.sketch, other.sketch, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        close = total(flipped) <= self._allowed_difference(one.size, other.size)
+        return self.reaches(one.size, other.size) & close
+
     def segment_count(self, band: Column) -> Column:
         """``segments`` as a column."""
         return F.get(F.lit([self.segments(band) for band in range(len(BAND_TOPS))]), band)
@@ -103,11 +126,6 @@ class Scheme:
         largest = F.least(F.get(F.lit(BAND_TOPS), band), F.floor(size * 100.0 / self.percent))
         return lone <= self._allowed_difference(size, largest)
 
-    def spare_demands(self, size: Column) -> Column:
-        """How many of its two demands per segment a probing set may leave out."""
-        band = F.size(F.filter(F.lit(BAND_TOPS), lambda top: top < size))
-        return 2 * self.segment_count(band) - self._allowed_difference(size, size) - 1
-
     def reaches(self, common: Column, union: Column) -> Column:
         """Whether ``common / union`` reaches the threshold, in integers."""
         return 100 * common.cast("bigint") >= self.percent * union.cast("bigint")

@@ -86,13 +86,19 @@ def test_groups_match_all_pairs_compared(spark, rows):
     assert found_groups(groups) == expected_groups(rows, 4, 85)
 
 
-def test_a_large_group_is_connected_without_all_its_pairs(spark, monkeypatch):
-    base, verify, verified = prose("base", 300), _Index.verify, []
-    rows = numbered(edited(base, n, 1) for n in range(1200))
-    monkeypatch.setattr(_Index, "verify", lambda *args: verified.append(verify(*args)) or verified[-1])
+@pytest.mark.parametrize(("edits", "per_text"), [(1, 15), (5, 30)], ids=["tight", "frayed"])
+def test_a_large_group_is_connected_without_all_its_pairs(spark, monkeypatch, edits, per_text):
+    base, verify, compared = prose("base", 150), _Index.verify, []
+    rows = numbered(edited(base, n, n and 1 + n % edits) for n in range(1200))
+
+    def counting(index, pairs):
+        compared.append(index.circles.count() + pairs.count())
+        return verify(index, pairs)
+
+    monkeypatch.setattr(_Index, "verify", counting)
     groups = near_duplicate_groups(table(spark, rows))
-    assert [row.component_id for row in groups.select("component_id").distinct().collect()] == [0]
-    assert sum(pairs.count() for pairs in verified) < 15 * len(rows)
+    assert found_groups(groups) == expected_groups(rows, 5, 80)
+    assert sum(compared) < per_text * len(rows)
 
 
 def test_one_row_of_each_group_stays(spark):
@@ -111,7 +117,9 @@ def test_report_matches_all_pairs_compared(spark, small_data):
     assert found_groups(report) == expected_groups(rows, 4, 85)
 
 
-def test_components_of_a_chain_a_star_and_a_random_graph(spark):
+@pytest.mark.parametrize("per_task", [150, 10_000])
+def test_components_of_a_chain_a_star_and_a_random_graph(spark, monkeypatch, per_task):
+    monkeypatch.setattr("farelake.llm.components.LINKS_PER_TASK", per_task)
     chance = random.Random(1)
     links = [(n, n + 1) for n in range(200)] + [(1000, n) for n in range(1001, 1200)]
     links += [(chance.randrange(2000, 2300), chance.randrange(2300, 2600)) for _ in range(300)]
