@@ -30,7 +30,8 @@ class Chunks:
     """The chunks of texts laid end to end. A text shorter than a chunk is repeated to fill it."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        self.data, self.offsets, self.lengths = np.append(data, np.uint8(0)), offsets, np.diff(offsets)
+        self.data = np.append(data, np.uint8(0))
+        self.offsets, self.lengths = offsets, np.diff(offsets)
         self.last_starts = np.maximum(self.lengths - CHUNK_BYTES, 0)
         self.counts = 1 - (-self.last_starts // CHUNK_STRIDE)
 
@@ -74,7 +75,7 @@ class ByteCNN:
 
     @classmethod
     def fit(cls, chunks: Chunks, labels: np.ndarray, steps: int, seed: int) -> "ByteCNN":
-        """Minimize cross-entropy with Adam. Each step draws texts, and chunks from all over each."""
+        """Minimize cross-entropy with Adam. A step draws texts, and chunks from all over each."""
         network, chance = cls.untrained(seed), np.random.default_rng(seed)
         weights = list(vars(network).values())
         moments = [(np.zeros_like(array), np.zeros_like(array)) for array in weights]

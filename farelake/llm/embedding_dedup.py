@@ -33,8 +33,8 @@ def embedding_groups(
 
     Adds ``n_links``, the other rows linked directly, ``component_id``, the smallest id reached by
     links, and ``kept``, true where that is the row's own. No link is false. A pass seeds the graph
-    from fresh trees and descends until hardly a link is new. Then ``audit_size`` vectors are compared
-    with all others, and another pass follows while ``audited_recall`` is below ``target_recall``.
+    from fresh trees and descends until hardly a link is new. Then ``audit_size`` vectors are held
+    against all others, and another pass follows while ``audited_recall`` is below the target.
 
     A row links with nothing if its label or vector is null, or the vector is empty, zero or holds a
     null or non-finite value. Vectors of different lengths never link. Equal vectors always do, also
@@ -54,12 +54,15 @@ def embedding_groups(
         graph, step = _descend(descent, points, graph, step + 1)
         members = store(_count_links(descent, points, graph))
         found = F.least(F.col("n_links") - F.col("copies") + 1, "true_links") / F.col("true_links")
-        recall = members.join(F.broadcast(truth), "node").agg(F.coalesce(F.avg(found), F.lit(1.0))).first()[0]
+        audited = members.join(F.broadcast(truth), "node")
+        (recall,) = audited.agg(F.coalesce(F.avg(found), F.lit(1.0))).first()
         if recall >= target_recall:
             break
 
     firsts = members.groupBy("component").agg(F.min("first_id").alias("group_id"))
-    outcomes = salted_join(members, firsts, ["component"]).select("space", "vector", "n_links", "group_id")
+    outcomes = salted_join(members, firsts, ["component"]).select(
+        "space", "vector", "n_links", "group_id"
+    )
     joined = salted_join(rows, outcomes, ["space", "vector"], "left")
     component = F.coalesce("group_id", "row.vec_id")
     return release(
@@ -89,7 +92,7 @@ def _count_links(descent: Descent, points: DataFrame, graph: DataFrame) -> DataF
 
     Lists can't hold all links of a crowded point, so its component is counted exactly instead.
     """
-    links = graph.where(descent.is_link()).select(F.col("node").alias("a"), F.col("other").alias("b"))
+    links = graph.where(descent.is_link()).select("node", "other").toDF("a", "b")
     members = store(with_component(points, connected_components(links)))
     weights = points.select(F.col("node").alias("other"), "copies")
     listed = both_ways(links).distinct().join(weights, "other")
@@ -97,7 +100,8 @@ def _count_links(descent: Descent, points: DataFrame, graph: DataFrame) -> DataF
     crowded = graph.where("crowded").select("node")
     if not crowded.isEmpty():
         crowds = members.join(crowded.distinct(), "node").select("component").distinct()
-        exact = _count_in_crowds(store(salted_join(members, crowds, ["component"])), descent.threshold)
+        in_crowds = store(salted_join(members, crowds, ["component"]))
+        exact = _count_in_crowds(in_crowds, descent.threshold)
         counts = counts.union(exact).groupBy("node").agg(F.max("links").alias("links"))
     n_links = F.zeroifnull("links") + F.col("copies") - 1
     return members.join(counts, "node", "left").withColumn("n_links", n_links)
@@ -109,7 +113,8 @@ def _count_in_crowds(members: DataFrame, threshold: float) -> DataFrame:
     Members within half the threshold's angle of the centre, the core, all link with one another
     unseen. The others, the rim, are compared with everyone, in tiles of two blocks per task.
     """
-    near = _dot(_unit(F.col("vector")), F.col("centre")) >= math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
+    half_angle = math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
+    near = _dot(_unit(F.col("vector")), F.col("centre")) >= half_angle
     sided = store(
         salted_join(members, _centres(members), ["component"]).select(
             "component", "node", "vector", "copies", F.coalesce(near, F.lit(False)).alias("core")

@@ -1,6 +1,6 @@
 """Column expressions on words and arrays that stay near linear however long a text is."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,13 +34,19 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def widen(partial: Column, power: Column) -> Column:
         reach = F.pow(F.lit(2), power).cast("int")
-        return F.transform(
-            partial,
-            lambda own, i: F.when(i < reach, own).otherwise(combine(F.get(partial, i - reach), own)),
-        )
+
+        def joined(own: Column, at: Column) -> Column:
+            return F.when(at < reach, own).otherwise(combine(F.get(partial, at - reach), own))
+
+        return F.transform(partial, joined)
 
     def scan(array: Column) -> Column:
         powers = F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int"))
         return F.aggregate(powers, array, widen)
 
     return let(values, scan)
+
+
+def constant_array(numbers: Iterable[float], kind: str) -> Column:
+    """Thousands of numbers as one constant. ``lit`` would make an expression of each."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")

@@ -1,4 +1,4 @@
-"""An FM-index (Ferragina and Manzini, 2000) over one shard's words, searched for many texts at once."""
+"""An FM-index (Ferragina and Manzini, 2000) of a shard's words that many texts search at once."""
 
 import numpy as np
 

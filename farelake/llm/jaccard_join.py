@@ -130,15 +130,16 @@ class _Index:
     def pairs(self, members: DataFrame, visitors: DataFrame) -> DataFrame:
         """The pairs across components of a circle whose larger set probes and that may link."""
         traits = F.struct("size", "node", "component", "probing", "sketch")
-        sides = members.select("leader", traits.alias("x")), visitors.select("leader", traits.alias("y"))
+        residents = members.select("leader", traits.alias("x"))
+        guests = visitors.select("leader", traits.alias("y"))
         x, y = F.col("x"), F.col("y")
         ordered = (
             large.probing & (small.size <= large.size) & self.scheme.may_link(small, large)
             for small, large in ((x, y), (y, x))
         )
-        met = salted_join(*sides, ["leader"]).where((x.component != y.component) & or_(*ordered))
+        hopeful = (x.component != y.component) & or_(*ordered)
         ends = F.least(x.node, y.node).alias("a"), F.greatest(x.node, y.node).alias("b")
-        return met.select(*ends).distinct()
+        return salted_join(residents, guests, ["leader"]).where(hopeful).select(*ends).distinct()
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The pairs that link, with their exact ``common`` and ``union`` sizes."""

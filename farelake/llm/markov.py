@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.hashing import SEED
 from farelake.llm.corpus import text_or_empty
-from farelake.llm.expressions import let, total
+from farelake.llm.expressions import constant_array, let, total
 from farelake.session import task_slots
 
 # The characters that the models tell apart, by kind. All others share the state 0.
@@ -51,7 +51,7 @@ class RandomnessModel:
 
     def score(self, token: Column) -> Column:
         """The log-likelihood ratio per transition: above 0, the random model fits better."""
-        table = F.split(F.lit(",".join(f"{x:.4f}" for x in self.log_ratios)), ",").cast("array<double>")
+        table = constant_array((round(ratio, 4) for ratio in self.log_ratios), "double")
         ratios = F.transform(_transitions(token), lambda move: F.get(table, move))
         return total(ratios, "double") / F.greatest(F.length(token) - 1, F.lit(1))
 
@@ -66,7 +66,8 @@ def labelled_samples(docs: DataFrame, max_documents: int = 200, seed: int = SEED
     chosen = texts.orderBy(F.xxhash64(F.lit(seed), "text")).limit(max_documents).distinct()
     tokens = F.regexp_extract_all("text", F.lit("[A-Za-z0-9]+"), 0)
     neighbours = let(tokens, lambda t: F.transform(t, lambda _, i: F.slice(t, i + 1, 2)))
-    pairs = chosen.repartition(task_slots(docs.sparkSession), "text").select(F.explode(neighbours).alias("pair"))
+    spread = chosen.repartition(task_slots(docs.sparkSession), "text")
+    pairs = spread.select(F.explode(neighbours).alias("pair"))
     joined = F.array_join("pair", " ")
     digest = F.md5(joined)
     base64 = F.substring(F.base64(F.unhex(digest)), 1, 21)
@@ -76,7 +77,8 @@ def labelled_samples(docs: DataFrame, max_documents: int = 200, seed: int = SEED
         F.upper(F.array_join("pair", "_")),
         F.concat(F.array_join("pair", "_"), F.lit("_"), F.pmod(F.hash(joined), F.lit(10_000))),
     )
-    random = F.array(digest, F.upper(digest), base64, F.translate(base64, "+/", "-_"), F.upper(base64))
+    url_safe = F.translate(base64, "+/", "-_")
+    random = F.array(digest, F.upper(digest), base64, url_safe, F.upper(base64))
     rows = (
         F.struct(
             F.get(styles, F.pmod(F.hash("pair"), F.size(styles))).alias("sample"),
@@ -105,7 +107,8 @@ def _probabilities(counts: Counter) -> list[float]:
 
     def probability(before: int, after: int) -> float:
         source, target = _KIND_OF[before], _KIND_OF[after]
-        coarse = (between[source, target] + 1) / (leaving_kind[source] + len(members)) / members[target]
+        of_kind = (between[source, target] + 1) / (leaving_kind[source] + len(members))
+        coarse = of_kind / members[target]
         fine = (counts[before, after] + coarse) / (leaving[before] + 1)
         return _BACK_OFF * coarse + (1 - _BACK_OFF) * fine
 

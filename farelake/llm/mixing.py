@@ -33,8 +33,8 @@ def plan_mix(
 
     Every document gets the whole copies that its source's target pays for. For the remainder it has
     an inclusion probability in proportion to its ``importance``, by default its size, and is ranked
-    by random odds over inclusion odds. The sample's size is fixed in words: the lowest ranks get one
-    more copy until the source is as near its target as can be, within half a document.
+    by random odds over inclusion odds. The sample's size is fixed in words: the lowest ranks get
+    one more copy until the source is as near its target as can be, within half a document.
 
     A null source is a source like any other, and one without a positive weight gets nothing. Texts
     without words are never taken. Rows with equal id, text and source share one draw, and so one
@@ -84,7 +84,8 @@ def _targets(narrow: DataFrame, weights: DataFrame, share: float, max_copies: in
     weight_left = F.col("weights_overall") - F.col("weights") + weight
     level = ordered.where(weight > 0).agg(F.max(F.try_divide(words_left, weight_left))).first()[0]
     return (
-        ordered.select("source", "source_size", "mass", F.least("cap", weight * (level or 0.0)).alias("target"))
+        ordered.withColumn("target", F.least("cap", weight * (level or 0.0)))
+        .select("source", "source_size", "mass", "target")
         .withColumn("whole", F.zeroifnull(F.floor(F.try_divide("target", size))))
         .withColumn("remainder", F.col("target") - F.col("whole") * size)
     )

@@ -92,7 +92,10 @@ class Descent:
             entries.unionByName(reverse.drop("rank"))
             .join(vectors, "other")
             .groupBy("node")
-            .agg(F.collect_list(F.struct("other", "vector")).alias("members"), F.max("step").alias("step"))
+            .agg(
+                F.collect_list(F.struct("other", "vector")).alias("members"),
+                F.max("step").alias("step"),
+            )
             .where(F.col("step") == step)
             .mapInArrow(_Proposer(self.threshold, self.most_neighbours).in_lists, _ENTRY)
         )
@@ -107,7 +110,8 @@ class Descent:
         )
         merit = F.when(self.is_link(), 3 - F.col("cosine")).otherwise(F.col("cosine"))
         best = top_per_group(distinct, self.most_neighbours, [merit.desc(), "other"], ["node"])
-        counted = best.withColumn("links", F.count_if(self.is_link()).over(Window.partitionBy("node")))
+        whole_list = Window.partitionBy("node")
+        counted = best.withColumn("links", F.count_if(self.is_link()).over(whole_list))
         doublings = F.greatest(F.ceil(F.log2((F.col("links") + 1) / self.neighbours)), F.lit(0))
         kept = counted.where(F.col("rank") <= self.neighbours * F.pow(F.lit(2), doublings))
         crowded = F.col("links") == self.most_neighbours
@@ -128,7 +132,7 @@ class _Proposer:
             leaves = (
                 leaf
                 for start, length in zip(starts, lengths)
-                for leaf in np.array_split(np.arange(start, start + length), -(-length // LEAF_POINTS))
+                for leaf in np.array_split(start + np.arange(length), -(-length // LEAF_POINTS))
             )
             yield self._propose(batch["node"].to_numpy(), Vectors(batch["vector"]), leaves)
 
@@ -136,14 +140,17 @@ class _Proposer:
         """Proposals from rows that each list the ``members`` of a neighbourhood."""
         for batch in batches:
             others, vectors = batch["members"].flatten().flatten()
-            nodes, bounds = others.to_numpy(), np.cumsum([0, *batch["members"].value_lengths().to_numpy()])
+            bounds = np.cumsum([0, *batch["members"].value_lengths().to_numpy()])
+            nodes = others.to_numpy()
             groups = (
                 start + np.unique(nodes[start:end], return_index=True)[1]
                 for start, end in zip(bounds, bounds[1:])
             )
             yield self._propose(nodes, Vectors(vectors), groups)
 
-    def _propose(self, nodes: np.ndarray, vectors: Vectors, groups: Iterable[np.ndarray]) -> pa.RecordBatch:
+    def _propose(
+        self, nodes: np.ndarray, vectors: Vectors, groups: Iterable[np.ndarray]
+    ) -> pa.RecordBatch:
         """Offer each member of a group its links there and its nearest other members.
 
         If its links overflow a list the farthest come first, since those hold a crowd together.
@@ -160,7 +167,8 @@ class _Proposer:
             offered[:, :_PROPOSALS_PER_POINT] = True
             members = nodes[rows]
             found.append((members[offered.nonzero()[0]], members[order[offered]], best[offered]))
-        return pa.record_batch([np.concatenate(parts) for parts in zip(*found)], ["node", "other", "cosine"])
+        node, other, cosine = map(np.concatenate, zip(*found))
+        return pa.record_batch({"node": node, "other": other, "cosine": cosine})
 
 
 def _tree_paths(column: pa.Array, step: int) -> pa.Array:

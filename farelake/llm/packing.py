@@ -64,7 +64,9 @@ def pack_documents(
         lambda pool: _pack_pool(pool, capacity, max_sources), schema
     )
     placed = salted_join(store(packed), _piece_texts(docs, capacity), ["digest", "piece"])
-    return placed.select("doc_id", "source", "copy", "piece", "n_words", "sequence_id", "offset", "text")
+    return placed.select(
+        "doc_id", "source", "copy", "piece", "n_words", "sequence_id", "offset", "text"
+    )
 
 
 def assemble_sequences(pieces: DataFrame, separator: str = "\n\n") -> DataFrame:

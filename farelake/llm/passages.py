@@ -170,7 +170,8 @@ def _locate(search: Search, batch: pa.RecordBatch) -> np.ndarray:
     starts, ends, keys, owners = starts[whole], ends[whole], keys[whole], owners[whole]
 
     # Periodic text meets the same anchor in every period. Such runs merge, up to a bounded length.
-    breaks = np.diff(np.stack([keys.view(np.int64), owners, starts // (4 * search.width)]), prepend=0)
+    traits = np.stack([keys.view(np.int64), owners, starts // (4 * search.width)])
+    breaks = np.diff(traits, prepend=0)
     firsts, merged = runs(np.cumsum(breaks.any(axis=0)))
     starts, ends, owners = starts[firsts], ends[firsts + merged - 1], owners[firsts]
     low, high = units.extent(starts, ends)
@@ -232,7 +233,8 @@ def _match_shards(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator
         units = search.units(shard["content"])
         starts, owners = units.windows(search.width)
         repeated = search.find_repeats(shard, units, search.width)
-        in_text = (starts + (shard["start"].to_numpy() - units.bounds[:-1])[owners]).astype(np.int32)
+        shifts = shard["start"].to_numpy() - units.bounds[:-1]
+        in_text = (starts + shifts[owners]).astype(np.int32)
 
         hits = np.flatnonzero(repeated)
         firsts, lengths = runs(starts[hits] - np.arange(len(hits)))

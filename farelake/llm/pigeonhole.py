@@ -112,7 +112,7 @@ class Scheme:
         return np.packbits(np.bincount(hashes % bits, minlength=bits) % 2).view(np.int64)
 
     def may_link(self, one: Column, other: Column) -> Column:
-        """Whether two sets, the smaller first, can link for all their ``size`` and ``sketch`` say."""
+        """Whether ``size`` and ``sketch`` allow two sets, the smaller first, to link."""
         flipped = F.zip_with(one.sketch, other.sketch, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
         close = total(flipped) <= self._allowed_difference(one.size, other.size)
         return self.reaches(one.size, other.size) & close

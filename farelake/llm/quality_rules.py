@@ -114,7 +114,7 @@ def apply_rules(
     report: Sequence[str] = (),
     cascade: Sequence[Step] | None = None,
 ) -> DataFrame:
-    """Add the ``MEASURES`` named in ``report``, the first rule that fails as ``rejected_by``, ``kept``.
+    """Add the ``MEASURES`` in ``report``, the first failed rule as ``rejected_by``, and ``kept``.
 
     The rules run in the order of ``cascade``, which is planned here unless given. No later rule is
     evaluated for a rejected text. The order rests on timings; only ``rejected_by`` depends on it.
@@ -163,7 +163,8 @@ def order_rules(costs: Mapping[str, float], outcomes: Mapping[frozenset[str], in
     while pending:
         rejects = {rule: sum(n for by, n in outcomes.items() if rule in by) for rule in pending}
         best = max(pending, key=lambda rule: (rejects[rule] / pending[rule], -pending[rule]))
-        cascade.append(Step(best, pending.pop(best), rejects[best] / max(sum(outcomes.values()), 1)))
+        reaching = max(sum(outcomes.values()), 1)
+        cascade.append(Step(best, pending.pop(best), rejects[best] / reaching))
         outcomes = {by: n for by, n in outcomes.items() if best not in by}
     return cascade
 

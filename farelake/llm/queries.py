@@ -77,7 +77,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of the pattern matches, then all spans."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
@@ -95,7 +96,8 @@ def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus."""
     docs = _documents(spark, data_dir, "source")
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return plan_mix(docs, cycling_weights(docs)).select("doc_id", "size", "source_size", "target", taken)
+    planned = plan_mix(docs, cycling_weights(docs))
+    return planned.select("doc_id", "size", "source_size", "target", taken)
 
 
 def shard_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,9 @@ def redact_secrets(
 
     def redacted(spans: Column) -> Column:
         reached = running(spans["end"], F.greatest)
-        parts = let(F.split(text, ""), lambda chars: let(reached, lambda r: _between(chars, spans, r)))
+        parts = let(
+            F.split(text, ""), lambda chars: let(reached, lambda ends: _between(chars, spans, ends))
+        )
         return F.when(F.size(spans) > 0, F.array_join(parts, PLACEHOLDER)).otherwise(text)
 
     return docs.withColumn("text", let(_secrets(text_or_empty(), model, threshold), redacted))

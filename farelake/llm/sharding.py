@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.corpus import text_or_empty
+from farelake.llm.expressions import constant_array
 from farelake.operators.frames import small_table
 from farelake.sources.storage import join_path
 
@@ -87,7 +88,7 @@ class SlotMap:
         shards = self.shards if shards is None else shards
         if not 0 < shards <= len(self.owners):
             raise ValueError("There must be at least one shard, and no fewer slots than shards")
-        owners = [owner if owner < shards else slot % shards for slot, owner in enumerate(self.owners)]
+        owners = [was if was < shards else slot % shards for slot, was in enumerate(self.owners)]
         held, loads = [[] for _ in range(shards)], [0] * shards
         for slot, size in slot_bytes.items():
             insort(held[owners[slot]], (size, slot))
@@ -104,7 +105,9 @@ class SlotMap:
                 continue
             size, slot = held[donor].pop(fitting)
             insort(held[taker], (size, slot))
-            owners[slot], loads[donor], loads[taker] = taker, loads[donor] - size, loads[taker] + size
+            owners[slot] = taker
+            loads[donor] -= size
+            loads[taker] += size
         return replace(self, version=self.version + 1, shards=shards, owners=tuple(owners))
 
     def assign(self, docs: DataFrame) -> DataFrame:
@@ -113,7 +116,7 @@ class SlotMap:
         A null text counts as empty, and a record is never cut, however long. Rows with equal id and
         text always stay together. For extra columns and empty tables, see the package.
         """
-        owners = F.split(F.lit(",".join(map(str, self.owners))), ",").cast("array<int>")
+        owners = constant_array(self.owners, "int")
         slotted = docs.withColumn("virtual_slot", self._slot())
         return slotted.withColumn("shard", F.get(owners, F.col("virtual_slot")))
 

@@ -26,9 +26,10 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 20) -> DataFrame:
     Adds ``n_words``, ``removed_spans``, the maximal removed runs in words (start, exclusive end),
     and ``kept_text``, in which each kept word is still followed by its own white space.
 
-    A null text is empty, and a text of fewer than ``min_words`` words stays whole. Documents without
-    an id come last. Rows with equal id and text are one document and get one result; different texts
-    with one id are ordered by a hash. For extra columns and empty tables, see the package.
+    A null text is empty, and a text of fewer than ``min_words`` words stays whole. Documents
+    without an id come last. Rows with equal id and text are one document and get one result;
+    different texts with one id are ordered by a hash. For extra columns and empty tables, see the
+    package.
     """
     if min_words < 2:
         raise ValueError("min_words must be at least 2")
@@ -50,7 +51,8 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 20) -> DataFrame:
 
 def _find_repeats(shard: pa.RecordBatch, units: Words, width: int) -> np.ndarray:
     """Index each distinct passage once, where it first stands, and stream all passages past it."""
-    stream = word_codes(units.data, units.starts, units.ends).indices.to_numpy().astype(np.int64) + 1
+    codes = word_codes(units.data, units.starts, units.ends)
+    stream = codes.indices.to_numpy().astype(np.int64) + 1
     _, distinct = np.unique(shard["content"].dictionary_encode().indices, return_index=True)
     lengths = np.diff(units.bounds)[distinct] + 1
     origins = ranges(units.bounds[distinct], lengths)

@@ -18,7 +18,9 @@ _KEY_BYTES = 8
 _LEAF = np.iinfo(np.int32).max
 
 
-def rank_suffixes(text: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int) -> np.ndarray:
+def rank_suffixes(
+    text: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int
+) -> np.ndarray:
     """Each suffix's row in the suffix array, sorted by group and then by its first ``depth`` bytes.
 
     Suffixes that agree that far share the first of their rows. Each must have ``depth`` bytes, two
@@ -80,7 +82,7 @@ class _BlindTries:
     """One binary blind trie for each set of suffixes that share a first row.
 
     Suffix ``i`` may become leaf ``i`` and add the branch ``size + i``, which tests one bit. An edge
-    is a cell of ``edges``: ``2 * i`` and ``2 * i + 1`` leave that branch, later cells lead to roots.
+    is a cell of ``edges``: ``2 * i`` and ``2 * i + 1`` leave that branch; later ones lead to roots.
     """
 
     def __init__(self, text: np.ndarray, starts: np.ndarray, firsts: np.ndarray, depth: int):

@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter
 
+from farelake.llm.corpus import read_corpus_table
 from farelake.operators.frames import small_table
+from tests.support import plan_of
 
 COLUMNS = "doc_id bigint, text string, source string"
 
@@ -63,6 +65,14 @@ def odd_rows():
     ]
 
 
+def texts_by_id(spark, folder):
+    return dict(read_corpus_table(spark, folder, "documents").select("doc_id", "text").collect())
+
+
+def quality_by_id(spark, folder):
+    return dict(read_corpus_table(spark, folder, "labels").select("doc_id", "quality").collect())
+
+
 def table(spark, rows, partitions=3):
     return small_table(spark, rows, COLUMNS).repartition(partitions)
 
@@ -87,10 +97,6 @@ def as_bag(rows):
     return Counter(repr(tuple(row)) for row in rows.collect())
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def assert_runs_in_place(rows):
     """The plan has neither a shuffle nor Python."""
     assert not re.search("Exchange|Python|Arrow|Pandas", plan_of(rows))

@@ -25,7 +25,8 @@ def brute_force(rows):
     """Each row's links and component, for rows whose ids are their positions."""
     units, labels = np.array([row[1] for row in rows], float), np.array([row[2] for row in rows])
     units /= np.linalg.norm(units, axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(rows), dtype=bool)
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
     groups = components_of(range(len(rows)), np.argwhere(linked).tolist())
     return {node: (linked[node].sum(), min(group)) for group in groups for node in group}
 

@@ -42,7 +42,8 @@ def all_links(rows, length, percent):
 
 
 def expected_groups(rows, length, percent):
-    groups = components_of(range(len(rows)), [link[:2] for link in all_links(rows, length, percent)])
+    links = [link[:2] for link in all_links(rows, length, percent)]
+    groups = components_of(range(len(rows)), links)
     return sorted(
         (
             (rows[i][0], len(shingle_set(rows[i][1], length)), first)
@@ -55,7 +56,8 @@ def expected_groups(rows, length, percent):
 
 
 def found_groups(groups):
-    return sorted(map(tuple, groups.select("doc_id", "n_shingles", "component_id").collect()), key=repr)
+    rows = groups.select("doc_id", "n_shingles", "component_id").collect()
+    return sorted(map(tuple, rows), key=repr)
 
 
 def borderline_rows():

@@ -9,14 +9,8 @@ from farelake.llm import queries
 from farelake.llm.corpus import read_corpus_table
 from farelake.llm.mixing import mix_sources, plan_mix
 from farelake.operators.frames import small_table
-from tests.llm.corpora import (
-    as_bag,
-    assert_carries_extra_columns,
-    odd_rows,
-    plan_of,
-    table,
-    words_of,
-)
+from tests.llm.corpora import as_bag, assert_carries_extra_columns, odd_rows, table, words_of
+from tests.support import plan_of
 
 
 def plain_targets(rows):
@@ -39,8 +33,10 @@ def assert_meets_targets(planned, rows):
     for source, target in targets.items():
         own = [row for row in planned if row.source == source]
         assert all(row.size == len(words_of(row.text)) for row in own)
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
-        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1e-6
+        assert {row.source_size for row in own} == {sizes[source]}
+        assert [row.target for row in own] == pytest.approx([target] * len(own))
+        half_a_document = max(row.size for row in own) / 2
+        assert abs(sum(row.taken for row in own) - target) <= half_a_document + 1e-6
         copies = {row.taken / row.size for row in own if row.size} or {0}
         assert copies <= {0, 1, 2, 3} and max(copies) - min(copies) <= 1
 
@@ -81,7 +77,8 @@ def test_documents_are_included_in_proportion_to_their_importance(spark):
 @pytest.mark.parametrize("operator", [plan_mix, mix_sources])
 def test_extra_columns_are_carried(spark, operator):
     weights = weights_of(spark, a=1.0, b=2.0)
-    assert_carries_extra_columns(lambda docs: operator(docs, weights), table(spark, odd_rows()[:12]))
+    docs = table(spark, odd_rows()[:12])
+    assert_carries_extra_columns(lambda rows: operator(rows, weights), docs)
 
 
 def test_report_meets_its_targets_without_python(spark, small_data):

@@ -44,7 +44,8 @@ def test_each_piece_goes_to_the_tightest_compatible_bin(pieces):
         fills = [
             sum(piece[0] for piece in held)
             for held in contents.values()
-            if all(piece[2] != cluster for piece in held) and len({source, *(p[1] for p in held)}) <= 2
+            if all(piece[2] != cluster for piece in held)
+            and len({source, *(piece[1] for piece in held)}) <= 2
         ]
         number, offset = bins.place(size, 1 << source, 1 << cluster)
         assert offset == max((fill for fill in fills if fill + size <= 20), default=0)
@@ -56,16 +57,19 @@ def test_each_piece_goes_to_the_tightest_compatible_bin(pieces):
 def test_odd_rows_are_packed_whole_whatever_other_columns_they_have(spark, rows):
     pieces = pack_documents(table(spark, rows), capacity=300)
     assert_packs(pieces.collect(), rows, 300)
-    assert as_bag(pack_documents(with_clashing_columns(table(spark, rows, 5)), 300)) == as_bag(pieces)
+    extended = with_clashing_columns(table(spark, rows, 5))
+    assert as_bag(pack_documents(extended, 300)) == as_bag(pieces)
 
 
 def test_copies_never_share_a_sequence_in_any_pool(spark, monkeypatch):
     monkeypatch.setattr(packing, "PIECES_PER_POOL", 200)
-    rows = [(n, prose(n, 3 + n % 60), f"s{n % 7}") for n in range(600)] + [(1000, "a b c", "s0")] * 300
+    rows = [(n, prose(n, 3 + n % 60), f"s{n % 7}") for n in range(600)]
+    rows += [(1000, "a b c", "s0")] * 300
     pieces = pack_documents(table(spark, rows), capacity=100, max_sources=2)
     sequences = assert_packs(pieces.collect(), rows, 100, 2)
     assert all(len({piece.text for piece in held}) == len(held) for held in sequences.values())
-    assert sorted(row.copy for row in pieces.where("doc_id = 1000").collect()) == list(range(1, 301))
+    repeated = pieces.where("doc_id = 1000").collect()
+    assert sorted(row.copy for row in repeated) == list(range(1, 301))
     assert {row.sequence_id: row.text for row in assemble_sequences(pieces, "|").collect()} == {
         number: "|".join(piece.text for piece in held) for number, held in sequences.items()
     }
@@ -79,7 +83,8 @@ def test_given_clusters_are_kept_apart(spark):
 
 
 def test_report_restores_every_text_and_wastes_little(spark, medium_data):
-    rows = read_corpus_table(spark, medium_data, "documents").select("doc_id", "text", "source").collect()
+    docs = read_corpus_table(spark, medium_data, "documents")
+    rows = docs.select("doc_id", "text", "source").collect()
     pieces = queries.packing_report(spark, medium_data).orderBy("piece").collect()
     sequences = assert_packs(pieces, rows, 2048)
     assert sum(piece.n_words for piece in pieces) > 0.98 * 2048 * len(sequences)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from farelake.llm.corpus import read_corpus_table, store
-from tests.llm.corpora import as_bag, odd_rows, table, with_clashing_columns
+from tests.llm.corpora import as_bag, odd_rows, quality_by_id, table, with_clashing_columns
 from tests.llm.test_jaccard_join import expected_groups
 from tests.llm.test_packing import assert_packs
 from tests.llm.test_secret_scan import plain_spans
@@ -24,14 +24,16 @@ def triples(docs):
 
 
 def test_every_stage_acts_on_all_that_the_one_before_kept(spark, small_data):
-    *tables, packed = stage_results(spark, read_corpus_table(spark, small_data, "documents"), small_data)
+    docs = read_corpus_table(spark, small_data, "documents")
+    *tables, packed = stage_results(spark, docs, small_data)
     raw, good, distinct, redacted, mixed = map(triples, tables)
-    labels = dict(read_corpus_table(spark, small_data, "labels").select("doc_id", "quality").collect())
+    labels = quality_by_id(spark, small_data)
 
     passed, marked = Counter(labels.get(row[0]) for row in good), Counter(labels.values())
     assert set(good) < set(raw) and passed[1] >= 0.97 * marked[1] and passed[0] <= 0.2 * marked[0]
     assert set(distinct) < set(good)
-    assert sorted(row[0] for row in distinct) == sorted({g[2] for g in expected_groups(good, 5, 80)})
+    firsts = {first for *_, first in expected_groups(good, 5, 80)}
+    assert sorted(row[0] for row in distinct) == sorted(firsts)
 
     with_secrets = {row for row in distinct if plain_spans(row[1])}
     assert with_secrets and set(distinct) - set(redacted) == with_secrets
@@ -47,7 +49,7 @@ def test_every_stage_acts_on_all_that_the_one_before_kept(spark, small_data):
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_extra_columns(spark, small_data, name, stage, rows):
-    docs = with_clashing_columns(table(spark, rows).withColumn("n_chars", F.lit(None).cast("bigint")))
+    docs = with_clashing_columns(table(spark, rows)).withColumn("n_chars", F.lit(None).cast("long"))
     result = stage(spark, docs, small_data)
     if name == "best_fit_packing":
         assert_packs(result.collect(), rows, 2048)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from farelake.llm import byte_cnn, queries
 from farelake.llm.arrays import flat_bytes
 from farelake.llm.byte_cnn import ByteCNN, Chunks
-from farelake.llm.corpus import read_corpus_table
 from farelake.llm.quality_classifier import classify, train_classifier
 from farelake.llm.quality_rules import RULES, Step, apply_rules, order_rules, plan_cascade
 from farelake.operators.frames import small_table
@@ -20,7 +19,9 @@ from tests.llm.corpora import (
     numbered,
     odd_rows,
     prose,
+    quality_by_id,
     table,
+    texts_by_id,
     words_of,
 )
 
@@ -67,7 +68,7 @@ def test_gradients_match_finite_differences():
 
 
 def test_classifier_is_accurate_on_held_out_labels(spark, medium_data):
-    labels = dict(read_corpus_table(spark, medium_data, "labels").select("doc_id", "quality").collect())
+    labels = quality_by_id(spark, medium_data)
     report = queries.quality_score_report(spark, medium_data).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in report)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in report)
@@ -80,7 +81,8 @@ def test_classifier_is_accurate_on_held_out_labels(spark, medium_data):
 
 def test_classifier_on_odd_rows_is_repeatable_and_reads_whole_texts(spark):
     long = prose("long", 30_000)
-    rows = [*odd_rows(), (20, long, None), (21, long + " ###" * 3000, None), (22, "### " * 50, None)]
+    rows = odd_rows()
+    rows += [(20, long, None), (21, long + " ###" * 3000, None), (22, "### " * 50, None)]
     marks = [(1, 0), (6, 1), (6, 1), (7, 1), (7, None), (None, 0), (22, 0), (99, 1), (4, None)]
     labels = small_table(spark, marks, "doc_id bigint, quality int")
     network, again = (train_classifier(table(spark, rows, n), labels, steps=60) for n in (1, 5))
@@ -93,7 +95,8 @@ def test_classifier_on_odd_rows_is_repeatable_and_reads_whole_texts(spark):
 
 
 def test_classifier_without_examples_is_undecided(spark):
-    network = train_classifier(table(spark, []), small_table(spark, [], "doc_id bigint, quality int"))
+    labels = small_table(spark, [], "doc_id bigint, quality int")
+    network = train_classifier(table(spark, []), labels)
     assert classify(table(spark, []), network).collect() == []
     assert classify(table(spark, [(1, "any text", None)]), network).first()[-2:] == (0.5, 1)
 
@@ -134,7 +137,8 @@ def test_rules_are_ordered_by_new_rejections_per_cost():
 
 
 def test_the_plan_starts_with_the_rule_that_rejects(spark):
-    docs = table(spark, numbered(prose(n, 60).upper() if n % 2 else prose(n, 60) for n in range(40)))
+    texts = (prose(n, 60).upper() if n % 2 else prose(n, 60) for n in range(40))
+    docs = table(spark, numbered(texts))
     first, *rest = plan_cascade(docs)
     assert (first.rule, first.selectivity, len(rest)) == ("shouting", 0.5, len(RULES) - 1)
 
@@ -155,8 +159,8 @@ def test_rules_on_empty_tables_and_extra_columns(spark):
 
 
 def test_rule_report_keeps_good_documents_only(spark, medium_data):
-    texts = dict(read_corpus_table(spark, medium_data, "documents").select("doc_id", "text").collect())
-    labels = dict(read_corpus_table(spark, medium_data, "labels").select("doc_id", "quality").collect())
+    texts = texts_by_id(spark, medium_data)
+    labels = quality_by_id(spark, medium_data)
     report = queries.quality_rule_report(spark, medium_data)
     assert_runs_in_place(report)
     rows = report.collect()

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import string
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tests.llm.corpora import (
     numbered,
     odd_rows,
     table,
+    texts_by_id,
 )
 
 ASSIGNED = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -54,7 +56,8 @@ def tricky_rows():
     parts += ["Z9" * 4, " ", "😀", "\n", "token=", "a1b2c3d4e5f6", "secret:"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, k=chance.randrange(120))) for _ in range(200)]
-    texts += ["f" * 23, "f" * 24, "AKIA" + "X" * 15, "AKIA" + "X" * 16, "token=12345", "token=123456"]
+    texts += ["f" * 23, "f" * 24, "AKIA" + "X" * 15, "AKIA" + "X" * 16]
+    texts += ["token=12345", "token=123456"]
     return odd_rows() + numbered([*texts, "é token=abcdef " * 5000, "0" * 200_000])
 
 
@@ -62,7 +65,8 @@ def test_pattern_spans_match_a_plain_search(spark, model):
     rows = find_secrets(table(spark, tricky_rows()), model).collect()
     assert len(rows) == len(tricky_rows())
     for row in rows:
-        assert [tuple(span) for span in row.secrets if span.kind != "random"] == plain_spans(row.text)
+        by_pattern = [tuple(span) for span in row.secrets if span.kind != "random"]
+        assert by_pattern == plain_spans(row.text)
 
 
 def test_redaction_replaces_exactly_the_covered_runs(spark, model):
@@ -76,7 +80,7 @@ def test_redaction_replaces_exactly_the_covered_runs(spark, model):
 
 def test_the_models_tell_unseen_random_strings_from_identifiers(spark, model):
     chance, letters = random.Random(1), string.ascii_letters + string.digits
-    alphabets = (letters, letters + "+/", "0123456789ABCDEF", string.ascii_uppercase + string.digits)
+    alphabets = (letters, letters + "+/", letters[26:], "0123456789ABCDEF")
     keys = ["".join(chance.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(100)]
     docs = table(spark, numbered(f"see {token} here" for token in keys + IDENTIFIERS))
     flagged = {
@@ -90,8 +94,9 @@ def test_the_models_tell_unseen_random_strings_from_identifiers(spark, model):
 
 def test_the_models_learn_from_given_labels(spark):
     def scores(samples):
-        fitted = RandomnessModel.fit(small_table(spark, samples, "sample string, is_random boolean"))
-        return spark.range(1).select(*(fitted.score(F.lit(s)) for s in ("xyxy", "abab", "", "?"))).first()
+        labelled = small_table(spark, samples, "sample string, is_random boolean")
+        fitted, tokens = RandomnessModel.fit(labelled), ("xyxy", "abab", "", "?")
+        return spark.range(1).select(*(fitted.score(F.lit(token)) for token in tokens)).first()
 
     samples = [("xy" * 20, True), ("ab" * 20, False), (None, True), ("abab", None), ("", False)]
     randomlike, ordinary, empty, single = scores(samples)
@@ -103,11 +108,12 @@ def test_empty_tables_and_extra_columns(spark, model):
     empty = table(spark, [])
     assert find_secrets(empty, RandomnessModel.fit(labelled_samples(empty))).collect() == []
     for operator in (find_secrets, redact_secrets):
-        assert_carries_extra_columns(lambda d: operator(d, model), table(spark, tricky_rows()[15:30]))
+        docs = table(spark, tricky_rows()[15:30])
+        assert_carries_extra_columns(partial(operator, model=model), docs)
 
 
 def test_report_matches_a_plain_search_and_leaves_clean_documents_alone(spark, medium_data):
-    texts = dict(read_corpus_table(spark, medium_data, "documents").select("doc_id", "text").collect())
+    texts = texts_by_id(spark, medium_data)
     report = queries.secret_report(spark, medium_data)
     assert_runs_in_place(report)
     for row in report.collect():

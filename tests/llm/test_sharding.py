@@ -5,9 +5,16 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from farelake.llm import queries
-from farelake.llm.corpus import read_corpus_table
 from farelake.llm.sharding import SlotMap
-from tests.llm.corpora import as_bag, assert_carries_extra_columns, numbered, odd_rows, prose, table
+from tests.llm.corpora import (
+    as_bag,
+    assert_carries_extra_columns,
+    numbered,
+    odd_rows,
+    prose,
+    table,
+    texts_by_id,
+)
 
 COPIED = prose("copied", 30)
 
@@ -42,7 +49,8 @@ def test_rebalancing_moves_little_more_than_it_must(docs, shards):
     slot_bytes = before.slot_bytes(docs)
     after, total = before.rebalanced(slot_bytes, shards), sum(slot_bytes.values())
     loads = loads_of(after, slot_bytes)
-    moved = sum(size for slot, size in slot_bytes.items() if before.owners[slot] != after.owners[slot])
+    changed = (slot for slot in slot_bytes if before.owners[slot] != after.owners[slot])
+    moved = sum(slot_bytes[slot] for slot in changed)
     assert after.version == 2 and max(loads) - min(loads) <= 0.01 * total / shards
     assert moved <= 1.1 * total * abs(shards - 10) / max(shards, 10)
 
@@ -81,10 +89,11 @@ def test_a_map_of_an_empty_table_deals_slots_evenly(spark):
 
 
 def test_report_numbers_each_shard_without_gaps(spark, medium_data):
-    texts = dict(read_corpus_table(spark, medium_data, "documents").select("doc_id", "text").collect())
+    texts = texts_by_id(spark, medium_data)
     report = queries.shard_report(spark, medium_data).collect()
     assert sorted(row[:3] for row in report) == sorted(
-        (doc_id, len(text.encode()) + 16, zlib.crc32(text.encode())) for doc_id, text in texts.items()
+        (doc_id, len(text.encode()) + 16, zlib.crc32(text.encode()))
+        for doc_id, text in texts.items()
     )
     shards = [[row for row in report if row.shard == shard] for shard in range(40)]
     assert all(sorted(row.slot for row in rows) == list(range(len(rows))) for rows in shards)
