@@ -30,7 +30,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and count ``n_chars`` anew. Every row stays; null stays null."""
+    """Replace secrets by a placeholder and count ``n_chars`` anew. All rows stay, null ones too."""
     redacted = redact_secrets(docs, RandomnessModel.fit(labelled_samples(docs)))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
