@@ -56,6 +56,16 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def lowest_draws(rows: DataFrame, draw: Column, size: int) -> DataFrame:
+    """A repeatable sample: at most ``size`` rows, those whose 64-bit hash ``draw`` is lowest.
+
+    Rows far above the expected cut are dropped first. Else every task would send ``size`` rows.
+    """
+    share = (2 * size + 100) / max(rows.count(), 1)
+    likely = rows if share >= 1 else rows.where(draw < int(share * 2**64) - 2**63)
+    return likely.orderBy(draw).limit(size)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Finish a step: write its rows to the shared folder and let Spark free its shuffle files.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.hashing import SEED
 from farelake.llm.components import both_ways, connected_components, with_component
-from farelake.llm.corpus import carry, release, store
+from farelake.llm.corpus import carry, lowest_draws, release, store
 from farelake.llm.expressions import let, total
 from farelake.llm.neighbour_graph import Descent, Vectors
 from farelake.operators.joins import salted_join
@@ -160,7 +160,7 @@ def _centres(members: DataFrame) -> DataFrame:
 
 def _true_link_counts(points: DataFrame, threshold: float, audit_size: int) -> DataFrame:
     """By brute force, the ``true_links`` to other points of the sampled points that have any."""
-    sample = points.orderBy(F.xxhash64(F.lit(SEED), "vector")).limit(audit_size)
+    sample = lowest_draws(points, F.xxhash64(F.lit(SEED), "space", "vector"), audit_size)
     asked = sample.select("node", "space", "vector").toArrow()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

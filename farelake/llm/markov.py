@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.hashing import SEED
-from farelake.llm.corpus import text_or_empty
+from farelake.llm.corpus import lowest_draws, text_or_empty
 from farelake.llm.expressions import constant_array, let, total
 from farelake.session import task_slots
 
@@ -63,7 +63,7 @@ def labelled_samples(docs: DataFrame, max_documents: int = 200, seed: int = SEED
     ones are digests of those in hexadecimal, Base64, URL-safe Base64 and upper case.
     """
     texts = docs.select(text_or_empty().alias("text"))
-    chosen = texts.orderBy(F.xxhash64(F.lit(seed), "text")).limit(max_documents).distinct()
+    chosen = lowest_draws(texts, F.xxhash64(F.lit(seed), "text"), max_documents).distinct()
     tokens = F.regexp_extract_all("text", F.lit("[A-Za-z0-9]+"), 0)
     neighbours = let(tokens, lambda t: F.transform(t, lambda _, i: F.slice(t, i + 1, 2)))
     spread = chosen.repartition(task_slots(docs.sparkSession), "text")

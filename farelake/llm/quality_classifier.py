@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farelake.functions.hashing import SEED
 from farelake.llm.arrays import flat_bytes
 from farelake.llm.byte_cnn import ByteCNN, Chunks
-from farelake.llm.corpus import text_or_empty
+from farelake.llm.corpus import lowest_draws, store, text_or_empty
 from farelake.operators.frames import small_table
 
 THRESHOLD = 0.3
@@ -41,14 +41,13 @@ def train_classifier(
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text")).withColumn(
         "draw", F.xxhash64(F.lit(seed), "doc_id", "text")
     )
-    candidates = (
+    labelled = store(
         texts.select("doc_id", "draw", F.octet_length("text").alias("bytes"))
         .distinct()
         .where(F.col("bytes") <= max_bytes)
         .join(targets, "doc_id")
-        .orderBy("draw")
-        .take(max_examples)
     )
+    candidates = lowest_draws(labelled, F.col("draw"), max_examples).collect()
     used = accumulate(row.bytes for row in candidates)
     chosen = [(row.draw, row.target) for row, size in zip(candidates, used) if size <= max_bytes]
     wanted = F.broadcast(small_table(docs.sparkSession, chosen, "draw bigint, target double"))

@@ -139,7 +139,7 @@ def plan_cascade(
     """
     share = min(1.0, sample_rows / max(docs.count(), 1))
     rows, text = _measured(docs.select("text").sample(share, seed=SEED), report)
-    sample = store(rows)
+    sample = store(rows.repartition(1))
     failed = F.array_compact(F.array(*(F.when(rule(text), name) for name, rule in rules.items())))
     outcomes = {frozenset(names): n for names, n in sample.groupBy(failed).count().collect()}
 
