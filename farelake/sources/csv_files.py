@@ -3,9 +3,10 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farelake.errors import BadInputError
 from farelake.functions.csv_fields import parse_field, split_fields, unless_missing
 from farelake.functions.hashing import row_hash
 from farelake.operators.joins import join_lookup
@@ -36,28 +37,34 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 
     A file may use the table's column names, and then its text is kept as it is, or the names of
     delivered files, and then their missing markers are null. Delivered files have no ticket or
-    booking number; it is derived from the row's values. An unreadable number is null, but a file
-    that lacks a column or never closes a quote is refused.
+    booking number; it is derived from the row's values. An unreadable number is null, as are the
+    fields that a short record lacks. A file that lacks a column, has broken quoting or has a record
+    wider than its header is refused by name, since rows would be lost or misread.
     """
     columns = TABLES[table]
     files = checkpointed(_inspect_files(spark, path, table))
-    overview = files.agg(
-        F.max("width").alias("width"),
-        F.bool_or("multiline").alias("multiline"),
-        F.min(F.concat("_file", F.lit(" "), "fault")).alias("fault"),
-    ).first()
-    if overview.fault:
-        raise ValueError(overview.fault)
-
-    extras = range(len(columns), overview.width or 0)
-    slots = [*columns, *(f"extra_{index}" for index in extras)]
-    # Files are split between tasks unless a value with a line break rules that out.
-    records = (
-        spark.read.options(**_DIALECT)
-        .schema(", ".join(f"{slot} string" for slot in slots))
-        .csv(path, nullValue=_UNUSED_NULL_MARKER, multiLine=bool(overview.multiline))
-        .select(F.col("_metadata.file_path").alias("_file"), F.array(*slots).alias("fields"))
+    # No more names than Spark itself has just listed on this machine.
+    spanning = [row._file for row in files.where("multiline").select("_file").collect()]
+    if spanning:
+        in_order = _spanning_records(spark, path, spanning)
+        measured = files.drop("sound", "widest").join(in_order, "_file")
+        files = checkpointed(files.where(~F.col("multiline")).unionByName(measured))
+    fault = F.coalesce(
+        "fault",
+        F.when(~F.col("sound"), "has broken quoting"),
+        F.when(F.col("widest") > F.col("width"), "has a record with more fields than its header"),
     )
+    named_fault = F.concat("_file", F.lit(" "), fault)
+    width, first_fault = files.agg(F.max("width"), F.min(named_fault)).first()
+    if first_fault:
+        raise BadInputError(first_fault)
+
+    slots = [*columns, *(f"extra_{index}" for index in range(len(columns), width or 0))]
+    # A file is split between tasks unless one of its own values has a line break.
+    records = _records(spark, path, slots, multiline=False).where(~F.col("_file").isin(spanning))
+    if spanning:
+        whole = _records(spark, path, slots, multiline=True).where(F.col("_file").isin(spanning))
+        records = records.union(whole)
     located = join_lookup(records, files.select("_file", "positions", "delivered"), ["_file"])
     typed = located.select(
         *(
@@ -70,13 +77,32 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     return typed.withColumns(derived)
 
 
+def _records(spark: SparkSession, path: str, slots: list[str], multiline: bool) -> DataFrame:
+    return (
+        spark.read.options(**_DIALECT)
+        .schema(", ".join(f"{slot} string" for slot in slots))
+        .csv(path, nullValue=_UNUSED_NULL_MARKER, multiLine=multiline)
+        .select(F.col("_metadata.file_path").alias("_file"), F.array(*slots).alias("fields"))
+    )
+
+
 def _field_text(index: int) -> Column:
     field = F.get("fields", F.col("positions")[index])
     return F.when(F.col("delivered"), unless_missing(field)).otherwise(field)
 
 
-def _first_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """One row per non-empty file: its ``header`` fields, and its lines with an unpaired quote.
+def _occurrences(line: Column, character: str) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(character)))
+
+
+def _separators(line: Column) -> Column:
+    """How many commas part the fields of a line; null if its quoting is broken."""
+    quoted = F.array_size(split_fields(line)) - 1
+    return F.when(line.contains('"'), quoted).otherwise(_occurrences(line, ","))
+
+
+def _summarize_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """One row per non-empty file: its ``header`` fields, and what its lines are like as records.
 
     Only lines that mention a column keep their text, so nearly all of a file's lines fall into one
     group before the shuffle. A value that spans lines makes two ``unpaired_lines``.
@@ -84,23 +110,53 @@ def _first_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
     line = F.col("value")
     names = [name for name, column in DELIVERED_HEADERS[table].items() if name == column]
     in_first_split = F.col("_metadata.file_block_start") == 0
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     return (
         spark.read.text(path)
         .where(F.trim(line) != "")
         .select(
             F.col("_metadata.file_path").alias("_file"),
             F.when(reduce(or_, map(line.contains, names)), line).alias("text"),
+            _separators(line).alias("separators"),
             F.when(in_first_split, F.monotonically_increasing_id()).alias("read_order"),
-            (quotes % 2).alias("unpaired"),
+            (_occurrences(line, '"') % 2).alias("unpaired"),
         )
-        .groupBy("_file", "text")
+        .groupBy("_file", "text", "separators")
         .agg(F.min("read_order").alias("read_order"), F.sum("unpaired").alias("unpaired"))
         .groupBy("_file")
         .agg(
             F.coalesce(split_fields(F.min_by("text", "read_order")), F.array()).alias("header"),
             F.sum("unpaired").alias("unpaired_lines"),
+            F.bool_and(F.isnotnull("separators")).alias("sound"),
+            (F.max("separators") + 1).alias("widest"),
+        )
+    )
+
+
+def _spanning_records(spark: SparkSession, path: str, files: list[str]) -> DataFrame:
+    """``sound`` and ``widest`` for files whose records span lines, and so must be read in order.
+
+    A line that starts or ends inside a quoted value is given the missing quote and judged as usual.
+    """
+    line, unpaired, inside = F.col("value"), F.col("unpaired"), F.col("inside")
+    so_far = Window.partitionBy("_file").orderBy("block", "read_order")
+    opening, closing = (F.repeat(F.lit('"'), count) for count in (inside, (inside + unpaired) % 2))
+    completed = F.concat(opening, line, closing)
+    return (
+        spark.read.text(path)
+        .where(F.col("_metadata.file_path").isin(files))
+        .select(
+            line,
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("read_order"),
+            (_occurrences(line, '"') % 2).alias("unpaired"),
         )
+        .withColumn("inside", ((F.sum(unpaired).over(so_far) - unpaired) % 2).cast("int"))
+        .withColumns({"record": F.sum(1 - inside).over(so_far), "commas": _separators(completed)})
+        .groupBy("_file", "record")
+        .agg(F.bool_and(F.isnotnull("commas")).alias("sound"), F.sum("commas").alias("commas"))
+        .groupBy("_file")
+        .agg(F.bool_and("sound").alias("sound"), (F.max("commas") + 1).alias("widest"))
     )
 
 
@@ -116,8 +172,10 @@ def _inspect_files(spark: SparkSession, path: str, table: str) -> DataFrame:
     fault = F.when(lacking != "", F.concat(F.lit(f"lacks these {table} columns: "), lacking)).when(
         unpaired_lines % 2 == 1, "has an unclosed quote"
     )
-    return _first_lines(spark, path, table).select(
+    return _summarize_lines(spark, path, table).select(
         "_file",
+        "sound",
+        "widest",
         (unpaired_lines > 0).alias("multiline"),
         F.size("header").alias("width"),
         F.array(*positions.values()).alias("positions"),
