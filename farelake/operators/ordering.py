@@ -8,10 +8,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.functions.hashing import row_hash
 from farelake.session import task_slots
 from farelake.sources.storage import checkpointed
 
 COPIES_PER_TASK = 1_000_000
+FREQUENT_SHARE = 0.001
 
 
 def running_totals(
@@ -104,3 +106,20 @@ def number_copies(rows: DataFrame, name: str) -> DataFrame:
         .unionByName(hot_runs)
         .select(*rows.columns, F.explode(numbers).alias(name))
     )
+
+
+def number_frequent_copies(rows: DataFrame, name: str) -> DataFrame:
+    """``number_copies`` for each row that is over ``FREQUENT_SHARE`` of the table; others get 1.
+
+    Those others, nearly all rows, are not shuffled. A sketch of fixed size names the candidates and
+    exact counts decide, so the outcome doesn't depend on how the rows are stored.
+    """
+    identity = row_hash(rows.columns)
+    (candidates,) = rows.select(identity.alias("hash")).freqItems(["hash"], FREQUENT_SHARE).first()
+    counts = dict(rows.groupBy(F.when(identity.isin(candidates), identity)).count().collect())
+    least = max(FREQUENT_SHARE * sum(counts.values()), 1)
+    frequent = [value for value, count in counts.items() if value is not None and count > least]
+    if not frequent:
+        return rows.withColumn(name, F.lit(1).cast("bigint"))
+    others = rows.where(~identity.isin(frequent)).withColumn(name, F.lit(1).cast("bigint"))
+    return others.unionByName(number_copies(rows.where(identity.isin(frequent)), name))

@@ -1,40 +1,45 @@
 """Uniform samples and splits of an exact size.
 
 The outcome depends only on the rows' values and the seed, not on their order or partitioning.
-Identical rows are drawn independently of each other.
+Rows are laid out by their hash, and positions in that layout are found by counting alone. So what
+is shuffled follows the number of positions, not the size of the table.
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.hashing import SEED, TEST, TRAIN, row_hash
 from farelake.operators.frames import small_table
-from farelake.operators.ordering import number_copies, number_rows
+from farelake.operators.ordering import number_copies, number_frequent_copies, number_rows
 from farelake.sources.storage import staged
 
-# Rows are hashed into this many buckets. Only the buckets' sizes are ever collected.
+# Rows are first hashed into this many buckets. Only the buckets' sizes are ever collected.
 BUCKETS = 2**16
+# Buckets are divided further until they hold no more than this many distinct rows per position.
+ROWS_PER_POSITION = 256
 
 
 def draw_rows(rows: DataFrame, size: int, replace: bool = False, seed: int = SEED) -> DataFrame:
     """``size`` uniformly drawn rows, numbered as ``draw``; all rows if there are too few.
 
-    Rows are laid out by hash bucket, and positions in that layout are drawn. One pass counts the
-    buckets, and a second shuffles only the buckets that a position fell into.
+    Identical rows are drawn independently of each other.
     """
-    bucketed = rows.withColumn("_bucket", F.pmod(row_hash(rows.columns, seed), BUCKETS))
-    buckets, starts, total = _bucket_layout(bucketed)
-    draws = size if replace and total else min(size, total)
-    positions = np.random.default_rng(seed).choice(total, draws, replace=replace)
-    slots = np.searchsorted(starts, positions, side="right") - 1
+
+    def choose(total: int) -> np.ndarray:
+        draws = size if replace and total else min(size, total)
+        return np.random.default_rng(seed).choice(total, draws, replace=replace)
+
+    bucket, homes, offsets = locate(rows, row_hash(rows.columns, seed), choose)
+    bucketed = rows.withColumn("_bucket", bucket)
     picks = F.broadcast(
         small_table(
             rows.sparkSession,
-            zip(range(1, draws + 1), buckets[slots], positions - starts[slots]),
+            zip(range(1, len(homes) + 1), homes, offsets),
             "draw int, _bucket bigint, _offset bigint",
         )
     )
@@ -64,27 +69,25 @@ def exact_split(
 ) -> DataFrame:
     """Add a ``side`` that is ``test`` for exactly ``ceil(test_share * n)`` rows, else ``train``.
 
-    The test side is the start of a layout by hash bucket. Only the one bucket that the boundary
-    runs through needs sorting.
+    The test side is the start of the layout, so a row's hash tells its side. Only the small bucket
+    that the boundary runs through is sorted. The copies of a frequent row are divided between the
+    sides; those of other rows stay together.
     """
-    identity = [*rows.columns, "_copy"]
-    bucket = F.col("_bucket")
-    bucketed = staged(
-        number_copies(rows, "_copy").withColumn(
-            "_bucket", F.pmod(row_hash(identity, seed), BUCKETS)
-        )
-    )
-    buckets, starts, total = _bucket_layout(bucketed)
-    if total == 0:
+
+    def last_test_position(total: int) -> np.ndarray:
+        return np.array(range(math.ceil(total * test_share))[-1:], int)
+
+    numbered = number_frequent_copies(rows, "_copy")
+    order = row_hash(numbered.columns, seed)
+    bucket, homes, offsets = locate(numbered, order, last_test_position)
+    if not len(homes):
         return rows.withColumn("side", F.lit(TRAIN))
-    test_rows = math.ceil(total * test_share)
-    slot = np.searchsorted(starts, test_rows, side="right") - 1
-    boundary, remainder = int(buckets[slot]), test_rows - int(starts[slot])
-
-    shuffled = Window.partitionBy(bucket).orderBy(row_hash(identity, seed), *identity)
-    clear = bucketed.where(bucket != boundary).withColumn("_is_test", bucket < boundary)
-    divided = bucketed.where(bucket == boundary).withColumn(
-        "_is_test", F.row_number().over(shuffled) <= remainder
+    boundary, remainder = int(homes[0]), int(offsets[0]) + 1
+
+    clear = numbered.where(bucket != boundary).withColumn("_is_test", bucket < boundary)
+    close = number_copies(staged(numbered.where(bucket == boundary)), "_tie")
+    divided = number_rows(close, "_row", [order, *close.columns]).select(
+        *numbered.columns, (F.col("_row") <= remainder).alias("_is_test")
     )
     side = F.when(F.col("_is_test"), TEST).otherwise(TRAIN)
     return clear.unionByName(divided).select(*rows.columns, side.alias("side"))
@@ -106,8 +109,45 @@ def consecutive_folds(rows: DataFrame, order_by: str, folds: int) -> DataFrame:
     return numbered.select(*rows.columns, sum(folds_passed, F.lit(1)).alias("fold"))
 
 
-def _bucket_layout(bucketed: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
-    """The filled buckets in order, the position at which each starts, and the number of rows."""
-    sizes = bucketed.groupBy("_bucket").count().toArrow().sort_by("_bucket")
-    counts = sizes["count"].to_numpy()
-    return sizes["_bucket"].to_numpy(), np.cumsum(counts) - counts, int(counts.sum())
+def locate(
+    rows: DataFrame, order: Column, choose: Callable[[int], np.ndarray]
+) -> tuple[Column, np.ndarray, np.ndarray]:
+    """Find the positions that ``choose`` picks among n rows in the order of a 64-bit hash.
+
+    Returns a row's bucket, which is the hash's leading bits, and each position's bucket and offset
+    in it. Each pass counts only inside the buckets that were hit, and takes on more bits.
+    """
+    shift = 64 - (BUCKETS.bit_length() - 1)
+    buckets, starts, total, loads = _count_buckets(rows, order, shift)
+    positions = choose(total)
+    allowed = max(BUCKETS, ROWS_PER_POSITION * len(positions))
+    while True:
+        slots = np.searchsorted(starts, positions, side="right") - 1
+        homes, offsets, hit = buckets[slots], positions - starts[slots], np.unique(slots)
+        if loads[hit].sum() <= allowed:
+            return F.shiftright(order, shift), homes, offsets
+        wanted = F.broadcast(small_table(rows.sparkSession, zip(buckets[hit]), "_bucket bigint"))
+        inside = rows.join(wanted, F.shiftright(order, shift) == F.col("_bucket"), "left_semi")
+        bits = min(shift, (allowed // len(hit)).bit_length() - 1)
+        shift -= bits
+        buckets, starts, _, loads = _count_buckets(inside, order, shift)
+        positions = starts[np.searchsorted(buckets, homes << bits)] + offsets
+
+
+def _count_buckets(
+    rows: DataFrame, order: Column, shift: int
+) -> tuple[np.ndarray, np.ndarray, int, np.ndarray]:
+    """The filled buckets in order, where each starts, the number of rows, and each one's load.
+
+    A bucket's load is its number of rows, or 1 if they are all copies of one.
+    """
+    load = F.when(F.min("hash") == F.max("hash"), 1).otherwise(F.count("*"))
+    sizes = (
+        rows.select(order.alias("hash"))
+        .groupBy(F.shiftright("hash", shift).alias("bucket"))
+        .agg(F.count("*").alias("rows"), load.alias("load"))
+        .toArrow()
+        .sort_by("bucket")
+    )
+    buckets, counts, loads = (column.to_numpy() for column in sizes.columns)
+    return buckets, np.cumsum(counts) - counts, int(counts.sum()), loads

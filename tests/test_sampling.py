@@ -3,11 +3,19 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.operators.sampling import consecutive_folds, draw_rows, exact_split, sample_rows
-from farelake.plans.dashboards import distance_price_series
+from farelake.operators.ordering import number_frequent_copies
+from farelake.operators.sampling import (
+    consecutive_folds,
+    draw_rows,
+    exact_split,
+    locate,
+    sample_rows,
+)
+from farelake.plans.dashboards import distance_price_series, insights_dashboard
 from farelake.plans.exploration import sample_flights
 from farelake.plans.features import train_test_split
 from farelake.sources.tables import read_table
@@ -80,6 +88,25 @@ def test_the_split_is_exact_when_its_boundary_divides_a_bucket(spark, monkeypatc
         assert (sides["test"], sides.total()) == (math.ceil(rows / 5), rows)
 
 
+@pytest.mark.parametrize("rows", [10_000, 1_000_000])
+def test_the_rows_to_shuffle_follow_the_sample_size_and_not_the_table(spark, monkeypatch, rows):
+    monkeypatch.setattr("farelake.operators.sampling.BUCKETS", 16)
+    monkeypatch.setattr("farelake.operators.sampling.ROWS_PER_POSITION", 32)
+    table = spark.range(rows).select(F.xxhash64(F.greatest("id", F.lit(rows // 3))).alias("hash"))
+    positions = np.linspace(0, rows - 1, 20).astype(int)
+    bucket, homes, offsets = locate(table, F.col("hash"), lambda total: positions)
+    hit = table.withColumn("bucket", bucket).where(F.col("bucket").isin(homes.tolist())).toPandas()
+    assert hit.hash.nunique() <= 32 * len(positions)
+    found = [np.sort(hit.hash[hit.bucket == home])[offset] for home, offset in zip(homes, offsets)]
+    assert found == list(np.sort(table.toPandas().hash)[positions])
+
+
+def test_only_the_copies_of_frequent_rows_are_numbered(spark):
+    rows = spark.range(10_000).select(F.least(F.col("id") % 5000, F.lit(4980)).alias("value"))
+    expected = [(value, 1) for value in range(4980)] * 2 + [(4980, n) for n in range(1, 41)]
+    assert tuples(number_frequent_copies(rows, "copy")) == sorted(expected)
+
+
 def test_folds_are_consecutive_and_even(flights, any_scale):
     tickets = sorted(row[0] for row in tuples(flights))
     size, longer = divmod(len(tickets), 5)
@@ -100,6 +127,12 @@ def test_scatter_series_hold_sorted_points_of_their_type(spark, medium_data):
         assert count / 5000 == pytest.approx(available / len(table), abs=0.03)
 
 
+def test_the_insights_page_saves_the_scatter_series(spark, small_data, tmp_path):
+    insights_dashboard(spark, small_data, tmp_path)
+    saved = spark.read.parquet(str(tmp_path / "distance_price_series"))
+    assert tuples(saved) == tuples(distance_price_series(spark, small_data)) != []
+
+
 def test_a_type_without_points_keeps_its_series(spark, awkward_data):
     assert ("standby", 0, []) in tuples(distance_price_series(spark, awkward_data))
 
