@@ -31,7 +31,7 @@ Learner = Callable[[TrainingSet], Model]
 def fit_and_measure(learner: Learner, data: TrainingSet) -> Model:
     """Fit on the train side, and return the model with its ``metrics`` on the test side."""
     model = learner(data)
-    measured = measure(data.task, model.predict_distinct(data.test)).first()
+    measured = measure(data.task, model.predict(data.test)).first()
     return replace(model, metrics=measured.asDict())
 
 
@@ -78,7 +78,7 @@ def cross_validate(learner: Learner, data: TrainingSet, folds: int = FOLDS) -> D
 
 def fit_plot(model: Model, test: DataFrame, points: int = FIT_PLOT_POINTS) -> DataFrame:
     """Held-out flights drawn with replacement and priced, with the range of all actual prices."""
-    rows = staged(test.select("flight_id", "price", *model.task.inputs))
+    rows = test.select("flight_id", "price", *model.task.inputs)
     return model.predict(draw_rows(rows, points, replace=True)).select(
         "draw",
         "flight_id",

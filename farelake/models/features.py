@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.errors import BadInputError
 from farelake.functions.hashing import TEST, TRAIN, holdout_side
 from farelake.models.encoding import CategoryCodes
 from farelake.models.tasks import CODE_COLUMNS, Task
@@ -99,7 +100,7 @@ class TrainingSet:
         """Fail unless each of the sides has rows."""
         for side in sides:
             if self.sizes[f"{side}_rows"] == 0:
-                raise ValueError(f"The {side} side of the {self.task.name} examples is empty")
+                raise BadInputError(f"The {side} side of the {self.task.name} examples is empty")
 
 
 def fit_scales(rows: DataFrame, columns: tuple[str, ...]) -> dict[str, Scale]:

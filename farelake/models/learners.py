@@ -2,42 +2,42 @@
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.hashing import SEED, TRAIN
+from farelake.errors import BadInputError
+from farelake.functions.hashing import SEED, TRAIN, row_hash
 from farelake.models.features import TrainingSet
 from farelake.models.model import Model, with_feature_vector
 from farelake.models.tasks import Task
-from farelake.session import concurrently, task_slots
+from farelake.operators.ordering import number_frequent_copies
+from farelake.session import concurrently
 from farelake.sources.storage import checkpointed
 
 FOREST_TREES = 100
-# A tree of unlimited depth grows with its training set, yet must fit into every scoring task.
-# Each level beyond this one nearly doubles a forest's size and fitting time.
-DEPTH_CAP = 10
-# Candidate thresholds per feature: enough to separate any two neighbouring cities.
-SPLIT_BINS = 64
+# A tree of unlimited depth grows with its training set, yet a whole forest must fit into one JVM.
+# Each level beyond this one makes a forest more than half as large again.
+DEPTH_CAP = 14
+# Candidate thresholds per feature: enough to separate any two routes by distance.
+SPLIT_BINS = 512
 # A forest is grown as this many groups of trees at once. MLlib grows one level per job and then
 # updates its trees on a single thread; with several groups the executors always have work.
-FOREST_GROUPS = 4
-
-_MIN_TASKS = 2
-_MIN_CELLS_PER_TASK = 40_000
-_MAX_CELLS_PER_TASK = 250_000
+FOREST_GROUPS = 8
+# Every task ships a histogram for each open node, whatever its size, so few large tasks are best.
+ROWS_PER_TASK = 250_000
 
 
 def fit_least_squares(data: TrainingSet) -> Model:
-    """Ordinary least squares with an intercept, from the normal equations."""
+    """Ordinary least squares with an intercept, from the normal equations in one pass."""
+    data.require(TRAIN)
     # The iteration limits only matter when collinear features make MLlib fall back to L-BFGS.
-    learner = LinearRegression(weightCol="weight", solver="normal", maxIter=1000, tol=1e-14)
-    with weighted_cells(data) as cells:
-        member = learner.fit(cells)
+    learner = LinearRegression(labelCol=data.task.target, solver="normal", maxIter=1000, tol=1e-14)
+    member = learner.fit(with_feature_vector(data.train, data.task))
     return Model(data.featurizer, [member], [1.0], {"model_type": "LinearRegression"})
 
 
@@ -47,7 +47,7 @@ def fit_logistic(data: TrainingSet, max_iterations: int = 500) -> Model:
         totals = cells.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label")))
         rows, positives = totals.first()
         if not 0 < positives < rows:
-            raise ValueError(f"The train side needs both {' and '.join(data.task.classes)} rows")
+            raise BadInputError(f"The train side needs both {' and '.join(data.task.classes)} rows")
         # MLlib averages the loss over the rows, so the penalty is divided by their number too.
         member = LogisticRegression(
             weightCol="weight",
@@ -63,7 +63,10 @@ def fit_logistic(data: TrainingSet, max_iterations: int = 500) -> Model:
 def fit_forest(
     data: TrainingSet, trees: int = FOREST_TREES, max_depth: int = DEPTH_CAP, seed: int = SEED
 ) -> Model:
-    """A random forest. A split tries all features in a regression, else their square root."""
+    """A random forest, each of whose trees has its own bootstrap of the train rows.
+
+    A split tries all features in a regression, else their square root.
+    """
     learner_type = RandomForestClassifier if data.task.classes else RandomForestRegressor
     groups = max(1, min(FOREST_GROUPS, trees // 2))
     sizes = [len(range(group, trees, groups)) for group in range(groups)]
@@ -73,15 +76,14 @@ def fit_forest(
             maxDepth=max_depth,
             maxBins=SPLIT_BINS,
             featureSubsetStrategy="sqrt" if data.task.classes else "all",
-            weightCol="weight",
             # MLlib adds the partition number to the seed, so the groups' seeds lie far apart.
             seed=seed + (group << 20),
         )
         for group, size in enumerate(sizes)
     ]
-    with weighted_cells(data, concurrent_fits=groups) as cells:
-        fits = [partial(learner.fit, cells) for learner in learners]
-        members = concurrently(cells.sparkSession, fits)
+    with single_rows(data) as rows:
+        fits = [partial(learner.fit, rows) for learner in learners]
+        members = concurrently(rows.sparkSession, fits)
     settings = {
         "model_type": learner_type.__name__,
         "n_estimators": trees,
@@ -103,10 +105,15 @@ def fit_boosting(
     max_depth: int = 5,
     seed: int = SEED,
 ) -> Model:
-    """Gradient-boosted regression trees under squared error, without early stopping."""
+    """Gradient-boosted regression trees under squared error, without early stopping.
+
+    MLlib starts from a first tree at full weight, not from the mean. Every later tree adds
+    ``learning_rate`` of the residual that it explains.
+    """
     learner = GBTRegressor(
         maxIter=trees,
-        stepSize=learning_rate,
+        # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
+        stepSize=learning_rate / 2,
         maxDepth=max_depth,
         maxBins=SPLIT_BINS,
         weightCol="weight",
@@ -124,51 +131,39 @@ def fit_boosting(
     return Model(data.featurizer, [member], [1.0], settings)
 
 
-@contextmanager
-def weighted_cells(data: TrainingSet, concurrent_fits: int = 1) -> Iterator[DataFrame]:
-    """The train side with rows of equal features merged into one weighted row.
+def single_rows(data: TrainingSet) -> AbstractContextManager[DataFrame]:
+    """The train side row by row, as a bootstrap has to draw it."""
+    data.require(TRAIN)
+    rows = data.train.select(*data.task.inputs, F.col(data.task.target).alias("label"), "flight_id")
+    return _laid_out(number_frequent_copies(rows, "copy"), data.sizes["train_rows"], data.task)
+
 
-    No model can separate such rows, and its best fit depends only on their number and their mean
-    target or class. So learners make their many passes over the distinct cells, whose number
-    levels off as flights grow. A forest's bootstrap then draws cells rather than rows.
+def weighted_cells(data: TrainingSet) -> AbstractContextManager[DataFrame]:
+    """The train side with rows of equal features and label merged into one weighted row.
 
-    The cells are partitioned and sorted by value, so the same rows give the same model whatever
-    files they came in, and a recomputed partition gets the same bootstrap.
+    A learner that draws nothing at random fits these exactly as it would the rows, and makes its
+    many passes over fewer of them.
     """
     data.require(TRAIN)
-    task = data.task
-    merged = checkpointed(_merge_equal_rows(data.train, task))
-    laid_out = merged.repartition(
-        _partitions(merged, concurrent_fits), F.xxhash64(*task.inputs)
-    ).sortWithinPartitions(*task.inputs, "label")
+    equal_rows = data.train.groupBy(*data.task.inputs, F.col(data.task.target).alias("label"))
+    cells = checkpointed(equal_rows.agg(F.count("*").alias("weight")))
+    return _laid_out(cells, cells.count(), data.task, "weight")
+
+
+@contextmanager
+def _laid_out(rows: DataFrame, count: int, task: Task, *more: str) -> Iterator[DataFrame]:
+    """The rows as MLlib takes them, cached, partitioned and sorted by value.
+
+    The same rows thus give the same model whatever the files and the cluster, and a recomputed
+    partition gets the same bootstrap.
+    """
+    spread = rows.repartition(math.ceil(count / ROWS_PER_TASK), row_hash(rows.columns))
     # Declaring the classes keeps both of them in the model even if the rows show only one.
     classes = {"ml_attr": {"type": "nominal", "vals": task.classes}} if task.classes else {}
     label = F.col("label").cast("double").alias("label", metadata=classes)
-    cells = with_feature_vector(laid_out, task).select("features", label, "weight")
+    ordered = with_feature_vector(spread.sortWithinPartitions(*rows.columns), task)
+    cached = ordered.select("features", label, *more).persist()
     try:
-        yield cells.persist()
+        yield cached
     finally:
-        cells.unpersist()
-
-
-def _merge_equal_rows(rows: DataFrame, task: Task) -> DataFrame:
-    weight = F.count("*").alias("weight")
-    if task.classes:
-        return rows.groupBy(*task.inputs, F.col(task.target).alias("label")).agg(weight)
-    return rows.groupBy(*task.inputs).agg(_stable_mean(task.target).alias("label"), weight)
-
-
-def _stable_mean(column: str) -> Column:
-    """A mean that doesn't depend on the order of addition; its last bit can decide a tied split.
-
-    Whole millionths add up exactly.
-    """
-    return F.avg(F.rint(F.col(column) * 1e6)) / 1e6
-
-
-def _partitions(cells: DataFrame, concurrent_fits: int) -> int:
-    """Few, large partitions: each one ships a histogram for every open node, whatever its size."""
-    count = cells.count()
-    slots = task_slots(cells.sparkSession) // concurrent_fits
-    worthwhile = min(math.ceil(count / _MIN_CELLS_PER_TASK), slots)
-    return max(_MIN_TASKS, worthwhile, math.ceil(count / _MAX_CELLS_PER_TASK))
+        cached.unpersist()

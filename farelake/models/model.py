@@ -1,6 +1,5 @@
 """A fitted model: how it predicts, and how it is saved and loaded as one unit."""
 
-import json
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -22,11 +21,10 @@ from farelake.models.encoding import CategoryCodes
 from farelake.models.features import Featurizer, Scale
 from farelake.models.metadata import describe_model, read_metadata, write_metadata
 from farelake.models.tasks import TASKS, Task
-from farelake.operators.joins import join_lookup
-from farelake.session import concurrently, task_slots
-from farelake.sources.storage import checkpointed, join_path, read_text, write_text
+from farelake.session import concurrently
+from farelake.sources.manifests import read_manifest, write_manifest
+from farelake.sources.storage import join_path
 
-_MANIFEST = "manifest.json"
 _SLOTS = ("a", "b")
 _MEMBER_TYPES = {
     member_type.__name__: member_type
@@ -77,22 +75,6 @@ class Model:
         complete = ~F.array_contains(F.array(*map(F.isnull, self.task.inputs)), True)
         return scored.select(*rows.columns, F.when(complete, mean).alias("prediction"))
 
-    def predict_distinct(self, rows: DataFrame) -> DataFrame:
-        """The same as ``predict``, but each distinct input is scored once and joined back.
-
-        Walking a hundred trees costs far more than a join, and however many flights there are,
-        they repeat the same routes, classes and days. Sorted inputs also walk the same branches.
-        """
-        inputs = list(self.task.inputs)
-        distinct = (
-            rows.select(*inputs)
-            .dropna()
-            .distinct()
-            .repartition(task_slots(rows.sparkSession), F.xxhash64(*inputs))
-            .sortWithinPartitions(*inputs)
-        )
-        return join_lookup(rows, checkpointed(self.predict(distinct)), inputs, "left")
-
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity decrease, averaged over a tree model's trees."""
         per_member = [member.featureImportances.toArray() for member in self.members]
@@ -102,10 +84,10 @@ class Model:
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the model at ``path``, with its encoders, scales, metrics and metadata.
 
-        The files go into whichever of two slots is not in use, and the manifest is then pointed at
+        The files go into whichever of two slots is not in use, and a new manifest then points at
         it. Until that last step, readers get the previous model whole, also if the save fails.
         """
-        current = _read_manifest(spark, path).get("slot")
+        current = read_manifest(spark, path).get("slot")
         slot = next(name for name in _SLOTS if name != current)
         folder = join_path(path, slot)
         concurrently(
@@ -129,7 +111,7 @@ class Model:
             "settings": self.settings,
             "metrics": self.metrics,
         }
-        write_text(spark, join_path(path, _MANIFEST), json.dumps(manifest, indent=2))
+        write_manifest(spark, path, manifest)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Model":
@@ -151,7 +133,7 @@ class Model:
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
         """Whether a save to ``path`` has completed."""
-        return bool(_read_manifest(spark, path))
+        return bool(read_manifest(spark, path))
 
     @staticmethod
     def saved_metadata(spark: SparkSession, path: str) -> DataFrame:
@@ -167,12 +149,8 @@ def with_feature_vector(rows: DataFrame, task: Task) -> DataFrame:
     return assembler.transform(rows)
 
 
-def _read_manifest(spark: SparkSession, path: str) -> dict[str, Any]:
-    return json.loads(read_text(spark, join_path(path, _MANIFEST)) or "{}")
-
-
 def _require_manifest(spark: SparkSession, path: str) -> dict[str, Any]:
-    manifest = _read_manifest(spark, path)
+    manifest = read_manifest(spark, path)
     if not manifest:
         raise FileNotFoundError(f"There is no complete model at {path}")
     return manifest

@@ -16,9 +16,7 @@ from farelake.models.tasks import GENDER, PRICE, Task, task_examples
 from farelake.session import concurrently
 from farelake.sources.storage import join_path
 from farelake.sources.tables import read_table
-from farelake.workspace import Workspace
-
-DEPTH_SETTING = "spark.farelake.forest.maxDepth"
+from farelake.workspace import DEPTH_SETTING, Workspace
 
 _writer_locks = {}
 
@@ -83,7 +81,7 @@ def held_out_examples(workspace: Workspace, task: Task) -> DataFrame:
 
 def held_out_predictions(workspace: Workspace, model: Model) -> DataFrame:
     """The test side, featurized with the model's own codes and scales, with its ``prediction``."""
-    return model.predict_distinct(model.featurizer.apply(held_out_examples(workspace, model.task)))
+    return model.predict(model.featurizer.apply(held_out_examples(workspace, model.task)))
 
 
 def _writer_lock(path: str) -> AbstractContextManager:

@@ -58,7 +58,7 @@ def quote_cards(model: Model, requests: DataFrame) -> DataFrame:
 def price_flights(model: Model, flights: DataFrame) -> DataFrame:
     """Every flight's predicted price and residual. It needs a date, a duration and a distance."""
     prediction = F.col("prediction")
-    return model.predict_distinct(model.featurizer.apply(with_calendar(flights))).select(
+    return model.predict(model.featurizer.apply(with_calendar(flights))).select(
         "flight_id",
         "price",
         prediction.isNotNull().alias("scored"),

@@ -108,6 +108,6 @@ def _coefficients(model: Model) -> dict[str, float]:
 
 
 def _held_out_prices(model: Model, data: TrainingSet) -> DataFrame:
-    return model.predict_distinct(data.test).select(
+    return model.predict(data.test).select(
         "flight_id", "price", F.col("prediction").alias("predicted_price")
     )

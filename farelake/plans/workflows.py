@@ -10,6 +10,7 @@ from typing import Any, TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.errors import BadInputError
 from farelake.functions.hashing import TEST, TRAIN
 from farelake.functions.rows import as_rows
 from farelake.models import evaluation, learners, metrics
@@ -119,13 +120,14 @@ def full_study_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def with_retries(stage: Callable[..., T], workspace: Workspace, *arguments: Any) -> T:
     """Run a stage, and up to ``RETRIES`` more times if it fails.
 
-    An absent, empty or malformed input would only fail again, so it is reported at once.
+    An empty or malformed input would only fail again, so it is reported at once. An absent one may
+    just be late.
     """
     delay = float(workspace.spark.conf.get(RETRY_DELAY_SETTING, "10"))
     for _ in range(RETRIES):
         try:
             return stage(workspace, *arguments)
-        except (FileNotFoundError, ValueError):
+        except BadInputError:
             raise
         except Exception:
             _log.exception("Stage %s failed; retrying in %s seconds", stage.__name__, delay)
@@ -206,7 +208,7 @@ def _study_genders(workspace: Workspace) -> tuple[Model, dict[str, Any]]:
     data = read_training_set(workspace.spark, workspace.data_dir, GENDER)
     model = retrain(workspace, data)
     matrix = workspace.publish(
-        "gender_confusion_matrix", evaluation.confusion(GENDER, model.predict_distinct(data.test))
+        "gender_confusion_matrix", evaluation.confusion(GENDER, model.predict(data.test))
     )
     report = metrics.classification_report(matrix, GENDERS)
     workspace.publish("gender_classification_report", report)

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.session import is_local
 
@@ -55,12 +56,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def modified_at(spark: SparkSession, path: str) -> int | None:
-    """When a file or folder last changed, in epoch milliseconds; None if it is absent."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return None
-    return file_system.getFileStatus(location).getModificationTime()
+def files_digest(spark: SparkSession, paths: list[str]) -> str:
+    """A hash of the name, size and time of every file at or below the paths. None is read."""
+    present = [path for path in paths if exists(spark, path)]
+    files = spark.read.format("binaryFile").load(present, recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(F.zeroifnull(digest))).first()[0]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -78,6 +79,10 @@ def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return ""
+    # A local file that is half written doesn't match its checksum file yet.
+    checksummed = spark._jvm.org.apache.hadoop.fs.ChecksumFileSystem._java_lang_class
+    if checksummed.isInstance(file_system):
+        file_system = file_system.getRawFileSystem()
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -1,14 +1,18 @@
 """Where a job reads its inputs and leaves its results."""
 
-import hashlib
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.sources.storage import join_path, modified_at, scratch_folder, shared_folder
+from farelake.sources.storage import files_digest, join_path, scratch_folder, shared_folder
 from farelake.sources.tables import read_table, replace_table
 
-_TRAINING_FILES = ("flights.parquet", "flights.csv", "users.parquet", "users.csv")
+DEPTH_SETTING = "spark.farelake.forest.maxDepth"
+
+_TRAINING_FILES = [
+    f"{table}.{kind}" for table in ("flights", "users") for kind in ("parquet", "json", "csv")
+]
 
 
 @dataclass(frozen=True)
@@ -18,7 +22,7 @@ class Workspace:
     spark: SparkSession
     data_dir: str
     out_dir: str
-    model_dir: str
+    given_model_dir: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> "Workspace":
@@ -27,21 +31,26 @@ class Workspace:
         Without one, a job writes to a new folder below ``spark.checkpoint.dir``, and shares only
         the served models with the other jobs that this application runs on the same input.
         """
-        if out_dir is not None:
-            return cls(spark, str(data_dir), str(out_dir), join_path(out_dir, "models"))
-        changes = [modified_at(spark, join_path(data_dir, name)) for name in _TRAINING_FILES]
-        digest = hashlib.sha256(f"{data_dir} {changes}".encode()).hexdigest()[:16]
-        model_dir = join_path(shared_folder(spark), f"models-{digest}")
-        return cls(spark, str(data_dir), scratch_folder(spark), model_dir)
+        if out_dir is None:
+            return cls(spark, str(data_dir), scratch_folder(spark))
+        return cls(spark, str(data_dir), str(out_dir), join_path(out_dir, "models"))
 
     @classmethod
     def for_models(
         cls, spark: SparkSession, data_dir: str, model_dir: str | None = None
     ) -> "Workspace":
         """For a job that uses the models in ``model_dir`` but only returns its result."""
-        if model_dir is None:
-            return cls.open(spark, data_dir)
-        return cls(spark, str(data_dir), scratch_folder(spark), str(model_dir))
+        return cls(spark, str(data_dir), scratch_folder(spark), model_dir and str(model_dir))
+
+    @cached_property
+    def model_dir(self) -> str:
+        """The given folder, or else one that changes with any training file and with the depth."""
+        if self.given_model_dir:
+            return self.given_model_dir
+        inputs = [join_path(self.data_dir, name) for name in _TRAINING_FILES]
+        depth = self.spark.conf.get(DEPTH_SETTING, "default")
+        name = f"models-{files_digest(self.spark, inputs)}-depth-{depth}"
+        return join_path(shared_folder(self.spark), name)
 
     def table(self, name: str) -> DataFrame:
         """An input table."""

@@ -44,6 +44,16 @@ def as_if_large(spark):
         yield
 
 
+def crash_inside_manifests(patch: pytest.MonkeyPatch) -> None:
+    """Stop every write of a manifest half way."""
+
+    def write_half(spark, path, text):
+        Path(path).write_text(text[: len(text) // 2])
+        raise OSError("made-up crash")
+
+    patch.setattr("farelake.sources.manifests.write_text", write_half)
+
+
 def run_side_by_side(jobs: Iterable, run: Callable[..., DataFrame]) -> dict[Callable, Future]:
     """Each job's finished result as an Arrow table. On small tables one job leaves cores idle."""
     with ThreadPoolExecutor(max_workers=6) as pool:

@@ -17,7 +17,7 @@ from farelake.operators.frames import small_table
 from farelake.plans import evaluation, training
 from farelake.sources.tables import read_table
 from tests import exact_fits
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, crash_inside_manifests, frame, tuples
 
 fit_few_trees = partial(learners.fit_forest, trees=5, max_depth=4)
 
@@ -74,12 +74,72 @@ def test_baseline_errors_per_segment(spark, small_data):
     assert overall.asDict() == pytest.approx(exact_fits.least_squares_errors(train, test))
 
 
-def test_a_forest_depends_on_neither_file_layout_nor_test_prices(flights):
+def like_flights(spark, count, **columns):
+    """Flights that differ only in the columns given as functions of the ticket number."""
+    usual = dict(origin="Aru", destination="Port", flight_type="economic", agency="North")
+    usual |= dict(user_code=1, price=500.0, duration=1.0, distance=400.0, trip_date="1/2/2021")
+    rows = (
+        usual | {"flight_id": ticket} | {name: value(ticket) for name, value in columns.items()}
+        for ticket in range(count)
+    )
+    return frame(spark, "flights", rows)
+
+
+def distinct_predictions(model, data):
+    return [row[0] for row in tuples(model.predict(data.test).select("prediction").distinct())]
+
+
+def test_a_forest_stays_within_the_prices_of_flights_with_equal_features(spark):
+    flights = like_flights(spark, 5000, price=lambda ticket: 1000.0 + ticket % 2)
+    data = TrainingSet.build(PRICE, usable_flights(flights))
+    (prediction,) = distinct_predictions(learners.fit_forest(data), data)
+    assert prediction == pytest.approx(1000.5, abs=0.05)
+
+
+def test_a_forest_reproduces_prices_that_follow_from_the_type(spark):
+    prices = [1000 + 1e-8, 1100.0, 1200.0]
+    flights = like_flights(
+        spark, 30_000, flight_type=lambda n: f"type {n % 3}", price=lambda n: prices[n % 3]
+    )
+    data = TrainingSet.build(PRICE, usable_flights(flights))
+    assert distinct_predictions(learners.fit_forest(data), data) == pytest.approx(prices, abs=1e-9)
+
+
+def test_a_forest_finds_the_class_share_of_every_large_group(spark):
+    flights = like_flights(
+        spark, 60_000, price=lambda n: 100.0 + n % 20, user_code=lambda n: int(n // 20 % 10 > 0)
+    )
+    users = frame(spark, "users", [(0, "female", 40), (1, "male", 40)])
+    data = TrainingSet.build(GENDER, gender_examples(flights, users))
+    shares = distinct_predictions(learners.fit_forest(data), data)
+    assert (min(shares), max(shares)) == pytest.approx((0.9, 0.9), abs=0.015)
+
+
+def test_a_boosting_step_adds_a_tenth_of_the_residual(spark):
+    flights = like_flights(
+        spark,
+        4000,
+        flight_type=lambda n: f"type {n % 2}",
+        agency=lambda n: f"agency {n // 2 % 2}",
+        price=lambda n: 1000.0 * (n % 2) + 100 * (n // 2 % 2),
+    )
+    data = TrainingSet.build(PRICE, usable_flights(flights))
+    model = learners.fit_boosting(data, trees=2, max_depth=1)
+    # The first stump predicts 50 and 1050, and leaves a residual of 50 either way.
+    assert distinct_predictions(model, data) == pytest.approx([45, 55, 1045, 1055], abs=1.5)
+
+
+def test_a_forest_depends_on_neither_layout_nor_cores_nor_test_prices(
+    flights, configure, monkeypatch
+):
+    monkeypatch.setattr(learners, "ROWS_PER_TASK", 300)
     is_test = holdout_side(F.col("flight_id")) == "test"
     altered_price = F.col("price") * F.when(is_test, 9).otherwise(1)
     altered = flights.repartition(7).withColumn("price", altered_price)
     predictions = []
-    for rows in (flights, altered):
+    for rows, cores in ((flights, 2), (altered, 13)):
+        configure("spark.sql.shuffle.partitions", cores)
+        monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", cores)
         data = TrainingSet.build(PRICE, usable_flights(rows))
         priced = fit_few_trees(data).predict(data.test)
         predictions.append(tuples(priced.select("flight_id", "prediction")))
@@ -130,7 +190,7 @@ def test_a_reloaded_model_predicts_the_same(spark, awkward_data, tmp_path, any_s
     assert (reloaded.metrics, reloaded.settings) == (model.metrics, model.settings)
     examples = read_examples(spark, awkward_data, GENDER)
     assert tuples(reloaded.score(examples).select("flight_id", "prediction")) == tuples(
-        model.predict_distinct(data.rows).select("flight_id", "prediction")
+        model.predict(data.rows).select("flight_id", "prediction")
     )
 
 
@@ -144,6 +204,10 @@ def test_an_interrupted_save_leaves_the_previous_model(spark, flights, tmp_path)
         patch.setattr("farelake.models.model.write_metadata", lambda *_: 1 / 0)
         forest.save(spark, path)
     assert Model.load(spark, path).settings == linear.settings
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        crash_inside_manifests(patch)
+        forest.save(spark, path)
+    assert Model.load(spark, path).settings == linear.settings
     forest.save(spark, path)
     assert Model.load(spark, path).settings == forest.settings
 

@@ -1,13 +1,15 @@
 """The jobs that fit several full-size models, judged against the exact baselines."""
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from farelake.cli import run_job
+from farelake.models.learners import DEPTH_CAP
 from farelake.models.model import Model
 from farelake.models.tasks import PRICE
-from farelake.plans.evaluation import outlier_effect_on_price_model
+from farelake.plans.evaluation import outlier_effect_on_price_model, price_cross_validation
 from farelake.plans.experiments import gender_experiments, price_experiments, run_comparison
 from farelake.plans.exploration_sql import EXPLORATION_REPORT
 from farelake.plans.recommendations_sql import NORMALIZED_RECOMMENDATIONS
@@ -18,6 +20,7 @@ from tests.support import assert_matches_sql, run_side_by_side, stored, tuples
 
 JOBS = (
     full_study_run,
+    price_cross_validation,
     price_experiments,
     price_boosted_predictions,
     outlier_effect_on_price_model,
@@ -46,6 +49,15 @@ def test_tree_models_beat_least_squares_on_held_out_flights(result_of, small_dat
     assert rmse < exact_fits.least_squares_errors(train, test)["rmse"] / 2
 
 
+def test_each_fold_of_the_cross_validation_beats_least_squares(result_of, small_data):
+    rows = pd.concat(exact_fits.price_sides(small_data)).sort_values("flight_id", ignore_index=True)
+    folds = result_of(price_cross_validation).to_pandas().sort_values("fold")
+    runs = np.array_split(np.arange(len(rows)), 5)
+    assert list(folds.test_rows) == [len(positions) for positions in runs]
+    for r2, positions in zip(folds.r2, runs):
+        assert r2 > exact_fits.least_squares_errors(rows.drop(positions), rows.loc[positions])["r2"]
+
+
 def test_the_effect_of_outliers(result_of, small_data):
     train, test = exact_fits.price_sides(small_data)
     q1, q3 = np.quantile(stored(small_data, "flights")["price"].drop_null(), [0.25, 0.75])
@@ -96,7 +108,7 @@ def test_price_experiments_are_logged_as_returned(spark, result_of, outputs, sma
     assert tuples(result.select(["run_name", "depth_cap", "registered_name"])) == [
         ("GradientBoosting", None, None),
         ("LinearRegression_Baseline", None, None),
-        ("RandomForest_n100_BEST", 10, "FlightPricePredictor"),
+        ("RandomForest_n100_BEST", DEPTH_CAP, "FlightPricePredictor"),
         ("RandomForest_n50", None, None),
     ]
     logged = run_comparison(spark, log).select("run_name", "experiment", "rmse", "mae", "r2_score")

@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from farelake.models.served import held_out_predictions, served_model
+from farelake.models.serving import price_flights
+from farelake.models.tasks import PRICE
 from farelake.plans import dashboards, experiments, exploration, features, ingestion, serving
-from tests.support import plan_of
+from farelake.workspace import DEPTH_SETTING, Workspace
+from tests.support import as_if_large, plan_of
 
 # HotSpot never compiles a longer method; it would stay interpreted for every row.
 JIT_LIMIT_BYTES = 8000
@@ -61,3 +65,13 @@ def test_outlier_fences_reach_the_scan(spark, small_data, configure):
 )
 def test_grids_and_ranks_need_neither_a_cross_join_nor_a_single_task(spark, small_data, job):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(job(spark, small_data)))
+
+
+def test_prediction_adds_no_shuffle_however_large_the_table(spark, small_data, tmp_path, configure):
+    configure(DEPTH_SETTING, "1")
+    workspace = Workspace.open(spark, small_data, tmp_path)
+    model = served_model(workspace, PRICE)
+    with as_if_large(spark):
+        rescored = price_flights(model, workspace.table("flights"))
+        for scored in (held_out_predictions(workspace, model), rescored):
+            assert not re.search("Exchange|Join", plan_of(scored))

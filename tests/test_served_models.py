@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.cli import run_job
-from farelake.models.served import served_model
+from farelake.models.learners import DEPTH_CAP
+from farelake.models.served import read_examples, served_model
 from farelake.models.serving import OFFER, answer_requests
 from farelake.models.tasks import GENDER, PRICE, usable_flights
 from farelake.plans import evaluation, features_sql, serving, serving_sql, training, workflows
+from farelake.sources.manifests import read_manifest
 from farelake.sources.tables import read_table
 from farelake.streaming import scoring
 from farelake.workspace import Workspace
@@ -43,14 +45,14 @@ def gender_predictions(served):
 
 def test_the_price_forest_beats_least_squares(served, small_data):
     train, test = exact_fits.price_sides(small_data)
-    assert served.price[:4] == (len(train), len(test), 100, 10)
+    assert served.price[:4] == (len(train), len(test), 100, DEPTH_CAP)
     assert served.price.mae <= served.price.rmse
     assert served.price.r2 > max(0.9, exact_fits.least_squares_errors(train, test)["r2"])
 
 
 def test_the_gender_forest_beats_the_commoner_gender(served, small_data):
     train, test = exact_fits.gender_sides(small_data)
-    assert served.gender[:4] == (len(train), len(test), 100, 10)
+    assert served.gender[:4] == (len(train), len(test), 100, DEPTH_CAP)
     assert served.gender.majority_share == pytest.approx(exact_fits.majority_share(test))
     assert served.gender.accuracy > served.gender.majority_share
 
@@ -119,6 +121,24 @@ def test_a_request_with_a_flights_features_gets_its_price(spark, served, small_d
     assert [row.predicted_price for row in answers] == [round(flight.prediction, 2)] * len(origins)
 
 
+def test_a_request_with_an_examples_features_gets_its_probabilities(
+    spark, served, small_data, tmp_path
+):
+    model = served_model(Workspace.open(spark, small_data, served.out), GENDER)
+    examples = model.score(read_examples(spark, small_data, GENDER)).take(50)
+    keys = {"from": "origin", "to": "destination", "flightType": "flight_type", "time": "duration"}
+    keys |= {name: name for name in ("age", "price", "distance", "agency", "month")}
+    requests = [
+        (number, instant(0), json.dumps({key: example[name] for key, name in keys.items()}))
+        for number, example in enumerate(examples)
+    ]
+    inbox = deliver(tmp_path, "gender_requests", requests)
+    answers = served.run(serving.score_gender_requests, inbox)
+    percents = [row.male_percent for row in answers.orderBy("request_id").collect()]
+    assert percents == pytest.approx([100 * example.prediction for example in examples], abs=0.0051)
+    assert len(set(percents)) > 10
+
+
 def test_quote_cards_show_the_answered_price(served, price_answers):
     prices = {row[0]: row[3] for row in tuples(price_answers) if row[1] == 200}
     cards = served.run(serving.price_quote_cards).collect()
@@ -221,8 +241,8 @@ def test_the_performance_page_agrees_with_training(served):
 
 
 def test_a_release_replays_all_requests_and_then_retrains(spark, served, small_data):
-    manifest = served.out / "models" / "price" / "manifest.json"
-    saved_at = manifest.stat().st_mtime_ns
+    model_folder = str(served.out / "models" / "price")
+    saves = read_manifest(spark, model_folder)["number"]
     expected = []
     for endpoint, statement in (
         ("price", serving_sql.VALIDATED_PRICE_REQUESTS),
@@ -232,6 +252,6 @@ def test_a_release_replays_all_requests_and_then_retrains(spark, served, small_d
         cases = {"metadata": 1, "valid": statuses[200], "missing_field": statuses[400]}
         expected += [(endpoint, check, count, 0) for check, count in cases.items()]
     assert_same_rows(served.run(workflows.release_build), expected)
-    assert manifest.stat().st_mtime_ns > saved_at
+    assert read_manifest(spark, model_folder)["number"] == saves + 1
     recorded = spark.read.parquet(str(served.out / "release_metrics"))
     assert tuples(recorded) == [(served.price.rmse, served.price.r2)]
