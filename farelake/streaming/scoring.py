@@ -15,7 +15,6 @@ from farelake.models.serving import answer_requests, with_percent_columns
 from farelake.models.tasks import GENDER, PRICE, Task
 from farelake.models.tracking import REGISTERED_NAMES, RunLog
 from farelake.operators.recommender import RawScoreIndex, Recommender, with_trip_cost
-from farelake.session import task_slots
 from farelake.streaming.runner import read_stream, run_stream
 from farelake.streaming.sinks import AppendTable
 from farelake.workspace import Workspace
@@ -99,12 +98,12 @@ def _serve(workspace: Workspace, task: Task) -> DataFrame:
 
 
 def _answer_stream(workspace: Workspace, name: str, model: Model, **tags: int) -> DataFrame:
-    """Append the model's responses, each with the ``tags`` as columns, to the table ``name``."""
-    spark = workspace.spark
-    # A batch may be a single file, and walking the trees costs far more than moving the requests.
-    requests = read_stream(workspace, f"{model.task.name}_requests")
-    responses = answer_requests(model, requests.repartition(task_slots(spark), "request_id"))
+    """Append the model's responses, each with the ``tags`` as columns, to the table ``name``.
+
+    Requests are answered where they are read, so a batch writes as many files as it has splits.
+    """
+    responses = answer_requests(model, read_stream(workspace, f"{model.task.name}_requests"))
     tagged = responses.select("*", *(F.lit(value).alias(tag) for tag, value in tags.items()))
-    table = AppendTable(spark, workspace.path(name), tagged.schema)
+    table = AppendTable(workspace.spark, workspace.path(name), tagged.schema)
     run_stream(workspace, name, tagged, table.append)
     return table.read()

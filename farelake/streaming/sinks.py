@@ -1,19 +1,22 @@
 """Parquet sinks for ``foreachBatch``.
 
 After a stop, Spark replays the last batch under the same number. Both sinks make that replay
-harmless, so no row is lost or repeated, and both leave a Parquet table that any tool can read.
+harmless, so no row is lost or repeated.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from farelake.session import task_slots
-from farelake.sources.storage import exists, join_path, read_text, write_text
+from farelake.operators.frames import union_all
+from farelake.sources.manifests import read_manifest, write_manifest
+from farelake.sources.storage import exists, join_path
+
+MAX_SEGMENTS = 12
 
 
 @dataclass(frozen=True)
@@ -37,10 +40,11 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, hashed into buckets. A batch rewrites only those it touches.
+    """A table with one row per key, kept as a few Parquet segments that a manifest lists by age.
 
-    ``combine`` reduces stored and incoming rows to one per key. Without it, incoming rows replace
-    stored ones. The first batch fixes the number of ``buckets``, by default to one per task slot.
+    A batch adds its rows as a new segment, so it costs what the batch costs. ``combine`` reduces
+    the segments' rows to one per key on reading; without it, a key's newest row counts. Beyond
+    ``MAX_SEGMENTS`` the youngest are merged, and an older one joins in only once they rival it.
     """
 
     spark: SparkSession
@@ -48,63 +52,62 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
     combine: Callable[[DataFrame], DataFrame] | None = None
-    buckets: int | None = None
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Merge one batch's rows.
+        """Add one batch's rows, at most one per key.
 
-        The merged buckets are first written aside and marked with the batch's number. A replay
-        that finds its mark only copies them again, so a change is never merged twice and a
-        half-copied table is repaired.
+        They count from the moment that the manifest names them together with the batch's number.
+        A replay therefore either finds that number, or starts again with nothing changed.
         """
-        pending_path, mark_path = self._work_path("pending"), self._work_path("pending_batch")
-        if read_text(self.spark, mark_path) == str(batch_id):
+        manifest = read_manifest(self.spark, self.path)
+        if manifest.get("batch") == batch_id:
             # A streaming aggregation only advances its state when its batch is computed.
             changes.write.format("noop").mode("overwrite").save()
-        else:
-            self._write_merged(changes, pending_path)
-            write_text(self.spark, mark_path, str(batch_id))
-        pending = self.spark.read.schema(self._stored_schema).parquet(pending_path)
-        pending.write.option("partitionOverwriteMode", "dynamic").parquet(
-            self.path, mode="overwrite", partitionBy="bucket"
-        )
+            return
+        segments = manifest.get("segments", {})
+        segments |= self._write(changes, taken=[*segments, *manifest.get("retired", [])])
+        retired = _worth_merging(segments)
+        if retired:
+            merged = self._write(self._combined(retired), taken=[*segments])
+            segments = {name: segments[name] for name in segments if name not in retired} | merged
+        state = {"batch": batch_id, "segments": segments, "retired": retired}
+        write_manifest(self.spark, self.path, state)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return _read_if_present(self.spark, self.path, self.schema)
-
-    @property
-    def _stored_schema(self) -> StructType:
-        return StructType([*self.schema, StructField("bucket", IntegerType())])
-
-    def _work_path(self, name: str) -> str:
-        return join_path(f"{self.path}_upserts", name)
-
-    def _bucket_count(self) -> int:
-        path = self._work_path("layout.json")
-        if not read_text(self.spark, path):
-            layout = {"buckets": self.buckets or task_slots(self.spark)}
-            write_text(self.spark, path, json.dumps(layout))
-        return json.loads(read_text(self.spark, path))["buckets"]
-
-    def _write_merged(self, changes: DataFrame, path: str) -> None:
-        bucket = F.pmod(F.xxhash64(*self.key), self._bucket_count()).cast("int")
-        changes.persist()
-        try:
-            touched = changes.agg(F.collect_set(bucket)).first()[0]
-            stored = (
-                _read_if_present(self.spark, self.path, self._stored_schema)
-                .where(F.col("bucket").isin(touched))
-                .drop("bucket")
-            )
-            if self.combine:
-                merged = self.combine(stored.unionByName(changes))
-            else:
-                merged = stored.join(changes, list(self.key), "left_anti").unionByName(changes)
-            bucketed = merged.withColumn("bucket", bucket).hint("rebalance", "bucket")
-            bucketed.write.mode("overwrite").parquet(path)
-        finally:
-            changes.unpersist()
+        return self._combined(list(read_manifest(self.spark, self.path).get("segments", {})))
+
+    def _write(self, rows: DataFrame, taken: Sequence[str]) -> dict[str, int]:
+        """Write a segment to the first folder that is not taken, and return its name and size."""
+        name = next(name for number in count() if (name := f"segment-{number}") not in taken)
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(join_path(self.path, name))
+        return {name: self._stored([name]).count()}
+
+    def _stored(self, names: Sequence[str]) -> DataFrame:
+        paths = (join_path(self.path, name) for name in names)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _combined(self, names: Sequence[str]) -> DataFrame:
+        if len(names) < 2:
+            return self._stored(names)
+        if self.combine:
+            return self.combine(self._stored(names))
+        dated = union_all(
+            self._stored([name]).withColumn("_order", F.lit(at)) for at, name in enumerate(names)
+        )
+        newest = F.max_by(F.struct(*self.schema.names), "_order").alias("_newest")
+        return dated.groupBy(*self.key).agg(newest).select("_newest.*")
+
+
+def _worth_merging(segments: dict[str, int]) -> list[str]:
+    """None while there are few; else the youngest, back to one that is over twice their size."""
+    names, sizes = list(segments), list(segments.values())
+    if len(names) <= MAX_SEGMENTS:
+        return []
+    first = len(names) - 2
+    while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+        first -= 1
+    return names[first:]
 
 
 def _read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A row counts however late it is, so there are no watermarks and nothing is ever final. Where keys
 are few, such as labels and hours, Spark's state store keeps the totals. Where keys grow with the
-data, such as hotels and runs, each batch is reduced on its own and merged into the result table, so
+data, such as hotels and runs, each batch is reduced on its own and added to the result table, so
 that executors hold no state that grows without end.
 """
 
@@ -81,7 +81,7 @@ def stream_latest_run_metrics(
 
 def _mirror(workspace: Workspace, name: str, totals: DataFrame, key: Sequence[str]) -> DataFrame:
     """Upsert the changed rows of a streaming aggregation with few keys into the table ``name``."""
-    table = KeyedTable(workspace.spark, workspace.path(name), totals.schema, key, buckets=1)
+    table = KeyedTable(workspace.spark, workspace.path(name), totals.schema, key)
     run_stream(workspace, name, totals, table.upsert, aggregated=True)
     return table.read()
 

@@ -8,13 +8,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from farelake.models.served import DEPTH_SETTING
 from farelake.operators.frames import small_table
 from farelake.plans import experiments_sql
 from farelake.streaming import cleaning, results_sql, scoring, totals
 from farelake.streaming.runner import BATCH_FILES_SETTING, INTERVAL_SETTING
 from farelake.streaming.sinks import AppendTable, KeyedTable
-from tests.support import assert_matches_sql, deliver, instant, stored, tuples
+from farelake.workspace import DEPTH_SETTING
+from tests.support import (
+    assert_matches_sql,
+    crash_inside_manifests,
+    deliver,
+    instant,
+    stored,
+    tuples,
+)
 
 # Job -> its statement, the tables that arrive bit by bit, and those that are there from the start.
 STREAMS = {
@@ -128,15 +135,46 @@ def test_a_rollover_leaves_earlier_answers_alone(spark, small_data, tmp_path, co
     assert fares[2] > fares[1]
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    rows = spark.range(100).withColumn("value", F.lit(0))
-    KeyedTable(spark, str(tmp_path / "table"), rows.schema, ["id"], buckets=4).upsert(rows, 0)
-    files = set(tmp_path.glob("table/*/*.parquet"))
-
-    reopened = KeyedTable(spark, str(tmp_path / "table"), rows.schema, ["id"], buckets=9)
-    reopened.upsert(small_table(spark, [(7, 1)], "id bigint, value int"), 1)
-    assert len(files) == 4 and len(files & set(tmp_path.glob("table/*/*.parquet"))) == 3
-    assert tuples(reopened.read()) == [(key, int(key == 7)) for key in range(100)]
+def test_a_batch_writes_no_more_files_than_it_reads(spark, awkward_data, tmp_path, configure):
+    configure(DEPTH_SETTING, "1")
+    scoring.stream_price_scoring(spark, awkward_data, tmp_path)
+    written = list(tmp_path.glob("streamed_price_responses/*/*.parquet"))
+    assert 0 < len(written) <= len(os.listdir(f"{awkward_data}/price_requests.parquet"))
+
+
+def add_values(rows):
+    return rows.groupBy("id").agg(F.sum("value").alias("value"))
+
+
+@pytest.mark.parametrize("adding", [False, True])
+def test_small_upserts_leave_the_stored_files_alone(spark, tmp_path, monkeypatch, adding):
+    monkeypatch.setattr("farelake.streaming.sinks.MAX_SEGMENTS", 3)
+    rows = spark.range(1000).withColumn("value", F.lit(0).cast("bigint"))
+    combine = add_values if adding else None
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], combine)
+    table.upsert(rows, 0)
+    files, expected = set(tmp_path.glob("*/*.parquet")), dict.fromkeys(range(1000), 0)
+    for batch in range(1, 8):
+        keys = range(batch % 2, 1000, 50)
+        changes = small_table(spark, [(key, batch) for key in keys], "id bigint, value bigint")
+        table.upsert(changes, batch)
+        expected |= {key: batch + adding * expected[key] for key in keys}
+    assert tuples(table.read()) == list(expected.items())
+    assert files <= set(tmp_path.glob("*/*.parquet")) and len(list(tmp_path.glob("segment-*"))) <= 6
+
+
+def test_an_upsert_that_crashes_in_its_manifest_counts_once_when_replayed(spark, tmp_path):
+    one = small_table(spark, [(1, 1)], "id bigint, value bigint")
+    table = KeyedTable(spark, str(tmp_path), one.schema, ["id"], add_values)
+    for batch in (0, 1):
+        table.upsert(one, batch)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        crash_inside_manifests(patch)
+        table.upsert(one, 2)
+    assert tuples(table.read()) == [(1, 2)]
+    for _ in range(2):
+        table.upsert(one, 2)
+    assert tuples(table.read()) == [(1, 3)]
 
 
 def test_a_replayed_append_keeps_the_rows_first_written(spark, tmp_path):
