@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.operators.recommender import LIST_SIZE, recommend
 from farelake.plans import (
     dashboards,
     evaluation,
@@ -19,6 +20,7 @@ from farelake.plans import (
     workflows,
 )
 from farelake.session import build_session
+from farelake.sources.tables import read_table
 from farelake.streaming import cleaning, scoring, totals
 from farelake.workspace import Workspace
 
@@ -38,6 +40,8 @@ _JOB_MODULES = (
     totals,
 )
 
+_SEARCH = "search_hotels"
+
 Job = Callable[..., DataFrame]
 
 
@@ -67,25 +71,34 @@ def run_job(spark: SparkSession, job: Job, data_dir: str, out_dir: str) -> DataF
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the named job and show the first rows of its result."""
     options = _parser().parse_args(arguments)
-    spark = build_session(f"farelake {options.job.__name__}", dict(options.conf))
-    run_job(spark, options.job, options.input, options.output).show(options.rows, truncate=40)
+    spark = build_session(f"farelake {options.command}", dict(options.conf))
+    if options.command == _SEARCH:
+        bookings = read_table(spark, options.input, "hotels")
+        result = recommend(bookings, options.place, options.budget, options.rows)
+    else:
+        result = run_job(spark, options.job, options.input, options.output)
+    result.show(options.rows, truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--input", required=True, help="folder of the input tables")
-    common.add_argument("--output", required=True, help="folder for tables, models and reports")
-    common.add_argument("--rows", type=int, default=20, help="result rows to show")
     common.add_argument(
         "--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE"
     )
     parser = argparse.ArgumentParser(prog="farelake", description="Travel analytics on Spark.")
-    commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
+    commands = parser.add_subparsers(title="jobs", dest="command", metavar="JOB", required=True)
     for name, job in available_jobs().items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[common], help=summary, description=description)
+        command.add_argument("--output", required=True, help="folder for all that the job writes")
+        command.add_argument("--rows", type=int, default=20, help="result rows to show")
         command.set_defaults(job=job)
+    search = commands.add_parser(_SEARCH, parents=[common], help="Recommend hotels for one search.")
+    search.add_argument("--place", required=True, help="the city to stay in")
+    search.add_argument("--budget", type=float, required=True, help="highest price per night")
+    search.add_argument("--rows", type=int, default=LIST_SIZE, help="hotels to list")
     return parser
 
 

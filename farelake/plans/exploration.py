@@ -104,8 +104,17 @@ def distinct_choices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five flights, in ticket order."""
-    flights = read_table(spark, data_dir, "flights")
-    return top_rows(flights, PREVIEW_ROWS, flights.columns)
+    return _preview(read_table(spark, data_dir, "flights"))
+
+
+def preview_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five hotel bookings, in booking order."""
+    return _preview(read_table(spark, data_dir, "hotels"))
+
+
+def preview_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five users, in the order of their codes."""
+    return _preview(read_table(spark, data_dir, "users"))
 
 
 def sample_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,3 +167,7 @@ def user_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _describe_price_and_age(flights: DataFrame, users: DataFrame) -> DataFrame:
     values = union_all([flights.select("price"), users.select("age")])
     return profiling.describe_exactly(values, values.columns)
+
+
+def _preview(rows: DataFrame) -> DataFrame:
+    return top_rows(rows, PREVIEW_ROWS, rows.columns)

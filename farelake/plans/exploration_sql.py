@@ -44,11 +44,18 @@ FROM (SELECT 'flight_type' AS field, flight_type AS label FROM flights
       UNION SELECT 'place', place FROM hotels)
 WHERE label IS NOT NULL"""
 
-FLIGHT_PREVIEW = f"""
+
+def _preview(table: str) -> str:
+    return f"""
 SELECT row_number() OVER (
-           ORDER BY {", ".join(f"{column} NULLS FIRST" for column in TABLES["flights"])}
+           ORDER BY {", ".join(f"{column} NULLS FIRST" for column in TABLES[table])}
        )::INT AS position, *
-FROM flights QUALIFY position <= 5"""
+FROM {table} QUALIFY position <= 5"""
+
+
+FLIGHT_PREVIEW = _preview("flights")
+HOTEL_PREVIEW = _preview("hotels")
+USER_PREVIEW = _preview("users")
 
 FLIGHT_CALENDAR = f"""
 WITH {DATED}

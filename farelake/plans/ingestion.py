@@ -6,16 +6,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.errors import BadInputError
 from farelake.operators import cleaning, deliveries
 from farelake.operators.cleaning import KEPT, Fences, judge_flights, kept_flights
 from farelake.operators.deliveries import ACCEPTED
 from farelake.operators.frames import on_all_cores, small_table
 from farelake.session import concurrently
 from farelake.sources.csv_files import write_csv
+from farelake.sources.schemas import DELIVERED_HEADERS
 from farelake.sources.storage import staged
 from farelake.sources.tables import read_inputs, read_table
 from farelake.workspace import Workspace
 
+# "true" writes the cleaned CSV under the header names of delivered files, such as userCode.
+DELIVERED_HEADERS_SETTING = "spark.farelake.csv.deliveredHeaders"
+
 
 def ingest_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load flights, hotels and users, refuse an absent or empty one, and record their sizes."""
@@ -84,7 +89,7 @@ def record_input_counts(workspace: Workspace, inputs: Mapping[str, DataFrame]) -
     counts = dict(zip(inputs, counted))
     empty = [name for name, count in counts.items() if count == 0]
     if empty:
-        raise ValueError(f"These inputs have no rows: {', '.join(empty)}")
+        raise BadInputError(f"These inputs have no rows: {', '.join(empty)}")
     sizes = small_table(
         workspace.spark,
         ((name, counts[name], len(rows.columns)) for name, rows in inputs.items()),
@@ -112,10 +117,14 @@ def write_cleaned_flights(workspace: Workspace, flights: DataFrame) -> tuple[Dat
         F.count_if(verdict != KEPT).alias("removed_rows"),
         *(F.count_if(verdict == cause).alias(f"{cause}_rows") for cause in cleaning.REJECTIONS),
     )
+    exported = kept
+    if workspace.spark.conf.get(DELIVERED_HEADERS_SETTING, "false").lower() == "true":
+        sent_as = {column: name for name, column in DELIVERED_HEADERS["flights"].items()}
+        exported = kept.withColumnsRenamed(sent_as)
     *_, counts = concurrently(
         workspace.spark,
         [
-            partial(write_csv, kept, workspace.path("cleaned_flights.csv")),
+            partial(write_csv, exported, workspace.path("cleaned_flights.csv")),
             partial(workspace.publish, "invalid_date_flights", invalid_dates),
             partial(workspace.publish, "cleaning_counts", tally),
         ],

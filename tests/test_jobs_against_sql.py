@@ -37,6 +37,8 @@ STATEMENTS = {
     exploration.describe_numeric: exploration_sql.PRICE_AND_AGE_SUMMARY,
     exploration.distinct_choices: exploration_sql.DISTINCT_CHOICES,
     exploration.preview_flights: exploration_sql.FLIGHT_PREVIEW,
+    exploration.preview_hotels: exploration_sql.HOTEL_PREVIEW,
+    exploration.preview_users: exploration_sql.USER_PREVIEW,
     exploration.flight_calendar: exploration_sql.FLIGHT_CALENDAR,
     exploration.flights_with_users: exploration_sql.FLIGHTS_WITH_USERS,
     exploration.bookings_with_users: exploration_sql.BOOKINGS_WITH_USERS,

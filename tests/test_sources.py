@@ -7,11 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from farelake.errors import BadInputError
 from farelake.plans import ingestion, ingestion_sql
 from farelake.sources import storage
 from farelake.sources.csv_files import write_csv
 from farelake.sources.tables import read_inputs, read_table
-from farelake.workspace import Workspace
+from farelake.workspace import DEPTH_SETTING, Workspace
 from tests.support import assert_matches_sql, assert_same_rows, frame, instant, tuples
 
 # Deliberately troublesome hotel names, made up for the test.
@@ -85,6 +86,34 @@ def test_an_unclosed_quote_is_refused_instead_of_swallowing_rows(spark, tmp_path
         read_table(spark, folder, "users")
 
 
+@pytest.mark.parametrize(
+    ("records", "fault"),
+    [
+        ('1,"male,3\n2,male,4\n3,male,5\n4,"male,6\n5,male,7\n', "broken quoting"),
+        ('1,"ma"le,3\n', "broken quoting"),
+        ("1,fe,male,3\n", "a record with more fields"),
+        ('1,"two\nlines",3,4\n', "a record with more fields"),
+    ],
+)
+def test_a_file_whose_rows_would_be_lost_or_misread_is_named(spark, tmp_path, records, fault):
+    # The broken records are made up for the test.
+    header = "code,gender,age\n"
+    folder = write_files(tmp_path, "users", f'{header}9,"fe\nmale",1\n', header + records)
+    with pytest.raises(BadInputError, match=f"1.csv has {fault}"):
+        read_table(spark, folder, "users")
+
+
+def test_a_clean_file_is_split_beside_one_with_line_breaks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    clean = "".join(f"{code},male,30\n" for code in range(1000))
+    spanning = "".join(f'{code},"a,\n""b",30\n' for code in range(1000, 1400))
+    header = "code,gender,age\n"
+    folder = write_files(tmp_path, "users", header + clean, header + spanning)
+    users = read_table(spark, folder, "users")
+    assert users.where("code < 1000").select(F.spark_partition_id()).distinct().count() > 3
+    assert tuples(users) == [(n, "male" if n < 1000 else 'a,\n"b', 30) for n in range(1400)]
+
+
 def test_requests_can_be_json_lines(spark, tmp_path):
     body = '{"from": "Aru",\n "to"'
     line = {"body": body, "request_id": 7, "received_at": "2025-01-01T03:30:00Z"}
@@ -147,6 +176,25 @@ def test_scratch_data_goes_to_the_configured_folder(spark, small_data, tmp_path)
     assert first.model_dir != Workspace.open(spark, tmp_path).model_dir
 
 
+def test_models_are_not_shared_across_changed_inputs_or_depths(spark, tmp_path, configure):
+    part = tmp_path / "flights.json" / "day=1" / "part.json"
+    part.parent.mkdir(parents=True)
+    folders = []
+    for ticket in (1, 22):
+        part.write_text(json.dumps({"flight_id": ticket}))
+        folders.append(Workspace.open(spark, tmp_path).model_dir)
+    configure(DEPTH_SETTING, "3")
+    assert len({*folders, Workspace.open(spark, tmp_path).model_dir}) == 3
+
+
+def test_the_cleaned_csv_can_have_the_delivered_header(spark, small_data, tmp_path, configure):
+    configure(ingestion.DELIVERED_HEADERS_SETTING, "true")
+    kept = ingestion.preprocess_flights(spark, small_data, tmp_path)
+    written = spark.read.csv(str(tmp_path / "cleaned_flights.csv"), header=True)
+    assert {"userCode", "from", "to", "flightType", "time", "date"} < set(written.columns)
+    assert written.count() == kept.count() and "origin" in kept.columns
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -1,22 +1,25 @@
 """The daily job, the experiment log, and the command line."""
 
+import re
 from collections import Counter
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 
 from farelake import cli
+from farelake.errors import BadInputError
 from farelake.models import learners
 from farelake.models.model import Model
-from farelake.models.served import DEPTH_SETTING, ensure_trained, read_training_set
+from farelake.models.served import ensure_trained, read_training_set
 from farelake.models.tasks import PRICE
 from farelake.plans import dashboards_sql, experiments, ingestion_sql, workflows
 from farelake.session import concurrently
 from farelake.sources.csv_files import write_csv
 from farelake.sources.tables import read_inputs
-from farelake.workspace import Workspace
+from farelake.workspace import DEPTH_SETTING, Workspace
 from tests import exact_fits
-from tests.support import assert_matches_sql, run_sql, tuples
+from tests.support import assert_matches_sql, deliver, run_sql, stored, tuples
 
 
 def written(spark, folder, name):
@@ -71,6 +74,31 @@ def test_a_stage_is_given_up_after_two_retries(spark, tmp_path, configure):
     assert len(attempts) == 3
 
 
+def test_an_input_that_arrives_before_the_second_attempt_is_read(
+    spark, small_data, tmp_path, monkeypatch
+):
+    def wait(seconds):
+        deliver(tmp_path, "users", stored(small_data, "users"))
+
+    monkeypatch.setattr(workflows, "time", SimpleNamespace(sleep=wait))
+    workspace = Workspace.open(spark, tmp_path)
+    assert workflows.with_retries(lambda inputs: inputs.table("users").count(), workspace) == 150
+
+
+@pytest.mark.parametrize(("error", "expected"), [(BadInputError, 1), (ValueError, 3)])
+def test_only_a_bad_input_is_not_retried(spark, tmp_path, configure, error, expected):
+    configure(workflows.RETRY_DELAY_SETTING, "0")
+    attempts = []
+
+    def doomed(workspace):
+        attempts.append(workspace)
+        raise error("made-up failure")
+
+    with pytest.raises(error):
+        workflows.with_retries(doomed, Workspace.open(spark, tmp_path))
+    assert len(attempts) == expected
+
+
 def test_a_repeated_experiment_appends_runs_and_versions(spark, awkward_data, tmp_path):
     workspace = Workspace.open(spark, awkward_data, tmp_path)
     data = read_training_set(spark, awkward_data, PRICE)
@@ -106,6 +134,13 @@ def test_the_command_line_applies_its_settings(spark, awkward_data, tmp_path, co
     assert written(spark, tmp_path, "price_responses").count() > 0
 
 
+def test_the_command_line_answers_one_hotel_search(spark, small_data, capsys):
+    place = Counter(stored(small_data, "hotels")["place"].to_pylist()).most_common(1)[0][0]
+    search = ["--place", place, "--budget", "900", "--rows", "3"]
+    cli.main(["search_hotels", "--input", small_data, *search])
+    assert re.findall(r"^\| +(\d+)\|", capsys.readouterr().out, re.MULTILINE) == ["1", "2", "3"]
+
+
 def test_the_command_line_lists_and_explains_its_jobs(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
