@@ -37,7 +37,7 @@ def all_links(rows, length, percent):
     return [
         (i, j, len(a & b), len(a | b))
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
-        if a and 100 * len(a & b) >= percent * len(a | b)
+        if not a.isdisjoint(b) and 100 * len(a & b) >= percent * len(a | b)
     ]
 
 

@@ -23,11 +23,11 @@ def triples(docs):
     return [tuple(row) for row in docs.select("doc_id", "text", "source").collect()]
 
 
-def test_every_stage_acts_on_all_that_the_one_before_kept(spark, small_data):
-    docs = read_corpus_table(spark, small_data, "documents")
-    *tables, packed = stage_results(spark, docs, small_data)
+def test_every_stage_acts_on_all_that_the_one_before_kept(spark, medium_data):
+    docs = read_corpus_table(spark, medium_data, "documents")
+    *tables, packed = stage_results(spark, docs, medium_data)
     raw, good, distinct, redacted, mixed = map(triples, tables)
-    labels = quality_by_id(spark, small_data)
+    labels = quality_by_id(spark, medium_data)
 
     passed, marked = Counter(labels.get(row[0]) for row in good), Counter(labels.values())
     assert set(good) < set(raw) and passed[1] >= 0.97 * marked[1] and passed[0] <= 0.2 * marked[0]
@@ -43,7 +43,7 @@ def test_every_stage_acts_on_all_that_the_one_before_kept(spark, small_data):
     assert set(mixed) < set(redacted) and 1 < max(Counter(mixed).values()) <= 3
     for held in assert_packs(packed.collect(), mixed, 2048).values():
         assert len({piece.doc_id for piece in held}) == len(held)
-    assert as_bag(corpus_pipeline.run(spark, small_data)) == as_bag(packed)
+    assert as_bag(corpus_pipeline.run(spark, medium_data)) == as_bag(packed)
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
