@@ -14,10 +14,10 @@ from farelake.models.model import Model
 from farelake.models.served import read_examples, read_training_set
 from farelake.models.tasks import GENDER, PRICE, gender_examples, usable_flights
 from farelake.operators.frames import small_table
-from farelake.plans import evaluation, training
+from farelake.plans import evaluation, features, features_sql, training
 from farelake.sources.tables import read_table
 from tests import exact_fits
-from tests.support import assert_same_rows, crash_inside_manifests, frame, tuples
+from tests.support import assert_same_rows, crash_inside_manifests, frame, run_sql, tuples
 
 fit_few_trees = partial(learners.fit_forest, trees=5, max_depth=4)
 
@@ -182,6 +182,21 @@ def test_scales_use_the_population_deviation(spark):
     assert scales["constant"] == (0.1, 1)
 
 
+def test_the_saved_codes_are_the_returned_ones(spark, awkward_data, tmp_path):
+    features.label_codes(spark, awkward_data, tmp_path)
+    saved = spark.read.parquet(str(tmp_path / "label_codes"))
+    expected = run_sql(features_sql.LABEL_CODES, awkward_data)
+    assert_same_rows(saved.select(expected.column_names), expected)
+
+
+def test_the_saved_scales_are_those_of_the_train_side(spark, small_data, tmp_path):
+    features.scaled_gender_features(spark, small_data, tmp_path)
+    rows = run_sql(features_sql.GENDER_TRAINING_SET, small_data).to_pandas()
+    train = rows[rows.side == "train"]
+    expected = [(name, train[name].mean(), train[name].std(ddof=0)) for name in GENDER.features]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "gender_scales")), expected)
+
+
 def test_a_reloaded_model_predicts_the_same(spark, awkward_data, tmp_path, any_scale):
     data = read_training_set(spark, awkward_data, GENDER)
     model = fit_and_measure(fit_few_trees, data)

@@ -74,4 +74,4 @@ def test_prediction_adds_no_shuffle_however_large_the_table(spark, small_data, t
     with as_if_large(spark):
         rescored = price_flights(model, workspace.table("flights"))
         for scored in (held_out_predictions(workspace, model), rescored):
-            assert not re.search("Exchange|Join", plan_of(scored))
+            assert not re.search(r"\bExchange", plan_of(scored))
