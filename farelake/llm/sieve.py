@@ -4,19 +4,19 @@ A text yields a fingerprint every few words, and most are unique. They cross the
 parcels, which costs a fraction of a row each. Only those that may have a partner come out as rows.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from farelake.llm.arrays import by_bytes, byte_slices, runs
+from farelake.llm.arrays import by_bytes, byte_slices, flat_bytes, runs
 from farelake.session import shuffle_partitions
 
 TEXT_BYTES_PER_BATCH = 2 * 2**20
-RECORDS_PER_BUCKET = 500_000
-COPIES_PER_BATCH = 2
+RECORDS_AT_ONCE = 500_000
+WITNESSES = 2
 
 # Records that pass unseen are dealt in turn to buckets with negative numbers.
 _UNSEEN_PER_PARCEL = 256
@@ -39,34 +39,61 @@ def sift(
 
     ``fingerprint`` turns a batch of ``texts`` into records of ``layout``, about ``expected`` in
     all. Keys with the same upper half meet in a bucket, where ``has_partner`` sees them sorted.
-    A batch sends at most ``COPIES_PER_BATCH`` records of a key there and passes the rest unseen, so
-    a hot key can't fill a bucket. ``texts`` must be stored: a retried task then sees equal batches.
+    Of a key that is frequent where it arises, only ``WITNESSES`` records go there and the rest pass
+    unseen. A bucket that overflows all the same sheds its surplus likewise, so no key can fill a
+    task. ``texts`` must be stored: a retried task then deals its records the same way.
     """
-    buckets = max(4 * shuffle_partitions(texts.sparkSession), expected // RECORDS_PER_BUCKET)
+    buckets = max(4 * shuffle_partitions(texts.sparkSession), 2 * expected // RECORDS_AT_ONCE)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", TEXT_BYTES_PER_BATCH):
-            records = _sorted(fingerprint(batch))
-            keys = records["key"]
-            surplus = np.zeros(len(keys), bool)
-            surplus[COPIES_PER_BATCH:] = keys[COPIES_PER_BATCH:] == keys[:-COPIES_PER_BATCH]
-            homes = ((keys[~surplus] >> 32) + 2**31) * buckets >> 32
-            yield _parcels(records.compress(~surplus), homes)
-            turns = int(keys.sum()) % buckets + np.arange(surplus.sum()) // _UNSEEN_PER_PARCEL
-            yield _parcels(records.compress(surplus), -1 - turns % buckets)
-
-    def screen(parcels: pa.Table) -> pa.Table:
-        records = np.frombuffer(b"".join(parcels["parcel"].to_pylist()), layout)
-        if parcels["bucket"][0].as_py() >= 0:
-            records = _sorted(records)
-            records = records.compress(has_partner(records["key"]))
-        return _table(records)
-
-    schema = from_arrow_schema(_table(np.empty(0, layout)).schema)
+        for records in _gathered(map(fingerprint, by_bytes(batches, "text", TEXT_BYTES_PER_BATCH))):
+            witnesses, surplus = _split_surplus(records)
+            keys = witnesses["key"]
+            yield _parcels(witnesses, ((keys >> 32) + 2**31) * buckets >> 32)
+            turns = int(keys.sum()) % buckets + np.arange(len(surplus)) // _UNSEEN_PER_PARCEL
+            yield _parcels(surplus, -1 - turns % buckets)
+
+    def screen(
+        bucket: tuple[pa.Scalar, ...], parcels: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        arrivals = _gathered(flat_bytes(batch["parcel"])[0].view(layout) for batch in parcels)
+        if bucket[0].as_py() < 0:
+            yield from map(_as_rows, arrivals)
+            return
+        held = next(arrivals)
+        for more in arrivals:
+            witnesses, surplus = _split_surplus(held)
+            yield _as_rows(surplus)
+            held = np.concatenate([witnesses, more])
+        held = _sorted(held)
+        yield _as_rows(held.compress(has_partner(held["key"])))
+
+    schema = from_arrow_schema(_as_rows(np.empty(0, layout)).schema)
     parcels = texts.mapInArrow(deal, "bucket bigint, parcel binary")
     return parcels.groupBy("bucket").applyInArrow(screen, schema)
 
 
+def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The records in arrays of about ``RECORDS_AT_ONCE``."""
+    waiting, count = [], 0
+    for part in parts:
+        waiting.append(part)
+        count += len(part)
+        if count >= RECORDS_AT_ONCE:
+            yield np.concatenate(waiting)
+            waiting, count = [], 0
+    if waiting:
+        yield np.concatenate(waiting)
+
+
+def _split_surplus(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``WITNESSES`` records of each key, sorted, and all others."""
+    records = _sorted(records)
+    keys, surplus = records["key"], np.zeros(len(records), bool)
+    surplus[WITNESSES:] = keys[WITNESSES:] == keys[:-WITNESSES]
+    return records.compress(~surplus), records.compress(surplus)
+
+
 def _sorted(records: np.ndarray) -> np.ndarray:
     return records.take(np.argsort(records["key"].copy()))
 
@@ -78,5 +105,5 @@ def _parcels(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": buckets[starts], "parcel": packed})
 
 
-def _table(records: np.ndarray) -> pa.Table:
-    return pa.table({name: records[name].copy() for name in records.dtype.names})
+def _as_rows(records: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({name: records[name].copy() for name in records.dtype.names})
