@@ -2,6 +2,9 @@
 
 Each stage gets all that the one before kept, read back from Parquet in the shared folder, so a lost
 executor costs only part of one stage. All but the last return the columns of ``documents``.
+
+Every stage takes nulls in any column, texts of any length and repeated rows. Extra columns are
+carried up to the packing, whatever their names, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
