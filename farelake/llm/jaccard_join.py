@@ -130,8 +130,11 @@ class _Index:
     def pairs(self, members: DataFrame, visitors: DataFrame) -> DataFrame:
         """The pairs across components of a circle whose larger set probes and that may link."""
         traits = F.struct("size", "node", "component", "probing", "sketch")
-        residents = members.select("leader", traits.alias("x"))
-        guests = visitors.select("leader", traits.alias("y"))
+        # A guest that probes meets all members; one that doesn't meets only those that do.
+        probing = F.col("probing")
+        welcomed = F.explode(F.when(probing, F.lit([True, False])).otherwise(F.lit([True])))
+        residents = members.select("leader", welcomed.alias("guest_probes"), traits.alias("x"))
+        guests = visitors.select("leader", probing.alias("guest_probes"), traits.alias("y"))
         x, y = F.col("x"), F.col("y")
         ordered = (
             large.probing & (small.size <= large.size) & self.scheme.may_link(small, large)
@@ -139,7 +142,8 @@ class _Index:
         )
         hopeful = (x.component != y.component) & or_(*ordered)
         ends = F.least(x.node, y.node).alias("a"), F.greatest(x.node, y.node).alias("b")
-        return salted_join(residents, guests, ["leader"]).where(hopeful).select(*ends).distinct()
+        met = salted_join(residents, guests, ["leader", "guest_probes"])
+        return met.where(hopeful).select(*ends).distinct()
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The pairs that link, with their exact ``common`` and ``union`` sizes."""
