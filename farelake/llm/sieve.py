@@ -43,7 +43,8 @@ def sift(
     unseen. A bucket that overflows all the same sheds its surplus likewise, so no key can fill a
     task. ``texts`` must be stored: a retried task then deals its records the same way.
     """
-    buckets = max(4 * shuffle_partitions(texts.sparkSession), 2 * expected // RECORDS_AT_ONCE)
+    tasks = shuffle_partitions(texts.sparkSession)
+    buckets = tasks * (2 * expected // (tasks * RECORDS_AT_ONCE) + 1)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in _gathered(map(fingerprint, by_bytes(batches, "text", TEXT_BYTES_PER_BATCH))):
@@ -69,7 +70,7 @@ def sift(
         yield _as_rows(held.compress(has_partner(held["key"])))
 
     schema = from_arrow_schema(_as_rows(np.empty(0, layout)).schema)
-    parcels = texts.mapInArrow(deal, "bucket bigint, parcel binary")
+    parcels = texts.mapInArrow(deal, "bucket int, parcel binary").repartitionById(tasks, "bucket")
     return parcels.groupBy("bucket").applyInArrow(screen, schema)
 
 
@@ -102,7 +103,7 @@ def _parcels(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     starts, lengths = runs(buckets)
     size = records.itemsize
     packed = byte_slices(records, starts * size, (starts + lengths) * size)
-    return pa.record_batch({"bucket": buckets[starts], "parcel": packed})
+    return pa.record_batch({"bucket": buckets[starts].astype(np.int32), "parcel": packed})
 
 
 def _as_rows(records: np.ndarray) -> pa.RecordBatch:
