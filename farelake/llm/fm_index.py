@@ -9,28 +9,48 @@ _LOWER_BITS = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
 class WaveletTree:
     """A sequence as one packed bit vector per level, in the pointerless wavelet matrix layout.
 
-    Levels go from the lowest bit up, so the leaves end up sorted by symbol.
+    The tree has the shape of a Huffman code (Claude, Navarro and Ordóñez, 2015). Its bits stay
+    within one per symbol of the sequence's entropy, and frequent symbols are ranked in few steps.
     """
 
     def __init__(self, symbols: np.ndarray):
+        counts = np.bincount(symbols)
+        self.lengths = _code_lengths(np.maximum(counts, 1))
+        self.codes = _matrix_codes(self.lengths)
         self.levels = []
-        for bit in range(int(symbols.max()).bit_length()):
-            ones = (symbols >> bit & 1).astype(bool)
+        rest = self.codes.take(symbols)
+        for depth in range(self.lengths.max()):
+            rest = rest[: counts.sum(where=self.lengths > depth)]
+            ones = (rest & 1).astype(bool)
             padded = np.append(ones, np.zeros(64 - len(ones) % 64, bool))
             cells = np.packbits(padded, bitorder="little").view("<u8")
-            counts = np.bitwise_count(cells).astype(np.int64)
-            self.levels.append((cells, np.cumsum(counts) - counts, len(ones) - counts.sum()))
-            symbols = np.concatenate([symbols.compress(~ones), symbols.compress(ones)])
+            filled = np.bitwise_count(cells)
+            ones_before = np.cumsum(filled, dtype=np.int32) - filled
+            self.levels.append((cells, ones_before, len(ones) - int(filled.sum())))
+            rest = np.concatenate([rest.compress(~ones), rest.compress(ones)]) >> 1
+        leaves = self._descend(np.arange(len(counts)), np.zeros_like(counts))
+        self.shifts = np.cumsum(counts) - counts - leaves
 
     def sorted_rank(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """How often a symbol occurs before a position, plus how often smaller ones occur at all."""
-        for bit, (cells, ones_before, zeros) in enumerate(self.levels):
-            cell = positions >> 6
+        return self._descend(symbols, positions) + self.shifts.take(symbols)
+
+    def _descend(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Follow positions down to their symbols' leaves. Those with short codes arrive first."""
+        lengths = self.lengths.take(symbols)
+        order = np.argsort(lengths, kind="stable")
+        codes, moved = self.codes.take(symbols.take(order)), positions.take(order, axis=-1)
+        for depth, arrived in enumerate(np.bincount(lengths).cumsum()[:-1].tolist()):
+            cells, ones_before, zeros = self.levels[depth]
+            at = moved[..., arrived:]
+            cell = at >> 6
             ones = ones_before.take(cell)
-            ones += np.bitwise_count(cells.take(cell) & _LOWER_BITS.take(positions & 63))
-            left = positions - ones
-            positions = left + (-(symbols >> bit & 1) & (ones + zeros - left))
-        return positions
+            ones += np.bitwise_count(cells.take(cell) & _LOWER_BITS.take(at & 63))
+            at -= ones
+            at += -(codes[arrived:] >> depth & 1) & (ones + zeros - at)
+        leaves = np.empty_like(moved)
+        leaves[..., order] = moved
+        return leaves
 
 
 class FMIndex:
@@ -84,6 +104,33 @@ class FMIndex:
         return np.concatenate(found, axis=1)
 
 
+def _code_lengths(counts: np.ndarray) -> np.ndarray:
+    """Huffman's lengths. A pass pairs up all nodes that weigh no more than the lightest pair."""
+    weights, nodes, made, merges = counts, np.arange(len(counts)), len(counts), []
+    while len(nodes) > 1:
+        order = np.argsort(weights, kind="stable")
+        weights, nodes = weights[order], nodes[order]
+        paired = np.searchsorted(weights, weights[0] + weights[1], "right") // 2 * 2
+        parents = made + np.arange(paired // 2)
+        merges.append((nodes[:paired], parents))
+        weights = np.append(weights[paired:], weights[:paired:2] + weights[1:paired:2])
+        nodes, made = np.append(nodes[paired:], parents), made + len(parents)
+    depths = np.zeros(made, np.uint8)
+    for children, parents in reversed(merges):
+        depths[children] = np.repeat(depths[parents], 2) + 1
+    return depths[: len(counts)]
+
+
+def _matrix_codes(lengths: np.ndarray) -> np.ndarray:
+    """Codes read from the lowest bit up. Those that end at a level sort last, and so drop off."""
+    codes, inner = np.zeros(len(lengths), np.int64), np.zeros(1, np.int64)
+    for depth in range(lengths.max()):
+        ending = np.flatnonzero(lengths == depth + 1)
+        children = np.append(inner, inner | 1 << depth)
+        inner, codes[ending] = np.split(children, [len(children) - len(ending)])
+    return codes
+
+
 def _suffix_array(text: np.ndarray) -> np.ndarray:
     """Prefix doubling. Each passage end counts as its own symbol, so passages bound the depth."""
     size, ends = len(text), text == 0

@@ -1,8 +1,8 @@
 """Mixing sources to target weights by Pareto order sampling (Rosén, 1997).
 
-Texts are never shuffled. Each source's rate and cut-off rank are found on narrow rows, and every
-document then decides for itself how often it is taken. All steps are DataFrame operations, and
-neither the sources nor one source's documents meet in one task.
+Each source's rate and cut-off rank are found on narrow rows, and every document then decides for
+itself how often it is taken. Only repeated rows are shuffled with their texts, to be told apart.
+All steps are DataFrame operations; neither the sources nor a source's documents meet in one task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from farelake.functions.hashing import SEED, row_hash
 from farelake.llm.corpus import carry, release, store, text_or_empty
 from farelake.llm.expressions import word_count
 from farelake.operators.joins import join_lookup
-from farelake.operators.ordering import running_totals
+from farelake.operators.ordering import number_rows, running_totals
 
 # The least and greatest inclusion probability, which keep the odds finite.
 _ALMOST_NEVER, _ALMOST_ALWAYS = 1e-12, 1 - 1e-12
@@ -37,9 +37,8 @@ def plan_mix(
     one more copy until the source is as near its target as can be, within half a document.
 
     A null source is a source like any other, and one without a positive weight gets nothing. Texts
-    without words are never taken. Rows with equal id, text and source share one draw, and so one
-    decision. The result depends on values and ``seed`` only. For extra columns and empty tables,
-    see the package.
+    without words are never taken. Every row has its own draw, also where id and text repeat. The
+    result depends on values and ``seed`` only. For extra columns and empty tables, see the package.
     """
     rows = carry(
         docs,
@@ -50,6 +49,7 @@ def plan_mix(
     ).withColumn("importance", _non_negative(F.col("size" if importance is None else "given")))
     narrow = store(rows.select("source", "size", "draw", "importance"))
     sources = store(_targets(narrow, weights, share, max_copies))
+    rows, narrow = _redraw_repeats(rows, narrow)
     decided = store(sources.join(_cutoffs(narrow, sources), "source", "left"))
     sampled = F.coalesce(_rank() <= F.col("cutoff"), F.lit(False))
     copies = F.when(F.col("size") > 0, F.col("whole") + sampled.cast("int")).otherwise(0)
@@ -91,6 +91,27 @@ def _targets(narrow: DataFrame, weights: DataFrame, share: float, max_copies: in
     )
 
 
+def _redraw_repeats(rows: DataFrame, narrow: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables, with a new draw for each row that shared one. Else all would go or stay as one.
+
+    Such rows are numbered in the order of their content. Only identical ones fall back on the
+    partition that holds them, which spreads a large group over many tasks.
+    """
+    shared = store(narrow.groupBy("draw").count().where(F.col("count") > 1))
+    if shared.isEmpty():
+        return rows, narrow
+    order = {"content": F.xxhash64(F.col("row").cast("string")), "part": F.spark_partition_id()}
+    repeats = join_lookup(rows, shared, ["draw"]).withColumns(order)
+    numbered = number_rows(repeats, "copy", list(order), ["draw"])
+    redrawn = numbered.withColumn("draw", F.xxhash64("draw", "copy"))
+
+    def replaced(table: DataFrame) -> DataFrame:
+        single = join_lookup(table, shared, ["draw"], "left").where(F.isnull("count"))
+        return single.select(table.columns).union(redrawn.select(table.columns))
+
+    return replaced(rows), store(replaced(narrow))
+
+
 def _cutoffs(narrow: DataFrame, sources: DataFrame) -> DataFrame:
     """The highest rank of each source that brings it nearer its target."""
     contenders = (

@@ -57,6 +57,20 @@ def test_sources_meet_their_capped_targets(spark, rows, any_scale):
     assert_meets_targets(planned.withColumn("taken", F.expr("size * copies")).collect(), rows)
 
 
+def test_a_row_that_is_a_third_of_the_table_is_sampled_copy_by_copy(spark, any_scale):
+    rows = skewed_rows() + [(7, "the same five words again", "hot")] * 700 + [(None, "x", "a")] * 90
+
+    def plan(ordered, partitions):
+        docs = table(spark, ordered, partitions)
+        planned = plan_mix(docs, queries.cycling_weights(docs))
+        return planned.withColumn("taken", F.expr("size * copies")).collect()
+
+    planned = plan(rows, 1)
+    assert_meets_targets(planned, rows)
+    assert {row.copies for row in planned if row.text.endswith("again")} == {0, 1}
+    assert Counter(planned) == Counter(plan(rows[::-1], 7))
+
+
 def test_the_mix_depends_on_values_and_seed_only(spark):
     weights, rows = weights_of(spark, hot=1.0, a=0.3, b=-1.0), skewed_rows()
     mixed = as_bag(mix_sources(table(spark, rows, 1), weights))

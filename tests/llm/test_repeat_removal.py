@@ -99,6 +99,23 @@ def test_wavelet_tree_ranks_like_a_stable_sort(symbols):
     assert ranks.tolist() == np.argsort(np.argsort(symbols, kind="stable")).tolist()
 
 
+@given(st.lists(st.integers(0, 40), min_size=1, max_size=200))
+def test_wavelet_tree_ranks_any_symbol_at_any_position(symbols):
+    symbols = np.array(symbols)
+    asked, positions = np.indices((symbols.max() + 1, len(symbols) + 1)).reshape(2, -1, 1)
+    before = (symbols < asked) | (symbols == asked) & (np.arange(len(symbols)) < positions)
+    ranks = WaveletTree(symbols).sorted_rank(asked.ravel(), positions.ravel())
+    assert ranks.tolist() == before.sum(axis=1).tolist()
+
+
+def test_wavelet_tree_compresses_to_the_entropy():
+    symbols = np.random.default_rng(0).zipf(1.2, 200_000) % 30_000
+    shares = np.unique_counts(symbols).counts / len(symbols)
+    entropy = -(shares * np.log2(shares)).sum()
+    bits = 8 * sum(cells.nbytes for cells, _, _ in WaveletTree(symbols).levels) / len(symbols)
+    assert entropy <= bits < entropy + 0.2 < 0.6 * np.log2(30_000)
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 3), min_size=1, max_size=120), st.integers(1, 6))
 def test_backward_search_reports_exactly_the_earlier_windows(symbols, width):
