@@ -86,24 +86,27 @@ class Model:
 
         The files go into whichever of two slots is not in use, and a new manifest then points at
         it. Until that last step, readers get the previous model whole, also if the save fails.
+
+        The metadata lists each vocabulary in one row, so it is left out where these are large.
         """
         current = read_manifest(spark, path).get("slot")
         slot = next(name for name in _SLOTS if name != current)
-        folder = join_path(path, slot)
-        concurrently(
-            spark,
-            [
-                partial(self.featurizer.codes.save, join_path(folder, "codes")),
-                partial(write_metadata, describe_model(self.featurizer, self.metrics), folder),
-                *(
-                    partial(member.write().overwrite().save, _member_path(folder, index))
-                    for index, member in enumerate(self.members)
-                ),
-            ],
-        )
+        folder, codes = join_path(path, slot), self.featurizer.codes
+        writes = [
+            partial(codes.save, join_path(folder, "codes")),
+            *(
+                partial(member.write().overwrite().save, _member_path(folder, index))
+                for index, member in enumerate(self.members)
+            ),
+        ]
+        if codes.is_small:
+            document = describe_model(self.featurizer, self.metrics)
+            writes.append(partial(write_metadata, document, folder))
+        concurrently(spark, writes)
         manifest = {
             "task": self.task.name,
             "slot": slot,
+            "large_vocabulary": not codes.is_small,
             "member_type": type(self.members[0]).__name__,
             "shares": self.shares,
             "classes": self.task.classes,
@@ -137,8 +140,12 @@ class Model:
 
     @staticmethod
     def saved_metadata(spark: SparkSession, path: str) -> DataFrame:
-        """The JSON document that was written beside the model at ``path``, as one row."""
-        return read_metadata(spark, join_path(path, _require_manifest(spark, path)["slot"]))
+        """The metadata of the model at ``path`` as one row, built now if ``save`` left it out."""
+        manifest = _require_manifest(spark, path)
+        if manifest.get("large_vocabulary"):
+            model = Model.load(spark, path)
+            return describe_model(model.featurizer, model.metrics)
+        return read_metadata(spark, join_path(path, manifest["slot"]))
 
 
 def with_feature_vector(rows: DataFrame, task: Task) -> DataFrame:

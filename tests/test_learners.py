@@ -209,6 +209,14 @@ def test_a_reloaded_model_predicts_the_same(spark, awkward_data, tmp_path, any_s
     )
 
 
+def test_a_large_vocabulary_is_gathered_only_on_request(spark, flights, tmp_path, any_scale):
+    data = TrainingSet.build(PRICE, usable_flights(flights))
+    learners.fit_least_squares(data).save(spark, str(tmp_path))
+    assert any(tmp_path.glob("*/metadata")) == data.featurizer.codes.is_small
+    origins = sorted({row.origin for row in usable_flights(flights).select("origin").collect()})
+    assert Model.saved_metadata(spark, str(tmp_path)).first().from_cities == origins
+
+
 def test_an_interrupted_save_leaves_the_previous_model(spark, flights, tmp_path):
     data, path = TrainingSet.build(PRICE, usable_flights(flights)), str(tmp_path)
     linear, forest = learners.fit_least_squares(data), fit_few_trees(data)
