@@ -1,7 +1,8 @@
 """Near-duplicate groups of embeddings, from an audited NN-descent graph."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +14,15 @@ from farelake.llm.components import both_ways, connected_components, with_compon
 from farelake.llm.corpus import carry, lowest_draws, release, store
 from farelake.llm.expressions import let, total
 from farelake.llm.neighbour_graph import Descent, Vectors
-from farelake.operators.joins import salted_join
+from farelake.operators.frames import union_all
+from farelake.operators.joins import join_lookup, salted_join
 
 BLOCK_POINTS = 512
 SETTLED_SHARE = 0.001
 
 _MOST_JOINS_PER_PASS = 10
 _ROUNDING_MARGIN = 1e-9
+_ANGLE_MARGIN = 1e-5
 
 
 def embedding_groups(
@@ -35,6 +38,7 @@ def embedding_groups(
     links, and ``kept``, true where that is the row's own. No link is false. A pass seeds the graph
     from fresh trees and descends until hardly a link is new. Then ``audit_size`` vectors are held
     against all others, and another pass follows while ``audited_recall`` is below the target.
+    A group in which some list overflows is completed and counted exactly.
 
     A row links with nothing if its label or vector is null, or the vector is empty, zero or holds a
     null or non-finite value. Vectors of different lengths never link. Equal vectors always do, also
@@ -90,23 +94,122 @@ def _descend(
 def _count_links(descent: Descent, points: DataFrame, graph: DataFrame) -> DataFrame:
     """Each point with its ``component`` and ``n_links``.
 
-    Lists can't hold all links of a crowded point, so its component is counted exactly instead.
+    Lists can't hold all links of a crowded point, so its component, a crowd, is handled exactly
+    instead: it takes in every component that it links with, and is then counted.
     """
     links = graph.where(descent.is_link()).select("node", "other").toDF("a", "b")
-    members = store(with_component(points, connected_components(links)))
+    components = connected_components(links)
+    members = store(with_component(points, components))
     weights = points.select(F.col("node").alias("other"), "copies")
     listed = both_ways(links).distinct().join(weights, "other")
     counts = listed.groupBy("node").agg(F.sum("copies").alias("links"))
     crowded = graph.where("crowded").select("node")
     if not crowded.isEmpty():
         crowds = members.join(crowded.distinct(), "node").select("component").distinct()
-        in_crowds = store(salted_join(members, crowds, ["component"]))
+        in_crowds, bridges = _complete_crowds(members, store(crowds), descent.threshold)
+        if not bridges.isEmpty():
+            components = connected_components(bridges.union(components))
+            members = with_component(points, components)
+            in_crowds = store(with_component(in_crowds.drop("component"), components))
         exact = _count_in_crowds(in_crowds, descent.threshold)
         counts = counts.union(exact).groupBy("node").agg(F.max("links").alias("links"))
     n_links = F.zeroifnull("links") + F.col("copies") - 1
     return members.join(counts, "node", "left").withColumn("n_links", n_links)
 
 
+def _complete_crowds(
+    members: DataFrame, crowds: DataFrame, threshold: float
+) -> tuple[DataFrame, DataFrame]:
+    """All members that true links connect with the ``crowds``, and the bridges that lead to them.
+
+    Each component that a bridge reaches is searched in its turn, until none is new.
+    """
+    searched, fresh, reached, bridges = [], crowds, [], []
+    while True:
+        searched.append(fresh)
+        reached.append(store(salted_join(members, fresh, ["component"])))
+        bridges.append(store(_bridges(reached[-1], members, threshold)))
+        ends = bridges[-1].select(F.col("b").alias("component"))
+        if ends.isEmpty() or (fresh := store(ends.subtract(union_all(searched)))).isEmpty():
+            return union_all(reached), union_all(bridges)
+
+
+def _bridges(inside: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """One row for each component ``a`` of ``inside`` and other component ``b`` that it links with.
+
+    By the triangle inequality, a partner lies within the component's radius plus the threshold's
+    angle of its centre. All points of the space that do are compared with all its members.
+    """
+    cosine = F.coalesce(_dot(_unit(F.col("vector")), F.col("centre")), F.lit(-1.0))
+    angle = F.acos(F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0)))
+    # Members that cancel out have no centre. Their radius spans the sphere, so any point serves.
+    centre = F.transform(F.first("centre"), lambda x: F.coalesce(x, F.lit(1.0)))
+    balls = store(
+        salted_join(inside, _centres(inside), ["component"])
+        .groupBy("space", F.col("component").alias("node"))
+        .agg(centre.alias("centre"), F.max(angle).alias("radius"))
+    )
+    points = members.select("space", "component", "node", "vector")
+    schema = f"{points.drop('space').schema.toDDL()}, crowd bigint"
+    nearby = store(_across_tiles(balls, points, "space", partial(_within_reach, threshold), schema))
+    hosts = inside.select(F.col("component").alias("crowd"), "node", "vector")
+    linking = partial(_linked_components, threshold)
+    return _across_tiles(hosts, nearby, "crowd", linking, "a bigint, b bigint").distinct()
+
+
+def _across_tiles(
+    hosts: DataFrame,
+    guests: DataFrame,
+    key: str,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """``compare`` each block of the stored hosts with each block of the guests of the same key."""
+
+    def in_tile(tile: pa.Table) -> pa.Table:
+        hosting = tile["host"].to_numpy()
+        return compare(tile.filter(hosting), tile.filter(~hosting))
+
+    def by_side(of_host: str, of_guest: str) -> Column:
+        return F.when(F.col("host"), F.col(of_host)).otherwise(F.col(of_guest))
+
+    rows = hosts.withColumn("host", F.lit(True)).unionByName(
+        guests.withColumn("host", F.lit(False)), allowMissingColumns=True
+    )
+    sizes = rows.groupBy(key).agg(
+        F.ceil(F.count_if("host") / BLOCK_POINTS).alias("host_blocks"),
+        F.ceil(F.count_if(~F.col("host")) / BLOCK_POINTS).alias("guest_blocks"),
+    )
+    partners = F.sequence(F.lit(0), by_side("guest_blocks", "host_blocks") - 1)
+    return (
+        join_lookup(rows, store(sizes.where("host_blocks > 0 AND guest_blocks > 0")), [key])
+        .withColumn("block", F.pmod(F.xxhash64("node"), by_side("host_blocks", "guest_blocks")))
+        .withColumn("partner", F.explode(partners))
+        .groupBy(key, by_side("block", "partner"), by_side("partner", "block"))
+        .applyInArrow(in_tile, schema)
+    )
+
+
+def _within_reach(threshold: float, balls: pa.Table, points: pa.Table) -> pa.Table:
+    reach = balls["radius"].to_numpy() + np.arccos(np.clip(threshold, -1, 1)) + _ANGLE_MARGIN
+    least = np.where(reach < np.pi, np.cos(reach), -np.inf)
+    near = _units(points["vector"]) @ _units(balls["centre"]).T >= least
+    crowds = balls["node"].to_numpy()
+    point, ball = np.nonzero(near & (points["component"].to_numpy()[:, None] != crowds))
+    found = points.select(["component", "node", "vector"]).take(point)
+    return found.append_column("crowd", pa.array(crowds[ball]))
+
+
+def _linked_components(threshold: float, members: pa.Table, nearby: pa.Table) -> pa.Table:
+    linked = _units(nearby["vector"]) @ _units(members["vector"]).T >= threshold
+    others = np.unique(nearby["component"].to_numpy()[linked.any(axis=1)])
+    return pa.table({"a": np.full_like(others, members["crowd"][0].as_py()), "b": others})
+
+
+def _units(vectors: pa.ChunkedArray) -> np.ndarray:
+    return Vectors(vectors.combine_chunks()).units(np.arange(len(vectors)))
+
+
 def _count_in_crowds(members: DataFrame, threshold: float) -> DataFrame:
     """Each member's exact number of ``links`` to other points of its crowd. No pair is emitted.
 
@@ -141,7 +244,7 @@ def _count_in_crowds(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _count_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    units = Vectors(tile["vector"].combine_chunks()).units(np.arange(len(tile)))
+    units = _units(tile["vector"])
     blocks, partners = tile["block"].to_numpy(), tile["partner"].to_numpy()
     linked = (units @ units.T >= threshold) & (partners[:, None] == blocks)
     np.fill_diagonal(linked, False)

@@ -45,6 +45,38 @@ def test_pairs_groups_and_crowds_match_brute_force(spark, monkeypatch):
     assert outcomes(embedding_groups(small_table(spark, rows, COLUMNS))) == brute_force(rows)
 
 
+def test_single_links_out_of_a_crowd_are_found(spark):
+    ways = np.random.default_rng(0).normal(size=(2500, 64))
+    ways[:, :2] = 0
+    ways /= np.linalg.norm(ways, axis=1, keepdims=True)
+    centre, across = np.eye(64)[:2]
+    radius, gap = 0.09, math.acos(0.98) - 0.0005
+
+    def turned(start, towards, angle):
+        return math.cos(angle) * start + math.sin(angle) * towards
+
+    crowd = turned(centre, ways[:2000], radius)
+    second_crowd = turned(turned(centre, across, 2 * radius + gap), ways[2000:], radius)
+    bridge = [turned(centre, across, radius + n * gap) for n in (0, 1)]
+    outliers = [turned(centre, ways[:30], radius + n * gap) for n in (1, 2)]
+    vectors = np.vstack([crowd, second_crowd, *bridge, *outliers, turned(centre, ways[-1], 0.28)])
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    rows.append((len(rows), rows[0][1], 1))
+    expected = brute_force(rows)
+    assert len({component for _, component in expected.values()}) == 3
+    found = outcomes(embedding_groups(small_table(spark, rows, COLUMNS)))
+    assert sum(found[node] != outcome for node, outcome in expected.items()) == 0
+
+
+def test_a_crowd_is_followed_through_links_that_no_list_holds(spark):
+    chain = [(n, 0, [math.cos(0.2 * n), math.sin(0.2 * n)], 1, n) for n in (0, 1, 2, 4)]
+    centreless = [(5, 1, [1.0, 0.0], 1, 5), (6, 1, [-1.0, 0.0], 1, 5), (7, 1, [-1.0, -0.1], 1, 7)]
+    members = small_table(spark, chain + centreless, f"{POINTS}, component bigint")
+    crowds = small_table(spark, [(0,), (5,)], "component bigint")
+    reached, _ = embedding_dedup._complete_crowds(members, crowds, 0.98)
+    assert sorted(row.node for row in reached.collect()) == [0, 1, 2, 5, 6, 7]
+
+
 def test_a_failed_audit_brings_more_passes(spark, monkeypatch):
     monkeypatch.setattr(neighbour_graph, "TREES_PER_PASS", 2)
     monkeypatch.setattr(neighbour_graph, "LEAF_POINTS", 4)
