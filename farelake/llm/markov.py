@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.hashing import SEED
-from farelake.llm.corpus import lowest_draws, text_or_empty
+from farelake.llm.corpus import text_or_empty
 from farelake.llm.expressions import constant_array, let, total
 from farelake.session import task_slots
 
@@ -23,6 +23,7 @@ STATES = len(ALPHABET) + 1
 
 _KIND_OF = [-1, *(number for number, kind in enumerate(KINDS) for _ in kind)]
 _BACK_OFF = 0.3
+_TOKEN = "[A-Za-z0-9]+"
 
 
 @dataclass(frozen=True)
@@ -59,12 +60,17 @@ class RandomnessModel:
 def labelled_samples(docs: DataFrame, max_documents: int = 200, seed: int = SEED) -> DataFrame:
     """Training rows for a corpus that has none, from the ``max_documents`` texts of lowest hash.
 
+    Copies count as one text, and texts without an ASCII letter or digit don't count.
     Ordinary samples are their words, and neighbours joined as identifiers and paths are. Random
     ones are digests of those in hexadecimal, Base64, URL-safe Base64 and upper case.
     """
     texts = docs.select(text_or_empty().alias("text"))
-    chosen = lowest_draws(texts, F.xxhash64(F.lit(seed), "text"), max_documents).distinct()
-    tokens = F.regexp_extract_all("text", F.lit("[A-Za-z0-9]+"), 0)
+    draw, has_tokens = F.xxhash64(F.lit(seed), "text"), F.col("text").rlike(_TOKEN)
+    draws = texts.where(has_tokens).select(draw.alias("draw")).distinct()
+    (cut,) = draws.orderBy("draw").limit(max_documents).agg(F.max("draw")).first()
+    drawn = texts.where((draw <= F.lit(cut)) & has_tokens).distinct()
+    chosen = drawn.orderBy(draw, "text").limit(max_documents)
+    tokens = F.regexp_extract_all("text", F.lit(_TOKEN), 0)
     neighbours = let(tokens, lambda t: F.transform(t, lambda _, i: F.slice(t, i + 1, 2)))
     spread = chosen.repartition(task_slots(docs.sparkSession), "text")
     pairs = spread.select(F.explode(neighbours).alias("pair"))

@@ -104,6 +104,17 @@ def test_the_models_learn_from_given_labels(spark):
     assert set(scores(samples[:1])) == {0}
 
 
+@pytest.mark.parametrize("distinct", [3, 1000])
+def test_copies_and_texts_without_tokens_take_no_place_in_the_sample(spark, distinct):
+    copies = spark.range(distinct * 1000).select(
+        F.concat(F.lit("word"), F.col("id") % distinct).alias("text")
+    )
+    tokenless = small_table(spark, [("?" * n,) for n in range(300)] + [(None,)], "text string")
+    samples = labelled_samples(copies.union(tokenless)).collect()
+    assert sum(row.is_random for row in samples) == min(distinct, 200)
+    assert sorted(samples) == sorted(labelled_samples(copies.distinct()).collect())
+
+
 def test_empty_tables_and_extra_columns(spark, model):
     empty = table(spark, [])
     assert find_secrets(empty, RandomnessModel.fit(labelled_samples(empty))).collect() == []
