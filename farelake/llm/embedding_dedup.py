@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.hashing import SEED
+from farelake.functions.rows import sum_or_zero
 from farelake.llm.components import both_ways, connected_components, with_component
 from farelake.llm.corpus import carry, lowest_draws, release, store
 from farelake.llm.expressions import let, total
@@ -21,6 +22,7 @@ BLOCK_POINTS = 512
 SETTLED_SHARE = 0.001
 
 _MOST_JOINS_PER_PASS = 10
+_AUDIT_BLOCK_POINTS = 8000
 _ROUNDING_MARGIN = 1e-9
 _ANGLE_MARGIN = 1e-5
 
@@ -31,6 +33,8 @@ def embedding_groups(
     target_recall: float = 0.98,
     audit_size: int = 1000,
     max_passes: int = 5,
+    min_linked: int = 100,
+    max_audit_size: int = 64_000,
 ) -> DataFrame:
     """Link rows (``vec_id``, ``embedding``, ``label``) of one label from a cosine of ``threshold``.
 
@@ -40,6 +44,10 @@ def embedding_groups(
     against all others, and another pass follows while ``audited_recall`` is below the target.
     A group in which some list overflows is completed and counted exactly.
 
+    The audit grows until ``min_linked`` of its vectors have a link, or it holds the whole table. If
+    ``max_audit_size`` vectors do neither, ``audited_recall`` is null and passes follow until two in
+    a row add hardly a link, ``max_passes`` at most. It is also null if no different vectors link.
+
     A row links with nothing if its label or vector is null, or the vector is empty, zero or holds a
     null or non-finite value. Vectors of different lengths never link. Equal vectors always do, also
     in repeated rows. A row without an id is never kept, and a group without any has a null
@@ -52,15 +60,21 @@ def embedding_groups(
         .agg(F.count("*").alias("copies"), F.min("row.vec_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    descent, graph, step = Descent(threshold), None, 0
-    truth = store(_true_link_counts(points, threshold, audit_size))
+    descent, graph, step, recall, known = Descent(threshold), None, 0, None, []
+    truth = _audit(points, threshold, audit_size, min_linked, max_audit_size)
     for _ in range(max(max_passes, 1)):
         graph, step = _descend(descent, points, graph, step + 1)
         members = store(_count_links(descent, points, graph))
-        found = F.least(F.col("n_links") - F.col("copies") + 1, "true_links") / F.col("true_links")
-        audited = members.join(F.broadcast(truth), "node")
-        (recall,) = audited.agg(F.coalesce(F.avg(found), F.lit(1.0))).first()
-        if recall >= target_recall:
+        links = F.col("n_links") - F.col("copies") + 1
+        if truth is None:
+            # Where links are rare, a single pass may add none by chance.
+            known.append(members.agg(sum_or_zero(links)).first()[0])
+            done = len(known) > 2 and known[-1] - known[-3] <= SETTLED_SHARE * known[-1]
+        else:
+            found = F.least(links, "true_links") / F.col("true_links")
+            (recall,) = members.join(F.broadcast(truth), "node").agg(F.avg(found)).first()
+            done = recall is None or recall >= target_recall
+        if done:
             break
 
     firsts = members.groupBy("component").agg(F.min("first_id").alias("group_id"))
@@ -74,7 +88,7 @@ def embedding_groups(
         n_links=F.zeroifnull("n_links").cast("bigint"),
         component_id=component,
         kept=F.coalesce(component == F.col("row.vec_id"), F.lit(False)),
-        audited_recall=F.lit(recall),
+        audited_recall=F.lit(recall).cast("double"),
     )
 
 
@@ -261,10 +275,25 @@ def _centres(members: DataFrame) -> DataFrame:
     return sums.groupBy("component").agg(_unit(centre).alias("centre"))
 
 
-def _true_link_counts(points: DataFrame, threshold: float, audit_size: int) -> DataFrame:
-    """By brute force, the ``true_links`` to other points of the sampled points that have any."""
-    sample = lowest_draws(points, F.xxhash64(F.lit(SEED), "space", "vector"), audit_size)
-    asked = sample.select("node", "space", "vector").toArrow()
+def _audit(
+    points: DataFrame, threshold: float, size: int, min_linked: int, max_size: int
+) -> DataFrame | None:
+    """The ``true_links`` of a sample that grows block by block; None if too few have any."""
+    draw = F.xxhash64(F.lit(SEED), "space", "vector")
+    drawn = points.select("node", "space", "vector", draw.alias("draw"))
+    left, everyone, blocks, audited, linked = drawn, points.count(), [], 0, 0
+    while size > 0 and len(asked := lowest_draws(left, F.col("draw"), size).toArrow()):
+        blocks.append(store(_true_link_counts(points, asked, threshold)))
+        audited, linked = audited + len(asked), linked + blocks[-1].count()
+        if linked >= max(min_linked, 1) or audited == everyone:
+            return union_all(blocks)
+        left = drawn.where(F.col("draw") > max(asked["draw"].to_pylist()))
+        size = min(3 * audited, _AUDIT_BLOCK_POINTS, max_size - audited)
+    return None
+
+
+def _true_link_counts(points: DataFrame, asked: pa.Table, threshold: float) -> DataFrame:
+    """By brute force, the ``true_links`` to other points of the ``asked`` points that have any."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, spaces = asked["node"].to_numpy(), asked["space"].to_numpy()
@@ -274,8 +303,9 @@ def _true_link_counts(points: DataFrame, threshold: float, audit_size: int) -> D
             node, space, copies = (batch[name].to_numpy() for name in ("node", "space", "copies"))
             for shared in np.intersect1d(spaces, space):
                 ours, theirs = np.flatnonzero(spaces == shared), np.flatnonzero(space == shared)
+                units = queries.units(ours)
                 for block in np.array_split(theirs, -(-len(theirs) // BLOCK_POINTS)):
-                    linked = queries.units(ours) @ vectors.units(block).T >= threshold
+                    linked = units @ vectors.units(block).T >= threshold
                     links[ours] += (linked & (nodes[ours, None] != node[block])) @ copies[block]
         yield pa.record_batch({"node": nodes[links > 0], "links": links[links > 0]})
 

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from farelake.llm import embedding_dedup, neighbour_graph, queries
 from farelake.llm.corpus import read_corpus_table
@@ -91,6 +92,32 @@ def test_a_failed_audit_brings_more_passes(spark, monkeypatch):
     assert recalls[0] < recalls[1] and recalls[1] >= 0.93
 
 
+@pytest.fixture
+def rare_pairs(monkeypatch):
+    """Rows with few links, under trees so weak that one pass misses some."""
+    monkeypatch.setattr(neighbour_graph, "TREES_PER_PASS", 1)
+    monkeypatch.setattr(neighbour_graph, "LEAF_POINTS", 4)
+    vectors = clusters([1] * 2000 + [2] * 20, 0.12)
+    return [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+
+
+def true_recall(groups, rows):
+    found, expected = outcomes(groups), brute_force(rows)
+    return sum(o[0] for o in found.values()) / sum(o[0] for o in expected.values())
+
+
+def test_the_audit_grows_where_links_are_rare(spark, rare_pairs):
+    groups = embedding_groups(small_table(spark, rare_pairs, COLUMNS), audit_size=10, max_passes=1)
+    assert groups.first().audited_recall == pytest.approx(true_recall(groups, rare_pairs))
+    assert groups.first().audited_recall < 0.75
+
+
+def test_too_small_an_audit_reports_null_and_the_search_goes_on(spark, rare_pairs):
+    embeddings = small_table(spark, rare_pairs, COLUMNS)
+    groups = embedding_groups(embeddings, audit_size=10, max_audit_size=20)
+    assert groups.first().audited_recall is None and true_recall(groups, rare_pairs) > 0.75
+
+
 def test_neighbours_of_neighbours_are_found_and_saturated_lists_grow(spark):
     vectors = clusters([12], 0.01).tolist()
     points = small_table(spark, [(n, 0, vector, 1) for n, vector in enumerate(vectors)], POINTS)
