@@ -32,7 +32,7 @@ from farelake.llm.expressions import WORD
 from farelake.llm.pigeonhole import OTHER_BAND, POSTING, SEGMENT, Scheme, meets_whole_segment
 from farelake.llm.sieve import TEXT_BYTES_PER_BATCH, sift
 from farelake.operators.frames import union_all
-from farelake.operators.joins import salted_join
+from farelake.operators.joins import join_lookup, salted_join
 
 
 def similar_pairs(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -67,6 +67,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     return release(rows, n_shingles=F.col("size").cast("bigint"), component_id=_as_id(first))
 
 
+def with_clusters(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Add ``cluster``, the digest of the group's first text. It also names groups without ids."""
+    groups = _Index.build(docs, Scheme(shingle_words, percent)).groups()
+    firsts = groups.select("digest", F.col("first.digest").alias("first"))
+    later = store(firsts.where(F.col("digest") != F.col("first")))
+    rows = join_lookup(carry(docs, digest=text_digest()), later, ["digest"], "left")
+    return release(rows, cluster=F.hex(F.coalesce("first", "digest")))
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Keep exactly one row of each group, that with the smallest id, and all rows without words.
 

@@ -132,11 +132,20 @@ def _pack_pool(pool: pa.Table, capacity: int, max_sources: int) -> pa.Table:
     source_bits = {source: 1 << bit for bit, source in enumerate(dict.fromkeys(sources))}
     repeated = (cluster for cluster, count in Counter(clusters).items() if count > 1)
     cluster_bits = {cluster: 1 << bit for bit, cluster in enumerate(repeated)}
-    bins, first_id = OpenBins(capacity, max_sources), pool["pool"][0].as_py() << 24
-    places = [
-        bins.place(size, source_bits[source], cluster_bits.get(cluster, 0))
-        for size, source, cluster in zip(sizes, sources, clusters)
-    ]
+
+    def pack(ahead: set[int]) -> tuple[int, list[tuple[int, int]]]:
+        bins, places = OpenBins(capacity, max_sources), [None] * len(pool)
+        for at in sorted(range(len(pool)), key=lambda at: clusters[at] not in ahead):
+            bits = source_bits[sources[at]], cluster_bits.get(clusters[at], 0)
+            places[at] = bins.place(sizes[at], *bits)
+        return bins.opened, places
+
+    # Short near copies that come last may each open a bin, so they go first if that saves bins.
+    texts = Counter(cluster for cluster, _ in set(zip(clusters, pool["digest"].to_pylist())))
+    near_copies = {cluster for cluster, count in texts.items() if count > 1}
+    packings = [pack(set()), pack(near_copies)] if near_copies else [pack(set())]
+    _, places = min(packings, key=lambda packing: packing[0])
+    first_id = pool["pool"][0].as_py() << 24
     pool = pool.append_column("sequence_id", [[first_id + number for number, _ in places]])
     return pool.append_column("offset", [[offset for _, offset in places]])
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farelake.llm.corpus import read_corpus_table, store, text_or_empty
 from farelake.llm.embedding_dedup import embedding_groups
 from farelake.llm.expressions import BLANK, total
-from farelake.llm.jaccard_join import near_duplicate_groups
+from farelake.llm.jaccard_join import near_duplicate_groups, with_clusters
 from farelake.llm.markov import RandomnessModel, labelled_samples
 from farelake.llm.mixing import plan_mix
 from farelake.llm.packing import pack_documents
@@ -125,8 +125,12 @@ def shard_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every piece of every document, with its place in a sequence of at most 2,048 words."""
-    return pack_documents(_documents(spark, data_dir, "source"))
+    """Every piece of every document, with its place in a sequence of at most 2,048 words.
+
+    No sequence holds two members of a group that is 80% alike in 5-word shingles.
+    """
+    docs = with_clusters(_documents(spark, data_dir, "source"), shingle_words=5, percent=80)
+    return pack_documents(docs, cluster=F.col("cluster"))
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:

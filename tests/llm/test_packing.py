@@ -82,6 +82,16 @@ def test_given_clusters_are_kept_apart(spark):
         assert sorted(piece.doc_id % 4 for piece in held) == [0, 1, 2, 3]
 
 
+def test_report_keeps_near_copies_apart_with_or_without_ids(spark, tmp_path):
+    rows = [(n, f"{prose(1, 100)} ending{n}", "named") for n in range(6)]
+    rows += [(None, f"{prose(2, 100)} ending{n}", "nameless") for n in range(6)]
+    table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    sequences = assert_packs(queries.packing_report(spark, str(tmp_path)).collect(), rows, 2048)
+    assert len(sequences) == 6
+    for held in sequences.values():
+        assert sorted(piece.source for piece in held) == ["named", "nameless"]
+
+
 def test_report_restores_every_text_and_wastes_little(spark, medium_data):
     docs = read_corpus_table(spark, medium_data, "documents")
     rows = docs.select("doc_id", "text", "source").collect()
