@@ -1,33 +1,30 @@
-"""The five kinds of model, fitted by MLlib on all rows of a training set's train side."""
+"""The five kinds of model, fitted on all rows of a training set's train side."""
 
 import math
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
-from functools import partial
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.errors import BadInputError
 from farelake.functions.hashing import SEED, TRAIN, row_hash
 from farelake.models.features import TrainingSet
+from farelake.models.growth import grow_forest
 from farelake.models.model import Model, with_feature_vector
+from farelake.models.splits import Splitter
 from farelake.models.tasks import Task
-from farelake.operators.ordering import number_frequent_copies
-from farelake.session import concurrently
 from farelake.sources.storage import checkpointed
 
 FOREST_TREES = 100
-# A tree of unlimited depth grows with its training set, yet a whole forest must fit into one JVM.
+# A tree of unlimited depth grows with its training set, yet a whole forest must fit into memory.
 # Each level beyond this one makes a forest more than half as large again.
 DEPTH_CAP = 14
+GREATEST_DEPTH = 30
 # Candidate thresholds per feature: enough to separate any two routes by distance.
 SPLIT_BINS = 512
-# A forest is grown as this many groups of trees at once. MLlib grows one level per job and then
-# updates its trees on a single thread; with several groups the executors always have work.
-FOREST_GROUPS = 8
 # Every task ships a histogram for each open node, whatever its size, so few large tasks are best.
 ROWS_PER_TASK = 250_000
 
@@ -67,30 +64,21 @@ def fit_forest(
 
     A split tries all features in a regression, else their square root.
     """
-    learner_type = RandomForestClassifier if data.task.classes else RandomForestRegressor
-    groups = max(1, min(FOREST_GROUPS, trees // 2))
-    sizes = [len(range(group, trees, groups)) for group in range(groups)]
-    learners = [
-        learner_type(
-            numTrees=size,
-            maxDepth=max_depth,
-            maxBins=SPLIT_BINS,
-            featureSubsetStrategy="sqrt" if data.task.classes else "all",
-            # MLlib adds the partition number to the seed, so the groups' seeds lie far apart.
-            seed=seed + (group << 20),
-        )
-        for group, size in enumerate(sizes)
-    ]
-    with single_rows(data) as rows:
-        fits = [partial(learner.fit, rows) for learner in learners]
-        members = concurrently(rows.sparkSession, fits)
+    if trees < 1 or not 0 <= max_depth <= GREATEST_DEPTH:
+        raise ValueError(f"A forest needs a tree or more, of a depth from 0 to {GREATEST_DEPTH}")
+    data.require(TRAIN)
+    task, features = data.task, len(data.task.inputs)
+    tried = math.ceil(math.sqrt(features)) if task.classes else features
+    splitter = Splitter(features, tried, SPLIT_BINS, max_depth, seed % 2**64)
+    rows = data.train.select(*task.inputs, F.col(task.target).cast("double").alias("label"))
+    forest = grow_forest(rows, data.sizes["train_rows"], trees, splitter, ROWS_PER_TASK)
     settings = {
-        "model_type": learner_type.__name__,
+        "model_type": "RandomForestClassifier" if task.classes else "RandomForestRegressor",
         "n_estimators": trees,
         "max_depth": max_depth,
         "random_state": seed,
     }
-    return Model(data.featurizer, members, [size / trees for size in sizes], settings)
+    return Model(data.featurizer, [forest], [1.0], settings)
 
 
 def fit_small_forest(data: TrainingSet) -> Model:
@@ -131,13 +119,6 @@ def fit_boosting(
     return Model(data.featurizer, [member], [1.0], settings)
 
 
-def single_rows(data: TrainingSet) -> AbstractContextManager[DataFrame]:
-    """The train side row by row, as a bootstrap has to draw it."""
-    data.require(TRAIN)
-    rows = data.train.select(*data.task.inputs, F.col(data.task.target).alias("label"), "flight_id")
-    return _laid_out(number_frequent_copies(rows, "copy"), data.sizes["train_rows"], data.task)
-
-
 def weighted_cells(data: TrainingSet) -> AbstractContextManager[DataFrame]:
     """The train side with rows of equal features and label merged into one weighted row.
 
@@ -154,8 +135,7 @@ def weighted_cells(data: TrainingSet) -> AbstractContextManager[DataFrame]:
 def _laid_out(rows: DataFrame, count: int, task: Task, *more: str) -> Iterator[DataFrame]:
     """The rows as MLlib takes them, cached, partitioned and sorted by value.
 
-    The same rows thus give the same model whatever the files and the cluster, and a recomputed
-    partition gets the same bootstrap.
+    The same rows thus give the same model whatever the files and the cluster.
     """
     spread = rows.repartition(math.ceil(count / ROWS_PER_TASK), row_hash(rows.columns))
     # Declaring the classes keeps both of them in the model even if the rows show only one.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from farelake.models.encoding import CategoryCodes
 from farelake.models.features import Featurizer, Scale
+from farelake.models.forest import Forest
 from farelake.models.metadata import describe_model, read_metadata, write_metadata
 from farelake.models.tasks import TASKS, Task
 from farelake.session import concurrently
@@ -40,13 +41,13 @@ _MEMBER_TYPES = {
 
 @dataclass(frozen=True)
 class Model:
-    """A featurizer and the MLlib models behind it, whose predictions are averaged by ``shares``.
+    """A featurizer and the fitted members behind it, whose predictions are averaged by ``shares``.
 
-    A forest has one member per group of trees that was grown together; other models have one.
+    Every learner gives one member. A saved MLlib forest has one per group of trees.
     """
 
     featurizer: Featurizer
-    members: list[PredictionModel]
+    members: list[PredictionModel | Forest]
     shares: list[float]
     settings: dict[str, Any]
     metrics: dict[str, float | None] = field(default_factory=dict)
@@ -70,7 +71,10 @@ class Model:
         value = probability if self.task.classes else F.col("prediction")
         scored = with_feature_vector(rows, self.task)
         for member, output in zip(self.members, outputs):
-            scored = member.transform(scored).select(*scored.columns, value.alias(output))
+            if isinstance(member, Forest):
+                scored = scored.withColumn(output, member.prediction(self.task.inputs))
+            else:
+                scored = member.transform(scored).select(*scored.columns, value.alias(output))
         mean = sum(F.col(output) * share for output, share in zip(outputs, self.shares))
         complete = ~F.array_contains(F.array(*map(F.isnull, self.task.inputs)), True)
         return scored.select(*rows.columns, F.when(complete, mean).alias("prediction"))
@@ -95,7 +99,7 @@ class Model:
         writes = [
             partial(codes.save, join_path(folder, "codes")),
             *(
-                partial(member.write().overwrite().save, _member_path(folder, index))
+                partial(_save_member, spark, member, _member_path(folder, index))
                 for index, member in enumerate(self.members)
             ),
         ]
@@ -121,7 +125,7 @@ class Model:
         """Read what ``save`` wrote. The result doesn't change if the files are replaced later."""
         manifest = _require_manifest(spark, path)
         folder, shares = join_path(path, manifest["slot"]), manifest["shares"]
-        read = _MEMBER_TYPES[manifest["member_type"]].load
+        read = partial(_load_member, spark, manifest["member_type"])
         codes, *members = concurrently(
             spark,
             [
@@ -163,5 +167,18 @@ def _require_manifest(spark: SparkSession, path: str) -> dict[str, Any]:
     return manifest
 
 
+def _save_member(spark: SparkSession, member: PredictionModel | Forest, path: str) -> None:
+    if isinstance(member, Forest):
+        member.save(spark, path)
+    else:
+        member.write().overwrite().save(path)
+
+
+def _load_member(spark: SparkSession, member_type: str, path: str) -> PredictionModel | Forest:
+    if member_type == Forest.__name__:
+        return Forest.load(spark, path)
+    return _MEMBER_TYPES[member_type].load(path)
+
+
 def _member_path(path: str, index: int) -> str:
     return join_path(path, f"member-{index}")
