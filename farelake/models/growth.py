@@ -6,11 +6,12 @@ one task, which finishes its subtree. So the many deep nodes cost neither jobs n
 network, and the work grows in proportion to the rows.
 """
 
+import heapq
 import math
 import pickle
 import sys
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import batched
 
@@ -31,10 +32,16 @@ from farelake.sources.storage import scratch_folder
 # Every block sends a histogram to every large node. To keep both few, tasks grow rather than
 # multiply once there are this many, up to ``LARGEST_TASK`` times their usual size.
 AMPLE_BLOCKS, LARGEST_TASK = 48, 4
+# Each level of large nodes is a pass over all blocks. So that more rows don't take more passes, a
+# task finishes a node with a cell for every ``AMPLE_NODES`` rows, up to ``LARGEST_NODE`` times its
+# usual size.
+AMPLE_NODES, LARGEST_NODE = 12, 16
 # Subtrees are finished a few trees at a time. The disks then hold at most this many cells for each
 # train row, or ``SMALL_SHUFFLE`` cells.
 SHUFFLED_COPIES, SMALL_SHUFFLE = 4, 10_000_000
 
+# A node with fewer than one in this many of a block's cells lists their positions.
+_SPARSE = 32
 # Of 65,536 equally likely draws, how many take a row at most 0, 1, 2, ... times: Poisson's law.
 _POISSON_STEPS = np.cumsum([2**16 / math.e / math.factorial(times) for times in range(10)]).round()
 
@@ -53,17 +60,18 @@ def grow_forest(
     The same rows give the same forest whatever the files and the cluster.
     """
     task_rows = min(max(rows_per_task, count // AMPLE_BLOCKS + 1), LARGEST_TASK * rows_per_task)
+    node_cells = min(max(rows_per_task, count // AMPLE_NODES), LARGEST_NODE * rows_per_task)
     thresholds = find_thresholds(rows.drop("label"), splitter.max_bins)
     blocks = _store_blocks(rows, thresholds, math.ceil(count / task_rows), 2 * task_rows)
     cells, finite = blocks.agg(F.sum("cells"), F.every("finite")).first()
     if not finite:
         raise BadInputError("A forest can't be fitted on labels that are not finite")
-    records, splits, small = defaultdict(list), defaultdict(dict), defaultdict(set)
+    records, splits, small = defaultdict(list), defaultdict(dict), defaultdict(dict)
     waiting = [(tree, ROOT, cells) for tree in range(trees)]
     while waiting:
-        large = defaultdict(set)
+        large = defaultdict(dict)
         for tree, node, size in waiting:
-            (large if size > task_rows else small)[tree].add(node)
+            (large if size > node_cells else small)[tree][node] = size
         waiting = []
         for grown in _visit(blocks, splitter, splits, large, _histograms, _split_node):
             found = np.frombuffer(grown.records, NODE)
@@ -134,17 +142,21 @@ def _visit(
     blocks: DataFrame,
     splitter: Splitter,
     splits: Mapping[int, Splits],
-    wanted: Mapping[int, set[int]],
+    wanted: Mapping[int, Mapping[int, int]],
     send: Callable[..., list[np.ndarray]],
     receive: Callable[..., tuple[np.ndarray, list[int], list[int]]],
     tasks: int = 1,
 ) -> list[Row]:
     """One job: each block ``send``s a parcel to each wanted node, which ``receive``s them in order.
 
-    Returns each node's new ``records``, and its unfinished ``children`` with their ``cells``.
+    ``wanted`` has each tree's nodes with their cells. Returns each node's new ``records``, and its
+    unfinished ``children`` with their ``cells``.
     """
     if not wanted:
         return []
+    slots = task_slots(blocks.sparkSession)
+    tasks = min(sum(map(len, wanted.values())), max(tasks // slots, 1) * slots)
+    homes = _share_out(wanted, tasks)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (row for batch in batches for row in batch.to_pylist()):
@@ -153,6 +165,7 @@ def _visit(
             for tree, totals in zip(wanted, _bootstraps(owners, labels, copies, seeds)):
                 parcels = [
                     {
+                        "task": homes[tree, node],
                         "tree": tree,
                         "node": node,
                         "block": block["block"],
@@ -174,17 +187,28 @@ def _visit(
         return pa.table([[tree], [node], [records.tobytes()], *lists], names)
 
     schema = "tree long, node long, records binary, children array<long>, cells array<long>"
-    nodes = sum(map(len, wanted.values()))
     return (
         blocks.select("block", "data")
-        .mapInArrow(deal, "tree long, node long, block long, data binary")
-        .repartition(min(nodes, max(tasks, task_slots(blocks.sparkSession))), "tree", "node")
-        .groupBy("tree", "node")
+        .mapInArrow(deal, "task long, tree long, node long, block long, data binary")
+        .withColumn("task", F.col("task").cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "tree", "node")
         .applyInArrow(grow, schema)
         .collect()
     )
 
 
+def _share_out(wanted: Mapping[int, Mapping[int, int]], tasks: int) -> dict[tuple[int, int], int]:
+    """A task for each tree and node, so that all tasks get about equally many cells."""
+    nodes = [(cells, tree, node) for tree in wanted for node, cells in wanted[tree].items()]
+    loads, homes = [(0, task) for task in range(tasks)], {}
+    for cells, tree, node in sorted(nodes, reverse=True):
+        load, task = loads[0]
+        homes[tree, node] = task
+        heapq.heapreplace(loads, (load + cells, task))
+    return homes
+
+
 def _pack_blocks(most_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def block(rows: pa.Table) -> pa.RecordBatch:
         *bins, labels, copies = (column.to_numpy() for column in rows.columns)
@@ -219,21 +243,29 @@ def _bootstraps(
 
 
 def _route(
-    bins: Sequence[np.ndarray], weights: np.ndarray, splits: Splits, wanted: set[int]
+    bins: Sequence[np.ndarray], weights: np.ndarray, splits: Splits, wanted: Collection[int]
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each wanted node with the positions of the drawn cells that reach it, if any do."""
+    """Each wanted node with the positions of the drawn cells that reach it, if any do.
+
+    While a node has a good part of the block, a mask over all cells is cheaper than positions.
+    """
     on_the_way = {node >> up for node in wanted for up in range(depth(node))}
-    waiting = [(ROOT, np.flatnonzero(weights > 0))]
+    waiting = [(ROOT, weights > 0)]
     while waiting:
         node, members = waiting.pop()
+        masked = members.dtype == bool
+        if masked and (node in wanted or _SPARSE * np.count_nonzero(members) < len(members)):
+            members, masked = np.flatnonzero(members), False
+        if not len(members):
+            continue
         if node in wanted:
             yield node, members
             continue
         feature, last = splits[node]
-        right = bins[feature].take(members) > last
+        right = (bins[feature] if masked else bins[feature].take(members)) > last
         for child, side in ((2 * node, ~right), (2 * node + 1, right)):
-            if child in on_the_way and side.any():
-                waiting.append((child, members.compress(side)))
+            if child in on_the_way:
+                waiting.append((child, members & side if masked else members.compress(side)))
 
 
 def _histograms(
@@ -273,7 +305,7 @@ def _cells(
 def _finish_node(
     splitter: Splitter, tree: int, node: int, lines: list[np.ndarray]
 ) -> tuple[np.ndarray, list[int], list[int]]:
-    return splitter.subtree(tree, node, np.stack(lines[:-2]), np.array(lines[-2:], float)), [], []
+    return splitter.subtree(tree, node, lines[:-2], lines[-2:]), [], []
 
 
 def _pack(lines: Iterable[np.ndarray]) -> bytes:

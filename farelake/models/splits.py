@@ -6,7 +6,7 @@ The root is node 1, and node ``n`` has the children ``2n`` and ``2n + 1``.
 """
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,8 @@ NODE = np.dtype([("node", "i8"), ("feature", "i1"), ("bin", "u2"), ("value", "f8
 
 # Means that differ by less than this share of their size differ by rounding alone.
 _ROUNDING = 1e-12
+# Cells are worked through in stretches that stay in a processor's cache.
+_CACHED_CELLS = 12_000
 
 # The sorted keys that occur, and the totals of each.
 Histogram = tuple[np.ndarray, np.ndarray]
@@ -77,33 +79,70 @@ class Splitter:
         found["value"] = np.where(inner, found["value"], mean)
         return found, (2 * nodes[inner, None] + [0, 1]).ravel(), sides[:, inner.repeat(2)]
 
-    def subtree(self, tree: int, node: int, bins: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    def subtree(
+        self, tree: int, node: int, bins: Sequence[np.ndarray], totals: Sequence[np.ndarray]
+    ) -> np.ndarray:
         """The records of a node and all below it, from all its cells."""
-        nodes, at, levels = np.array([node]), np.zeros(bins.shape[1], np.intp), []
-        sides = totals.sum(axis=1, keepdims=True)
+        nodes, at, levels = np.array([node]), np.zeros(len(bins[0]), np.intp), []
+        sides = np.array([[line.sum(dtype=float)] for line in totals])
+        spans = np.array([[[line.min(), line.max()] for line in bins]], np.intp).T
+        # As one complex number, a cell's weight and label sum are added in one step.
+        pairs = np.empty(len(at), complex)
+        pairs.real, pairs.imag = totals
+        cells = np.ascontiguousarray(np.stack(bins, axis=1))
         for _ in range(depth(node), self.max_depth):
             candidates = self.candidates(tree, nodes)
-            histograms = self._histograms(candidates, at, bins, totals)
+            histograms = self._histograms(candidates, spans, at, cells, pairs)
             found, nodes, sides = self.split(nodes, candidates, histograms)
             levels.append(found)
-            if not len(nodes):
+            if not len(nodes) or depth(nodes[0]) == self.max_depth:
                 break
-            inner = found["feature"] != LEAF
-            if not inner.all():
-                kept = np.flatnonzero(inner[at])
-                at, bins, totals = at[kept], bins.take(kept, axis=1), totals.take(kept, axis=1)
-            goes_right = _pick(bins, found["feature"], at) > found["bin"].take(at)
-            at = (2 * np.cumsum(inner) - 2)[at] + goes_right
+            kept = _descend(at, cells, pairs, found)
+            at, cells, pairs = at[:kept], cells[:kept], pairs[:kept]
+            spans = spans.repeat(2 * (found["feature"] != LEAF), axis=2)
         return np.concatenate([*levels, leaves(nodes, sides[1] / sides[0])])
 
     def _histograms(
-        self, candidates: np.ndarray, at: np.ndarray, bins: np.ndarray, totals: np.ndarray
+        self,
+        candidates: np.ndarray,
+        spans: np.ndarray,
+        at: np.ndarray,
+        cells: np.ndarray,
+        pairs: np.ndarray,
     ) -> Iterator[Histogram]:
+        """A histogram for each line of ``candidates``. Narrows ``spans`` to the bins that it finds.
+
+        ``spans`` bounds the bins of each feature and node. Deep nodes are many but span few bins,
+        so only these get a slot. Where even those would be mostly empty, the cells are sorted.
+        """
+
+        def slots(line: int, part: slice) -> np.ndarray:
+            if self.tried == self.features:
+                return shifts[line].take(at[part]) + cells[part, line]
+            return shifts[line].take(at[part]) + _pick(cells[part], candidates[line], at[part])
+
+        positions = np.arange(candidates.shape[1])
+        lows, highs = spans[:, candidates, positions]
+        ends = np.cumsum(highs - lows + 1, axis=1)
+        shifts, sizes = ends - highs - 1, ends[:, -1]
+        dense = np.flatnonzero(sizes <= max(2 * len(at), _CACHED_CELLS))
+        tables = {line: np.zeros(sizes[line], complex) for line in dense}
+        for part in _stretches(len(at)):
+            for line, table in tables.items():
+                np.add.at(table, slots(line, part), pairs[part])
         for line, features in enumerate(candidates):
-            own = bins[line] if self.tried == self.features else _pick(bins, features, at)
-            width = int(own.max()) + 1
-            keys, sums = histogram(at * width + own, totals, len(features) * width)
-            yield keys + keys // width * (self.max_bins - width), sums
+            if line in tables:
+                filled = np.flatnonzero(tables[line].real > 0)
+                sums = np.stack([tables[line].real[filled], tables[line].imag[filled]])
+            else:
+                filled, sums = histogram(
+                    slots(line, slice(None)), [pairs.real, pairs.imag], sizes[line]
+                )
+            stops = np.searchsorted(filled, ends[line])
+            counts = np.diff(stops, prepend=0)
+            present = filled - shifts[line].repeat(counts)
+            spans[:, features, positions] = present[stops - counts], present[stops - 1]
+            yield (positions * self.max_bins).repeat(counts) + present, sums
 
 
 def histogram(keys: np.ndarray, totals: np.ndarray, size: int) -> Histogram:
@@ -135,6 +174,30 @@ def _running(values: np.ndarray, starts: np.ndarray, at: np.ndarray) -> np.ndarr
     return sums - (sums[starts] - values[starts])[at]
 
 
-def _pick(bins: np.ndarray, features: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Each cell's bin in the feature of its node."""
-    return bins.take((features.astype(np.intp) * len(at))[at] + np.arange(len(at)))
+def _stretches(count: int) -> Iterator[slice]:
+    return (slice(first, first + _CACHED_CELLS) for first in range(0, count, _CACHED_CELLS))
+
+
+def _descend(at: np.ndarray, cells: np.ndarray, pairs: np.ndarray, found: np.ndarray) -> int:
+    """Move each cell's position ``at`` from its node among ``found`` to that node's child.
+
+    The cells of leaves are dropped and the others close up in place. Returns how many remain.
+    """
+    features, lasts = found["feature"].astype(np.intp), found["bin"].copy()
+    inner = features != LEAF
+    lefts, all_split, kept = 2 * np.cumsum(inner) - 2, inner.all(), 0
+    for part in _stretches(len(at)):
+        if not all_split:
+            staying = part.start + np.flatnonzero(inner.take(at[part]))
+            part = slice(kept, kept + len(staying))
+            for values in (at, cells, pairs):
+                values[part] = values.take(staying, axis=0)
+        goes_right = _pick(cells[part], features, at[part]) > lasts.take(at[part])
+        np.add(lefts.take(at[part]), goes_right, out=at[part])
+        kept += len(goes_right)
+    return kept
+
+
+def _pick(cells: np.ndarray, features: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Each cell's bin in the feature of its node. ``cells`` has a line per cell."""
+    return cells.take(features.take(at) + np.arange(0, cells.size, cells.shape[1]))
