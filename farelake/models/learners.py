@@ -16,7 +16,7 @@ from farelake.models.growth import grow_forest
 from farelake.models.model import Model, with_feature_vector
 from farelake.models.splits import Splitter
 from farelake.models.tasks import Task
-from farelake.sources.storage import checkpointed
+from farelake.sources.storage import staged
 
 FOREST_TREES = 100
 # A tree of unlimited depth grows with its training set, yet a whole forest must fit into memory.
@@ -40,19 +40,20 @@ def fit_least_squares(data: TrainingSet) -> Model:
 
 def fit_logistic(data: TrainingSet, max_iterations: int = 500) -> Model:
     """Minimize the summed log loss plus half the squared coefficients, with a free intercept."""
-    with weighted_cells(data) as cells:
-        totals = cells.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label")))
-        rows, positives = totals.first()
-        if not 0 < positives < rows:
-            raise BadInputError(f"The train side needs both {' and '.join(data.task.classes)} rows")
-        # MLlib averages the loss over the rows, so the penalty is divided by their number too.
-        member = LogisticRegression(
-            weightCol="weight",
-            regParam=1 / rows,
-            standardization=False,
-            maxIter=max_iterations,
-            tol=1e-9,
-        ).fit(cells)
+    cells = _counted_rows(data)
+    totals = cells.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label")))
+    rows, positives = totals.first()
+    if not 0 < positives < rows:
+        raise BadInputError(f"The train side needs both {' and '.join(data.task.classes)} rows")
+    # MLlib averages the loss over the rows, so the penalty is divided by their number too.
+    # It caches them itself, and their order doesn't move the optimum.
+    member = LogisticRegression(
+        weightCol="weight",
+        regParam=1 / rows,
+        standardization=False,
+        maxIter=max_iterations,
+        tol=1e-9,
+    ).fit(_as_vectors(cells, data.task))
     settings = {"model_type": "LogisticRegression", "max_iter": max_iterations}
     return Model(data.featurizer, [member], [1.0], settings)
 
@@ -125,25 +126,33 @@ def weighted_cells(data: TrainingSet) -> AbstractContextManager[DataFrame]:
     A learner that draws nothing at random fits these exactly as it would the rows, and makes its
     many passes over fewer of them.
     """
+    cells = _counted_rows(data)
+    return _laid_out(cells, math.ceil(cells.count() / ROWS_PER_TASK), data.task)
+
+
+def _counted_rows(data: TrainingSet) -> DataFrame:
+    """Each distinct train row's inputs and ``label``, with its copies as ``weight``."""
     data.require(TRAIN)
     equal_rows = data.train.groupBy(*data.task.inputs, F.col(data.task.target).alias("label"))
-    cells = checkpointed(equal_rows.agg(F.count("*").alias("weight")))
-    return _laid_out(cells, cells.count(), data.task, "weight")
+    return staged(equal_rows.agg(F.count("*").alias("weight")))
 
 
 @contextmanager
-def _laid_out(rows: DataFrame, count: int, task: Task, *more: str) -> Iterator[DataFrame]:
+def _laid_out(rows: DataFrame, tasks: int, task: Task) -> Iterator[DataFrame]:
     """The rows as MLlib takes them, cached, partitioned and sorted by value.
 
     The same rows thus give the same model whatever the files and the cluster.
     """
-    spread = rows.repartition(math.ceil(count / ROWS_PER_TASK), row_hash(rows.columns))
-    # Declaring the classes keeps both of them in the model even if the rows show only one.
-    classes = {"ml_attr": {"type": "nominal", "vals": task.classes}} if task.classes else {}
-    label = F.col("label").cast("double").alias("label", metadata=classes)
-    ordered = with_feature_vector(spread.sortWithinPartitions(*rows.columns), task)
-    cached = ordered.select("features", label, *more).persist()
+    spread = rows.repartition(tasks, row_hash(rows.columns))
+    cached = _as_vectors(spread.sortWithinPartitions(*rows.columns), task).persist()
     try:
         yield cached
     finally:
         cached.unpersist()
+
+
+def _as_vectors(rows: DataFrame, task: Task) -> DataFrame:
+    # Declaring the classes keeps both of them in the model even if the rows show only one.
+    classes = {"ml_attr": {"type": "nominal", "vals": task.classes}} if task.classes else {}
+    label = F.col("label").cast("double").alias("label", metadata=classes)
+    return with_feature_vector(rows, task).select("features", label, "weight")

@@ -57,6 +57,15 @@ def test_logistic_coefficients(spark, folder):
     assert set(terms.train_rows) == {len(train)}
 
 
+def test_the_logistic_fit_keeps_no_uncompressed_copy_of_its_rows(spark, awkward_data, monkeypatch):
+    data = read_training_set(spark, awkward_data, GENDER)
+    for name in ("checkpoint", "persist"):
+        monkeypatch.setattr(type(data.examples), name, lambda *_: pytest.fail("rows were copied"))
+    (member,) = learners.fit_logistic(data).members
+    expected = exact_fits.logistic(exact_fits.gender_sides(awkward_data)[0])
+    assert [member.intercept, *member.coefficients] == pytest.approx(expected, abs=1e-3)
+
+
 def test_baseline_errors_per_segment(spark, small_data):
     train, test = exact_fits.price_sides(small_data)
     groups = {"all": [test]}
