@@ -27,6 +27,8 @@ GREATEST_DEPTH = 30
 SPLIT_BINS = 512
 # Every task ships a histogram for each open node, whatever its size, so few large tasks are best.
 ROWS_PER_TASK = 250_000
+# Boosting's shallow trees have few nodes, and each of its many short jobs should use all cores.
+AVERAGED_CELLS_PER_TASK = 80_000
 
 
 def fit_least_squares(data: TrainingSet) -> Model:
@@ -108,7 +110,9 @@ def fit_boosting(
         weightCol="weight",
         seed=seed,
     )
-    with weighted_cells(data) as cells:
+    # Averaging takes a further shuffle, which pays once the rows fill more than one task.
+    merged = averaged_cells if data.sizes["train_rows"] > ROWS_PER_TASK else weighted_cells
+    with merged(data) as cells:
         member = learner.fit(cells)
     settings = {
         "model_type": "GradientBoostingRegressor",
@@ -130,6 +134,20 @@ def weighted_cells(data: TrainingSet) -> AbstractContextManager[DataFrame]:
     return _laid_out(cells, math.ceil(cells.count() / ROWS_PER_TASK), data.task)
 
 
+def averaged_cells(data: TrainingSet) -> AbstractContextManager[DataFrame]:
+    """The train side with rows of equal features merged into one weighted row of their mean label.
+
+    No tree can part such rows, so under squared error every split gains as much as on the rows and
+    every leaf has the same mean. Only among splits that gain equally may rounding pick another.
+    """
+    inputs, weight = data.task.inputs, F.sum("weight")
+    mean = F.sum(F.col("weight") * F.col("label")) / weight
+    # Adding the labels in their order makes the rounding of a mean repeatable.
+    ordered = _counted_rows(data).repartition(*inputs).sortWithinPartitions(*inputs, "label")
+    cells = staged(ordered.groupBy(*inputs).agg(mean.alias("label"), weight.alias("weight")))
+    return _laid_out(cells, math.ceil(cells.count() / AVERAGED_CELLS_PER_TASK), data.task)
+
+
 def _counted_rows(data: TrainingSet) -> DataFrame:
     """Each distinct train row's inputs and ``label``, with its copies as ``weight``."""
     data.require(TRAIN)

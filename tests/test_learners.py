@@ -4,6 +4,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from farelake.functions.hashing import holdout_side
@@ -138,6 +139,28 @@ def test_a_boosting_step_adds_a_tenth_of_the_residual(spark):
     assert distinct_predictions(model, data) == pytest.approx([45, 55, 1045, 1055], abs=1.5)
 
 
+def test_boosting_passes_over_one_row_for_equal_features_and_predicts_the_same(spark, monkeypatch):
+    flights = like_flights(
+        spark,
+        2000,
+        flight_type=lambda n: f"type {n % 3}",
+        agency=lambda n: f"agency {n % 4}",
+        price=lambda n: 1000.0 * (n % 3) + 90 * (n % 4) ** 2 + n / 7,
+    )
+    data, fit, sizes = TrainingSet.build(PRICE, usable_flights(flights)), GBTRegressor.fit, []
+
+    def counting(learner, cells):
+        sizes.append(cells.count())
+        return fit(learner, cells)
+
+    monkeypatch.setattr(GBTRegressor, "fit", counting)
+    on_rows = distinct_predictions(learners.fit_boosting(data, trees=3, max_depth=2), data)
+    monkeypatch.setattr(learners, "ROWS_PER_TASK", 1000)
+    on_cells = distinct_predictions(learners.fit_boosting(data, trees=3, max_depth=2), data)
+    assert sizes == [data.sizes["train_rows"], 12]
+    assert on_cells == pytest.approx(on_rows, rel=1e-9)
+
+
 def test_a_forest_depends_on_neither_layout_nor_cores_nor_test_prices(
     flights, configure, monkeypatch
 ):
