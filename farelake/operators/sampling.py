@@ -8,10 +8,12 @@ is shuffled follows the number of positions, not the size of the table.
 import math
 from collections.abc import Callable
 from fractions import Fraction
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from farelake.functions.hashing import SEED, TEST, TRAIN, row_hash
 from farelake.operators.frames import small_table
@@ -22,6 +24,8 @@ from farelake.sources.storage import staged
 BUCKETS = 2**16
 # Buckets are divided further until they hold no more than this many distinct rows per position.
 ROWS_PER_POSITION = 256
+# The share of all rows that is sorted on either side of a fold's estimated end.
+FOLD_MARGIN = 0.002
 
 
 def draw_rows(rows: DataFrame, size: int, replace: bool = False, seed: int = SEED) -> DataFrame:
@@ -96,17 +100,34 @@ def exact_split(
 def consecutive_folds(rows: DataFrame, order_by: str, folds: int) -> DataFrame:
     """Sort the rows and cut them into runs of equal size, numbered from 1 as ``fold``.
 
-    If the rows don't divide evenly, the first folds get one more.
+    If the rows don't divide evenly, the first folds get one more. The order is cut into stretches
+    just before and after each fold's estimated end, and the stretches are counted exactly. Only
+    those that a fold really ends in are sorted; all other rows stay where they are.
     """
+    key = F.col(order_by)
+    passed = (F.when(key >= cut, 1).otherwise(0) for cut in _around_ends(rows, order_by, folds))
+    stretch = sum(passed, F.lit(0))
+    sizes = dict(sorted(rows.groupBy(stretch.alias("stretch")).count().collect()))
+    starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+    base_size, longer_folds = divmod(sum(sizes.values()), folds)
+    ends = [base_size * fold + min(fold, longer_folds) for fold in range(1, folds)]
+    divided = [at for at in sizes if any(0 < end - starts[at] < sizes[at] for end in ends)]
+
+    def with_fold(part: DataFrame, place: Column) -> DataFrame:
+        earlier = F.lit([starts.get(at, 0) for at in range(max(sizes, default=0) + 1)])
+        position = F.get(earlier, stretch).cast("bigint") + place
+        fold = sum(((position > end).cast("int") for end in ends), F.lit(1))
+        return part.select(*rows.columns, fold.alias("fold"))
+
+    clear = with_fold(rows.where(~stretch.isin(divided)), F.lit(1))
+    if not divided:
+        return clear
     ties = [name for name in rows.columns if name != order_by]
-    numbered = number_rows(number_copies(rows, "_copy"), "_row", [order_by, *ties, "_copy"])
-    row, total = F.col("_row"), F.col("_row_overall")
-    base_size, longer_folds = F.expr(f"_row_overall div {folds}"), total % folds
-    folds_passed = (
-        (row > base_size * fold + F.least(F.lit(fold), longer_folds)).cast("int")
-        for fold in range(1, folds)
+    close = number_copies(staged(rows.where(stretch.isin(divided))), "_copy")
+    numbered = number_rows(
+        close.withColumn("_stretch", stretch), "_row", [order_by, *ties, "_copy"], ["_stretch"]
     )
-    return numbered.select(*rows.columns, sum(folds_passed, F.lit(1)).alias("fold"))
+    return clear.unionByName(with_fold(numbered, F.col("_row")))
 
 
 def locate(
@@ -134,6 +155,15 @@ def locate(
         positions = starts[np.searchsorted(buckets, homes << bits)] + offsets
 
 
+def _around_ends(rows: DataFrame, order_by: str, folds: int) -> list:
+    """Values a little below and above the end of each fold but the last; only numbers have any."""
+    if folds < 2 or not isinstance(rows.schema[order_by].dataType, NumericType):
+        return []
+    shares = np.arange(1, folds)[:, None] / folds + [-FOLD_MARGIN, FOLD_MARGIN]
+    wanted = shares.clip(0, 1).ravel().tolist()
+    return rows.agg(F.percentile_approx(order_by, wanted, round(4 / FOLD_MARGIN))).first()[0] or []
+
+
 def _count_buckets(
     rows: DataFrame, order: Column, shift: int
 ) -> tuple[np.ndarray, np.ndarray, int, np.ndarray]:

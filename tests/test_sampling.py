@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.operators.ordering import number_frequent_copies
+from farelake.operators.ordering import number_frequent_copies, number_rows
 from farelake.operators.sampling import (
     consecutive_folds,
     draw_rows,
@@ -115,6 +115,33 @@ def test_folds_are_consecutive_and_even(flights, any_scale):
     assert tuples(result) == list(zip(tickets, folds))
 
 
+def test_folds_sort_only_the_rows_near_their_ends(spark, monkeypatch):
+    sorted_rows = []
+
+    def counting(rows, *more):
+        sorted_rows.append(rows.count())
+        return number_rows(rows, *more)
+
+    monkeypatch.setattr("farelake.operators.sampling.number_rows", counting)
+    folds = consecutive_folds(spark.range(100_002), "id", 4).groupBy("fold")
+    assert tuples(folds.agg(F.min("id"), F.max("id"), F.count("*"))) == [
+        (1, 0, 25_000, 25_001),
+        (2, 25_001, 50_001, 25_001),
+        (3, 50_002, 75_001, 25_000),
+        (4, 75_002, 100_001, 25_000),
+    ]
+    assert sum(sorted_rows) < 2000
+
+
+@pytest.mark.parametrize("kind", ["int", "string"])
+def test_folds_end_inside_runs_of_null_and_of_equal_keys(spark, kind):
+    rows = spark.range(100).select(F.when(F.col("id") >= 30, 7).cast(kind).alias("key"))
+    counts = Counter(map(tuple, consecutive_folds(rows, "key", 4).collect()))
+    assert counts == {(None, 1): 25, (None, 2): 5} | {
+        (7 if kind == "int" else "7", fold): size for fold, size in ((2, 20), (3, 25), (4, 25))
+    }
+
+
 def test_scatter_series_hold_sorted_points_of_their_type(spark, medium_data):
     table = tuples(stored(medium_data, "flights").select(["flight_type", "distance", "price"]))
     complete = Counter(row for row in table if None not in row)
