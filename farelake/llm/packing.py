@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.hashing import row_hash
+from farelake.functions.rows import computed_once
 from farelake.llm.corpus import store, text_digest, text_or_empty
 from farelake.llm.expressions import BLANK, WORD, let, word_count
-from farelake.operators.joins import salted_join
+from farelake.operators.joins import MAX_SALTS, hot_keys, salted_join
 from farelake.operators.ordering import number_copies
+from farelake.session import shuffle_partitions
 
 CAPACITY = 2048
 PIECES_PER_POOL = 4096
@@ -63,8 +65,7 @@ def pack_documents(
     packed = pooled.groupBy("pool").applyInArrow(
         lambda pool: _pack_pool(pool, capacity, max_sources), schema
     )
-    placed = salted_join(store(packed), _piece_texts(docs, capacity), ["digest", "piece"])
-    return placed.select(
+    return _with_piece_texts(store(packed), docs, capacity).select(
         "doc_id", "source", "copy", "piece", "n_words", "sequence_id", "offset", "text"
     )
 
@@ -150,8 +151,23 @@ def _pack_pool(pool: pa.Table, capacity: int, max_sources: int) -> pa.Table:
     return pool.append_column("offset", [[offset for _, offset in places]])
 
 
+def _with_piece_texts(pieces: DataFrame, docs: DataFrame, capacity: int) -> DataFrame:
+    """Add each piece's ``text``.
+
+    Pieces go to the task in which the copies of their text merge, so texts are shuffled once. Only
+    a text with more than a task's share of the pieces is shuffled again, to spread them.
+    """
+    key, text_key = F.xxhash64("digest"), F.xxhash64(text_digest())
+    hot = hot_keys(pieces, key, min(shuffle_partitions(docs.sparkSession), MAX_SALTS))
+    joined = pieces.where(~key.isin(hot)).join(_piece_texts(docs, capacity), "digest")
+    if hot:
+        frequent = _piece_texts(docs.where(text_key.isin(hot)), capacity)
+        joined = joined.unionByName(salted_join(pieces.where(key.isin(hot)), frequent, ["digest"]))
+    return joined.withColumn("text", F.get("parts", F.col("piece")))
+
+
 def _piece_texts(docs: DataFrame, capacity: int) -> DataFrame:
-    """The ``text`` of each ``piece`` of each distinct text, with all its white space."""
+    """Each distinct text as the ``parts`` that its pieces take, with all its white space."""
 
     def regroup(spaced: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.greatest(F.size(spaced), F.lit(1)), F.lit(capacity))
@@ -161,4 +177,4 @@ def _piece_texts(docs: DataFrame, capacity: int) -> DataFrame:
     spaced_words = F.regexp_extract_all("whole", F.lit(rf"\G{BLANK}*+{WORD}{BLANK}*"), 0)
     surely_fits = F.octet_length("whole") <= 2 * capacity
     parts = F.when(surely_fits, F.array("whole")).otherwise(let(spaced_words, regroup))
-    return texts.select("digest", F.posexplode(parts).alias("piece", "text"))
+    return texts.select("digest", computed_once(parts=parts))

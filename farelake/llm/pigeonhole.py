@@ -43,10 +43,11 @@ class Scheme:
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
             raise ValueError("Shingles need a word or more, and percent must be from 1 to 100")
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
+    def shingles(self, text: bytes) -> set[bytes]:
         """The text's distinct shingles, with A-Z lower-cased. A shorter text is one shingle."""
         words = text.lower().split()
-        return set(zip(*(words[i:] for i in range(min(self.shingle_words, len(words))))))
+        shifted = (words[i:] for i in range(min(self.shingle_words, len(words))))
+        return set(map(b" ".join, zip(*shifted)))
 
     def token_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's ``shingles`` as distinct 64-bit hashes."""
@@ -102,13 +103,13 @@ class Scheme:
                 parts.append(records)
         return np.concatenate(parts)
 
-    def sketch(self, shingles: set[tuple[bytes, ...]], size: int) -> np.ndarray:
+    def sketch(self, shingles: set[bytes], size: int) -> np.ndarray:
         """A bitmap in which each shingle flips one bit, long enough for sets of about ``size``.
 
         Two sets differ in at least as many shingles as their bitmaps differ in bits.
         """
         bits = 64 * (size * (100 - self.percent) // (2 * (100 + self.percent)) + 1)
-        hashes = np.fromiter(map(xxhash.xxh32_intdigest, map(b" ".join, shingles)), np.int64)
+        hashes = np.fromiter(map(xxhash.xxh32_intdigest, shingles), np.int64, len(shingles))
         return np.packbits(np.bincount(hashes % bits, minlength=bits) % 2).view(np.int64)
 
     def may_link(self, one: Column, other: Column) -> Column:

@@ -75,6 +75,15 @@ def test_copies_never_share_a_sequence_in_any_pool(spark, monkeypatch):
     }
 
 
+def test_texts_cross_one_shuffle_and_their_places_another(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(n, prose(n, 25), "a") for n in range(20)]
+    pieces = pack_documents(table(spark, rows).checkpoint(), capacity=10)
+    pieces.explain()
+    assert capsys.readouterr().out.count("Exchange ") == 2
+    assert_packs(pieces.collect(), rows, 10)
+
+
 def test_given_clusters_are_kept_apart(spark):
     rows = [(n, prose(n, 5), "a") for n in range(40)]
     pieces = pack_documents(table(spark, rows), cluster=F.col("doc_id") % 4).collect()
