@@ -19,9 +19,14 @@ NODE = np.dtype([("node", "i8"), ("feature", "i1"), ("bin", "u2"), ("value", "f8
 _ROUNDING = 1e-12
 # Cells are worked through in stretches that stay in a processor's cache.
 _CACHED_CELLS = 12_000
+# A node with this many cells keeps them to itself. Smaller nodes are pooled, this many together.
+_OWN_CELLS, _POOLED_NODES = 2_000, 12
 
 # The sorted keys that occur, and the totals of each.
 Histogram = tuple[np.ndarray, np.ndarray]
+# All cells of some nodes: each cell's node as a position in its level, its bins and its totals.
+# A large node's group has just one position, which spares looking up the node for every cell.
+Group = tuple[np.ndarray | int, np.ndarray, np.ndarray]
 
 # Task code travels with the task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -83,32 +88,22 @@ class Splitter:
         self, tree: int, node: int, bins: Sequence[np.ndarray], totals: Sequence[np.ndarray]
     ) -> np.ndarray:
         """The records of a node and all below it, from all its cells."""
-        nodes, at, levels = np.array([node]), np.zeros(len(bins[0]), np.intp), []
+        nodes, groups, levels = np.array([node]), [_whole_group(bins, totals)], []
         sides = np.array([[line.sum(dtype=float)] for line in totals])
         spans = np.array([[[line.min(), line.max()] for line in bins]], np.intp).T
-        # As one complex number, a cell's weight and label sum are added in one step.
-        pairs = np.empty(len(at), complex)
-        pairs.real, pairs.imag = totals
-        cells = np.ascontiguousarray(np.stack(bins, axis=1))
         for _ in range(depth(node), self.max_depth):
             candidates = self.candidates(tree, nodes)
-            histograms = self._histograms(candidates, spans, at, cells, pairs)
+            histograms = self._histograms(candidates, spans, groups)
             found, nodes, sides = self.split(nodes, candidates, histograms)
             levels.append(found)
             if not len(nodes) or depth(nodes[0]) == self.max_depth:
                 break
-            kept = _descend(at, cells, pairs, found)
-            at, cells, pairs = at[:kept], cells[:kept], pairs[:kept]
+            groups = list(_descend(groups, found))
             spans = spans.repeat(2 * (found["feature"] != LEAF), axis=2)
         return np.concatenate([*levels, leaves(nodes, sides[1] / sides[0])])
 
     def _histograms(
-        self,
-        candidates: np.ndarray,
-        spans: np.ndarray,
-        at: np.ndarray,
-        cells: np.ndarray,
-        pairs: np.ndarray,
+        self, candidates: np.ndarray, spans: np.ndarray, groups: Sequence[Group]
     ) -> Iterator[Histogram]:
         """A histogram for each line of ``candidates``. Narrows ``spans`` to the bins that it finds.
 
@@ -116,27 +111,30 @@ class Splitter:
         so only these get a slot. Where even those would be mostly empty, the cells are sorted.
         """
 
-        def slots(line: int, part: slice) -> np.ndarray:
+        def slots(line: int, at: np.ndarray | int, cells: np.ndarray) -> np.ndarray:
+            if isinstance(at, int):
+                return cells[:, candidates[line, at]] + shifts[line, at]
             if self.tried == self.features:
-                return shifts[line].take(at[part]) + cells[part, line]
-            return shifts[line].take(at[part]) + _pick(cells[part], candidates[line], at[part])
+                return gather(shifts[line], at) + cells[:, line]
+            return gather(shifts[line], at) + _pick(cells, candidates[line], at)
 
         positions = np.arange(candidates.shape[1])
         lows, highs = spans[:, candidates, positions]
         ends = np.cumsum(highs - lows + 1, axis=1)
         shifts, sizes = ends - highs - 1, ends[:, -1]
-        dense = np.flatnonzero(sizes <= max(2 * len(at), _CACHED_CELLS))
+        count = sum(len(pairs) for *_, pairs in groups)
+        dense = np.flatnonzero(sizes <= max(2 * count, _CACHED_CELLS))
         tables = {line: np.zeros(sizes[line], complex) for line in dense}
-        for part in _stretches(len(at)):
+        for at, cells, pairs in _stretches(groups):
             for line, table in tables.items():
-                np.add.at(table, slots(line, part), pairs[part])
+                np.add.at(table, slots(line, at, cells), pairs)
         for line, features in enumerate(candidates):
             if line in tables:
                 filled = np.flatnonzero(tables[line].real > 0)
                 sums = np.stack([tables[line].real[filled], tables[line].imag[filled]])
             else:
-                filled, sums = histogram(
-                    slots(line, slice(None)), [pairs.real, pairs.imag], sizes[line]
+                filled, sums = _sparse_histogram(
+                    (slots(line, at, cells), pairs) for at, cells, pairs in groups
                 )
             stops = np.searchsorted(filled, ends[line])
             counts = np.diff(stops, prepend=0)
@@ -145,6 +143,11 @@ class Splitter:
             yield (positions * self.max_bins).repeat(counts) + present, sums
 
 
+def gather(values: np.ndarray, positions: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """The values at positions that are known to exist. Checking them would triple the time."""
+    return values.take(positions, axis, mode="wrap")
+
+
 def histogram(keys: np.ndarray, totals: np.ndarray, size: int) -> Histogram:
     """Add up the totals by key. All keys are below ``size``."""
     keys = keys.astype(np.intp, copy=False)
@@ -174,30 +177,63 @@ def _running(values: np.ndarray, starts: np.ndarray, at: np.ndarray) -> np.ndarr
     return sums - (sums[starts] - values[starts])[at]
 
 
-def _stretches(count: int) -> Iterator[slice]:
-    return (slice(first, first + _CACHED_CELLS) for first in range(0, count, _CACHED_CELLS))
+def _whole_group(bins: Sequence[np.ndarray], totals: Sequence[np.ndarray]) -> Group:
+    # As one complex number, a cell's weight and label sum are added in one step.
+    pairs = np.empty(len(bins[0]), complex)
+    pairs.real, pairs.imag = totals
+    return 0, np.ascontiguousarray(np.stack(bins, axis=1)), pairs
+
+
+def _stretches(groups: Iterable[Group]) -> Iterator[Group]:
+    for at, cells, pairs in groups:
+        step = _CACHED_CELLS if isinstance(at, int) else len(pairs)
+        for first in range(0, len(pairs), step):
+            yield at, cells[first : first + step], pairs[first : first + step]
+
+
+def _sparse_histogram(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Histogram:
+    """Add up complex totals by key. No two parts have a key in common."""
+    present, sums = [], []
+    for keys, pairs in parts:
+        distinct, places = np.unique(keys, return_inverse=True)
+        present.append(distinct)
+        sums.append([np.bincount(places, pairs.real), np.bincount(places, pairs.imag)])
+    present, sums = np.concatenate(present), np.concatenate(sums, axis=1)
+    order = np.argsort(present)
+    return gather(present, order), gather(sums, order, axis=1)
 
 
-def _descend(at: np.ndarray, cells: np.ndarray, pairs: np.ndarray, found: np.ndarray) -> int:
-    """Move each cell's position ``at`` from its node among ``found`` to that node's child.
+def _descend(groups: list[Group], found: np.ndarray) -> Iterator[Group]:
+    """Move each cell from its node among ``found`` to that node's child, using up ``groups``.
 
-    The cells of leaves are dropped and the others close up in place. Returns how many remain.
+    The cells of leaves are dropped, and those of a child keep their order.
     """
     features, lasts = found["feature"].astype(np.intp), found["bin"].copy()
     inner = features != LEAF
-    lefts, all_split, kept = 2 * np.cumsum(inner) - 2, inner.all(), 0
-    for part in _stretches(len(at)):
-        if not all_split:
-            staying = part.start + np.flatnonzero(inner.take(at[part]))
-            part = slice(kept, kept + len(staying))
-            for values in (at, cells, pairs):
-                values[part] = values.take(staying, axis=0)
-        goes_right = _pick(cells[part], features, at[part]) > lasts.take(at[part])
-        np.add(lefts.take(at[part]), goes_right, out=at[part])
-        kept += len(goes_right)
-    return kept
+    lefts, small = 2 * np.cumsum(inner) - 2, []
+    while groups:
+        at, cells, pairs = groups.pop()
+        if not isinstance(at, int):
+            staying = np.flatnonzero(gather(inner, at))
+            if len(staying) < len(at):
+                at, cells, pairs = (gather(lines, staying, axis=0) for lines in (at, cells, pairs))
+            if len(at):
+                goes_right = _pick(cells, features, at) > gather(lasts, at)
+                yield gather(lefts, at) + goes_right, cells, pairs
+        elif inner[at]:
+            goes_right = cells[:, features[at]] > lasts[at]
+            sides = map(np.flatnonzero, (~goes_right, goes_right))
+            for child, members in enumerate(sides, start=int(lefts[at])):
+                own = gather(cells, members, axis=0), gather(pairs, members)
+                if len(members) < _OWN_CELLS:
+                    small.append((np.full(len(members), child), *own))
+                else:
+                    yield child, *own
+        if small and (len(small) >= _POOLED_NODES or not groups):
+            yield tuple(map(np.concatenate, zip(*small)))
+            small = []
 
 
 def _pick(cells: np.ndarray, features: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Each cell's bin in the feature of its node. ``cells`` has a line per cell."""
-    return cells.take(features.take(at) + np.arange(0, cells.size, cells.shape[1]))
+    return gather(cells, gather(features, at) + np.arange(0, cells.size, cells.shape[1]))
