@@ -12,7 +12,7 @@ from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.models.splits import LEAF, depth
+from farelake.models.splits import LEAF, depth, gather
 
 # A tree's ``depth``, its features' ``importances``, and three arrays with an entry per node: the
 # ``feature``, the ``right`` child and a ``value``. Rows below the value go to the node before the
@@ -98,10 +98,12 @@ def _mean_leaf(trees: Sequence[Tree], columns: Sequence[np.ndarray]) -> np.ndarr
     mean = np.zeros(len(rows))
     for number, tree in enumerate(trees, start=1):
         features, right = tree["feature"].astype(np.intp), tree["right"].astype(np.intp)
-        at = np.zeros(len(rows), np.intp)
+        values, at = tree["value"], np.zeros(len(rows), np.intp)
         for _ in range(tree["depth"]):
-            at = right.take(at) - (rows.take(firsts + features.take(at)) < tree["value"].take(at))
-        mean += (tree["value"].take(at) - mean) / number
+            goes_left = gather(rows, firsts + gather(features, at)) < gather(values, at)
+            at = gather(right, at)
+            at -= goes_left
+        mean += (gather(values, at) - mean) / number
     return mean
 
 
