@@ -19,12 +19,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from farelake.errors import BadInputError
 from farelake.models.forest import Forest, as_tree
-from farelake.models.splits import LEAF, NODE, ROOT, Splitter, depth, histogram, leaves
+from farelake.models.splits import LEAF, NODE, ROOT, Splitter, depth, gather, histogram, leaves
 from farelake.operators.ordering import running_totals
 from farelake.session import task_slots
 from farelake.sources.storage import scratch_folder
@@ -42,11 +42,15 @@ SHUFFLED_COPIES, SMALL_SHUFFLE = 4, 10_000_000
 
 # A node with fewer than one in this many of a block's cells lists their positions.
 _SPARSE = 32
+# The bits of a bigint below its sign.
+_KEY_BITS = 63
 # Of 65,536 equally likely draws, how many take a row at most 0, 1, 2, ... times: Poisson's law.
 _POISSON_STEPS = np.cumsum([2**16 / math.e / math.factorial(times) for times in range(10)]).round()
 
 # A tree's inner nodes, each with its feature and the last bin that goes left.
 Splits = Mapping[int, tuple[int, int]]
+# Where a feature's bin lies in a cell's keys: the key's number, the lowest bit and how many bits.
+BitField = tuple[int, int, int]
 
 # Task code travels with the task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -120,13 +124,16 @@ def _store_blocks(
     # The bucketizer wants two bins or more, so a constant feature gets one that stays empty.
     edges = [[-np.inf, *(starts.tolist() or [0.0]), np.inf] for starts in thresholds]
     binned = Bucketizer(splitsArray=edges, inputCols=features, outputCols=names).transform(rows)
+    bins, fields = [F.col(name).cast("short") for name in names], _bit_fields(thresholds)
+    keys, pack = _cell_keys(bins, fields), partial(_pack_blocks, fields, most_rows)
     blocks = (
-        binned.select(*(F.col(name).cast("short") for name in names), "label")
-        .groupBy(*names, "label")
+        binned.withColumns({"task": F.pmod(F.hash(*bins), F.lit(tasks)), **keys})
+        .groupBy("task", *keys, "label")
         .count()
-        .repartition(tasks, *names)
-        .sortWithinPartitions(*names, "label")
-        .mapInArrow(partial(_pack_blocks, most_rows), "cells bigint, finite boolean, data binary")
+        .repartitionById(tasks, "task")
+        .drop("task")
+        .sortWithinPartitions(*keys, "label")
+        .mapInArrow(pack, "cells bigint, finite boolean, data binary")
         .withColumn("block", F.monotonically_increasing_id())
     )
     path = scratch_folder(rows.sparkSession)
@@ -138,6 +145,26 @@ def _store_blocks(
     return session.read.schema(blocks.schema).parquet(path)
 
 
+def _bit_fields(thresholds: Sequence[np.ndarray]) -> list[BitField]:
+    """Room for each feature's bins in as few keys as will do, earlier features in higher bits."""
+    fields, key, free = [], 0, _KEY_BITS
+    for starts in thresholds:
+        width = max(len(starts), 1).bit_length()
+        if width > free:
+            key, free = key + 1, _KEY_BITS
+        free -= width
+        fields.append((key, free, width))
+    return fields
+
+
+def _cell_keys(bins: Sequence[Column], fields: Sequence[BitField]) -> dict[str, Column]:
+    """Numbers that sort as the bins do. Spark groups and sorts them faster than many columns."""
+    keys = defaultdict(int)
+    for line, (key, shift, _) in zip(bins, fields):
+        keys[f"cell_{key}"] += F.shiftleft(line.cast("bigint"), shift)
+    return dict(keys)
+
+
 def _visit(
     blocks: DataFrame,
     splitter: Splitter,
@@ -209,11 +236,15 @@ def _share_out(wanted: Mapping[int, Mapping[int, int]], tasks: int) -> dict[tupl
     return homes
 
 
-def _pack_blocks(most_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_blocks(
+    fields: Sequence[BitField], most_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     def block(rows: pa.Table) -> pa.RecordBatch:
-        *bins, labels, copies = (column.to_numpy() for column in rows.columns)
-        is_first = np.append(True, np.diff(bins).any(axis=0))
-        data = _pack([*(line[is_first] for line in bins), np.cumsum(is_first) - 1, labels, copies])
+        *keys, labels, copies = (column.to_numpy() for column in rows.columns)
+        is_first = np.append(True, np.diff(keys).any(axis=0))
+        cells = [line[is_first] for line in keys]
+        bins = ((cells[key] >> shift) & (2**width - 1) for key, shift, width in fields)
+        data = _pack([*bins, np.cumsum(is_first) - 1, labels, copies])
         finite = bool(np.isfinite(labels).all())
         return pa.record_batch({"cells": [int(is_first.sum())], "finite": [finite], "data": [data]})
 
@@ -231,15 +262,24 @@ def _bootstraps(
     owners: np.ndarray, labels: np.ndarray, copies: np.ndarray, seeds: Iterable[list[int]]
 ) -> Iterator[np.ndarray]:
     """For each seed, the totals of a block's cells when every single row is drawn on its own."""
-    owners, repeated = owners.astype(np.intp), np.flatnonzero(copies > 1)
+    is_later = np.append(False, owners[1:] == owners[:-1])
+    firsts, later, repeated = map(np.flatnonzero, (~is_later, is_later, copies > 1))
+    first_labels, later_labels = labels[firsts].astype(float), labels[later].astype(float)
+    later_owners, means = owners[later].astype(np.intp), copies[repeated].astype(float)
     times = np.searchsorted(_POISSON_STEPS, np.arange(2**16), "right").astype(float)
     for random in map(np.random.default_rng, seeds):
         weights = np.zeros(1)
         # A handful of rows may all be left out, and a tree without rows has nothing to predict.
-        while not weights.any():
-            weights = times.take(random.integers(2**16, size=len(copies), dtype=np.uint16))
-            weights[repeated] = random.poisson(copies[repeated])
-        yield np.stack([np.bincount(owners, weights), np.bincount(owners, weights * labels)])
+        while not weights.max():
+            weights = gather(times, random.integers(2**16, size=len(copies), dtype=np.uint16))
+            weights[repeated] = random.poisson(means)
+        # A cell's first row is copied, so only its later rows have to be added one by one.
+        totals, more = np.empty((2, len(firsts))), gather(weights, later)
+        totals[0] = gather(weights, firsts)
+        np.multiply(totals[0], first_labels, out=totals[1])
+        np.add.at(totals[0], later_owners, more)
+        np.add.at(totals[1], later_owners, more * later_labels)
+        yield totals
 
 
 def _route(
@@ -262,7 +302,7 @@ def _route(
             yield node, members
             continue
         feature, last = splits[node]
-        right = (bins[feature] if masked else bins[feature].take(members)) > last
+        right = (bins[feature] if masked else gather(bins[feature], members)) > last
         for child, side in ((2 * node, ~right), (2 * node + 1, right)):
             if child in on_the_way:
                 waiting.append((child, members & side if masked else members.compress(side)))
@@ -272,9 +312,9 @@ def _histograms(
     splitter: Splitter, tree: int, node: int, bins: list, totals: np.ndarray, members: np.ndarray
 ) -> list[np.ndarray]:
     """Four lines for each tried feature: its bins, and their weights, label sums and cells."""
-    counted, lines = [*totals.take(members, axis=1), None], []
+    counted, lines = [*gather(totals, members, axis=1), None], []
     for (feature,) in splitter.candidates(tree, np.array([node])):
-        keys, sums = histogram(bins[feature].take(members), counted, splitter.max_bins)
+        keys, sums = histogram(gather(bins[feature], members), counted, splitter.max_bins)
         lines += [keys, *sums]
     return lines
 
@@ -299,7 +339,7 @@ def _split_node(
 def _cells(
     splitter: Splitter, tree: int, node: int, bins: list, totals: np.ndarray, members: np.ndarray
 ) -> list[np.ndarray]:
-    return [line.take(members) for line in (*bins, *totals)]
+    return [gather(line, members) for line in (*bins, *totals)]
 
 
 def _finish_node(
