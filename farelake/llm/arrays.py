@@ -4,9 +4,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+
+# The arrays made from this much text stay in a processor's cache.
+CACHED_BYTES = 2**17
 
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def by_bytes(batches: Iterable[pa.RecordBatch], name: str, limit: int) -> Iterator[pa.RecordBatch]:
@@ -40,7 +43,7 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The integers of many ranges, end to end."""
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
@@ -54,6 +57,15 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.flatnonzero(inside[1:] & ~joined), np.flatnonzero(inside[:-1] & ~joined)
 
 
+def word_counts(texts: pa.Array) -> pa.Array:
+    """How many words each text has, given texts without nulls."""
+    counts = [np.empty(0, np.int64)]
+    for batch in by_bytes([pa.record_batch({"text": texts})], "text", CACHED_BYTES):
+        data, offsets = flat_bytes(batch["text"])
+        counts.append(np.diff(np.searchsorted(word_bounds(data, offsets)[0], offsets)))
+    return pa.array(np.concatenate(counts))
+
+
 def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.DictionaryArray:
     """All words that ``word_bounds`` found, as codes into their vocabulary."""
     offsets = np.concatenate([[0], np.cumsum(ends - starts)])
@@ -62,11 +74,27 @@ def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Dic
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word that is the same in every task."""
-    codes = word_codes(data, starts, ends)
-    vocabulary = codes.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
-    return hashes[codes.indices.to_numpy()]
+    """A 64-bit hash of each word that is the same in every task.
+
+    It is a sum over the word's 8-byte pieces, each mixed with its distance from the word's end.
+    """
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    pieces = np.ndarray(len(data), "<u8", padded, strides=1)
+
+    def mixed(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        hashes = pieces[at] & _FIRST_BYTES.take(left, mode="clip")
+        hashes += left.astype(np.uint64) * np.uint64(_GOLDEN_RATIO)
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            hashes ^= hashes >> np.uint64(shift)
+            hashes *= np.uint64(factor)
+        return hashes ^ hashes >> np.uint64(31)
+
+    lengths = ends - starts
+    hashes, long = mixed(starts, lengths), np.flatnonzero(lengths > 8)
+    counts = (lengths[long] - 1) // 8
+    words, skipped = long.repeat(counts), 8 * ranges(np.ones_like(counts), counts)
+    np.add.at(hashes, words, mixed(starts[words] + skipped, lengths[words] - skipped))
+    return hashes
 
 
 def gram_hashes(symbols: np.ndarray, length: int) -> np.ndarray:

@@ -6,11 +6,12 @@ the empty set and links with nothing, not even its copies. Rows are linked by te
 their ids. ``pigeonhole`` explains the signatures. Every link is verified on the words themselves.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sized
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from operator import or_
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,8 +30,8 @@ from farelake.llm.corpus import (
     text_or_empty,
 )
 from farelake.llm.expressions import WORD
-from farelake.llm.pigeonhole import OTHER_BAND, POSTING, SEGMENT, Scheme, meets_whole_segment
-from farelake.llm.sieve import TEXT_BYTES_PER_BATCH, sift
+from farelake.llm.pigeonhole import BAND_BITS, OTHER_BAND, POSTING, Scheme, meets_whole_segment
+from farelake.llm.sieve import TEXT_BYTES_PER_BATCH, count_shared, sift
 from farelake.operators.frames import union_all
 from farelake.operators.joins import join_lookup, salted_join
 
@@ -169,12 +170,11 @@ def _suspects(texts: DataFrame, scheme: Scheme) -> DataFrame:
     need no deletion neighbourhoods.
     """
     expected = 3 * (100 - scheme.percent) * _total_size(texts) // scheme.percent
-    shared = sift(texts.select("node", "text"), scheme.segment_records, SEGMENT, expected)
+    shared = count_shared(texts.select("node", "text"), scheme.segment_records, expected)
+    node, band = F.shiftright("owner", BAND_BITS), (F.col("owner") % 2**BAND_BITS).cast("int")
     lone = scheme.segment_count(F.col("band")) - F.col("count")
     per_text = (
-        shared.repartition("node")
-        .groupBy("node", "band")
-        .count()
+        shared.withColumns({"node": node, "band": band})
         .groupBy("node")
         .agg(F.collect_list(F.struct("band", lone.alias("lone"))).alias("bands"))
     )
@@ -252,21 +252,44 @@ def _add_sizes(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _meet_leaders(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Verify each set against its leader, and sketch it at the length that suits the leader."""
+    """Verify each set against its leader, and sketch it at the length that suits the leader.
+
+    Only the sets that link by their hashes are compared again on the words.
+    """
     shingles = lru_cache(maxsize=4)(scheme.shingles)
+
+    def reaches(common: int, one: Sized, other: Sized) -> bool:
+        return 100 * common >= scheme.percent * (len(one) + len(other) - common)
+
     for batch in batches:
         sizes, links, sketches = [], [], []
-        for leader_text, own_text in zip(batch["leader_text"], batch["node_text"]):
-            leader, own = shingles(leader_text.as_py()), shingles(own_text.as_py())
-            common = len(leader & own)
+        tokens = _tokens_by_node(scheme, batch, "leader", "node")
+        for at, ends in enumerate(zip(batch["leader"].to_pylist(), batch["node"].to_pylist())):
+            leader, own = (tokens[end] for end in ends)
             sizes.append(len(own))
-            links.append(100 * common >= scheme.percent * (len(leader) + len(own) - common))
             sketches.append(scheme.sketch(own, len(leader)))
+            linked = reaches(len(np.intersect1d(leader, own, assume_unique=True)), leader, own)
+            if linked and leader is not own:
+                leader, own = (
+                    shingles(batch[name][at].as_py()) for name in ("leader_text", "node_text")
+                )
+                linked = reaches(len(leader & own), leader, own)
+            links.append(linked)
         known = {name: batch[name] for name in ("leader", "node", "probing")}
         found = {"size": pa.array(sizes, pa.int32()), "linked": links, "sketch": sketches}
         yield pa.record_batch(known | found)
 
 
+def _tokens_by_node(scheme: Scheme, batch: pa.RecordBatch, *ends: str) -> dict[int, np.ndarray]:
+    """The token set of each node at the named ends, made once however many rows name it."""
+    tokens = {}
+    for end in ends:
+        rows = {node: at for at, node in enumerate(batch[end].to_pylist()) if node not in tokens}
+        texts = batch[f"{end}_text"].take(pa.array(rows.values(), pa.int64()))
+        tokens.update(zip(rows, scheme.token_sets(texts)))
+    return tokens
+
+
 def _overlaps(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shingles = lru_cache(maxsize=4)(scheme.shingles)
     for batch in batches:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from farelake.functions.hashing import row_hash
 from farelake.functions.rows import computed_once
+from farelake.llm.arrays import word_counts
 from farelake.llm.corpus import store, text_digest, text_or_empty
-from farelake.llm.expressions import BLANK, WORD, let, word_count
+from farelake.llm.expressions import BLANK, WORD
 from farelake.operators.joins import MAX_SALTS, hot_keys, salted_join
 from farelake.operators.ordering import number_copies
 from farelake.session import shuffle_partitions
@@ -50,7 +51,7 @@ def pack_documents(
         F.col("source").cast("string"),
         text_digest().alias("digest"),
         F.xxhash64(F.coalesce(group, text_digest())).alias("cluster"),
-        word_count(text_or_empty()).alias("size"),
+        F.arrow_udf(word_counts, "bigint")(text_or_empty()).alias("size"),
     )
     rows = number_copies(store(sized).where(F.col("size") > 0), "copy")
     starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(capacity))
@@ -168,13 +169,10 @@ def _with_piece_texts(pieces: DataFrame, docs: DataFrame, capacity: int) -> Data
 
 def _piece_texts(docs: DataFrame, capacity: int) -> DataFrame:
     """Each distinct text as the ``parts`` that its pieces take, with all its white space."""
-
-    def regroup(spaced: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.greatest(F.size(spaced), F.lit(1)), F.lit(capacity))
-        return F.transform(firsts, lambda first: F.array_join(F.slice(spaced, first, capacity), ""))
-
     texts = docs.groupBy(text_digest().alias("digest")).agg(F.first(text_or_empty()).alias("whole"))
-    spaced_words = F.regexp_extract_all("whole", F.lit(rf"\G{BLANK}*+{WORD}{BLANK}*"), 0)
+    # Java repeats a possessive group in a loop. Any other would take a stack frame for each word.
+    piece = rf"\G{BLANK}*+(?:{WORD}+{BLANK}*+){{1,{capacity}}}+"
     surely_fits = F.octet_length("whole") <= 2 * capacity
-    parts = F.when(surely_fits, F.array("whole")).otherwise(let(spaced_words, regroup))
+    cut = F.regexp_extract_all("whole", F.lit(piece), 0)
+    parts = F.when(surely_fits, F.array("whole")).otherwise(cut)
     return texts.select("digest", computed_once(parts=parts))

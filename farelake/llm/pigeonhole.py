@@ -7,21 +7,31 @@ the allowed difference miss no partner. The number of segments is fixed within a
 """
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelake.llm.arrays import as_records, flat_bytes, gram_hashes, runs, word_bounds, word_hashes
+from farelake.llm.arrays import (
+    CACHED_BYTES,
+    as_records,
+    by_bytes,
+    flat_bytes,
+    gram_hashes,
+    ranges,
+    runs,
+    word_bounds,
+    word_hashes,
+)
 from farelake.llm.expressions import total
+from farelake.llm.sieve import OWNED
 
 BAND_TOPS = [int(4 * 1.5**band) for band in range(51)]
+BAND_BITS = len(BAND_TOPS).bit_length()
 
-SEGMENT = np.dtype([("key", "i8"), ("node", "i8"), ("band", "i1")])
 POSTING = np.dtype(
     [("key", "i8"), ("node", "i8"), ("spare", "i4"), ("lone", "i4"), ("segment", "i4")]
 )
@@ -50,67 +60,77 @@ class Scheme:
         return set(map(b" ".join, zip(*shifted)))
 
     def token_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """Each text's ``shingles`` as distinct 64-bit hashes."""
-        data, offsets = flat_bytes(texts)
-        data = np.frombuffer(data.tobytes().lower(), np.uint8)
-        starts, ends = word_bounds(data, offsets)
-        words = word_hashes(data, starts, ends)
-        grams = gram_hashes(words, self.shingle_words)
-        bounds = np.searchsorted(starts, offsets).tolist()
-        for first, last in zip(bounds, bounds[1:]):
-            if last - first < self.shingle_words:
-                yield gram_hashes(words[first:last], last - first)
-            else:
-                tokens = np.sort(grams[first : last - self.shingle_words + 1])
-                yield np.concatenate([tokens[:1], tokens[1:][tokens[1:] != tokens[:-1]]])
+        """Each text's ``shingles`` as distinct 64-bit hashes, sorted."""
+        for batch in by_bytes([pa.record_batch({"text": texts})], "text", CACHED_BYTES):
+            data, offsets = flat_bytes(batch["text"])
+            data = data | (data - ord("A") < 26) * np.uint8(0x20)
+            starts, ends = word_bounds(data, offsets)
+            words = word_hashes(data, starts, ends)
+            grams = gram_hashes(words, self.shingle_words)
+            bounds = np.searchsorted(starts, offsets).tolist()
+            for first, last in zip(bounds, bounds[1:]):
+                if last - first < self.shingle_words:
+                    yield gram_hashes(words[first:last], last - first)
+                else:
+                    tokens = np.sort(grams[first : last - self.shingle_words + 1])
+                    (repeats,) = (tokens[1:] == tokens[:-1]).nonzero()
+                    yield np.delete(tokens, repeats) if len(repeats) else tokens
 
     def segments(self, band: int) -> int:
         """A quarter more segments than two sets may differ by, so that probes have a choice."""
         return 5 * (100 - self.percent) * BAND_TOPS[band] // (2 * (100 + self.percent)) + 2
 
     def segment_records(self, batch: pa.RecordBatch) -> np.ndarray:
-        """The whole segments of each text, in all its bands."""
-        keys, owners = [np.empty(0, np.uint64)], [(0, 0)]
-        for node, tokens in zip(batch["node"].to_pylist(), self.token_sets(batch["text"])):
-            if len(tokens):
-                last = bisect_left(BAND_TOPS, 100 * len(tokens) // self.percent)
-                for band in range(bisect_left(BAND_TOPS, len(tokens)), last + 1):
-                    keys.append(self._split(tokens, band)[1])
-                    owners.append((node, band))
-        nodes, bands = np.repeat(owners, [len(part) for part in keys], axis=0).T
-        return as_records(SEGMENT, np.concatenate(keys), node=nodes, band=bands)
+        """The whole segments of each text, in all its bands. An ``owner`` is a node and a band."""
+        entries = [
+            (node, band, tokens)
+            for node, tokens in zip(batch["node"].to_pylist(), self.token_sets(batch["text"]))
+            if len(tokens)
+            for band in range(_band(len(tokens)), _band(100 * len(tokens) // self.percent) + 1)
+        ]
+        if not entries:
+            return np.empty(0, OWNED)
+        nodes, bands, sets = zip(*entries)
+        _, keys, counts = self._split(sets, bands)
+        owners = (np.array(nodes) << BAND_BITS) + bands
+        return as_records(OWNED, keys, owner=owners.repeat(counts))
 
     def posting_records(self, batch: pa.RecordBatch) -> np.ndarray:
         """The whole segments and their one-deletion neighbours, in each text's listed ``bands``.
 
         ``spare`` is how many of its two demands per segment a probing set may leave out.
         """
-        parts = []
         rows = batch.select(["node", "bands"]).to_pylist()
-        for row, tokens in zip(rows, self.token_sets(batch["text"])):
-            difference = 2 * len(tokens) * (100 - self.percent) // (100 + self.percent)
-            for entry in row["bands"]:
-                homes, keys = self._split(tokens, entry["band"])
-                probing = entry["band"] == bisect_left(BAND_TOPS, len(tokens))
-                records = as_records(
-                    POSTING,
-                    np.concatenate([keys, keys[homes] - 2 * tokens + 1]),
-                    node=row["node"],
-                    spare=2 * len(keys) - difference - 1,
-                    lone=entry["lone"],
-                    segment=np.append(np.arange(len(keys)), homes) if probing else OTHER_BAND,
-                )
-                parts.append(records)
-        return np.concatenate(parts)
-
-    def sketch(self, shingles: set[bytes], size: int) -> np.ndarray:
-        """A bitmap in which each shingle flips one bit, long enough for sets of about ``size``.
-
-        Two sets differ in at least as many shingles as their bitmaps differ in bits.
+        entries = [
+            (row["node"], entry["band"], entry["lone"], tokens)
+            for row, tokens in zip(rows, self.token_sets(batch["text"]))
+            for entry in row["bands"]
+        ]
+        nodes, bands, lone, sets = zip(*entries)
+        homes, keys, counts = self._split(sets, bands)
+        sizes = np.array([len(tokens) for tokens in sets])
+        differences = 2 * sizes * (100 - self.percent) // (100 + self.percent)
+        probing = np.searchsorted(BAND_TOPS, sizes) == bands
+        whole = as_records(
+            POSTING,
+            keys,
+            node=np.repeat(nodes, counts),
+            spare=np.repeat(2 * counts - differences - 1, counts),
+            lone=np.repeat(lone, counts),
+            segment=np.where(probing.repeat(counts), ranges(0, counts), OTHER_BAND),
+        )
+        neighbours = whole.take(homes)
+        neighbours["key"] -= (2 * np.concatenate(sets) - 1).view(np.int64)
+        return np.concatenate([whole, neighbours])
+
+    def sketch(self, tokens: np.ndarray, size: int) -> np.ndarray:
+        """A bitmap in which each token flips one bit, long enough for sets of about ``size``.
+
+        Two sets differ in at least as many tokens as their bitmaps differ in bits.
         """
         bits = 64 * (size * (100 - self.percent) // (2 * (100 + self.percent)) + 1)
-        hashes = np.fromiter(map(xxhash.xxh32_intdigest, shingles), np.int64, len(shingles))
-        return np.packbits(np.bincount(hashes % bits, minlength=bits) % 2).view(np.int64)
+        flips = np.bincount(((tokens >> 32) * bits >> 32).view(np.int64), minlength=bits)
+        return np.packbits(flips & 1).view(np.int64)
 
     def may_link(self, one: Column, other: Column) -> Column:
         """Whether ``size`` and ``sketch`` allow two sets, the smaller first, to link."""
@@ -134,16 +154,25 @@ class Scheme:
     def _allowed_difference(self, size: Column, other: Column) -> Column:
         return F.floor((size.cast("bigint") + other) * (100 - self.percent) / (100 + self.percent))
 
-    def _split(self, tokens: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's segment and each segment's key: a sum, from which a token can be taken."""
-        count = self.segments(band)
-        homes = ((tokens >> 32) * count >> 32).view(np.int64)
-        sums = gram_hashes(np.arange(band << 48, (band << 48) + count), 1)
+    def _split(self, sets: Sequence[np.ndarray], bands: Sequence[int]) -> tuple[np.ndarray, ...]:
+        """For sets laid end to end: each token's segment, each segment's key, each set's segments.
+
+        A key is a sum, from which a token can be taken.
+        """
+        tokens, sizes = np.concatenate(sets), [len(tokens) for tokens in sets]
+        counts = np.array([self.segments(band) for band in bands])
+        homes = ((tokens >> 32) * counts.repeat(sizes).view(np.uint64) >> 32).view(np.int64)
+        homes += (np.cumsum(counts) - counts).repeat(sizes)
+        sums = gram_hashes(ranges(np.array(bands) << 48, counts), 1)
         np.add.at(sums, homes, tokens)
-        return homes, 2 * sums
+        return homes, 2 * sums, counts
 
 
 def meets_whole_segment(keys: np.ndarray) -> np.ndarray:
     """Which of the sorted keys share their content with another, one of the two being whole."""
     firsts, lengths = runs(keys >> 1)
     return np.repeat((lengths > 1) & (keys[firsts] % 2 == 0), lengths)
+
+
+def _band(size: int) -> int:
+    return bisect_left(BAND_TOPS, size)

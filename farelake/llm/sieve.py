@@ -11,12 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from farelake.llm.arrays import by_bytes, byte_slices, flat_bytes, runs
+from farelake.llm.arrays import by_bytes, byte_slices, flat_bytes, gram_hashes, runs
 from farelake.session import shuffle_partitions
 
 TEXT_BYTES_PER_BATCH = 2 * 2**20
 RECORDS_AT_ONCE = 500_000
 WITNESSES = 2
+OWNED = np.dtype([("key", "i8"), ("owner", "i8")])
 
 # Records that pass unseen are dealt in turn to buckets with negative numbers.
 _UNSEEN_PER_PARCEL = 256
@@ -43,8 +44,48 @@ def sift(
     unseen. A bucket that overflows all the same sheds its surplus likewise, so no key can fill a
     task. ``texts`` must be stored: a retried task then deals its records the same way.
     """
+    buckets = _bucket_count(texts, expected)
+    return _sifted(texts, fingerprint, layout, buckets, has_partner, _as_rows)
+
+
+def count_shared(
+    texts: DataFrame, fingerprint: Callable[[pa.RecordBatch], np.ndarray], expected: int
+) -> DataFrame:
+    """Each ``owner`` with the ``count`` of its ``OWNED`` records that ``sift`` would return.
+
+    They go on to their owners in parcels, so only the counts become rows.
+    """
+    buckets = _bucket_count(texts, expected)
+
+    def forward(records: np.ndarray) -> pa.RecordBatch:
+        homes = (gram_hashes(records["owner"], 1) >> 32) * buckets >> 32
+        order = np.argsort(homes)
+        return _parcels(records["owner"][order], homes[order])
+
+    def count(parcels: pa.Table) -> pa.Table:
+        packed = np.concatenate([flat_bytes(chunk)[0] for chunk in parcels["parcel"].chunks])
+        owners, counts = np.unique(packed.view(np.int64), return_counts=True)
+        return pa.table({"owner": owners, "count": counts})
+
+    parcels = _sifted(texts, fingerprint, OWNED, buckets, occurs_again, forward)
+    return parcels.groupBy("bucket").applyInArrow(count, "owner bigint, count bigint")
+
+
+def _bucket_count(texts: DataFrame, expected: int) -> int:
+    tasks = shuffle_partitions(texts.sparkSession)
+    return tasks * (2 * expected // (tasks * RECORDS_AT_ONCE) + 1)
+
+
+def _sifted(
+    texts: DataFrame,
+    fingerprint: Callable[[pa.RecordBatch], np.ndarray],
+    layout: np.dtype,
+    buckets: int,
+    has_partner: Callable[[np.ndarray], np.ndarray],
+    emit: Callable[[np.ndarray], pa.RecordBatch],
+) -> DataFrame:
+    """What ``emit`` makes of the records that pass."""
     tasks = shuffle_partitions(texts.sparkSession)
-    buckets = tasks * (2 * expected // (tasks * RECORDS_AT_ONCE) + 1)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in _gathered(map(fingerprint, by_bytes(batches, "text", TEXT_BYTES_PER_BATCH))):
@@ -59,17 +100,17 @@ def sift(
     ) -> Iterator[pa.RecordBatch]:
         arrivals = _gathered(flat_bytes(batch["parcel"])[0].view(layout) for batch in parcels)
         if bucket[0].as_py() < 0:
-            yield from map(_as_rows, arrivals)
+            yield from map(emit, arrivals)
             return
         held = next(arrivals)
         for more in arrivals:
             witnesses, surplus = _split_surplus(held)
-            yield _as_rows(surplus)
+            yield emit(surplus)
             held = np.concatenate([witnesses, more])
         held = _sorted(held)
-        yield _as_rows(held.compress(has_partner(held["key"])))
+        yield emit(held.compress(has_partner(held["key"])))
 
-    schema = from_arrow_schema(_as_rows(np.empty(0, layout)).schema)
+    schema = from_arrow_schema(emit(np.empty(0, layout)).schema)
     parcels = texts.mapInArrow(deal, "bucket int, parcel binary").repartitionById(tasks, "bucket")
     return parcels.groupBy("bucket").applyInArrow(screen, schema)
 

@@ -2,6 +2,7 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from farelake.llm import queries
@@ -9,10 +10,12 @@ from farelake.llm.components import connected_components
 from farelake.llm.corpus import read_corpus_table
 from farelake.llm.jaccard_join import (
     _Index,
+    _meet_leaders,
     drop_near_duplicates,
     near_duplicate_groups,
     similar_pairs,
 )
+from farelake.llm.pigeonhole import Scheme
 from farelake.operators.frames import small_table
 from tests.llm.corpora import (
     assert_carries_extra_columns,
@@ -132,3 +135,30 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark, monkeypatch, per
     expected = components_of({end for link in links for end in link}, links)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
     assert all(component in members for component, members in found.items())
+
+
+def test_only_sets_that_link_by_their_hashes_are_compared_on_words(monkeypatch):
+    texts = [prose(0, 100), prose(0, 100) + " ending", *(prose(n, 100) for n in range(1, 9))]
+    texts, shingles, compared = [text.encode() for text in texts], Scheme.shingles, []
+
+    def counting(scheme, text):
+        compared.append(text)
+        return shingles(scheme, text)
+
+    monkeypatch.setattr(Scheme, "shingles", counting)
+    circle = [
+        {"leader": 0, "node": node, "probing": True, "leader_text": texts[0], "node_text": text}
+        for node, text in enumerate(texts)
+    ]
+    (met,) = _meet_leaders(Scheme(5, 80), [pa.RecordBatch.from_pylist(circle)])
+    assert met["linked"].to_pylist() == [True] * 2 + [False] * 8
+    assert compared == texts[:2]
+
+
+def test_words_have_equal_tokens_only_if_equal_but_for_ascii_case():
+    # Made up for the test: words that differ in one byte, in length or in the order of pieces.
+    words = ["x" * n + end for n in range(26) for end in ("\0", "\0\0", *"@AZ[`az{éÉ")]
+    words += ["a" * 8 + "b" * 8, "b" * 8 + "a" * 8, "x" * 200_000, "X" * 200_000]
+    tokens = [token for (token,) in Scheme(1, 80).token_sets(pa.array(words))]
+    lowered = [word.encode().lower() for word in words]
+    assert len(set(tokens)) == len(set(lowered)) == len(set(zip(tokens, lowered)))

@@ -109,3 +109,11 @@ def test_report_restores_every_text_and_wastes_little(spark, medium_data):
     assert sum(piece.n_words for piece in pieces) > 0.98 * 2048 * len(sequences)
     documents = grouped(pieces, lambda piece: piece.doc_id)
     assert all("".join(piece.text for piece in documents[row.doc_id]) == row.text for row in rows)
+
+
+def test_very_long_pieces_are_cut_with_all_their_white_space(spark):
+    text = " \n" + "word \t" * 120_001
+    pieces = pack_documents(table(spark, [(1, text, "a")]), 60_000).orderBy("piece").collect()
+    assert [len(piece.text.split()) for piece in pieces] == [60_000, 60_000, 1]
+    assert [piece.n_words for piece in pieces] == [60_000, 60_000, 1]
+    assert "".join(piece.text for piece in pieces) == text

@@ -6,6 +6,7 @@ import pytest
 from farelake.llm import sieve
 from farelake.llm.arrays import as_records, gram_hashes
 from farelake.llm.corpus import lowest_draws
+from farelake.llm.sieve import OWNED
 from farelake.session import configured
 
 LAYOUT = np.dtype([("key", "i8"), ("id", "i8")])
@@ -30,3 +31,18 @@ def test_exactly_the_records_with_a_partner_pass(spark, monkeypatch, at_once):
 def test_thinning_leaves_the_lowest_draws(spark):
     rows = spark.range(50_000).selectExpr("xxhash64(id) AS draw")
     assert lowest_draws(rows, rows.draw, 30).collect() == rows.orderBy("draw").take(30)
+
+
+@pytest.mark.parametrize("at_once", [200, 500_000])
+def test_each_owner_gets_one_count_of_its_records_with_a_partner(spark, monkeypatch, at_once):
+    monkeypatch.setattr(sieve, "RECORDS_AT_ONCE", at_once)
+    values = np.random.default_rng(0).integers(1, 3000, 3000) * (np.arange(3000) % 3 > 0)
+
+    def fingerprint(batch):
+        ids = batch["id"].to_numpy()
+        return as_records(OWNED, gram_hashes(values[ids], 1), owner=ids % 70)
+
+    texts, counts = spark.range(3000).selectExpr("id", "'x' AS text"), Counter(values)
+    expected = Counter(at % 70 for at, value in enumerate(values) if counts[value] > 1)
+    found = sieve.count_shared(texts, fingerprint, expected=3000).collect()
+    assert sorted(map(tuple, found)) == sorted(expected.items())
