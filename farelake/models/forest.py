@@ -1,7 +1,7 @@
 """A fitted random forest as flat arrays, 13 bytes a node, which is broadcast to predict."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,6 +19,10 @@ from farelake.models.splits import LEAF, depth, gather
 # right child. A leaf is its own right child, and its value is the prediction.
 Tree = dict[str, np.ndarray | int]
 _ARRAYS = ("importances", "feature", "right", "value")
+_SCHEMA = (
+    "tree bigint, depth bigint, importances array<double>, "
+    "feature array<tinyint>, right array<int>, value array<double>"
+)
 
 # Task code travels with the task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -51,15 +55,24 @@ class Forest:
         return F.arrow_udf(predict, "double")(*(F.col(name).cast("double") for name in inputs))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Replace the Parquet table at ``path`` with one row per tree."""
-        columns = {name: [tree[name] for tree in self.trees] for name in ("depth", *_ARRAYS)}
-        table = pa.table({"tree": range(len(self.trees)), **columns})
-        spark.createDataFrame(table).write.parquet(path, "overwrite", compression="zstd")
+        """Replace the Parquet table at ``path`` with one row per tree.
+
+        Tasks write it from the broadcast. A local table would fill the driver with further copies.
+        """
+        trees = self._broadcast
+
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number in (number for batch in batches for number in batch["id"].to_pylist()):
+                columns = {name: [trees.value[number][name]] for name in ("depth", *_ARRAYS)}
+                yield pa.record_batch({"tree": [number], **columns})
+
+        table = spark.range(len(self.trees)).mapInArrow(rows, _SCHEMA)
+        table.write.parquet(path, "overwrite", compression="zstd")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         """Read what ``save`` wrote."""
-        table = spark.read.parquet(path).toArrow()
+        table = spark.read.schema(_SCHEMA).parquet(path).toArrow()
         return cls(
             [
                 {"depth": table["depth"][at].as_py()}
