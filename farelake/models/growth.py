@@ -27,7 +27,7 @@ from farelake.models.forest import Forest, as_tree
 from farelake.models.splits import LEAF, NODE, ROOT, Splitter, depth, gather, histogram, leaves
 from farelake.operators.ordering import running_totals
 from farelake.session import task_slots
-from farelake.sources.storage import scratch_folder
+from farelake.sources.storage import checkpointed, scratch_folder
 
 # Every block sends a histogram to every large node. To keep both few, tasks grow rather than
 # multiply once there are this many, up to ``LARGEST_TASK`` times their usual size.
@@ -39,6 +39,8 @@ AMPLE_NODES, LARGEST_NODE = 12, 16
 # Subtrees are finished a few trees at a time. The disks then hold at most this many cells for each
 # train row, or ``SMALL_SHUFFLE`` cells.
 SHUFFLED_COPIES, SMALL_SHUFFLE = 4, 10_000_000
+# Up to this many distinct feature values are collected to be binned. More are ranked by Spark.
+FEW_VALUES = 250_000
 
 # A node with fewer than one in this many of a block's cells lists their positions.
 _SPARSE = 32
@@ -100,12 +102,12 @@ def find_thresholds(features: DataFrame, max_bins: int) -> list[np.ndarray]:
     """
     values = F.array(*(F.col(name).cast("double") for name in features.columns))
     entries = features.select(F.posexplode(values).alias("feature", "value"))
-    counts = entries.groupBy("feature", "value").agg(F.count("*").alias("n"))
-    ranked = running_totals(counts, {"rank": F.lit(1), "rows": F.col("n")}, ["value"], ["feature"])
-    quantile = F.floor((F.col("rows") - F.col("n") / 2) * max_bins / F.col("rows_overall"))
-    number = F.when(F.col("rank_overall") <= max_bins, F.col("rank")).otherwise(quantile)
-    spans = ranked.groupBy("feature", number).agg(F.min("value"), F.max("value"))
-    owners, _, lows, highs = np.array(sorted(spans.collect()), float).T
+    counts = checkpointed(entries.groupBy("feature", "value").agg(F.count("*").alias("n")))
+    head = counts.limit(FEW_VALUES + 1).toArrow()
+    if len(head) <= FEW_VALUES:
+        owners, lows, highs = _bins_of_few(head, max_bins)
+    else:
+        owners, lows, highs = _bins_of_many(counts, max_bins)
     if not np.isfinite([lows, highs]).all():
         raise BadInputError("A forest can't be fitted on features that are not finite")
     between = np.minimum(np.nextafter(highs[:-1] / 2 + lows[1:] / 2, np.inf), lows[1:])
@@ -115,6 +117,29 @@ def find_thresholds(features: DataFrame, max_bins: int) -> list[np.ndarray]:
     ]
 
 
+def _bins_of_many(counts: DataFrame, max_bins: int) -> tuple[np.ndarray, ...]:
+    """Each bin's feature, lowest value and highest value, in order."""
+    ranked = running_totals(counts, {"rank": F.lit(1), "rows": F.col("n")}, ["value"], ["feature"])
+    quantile = F.floor((F.col("rows") - F.col("n") / 2) * max_bins / F.col("rows_overall"))
+    number = F.when(F.col("rank_overall") <= max_bins, F.col("rank")).otherwise(quantile)
+    spans = ranked.groupBy("feature", number).agg(F.min("value"), F.max("value"))
+    owners, _, lows, highs = np.array(sorted(spans.collect()), float).T
+    return owners, lows, highs
+
+
+def _bins_of_few(counts: pa.Table, max_bins: int) -> tuple[np.ndarray, ...]:
+    """The same as ``_bins_of_many``, without its chain of jobs."""
+    ordered = counts.sort_by([("feature", "ascending"), ("value", "ascending")])
+    owners, values, rows = (column.to_numpy() for column in ordered.columns)
+    numbers = np.arange(len(rows))
+    for feature in np.flatnonzero(np.bincount(owners) > max_bins):
+        own = rows[owners == feature]
+        numbers[owners == feature] = np.floor((own.cumsum() - own / 2) * max_bins / own.sum())
+    changes = np.diff([owners, numbers]).any(axis=0)
+    firsts, lasts = np.append(True, changes), np.append(changes, True)
+    return owners[firsts], values[firsts], values[lasts]
+
+
 def _store_blocks(
     rows: DataFrame, thresholds: Sequence[np.ndarray], tasks: int, most_rows: int
 ) -> DataFrame:
