@@ -21,6 +21,19 @@ def by_bytes(batches: Iterable[pa.RecordBatch], name: str, limit: int) -> Iterat
                 yield batch.slice(first, rows)
 
 
+def by_runs(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches anew, so that none ends inside a run of equal values of a column."""
+    held = []
+    for batch in filter(len, batches):
+        last = runs(batch[name].to_numpy())[0][-1]
+        if last or (held and held[-1][name][0] != batch[name][0]):
+            yield pa.concat_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts without nulls, end to end, and the offsets that bound each text."""
     _, offsets, data = texts.buffers()
@@ -57,13 +70,21 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.flatnonzero(inside[1:] & ~joined), np.flatnonzero(inside[:-1] & ~joined)
 
 
-def word_counts(texts: pa.Array) -> pa.Array:
-    """How many words each text has, given texts without nulls."""
-    counts = [np.empty(0, np.int64)]
+def word_cuts(texts: pa.Array, most: int) -> pa.StructArray:
+    """Each text's ``size`` in words, and the byte offsets of the ``cuts`` after every ``most``."""
+    sizes, cuts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for batch in by_bytes([pa.record_batch({"text": texts})], "text", CACHED_BYTES):
         data, offsets = flat_bytes(batch["text"])
-        counts.append(np.diff(np.searchsorted(word_bounds(data, offsets)[0], offsets)))
-    return pa.array(np.concatenate(counts))
+        starts, _ = word_bounds(data, offsets)
+        firsts = np.searchsorted(starts, offsets)
+        sizes.append(np.diff(firsts))
+        counts = np.maximum(sizes[-1] - 1, 0) // most
+        words = firsts[:-1].repeat(counts) + most * ranges(1, counts)
+        cuts.append(starts[words] - offsets[:-1].repeat(counts))
+    sizes = np.concatenate(sizes)
+    bounds = np.append(0, np.cumsum(np.maximum(sizes - 1, 0) // most)).astype(np.int32)
+    lists = pa.ListArray.from_arrays(bounds, np.concatenate(cuts).astype(np.int32))
+    return pa.StructArray.from_arrays([sizes, lists], ["size", "cuts"])
 
 
 def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.DictionaryArray:
@@ -108,6 +129,16 @@ def gram_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+def gram_codes(symbols: np.ndarray, length: int) -> np.ndarray:
+    """A number for each stretch of ``length`` codes, which only equal stretches share."""
+    codes, base = symbols.astype(np.int64), int(symbols.max(initial=0)) + 1
+    for step in range(1, length):
+        if codes.max(initial=0) >= 2**63 // base - 1:
+            _, codes = np.unique(codes, return_inverse=True)
+        codes = codes[:-1] * base + symbols[step:]
+    return codes
+
+
 def sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
     """The least of each stretch of ``length`` values."""
     for step in _doubling_steps(length):

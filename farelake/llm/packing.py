@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from farelake.functions.hashing import row_hash
 from farelake.functions.rows import computed_once
-from farelake.llm.arrays import word_counts
+from farelake.llm.arrays import word_cuts
 from farelake.llm.corpus import store, text_digest, text_or_empty
-from farelake.llm.expressions import BLANK, WORD
+from farelake.llm.expressions import let
 from farelake.operators.joins import MAX_SALTS, hot_keys, salted_join
 from farelake.operators.ordering import number_copies
 from farelake.session import shuffle_partitions
@@ -46,14 +46,19 @@ def pack_documents(
     if capacity < 1 or max_sources < 1:
         raise ValueError("A sequence needs room for at least one word and one source")
     group = text_digest() if cluster is None else cluster.cast("string").cast("binary")
-    sized = docs.select(
+
+    def measure(texts: pa.Array) -> pa.Array:
+        return word_cuts(texts, capacity)
+
+    measured = docs.select(
         "doc_id",
         F.col("source").cast("string"),
         text_digest().alias("digest"),
         F.xxhash64(F.coalesce(group, text_digest())).alias("cluster"),
-        F.arrow_udf(word_counts, "bigint")(text_or_empty()).alias("size"),
+        F.arrow_udf(measure, "size bigint, cuts array<int>")(text_or_empty()).alias("words"),
     )
-    rows = number_copies(store(sized).where(F.col("size") > 0), "copy")
+    sized = store(measured.select("*", "words.*").drop("words"))
+    rows = number_copies(sized.drop("cuts").where(F.col("size") > 0), "copy")
     starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(capacity))
     pieces = store(
         rows.select("*", F.posexplode(starts).alias("piece", "start")).select(
@@ -66,7 +71,8 @@ def pack_documents(
     packed = pooled.groupBy("pool").applyInArrow(
         lambda pool: _pack_pool(pool, capacity, max_sources), schema
     )
-    return _with_piece_texts(store(packed), docs, capacity).select(
+    cuts = sized.where(F.col("size") > capacity).select("digest", "cuts").distinct()
+    return _with_piece_texts(store(packed), docs, cuts).select(
         "doc_id", "source", "copy", "piece", "n_words", "sequence_id", "offset", "text"
     )
 
@@ -152,27 +158,29 @@ def _pack_pool(pool: pa.Table, capacity: int, max_sources: int) -> pa.Table:
     return pool.append_column("offset", [[offset for _, offset in places]])
 
 
-def _with_piece_texts(pieces: DataFrame, docs: DataFrame, capacity: int) -> DataFrame:
-    """Add each piece's ``text``.
+def _with_piece_texts(pieces: DataFrame, docs: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Add each piece's ``text``, given the ``cuts`` of the texts that have several.
 
     Pieces go to the task in which the copies of their text merge, so texts are shuffled once. Only
     a text with more than a task's share of the pieces is shuffled again, to spread them.
     """
     key, text_key = F.xxhash64("digest"), F.xxhash64(text_digest())
     hot = hot_keys(pieces, key, min(shuffle_partitions(docs.sparkSession), MAX_SALTS))
-    joined = pieces.where(~key.isin(hot)).join(_piece_texts(docs, capacity), "digest")
+    joined = pieces.where(~key.isin(hot)).join(_piece_texts(docs, cuts), "digest")
     if hot:
-        frequent = _piece_texts(docs.where(text_key.isin(hot)), capacity)
+        frequent = _piece_texts(docs.where(text_key.isin(hot)), cuts)
         joined = joined.unionByName(salted_join(pieces.where(key.isin(hot)), frequent, ["digest"]))
     return joined.withColumn("text", F.get("parts", F.col("piece")))
 
 
-def _piece_texts(docs: DataFrame, capacity: int) -> DataFrame:
+def _piece_texts(docs: DataFrame, cuts: DataFrame) -> DataFrame:
     """Each distinct text as the ``parts`` that its pieces take, with all its white space."""
     texts = docs.groupBy(text_digest().alias("digest")).agg(F.first(text_or_empty()).alias("whole"))
-    # Java repeats a possessive group in a loop. Any other would take a stack frame for each word.
-    piece = rf"\G{BLANK}*+(?:{WORD}+{BLANK}*+){{1,{capacity}}}+"
-    surely_fits = F.octet_length("whole") <= 2 * capacity
-    cut = F.regexp_extract_all("whole", F.lit(piece), 0)
-    parts = F.when(surely_fits, F.array("whole")).otherwise(cut)
-    return texts.select("digest", computed_once(parts=parts))
+    starts, ends = F.array_prepend("cuts", 0), F.array_append("cuts", F.octet_length("whole"))
+
+    def cut(data: Column) -> Column:
+        return F.zip_with(starts, ends, lambda a, b: data.substr(a + 1, b - a).cast("string"))
+
+    several = let(F.col("whole").cast("binary"), cut)
+    parts = F.when(F.col("cuts").isNull(), F.array("whole")).otherwise(several)
+    return texts.join(cuts, "digest", "left").select("digest", computed_once(parts=parts))

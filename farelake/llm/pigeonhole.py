@@ -20,10 +20,12 @@ from farelake.llm.arrays import (
     as_records,
     by_bytes,
     flat_bytes,
+    gram_codes,
     gram_hashes,
     ranges,
     runs,
     word_bounds,
+    word_codes,
     word_hashes,
 )
 from farelake.llm.expressions import total
@@ -37,6 +39,9 @@ POSTING = np.dtype(
 )
 OTHER_BAND = -1
 
+# Up to this length, two texts are compared sooner than their arrays are set up.
+_SHORT_PAIR_BYTES = 2_500
+
 
 @dataclass(frozen=True)
 class Scheme:
@@ -62,19 +67,22 @@ class Scheme:
     def token_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's ``shingles`` as distinct 64-bit hashes, sorted."""
         for batch in by_bytes([pa.record_batch({"text": texts})], "text", CACHED_BYTES):
-            data, offsets = flat_bytes(batch["text"])
-            data = data | (data - ord("A") < 26) * np.uint8(0x20)
-            starts, ends = word_bounds(data, offsets)
-            words = word_hashes(data, starts, ends)
+            located, bounds = _lowered_words(batch["text"])
+            words = word_hashes(*located)
             grams = gram_hashes(words, self.shingle_words)
-            bounds = np.searchsorted(starts, offsets).tolist()
             for first, last in zip(bounds, bounds[1:]):
                 if last - first < self.shingle_words:
                     yield gram_hashes(words[first:last], last - first)
                 else:
-                    tokens = np.sort(grams[first : last - self.shingle_words + 1])
-                    (repeats,) = (tokens[1:] == tokens[:-1]).nonzero()
-                    yield np.delete(tokens, repeats) if len(repeats) else tokens
+                    yield _distinct(grams[first : last - self.shingle_words + 1])
+
+    def exact_overlap(self, one: bytes, other: bytes) -> tuple[int, int]:
+        """The sizes of the intersection and the union of two texts' ``shingles``."""
+        if len(one) + len(other) > _SHORT_PAIR_BYTES:
+            return overlap(*self._coded_sets(pa.array([one, other], pa.large_binary())))
+        first, second = self.shingles(one), self.shingles(other)
+        common = len(first & second)
+        return common, len(first) + len(second) - common
 
     def segments(self, band: int) -> int:
         """A quarter more segments than two sets may differ by, so that probes have a choice."""
@@ -142,15 +150,31 @@ class Scheme:
         """``segments`` as a column."""
         return F.get(F.lit([self.segments(band) for band in range(len(BAND_TOPS))]), band)
 
+    def band_top(self, band: Column) -> Column:
+        """The size of the largest set that is indexed in the band."""
+        return F.get(F.lit(BAND_TOPS), band)
+
     def may_have_partner(self, size: Column, band: Column, lone: Column) -> Column:
         """Whether ``lone`` segments that no other set has still allow a partner in the band."""
-        largest = F.least(F.get(F.lit(BAND_TOPS), band), F.floor(size * 100.0 / self.percent))
+        largest = F.least(self.band_top(band), F.floor(size * 100.0 / self.percent))
         return lone <= self._allowed_difference(size, largest)
 
     def reaches(self, common: Column, union: Column) -> Column:
         """Whether ``common / union`` reaches the threshold, in integers."""
         return 100 * common.cast("bigint") >= self.percent * union.cast("bigint")
 
+    def _coded_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Like ``token_sets``, with numbers that never collide but hold only among these texts."""
+        located, bounds = _lowered_words(texts)
+        words, short = word_codes(*located).indices.to_numpy(), {}
+        grams = gram_codes(words, self.shingle_words)
+        for first, last in zip(bounds, bounds[1:]):
+            if last - first < self.shingle_words:
+                code = short.setdefault(words[first:last].tobytes(), -1 - len(short))
+                yield np.full(min(last - first, 1), code)
+            else:
+                yield _distinct(grams[first : last - self.shingle_words + 1])
+
     def _allowed_difference(self, size: Column, other: Column) -> Column:
         return F.floor((size.cast("bigint") + other) * (100 - self.percent) / (100 + self.percent))
 
@@ -174,5 +198,27 @@ def meets_whole_segment(keys: np.ndarray) -> np.ndarray:
     return np.repeat((lengths > 1) & (keys[firsts] % 2 == 0), lengths)
 
 
+def overlap(one: np.ndarray, other: np.ndarray) -> tuple[int, int]:
+    """The sizes of the intersection and the union of two arrays of distinct numbers."""
+    both = np.concatenate([one, other])
+    both.sort()
+    common = int(np.count_nonzero(both[1:] == both[:-1]))
+    return common, len(both) - common
+
+
+def _lowered_words(texts: pa.Array) -> tuple[tuple[np.ndarray, ...], list[int]]:
+    """The lower-cased bytes with their words' starts and ends; the words that bound each text."""
+    data, offsets = flat_bytes(texts)
+    data = data | (data - ord("A") < 26) * np.uint8(0x20)
+    starts, ends = word_bounds(data, offsets)
+    return (data, starts, ends), np.searchsorted(starts, offsets).tolist()
+
+
+def _distinct(tokens: np.ndarray) -> np.ndarray:
+    tokens = np.sort(tokens)
+    (repeats,) = (tokens[1:] == tokens[:-1]).nonzero()
+    return np.delete(tokens, repeats) if len(repeats) else tokens
+
+
 def _band(size: int) -> int:
     return bisect_left(BAND_TOPS, size)

@@ -9,6 +9,7 @@ from farelake.llm import queries
 from farelake.llm.components import connected_components
 from farelake.llm.corpus import read_corpus_table
 from farelake.llm.jaccard_join import (
+    _cheapest_demands,
     _Index,
     _meet_leaders,
     drop_near_duplicates,
@@ -162,3 +163,30 @@ def test_words_have_equal_tokens_only_if_equal_but_for_ascii_case():
     tokens = [token for (token,) in Scheme(1, 80).token_sets(pa.array(words))]
     lowered = [word.encode().lower() for word in words]
     assert len(set(tokens)) == len(set(lowered)) == len(set(zip(tokens, lowered)))
+
+
+@pytest.mark.parametrize("length", [1, 5, 12])
+@pytest.mark.parametrize("vocabulary", [1, 3, 20_000])
+def test_long_texts_overlap_exactly_without_a_string_per_shingle(monkeypatch, length, vocabulary):
+    chance, scheme = random.Random(0), Scheme(length, 80)
+    words = [f"Wé{chance.randrange(vocabulary)}".encode() for _ in range(9000)]
+    texts = [b" ".join(words), b"\n".join(words[500:]).lower(), b"x" * 3000, b"X" * 3000 + b" "]
+    pairs = list(combinations([*texts, b" " * 3000, b"y " + b"x" * 3000], 2))
+    sets = [map(scheme.shingles, pair) for pair in pairs]
+    expected = [(len(one & other), len(one | other)) for one, other in sets]
+    monkeypatch.delattr(Scheme, "shingles")
+    assert [scheme.exact_overlap(*pair) for pair in pairs] == expected
+
+
+@pytest.mark.parametrize("per_batch", [1, 4, 6, 100])
+def test_each_set_leaves_out_its_costliest_demands(per_batch):
+    reads = [(0, 1, 5), (0, 2, 0), (1, 1, 1), (1, 2, 2), (1, 2, 3), (2, 1, 4)]
+    lookups = [
+        {"node": node, "key": key, "leader": 0, "spare": node}
+        | dict(zip(("segment", "demand", "others"), read))
+        for node in (1, 2, 3)
+        for key, read in enumerate(reads)
+    ]
+    batches = _cheapest_demands(pa.Table.from_pylist(lookups).to_batches(per_batch))
+    kept = [(row["node"], row["key"]) for batch in batches for row in batch.to_pylist()]
+    assert kept == [(1, 0), (1, 2), (1, 5), (2, 0), (2, 2), (2, 5), (3, 2), (3, 5)]

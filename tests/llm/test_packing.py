@@ -9,6 +9,7 @@ from farelake.llm import packing, queries
 from farelake.llm.corpus import read_corpus_table
 from farelake.llm.packing import OpenBins, assemble_sequences, pack_documents
 from tests.llm.corpora import as_bag, odd_rows, prose, table, with_clashing_columns, words_of
+from tests.support import plan_of
 
 
 def grouped(pieces, key):
@@ -117,3 +118,11 @@ def test_very_long_pieces_are_cut_with_all_their_white_space(spark):
     assert [len(piece.text.split()) for piece in pieces] == [60_000, 60_000, 1]
     assert [piece.n_words for piece in pieces] == [60_000, 60_000, 1]
     assert "".join(piece.text for piece in pieces) == text
+
+
+def test_pieces_are_cut_at_byte_offsets_without_searching_the_text_again(spark):
+    rows = [(1, " é日本 b\tc\n\n😀 e ", "a"), (2, "x y", "a"), (3, None, "a")] * 2
+    pieces = pack_documents(table(spark, rows), 2)
+    assert "regexp" not in plan_of(pieces)
+    found = pieces.orderBy("doc_id", "copy", "piece").collect()
+    assert [piece.text for piece in found] == [" é日本 b\t", "c\n\n😀 ", "e "] * 2 + ["x y"] * 2

@@ -100,3 +100,9 @@ def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, uncoalesced, mo
     narrow, wide = (rows.withColumn("text", F.lit("x" * width)) for width in (1, 200))
     assert "Broadcast" in plan_of(joins.join_lookup(rows, narrow, ["id"]))
     assert "Broadcast" not in plan_of(joins.join_lookup(rows, wide, ["id"]))
+
+
+def test_a_join_without_hot_keys_reuses_the_partitions_of_its_lookup(spark, uncoalesced):
+    rows = spark.range(20_000).select((F.col("id") * 3).alias("key"))
+    joined = joins.salted_join(rows, rows.groupBy("key").count(), ["key"])
+    assert plan_of(joined).count("hashpartitioning") == 2
