@@ -46,19 +46,14 @@ def pack_documents(
     if capacity < 1 or max_sources < 1:
         raise ValueError("A sequence needs room for at least one word and one source")
     group = text_digest() if cluster is None else cluster.cast("string").cast("binary")
-
-    def measure(texts: pa.Array) -> pa.Array:
-        return word_cuts(texts, capacity)
-
-    measured = docs.select(
+    sized = docs.select(
         "doc_id",
         F.col("source").cast("string"),
         text_digest().alias("digest"),
         F.xxhash64(F.coalesce(group, text_digest())).alias("cluster"),
-        F.arrow_udf(measure, "size bigint, cuts array<int>")(text_or_empty()).alias("words"),
+        _words(text_or_empty(), capacity)["size"].alias("size"),
     )
-    sized = store(measured.select("*", "words.*").drop("words"))
-    rows = number_copies(sized.drop("cuts").where(F.col("size") > 0), "copy")
+    rows = number_copies(store(sized).where(F.col("size") > 0), "copy")
     starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(capacity))
     pieces = store(
         rows.select("*", F.posexplode(starts).alias("piece", "start")).select(
@@ -71,8 +66,7 @@ def pack_documents(
     packed = pooled.groupBy("pool").applyInArrow(
         lambda pool: _pack_pool(pool, capacity, max_sources), schema
     )
-    cuts = sized.where(F.col("size") > capacity).select("digest", "cuts").distinct()
-    return _with_piece_texts(store(packed), docs, cuts).select(
+    return _with_piece_texts(store(packed), docs, capacity).select(
         "doc_id", "source", "copy", "piece", "n_words", "sequence_id", "offset", "text"
     )
 
@@ -158,29 +152,45 @@ def _pack_pool(pool: pa.Table, capacity: int, max_sources: int) -> pa.Table:
     return pool.append_column("offset", [[offset for _, offset in places]])
 
 
-def _with_piece_texts(pieces: DataFrame, docs: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Add each piece's ``text``, given the ``cuts`` of the texts that have several.
+def _with_piece_texts(pieces: DataFrame, docs: DataFrame, capacity: int) -> DataFrame:
+    """Add each piece's ``text``.
 
     Pieces go to the task in which the copies of their text merge, so texts are shuffled once. Only
     a text with more than a task's share of the pieces is shuffled again, to spread them.
     """
     key, text_key = F.xxhash64("digest"), F.xxhash64(text_digest())
     hot = hot_keys(pieces, key, min(shuffle_partitions(docs.sparkSession), MAX_SALTS))
-    joined = pieces.where(~key.isin(hot)).join(_piece_texts(docs, cuts), "digest")
+    joined = pieces.where(~key.isin(hot)).join(_piece_texts(docs, capacity), "digest")
     if hot:
-        frequent = _piece_texts(docs.where(text_key.isin(hot)), cuts)
+        frequent = _piece_texts(docs.where(text_key.isin(hot)), capacity)
         joined = joined.unionByName(salted_join(pieces.where(key.isin(hot)), frequent, ["digest"]))
     return joined.withColumn("text", F.get("parts", F.col("piece")))
 
 
-def _piece_texts(docs: DataFrame, cuts: DataFrame) -> DataFrame:
+def _piece_texts(docs: DataFrame, capacity: int) -> DataFrame:
     """Each distinct text as the ``parts`` that its pieces take, with all its white space."""
-    texts = docs.groupBy(text_digest().alias("digest")).agg(F.first(text_or_empty()).alias("whole"))
+    surely_fits = F.octet_length(text_or_empty()) <= 2 * capacity
+    cuts = _words(F.when(surely_fits, "").otherwise(text_or_empty()), capacity)["cuts"]
+    texts = (
+        docs.select(text_digest(), text_or_empty(), cuts)
+        .toDF("digest", "whole", "cuts")
+        .groupBy("digest")
+        .agg(*(F.first(name).alias(name) for name in ("whole", "cuts")))
+    )
     starts, ends = F.array_prepend("cuts", 0), F.array_append("cuts", F.octet_length("whole"))
 
     def cut(data: Column) -> Column:
         return F.zip_with(starts, ends, lambda a, b: data.substr(a + 1, b - a).cast("string"))
 
     several = let(F.col("whole").cast("binary"), cut)
-    parts = F.when(F.col("cuts").isNull(), F.array("whole")).otherwise(several)
-    return texts.join(cuts, "digest", "left").select("digest", computed_once(parts=parts))
+    parts = F.when(F.size("cuts") == 0, F.array("whole")).otherwise(several)
+    return texts.select("digest", computed_once(parts=parts))
+
+
+def _words(text: Column, capacity: int) -> Column:
+    """The text's ``size`` in words, and the byte offsets of the ``cuts`` between its pieces."""
+
+    def measure(texts: pa.Array) -> pa.Array:
+        return word_cuts(texts, capacity)
+
+    return F.arrow_udf(measure, "size bigint, cuts array<int>")(text)
